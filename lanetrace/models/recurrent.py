@@ -88,7 +88,11 @@ class EpochLoss(NamedTuple):
 
 @dataclass(frozen=True)
 class _Problem:
-    """What is being learned, from which samples and in which order."""
+    """What is being learned, from which samples and in which order.
+
+    Adam works on standardised values, or it would spend its first few hundred steps finding
+    their offset and scale. ``scales`` has the mean and deviation of each feature and label.
+    """
 
     key: str
     history: int
@@ -98,6 +102,17 @@ class _Problem:
     samples: str
     n_shards: int
     seed: int
+    scales: dict[str, tuple[float, float]]
+
+    @property
+    def input_scales(self) -> np.ndarray:
+        return np.float32([self.scales[name] for name in self.features]).T
+
+    @property
+    def label_scales(self) -> tuple[np.ndarray, np.float32]:
+        """All labels share one deviation, so that the loss stays their mean squared error."""
+        means, deviations = np.float32([self.scales[name] for name in self.labels]).T
+        return means, deviations.mean()
 
     def shapes(self, units: int) -> list[tuple[int, int]]:
         layers = [(4 * units, width + units + 1) for width in (len(self.features), units)]
@@ -137,7 +152,14 @@ class Training:
 
     @property
     def model(self) -> RecurrentModel:
-        *layers, head = self.problem.matrices(self.state[0], self.settings.units)
+        """The network so far, with the standardisation folded into its first layer and head."""
+        *layers, head = self.problem.matrices(self.state[0].copy(), self.settings.units)
+        means, deviations = self.problem.input_scales
+        layers[0][:, : len(means)] /= deviations
+        layers[0][:, -1] -= layers[0][:, : len(means)] @ means
+        means, deviation = self.problem.label_scales
+        head *= deviation
+        head[:, -1] += means
         shape = self.problem.history, self.problem.horizon, self.problem.features
         return RecurrentModel(*shape, tuple(layers), head)
 
@@ -182,12 +204,15 @@ def _train_shard(stack: Sequence[Training], shard: int, blocks: pa.Table) -> np.
     matrices = problem.matrices(weights, settings.units)
     rates = np.array([[training.settings.learning_rate] for training in stack], np.float32)
     dropouts = np.array([training.settings.dropout for training in stack])
+    input_means, input_deviations = problem.input_scales
+    label_means, label_deviation = problem.label_scales
     step, total_loss = stack[0].steps, np.zeros(len(stack))
     for chunk in batch.chunks(settings.batch_size):
         chosen = order[chunk]
-        histories = batch.histories(chosen, problem.history)
-        labels = batch.labels(chosen, problem.horizon, problem.labels)
+        histories = (batch.histories(chosen, problem.history) - input_means) / input_deviations
+        labels = (batch.labels(chosen, problem.horizon, problem.labels) - label_means) / label_deviation
         loss, parts = lstm.loss_and_gradients(matrices, histories, labels, dropouts, random)
+        loss *= label_deviation**2
         gradient = np.hstack([part.reshape(len(stack), -1) for part in parts])
         step += 1
         momentum += (1 - _BETA_1) * (gradient - momentum)
@@ -239,6 +264,19 @@ def _run_epoch(samples: Samples, problem: _Problem, trainings: Mapping[str, Trai
         trainings[name].advance(totals)
 
 
+def _power_sum(column: str, power: int) -> str:
+    """The SQL that adds up a power of the values in a block column."""
+    return f"sum(aggregate({column}, 0D, (total, v) -> total + coalesce(pow(v, {power}), 0)))"
+
+
+def _scale(count: float, total: float, squares: float) -> tuple[float, float]:
+    """Mean and deviation, coarse enough not to depend on the order of summation."""
+    mean = total / max(count, 1)
+    deviation = math.sqrt(max(squares / max(count, 1) - mean**2, 0))
+    is_constant = deviation <= 1e-5 * abs(mean)
+    return float(f"{mean:.6g}"), 1.0 if is_constant else float(f"{deviation:.2g}")
+
+
 def train_recurrent(
     samples: Samples,
     models: Mapping[str, RecurrentSettings],
@@ -255,10 +293,12 @@ def train_recurrent(
     """
     spark = samples.blocks.sparkSession
     columns = [samples.key, "own_from", *block_columns(samples)]
+    values = list(dict.fromkeys([*samples.features, *samples.labels]))
     blocks, measured = checkpoint_measured(
         samples.blocks.select(*columns).where("size(anchors) > 0"),
         n_samples="coalesce(sum(size(anchors)), 0)",
         content=fingerprint(*columns),
+        **{f"{name}_{power}": _power_sum(name, power) for name in values for power in range(3)},
     )
     if not measured["n_samples"]:
         return {}
@@ -268,6 +308,7 @@ def train_recurrent(
         samples=measured["content"],
         n_shards=math.ceil(measured["n_samples"] / shard_samples),
         seed=seed,
+        scales={name: _scale(*(measured[f"{name}_{n}"] for n in range(3))) for name in values},
     )
     journals = {name: Journal(spark, f"{folder}/{name}", "npz") for name in models}
     trainings = {

@@ -19,7 +19,7 @@ TRAIN_SHARE = 0.8
 TEST_SHARE = 0.2
 
 
-def _rank(sizes: DataFrame, n_keys: int, key: str = KEY) -> DataFrame:
+def _rank(sizes: DataFrame, n_keys: int, key: str = KEY, *kept: str) -> DataFrame:
     """Add ``key_rank`` and ``row_offset`` as running sums within ranges of keys."""
     spark = sizes.sparkSession
     numbered = ("*", "spark_partition_id() AS _range")
@@ -34,6 +34,7 @@ def _rank(sizes: DataFrame, n_keys: int, key: str = KEY) -> DataFrame:
         f"_keys + row_number() OVER ({window}) - 1 AS key_rank",
         "n_rows",
         f"_rows + sum(n_rows) OVER ({window}) - n_rows AS row_offset",
+        *kept,
     )
 
 
@@ -57,6 +58,18 @@ def key_offsets(rows: DataFrame, row_filter: str = ALL_ROWS) -> DataFrame:
     return _rank(sizes, measured["n_keys"])
 
 
+def with_row_ids(combined: DataFrame) -> DataFrame:
+    """Give merged recordings a unique ``row_id`` that rises with ``path``, then ``file_row``."""
+    spans = combined.groupBy("path").agg(
+        F.expr("min(file_row) AS _lowest"), F.expr("max(file_row) - min(file_row) + 1 AS n_rows")
+    )
+    spans, measured = checkpoint_measured(spans, n_files="count(*)")
+    shifts = _rank(spans, measured["n_files"], "path", "_lowest").selectExpr(
+        "path", "row_offset - _lowest + 1 AS _shift"
+    )
+    return lookup(combined, shifts, "path").selectExpr("file_row + _shift AS row_id", *combined.columns)
+
+
 def _check_page(offset: int, limit: int) -> None:
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit must not be negative")

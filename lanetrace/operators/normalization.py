@@ -48,21 +48,21 @@ def scale_by_maxima(rows: DataFrame, telemetry: DataFrame) -> DataFrame:
     return scale_by(rows, {column: maxima.get(column) for column in number_columns(telemetry)})
 
 
-def category_counts(rows: DataFrame, columns: Sequence[str], order: str = "row_id") -> DataFrame:
-    """For each text column and ``category`` in it: ``n_rows``, and the least ``order`` value."""
-    values = rows.selectExpr(f"{order} AS seen", _stacked(columns, "STRING", "category"))
+def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each text column and ``category`` in it: ``n_rows``, and its ``first_row_id``."""
+    values = rows.selectExpr("row_id", _stacked(columns, "STRING", "category"))
     return (
         values.where("category IS NOT NULL")
         .groupBy("column_enum", "category")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("min(seen) AS first_seen"))
+        .agg(F.expr("count(*) AS n_rows"), F.expr("min(row_id) AS first_row_id"))
     )
 
 
-def category_codes(telemetry: DataFrame, order: str = "row_id") -> DataFrame:
+def category_codes(telemetry: DataFrame) -> DataFrame:
     """Number each text column's values from 1, as they first appear once the game has loaded."""
-    seen = category_counts(telemetry.where(PAST_WARM_UP), text_columns(telemetry), order)
+    seen = category_counts(telemetry.where(PAST_WARM_UP), text_columns(telemetry))
     # Junk can give a column about as many values as rows, so its values are ranked like a track.
-    dictionaries = Tracks.of(checkpoint(seen), key="column_enum", order=["first_seen"])
+    dictionaries = Tracks.of(checkpoint(seen), key="column_enum", order=["first_row_id"])
     return dictionaries.points(["category"]).selectExpr(
         "column_enum", "category", "int(idx + 1) AS code"
     )

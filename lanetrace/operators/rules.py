@@ -24,9 +24,7 @@ CASES_PER_RECORD = 10_000
 _CASES = json_object("cases", "map<string, string>")
 
 
-def fit_rules(
-    telemetry: DataFrame, order: str = "row_id", cases_per_record: int = CASES_PER_RECORD
-) -> DataFrame:
+def fit_rules(telemetry: DataFrame, cases_per_record: int = CASES_PER_RECORD) -> DataFrame:
     """One rule for each column with values: scale by the maximum, or code in first-seen order.
 
     A dictionary of more than ``cases_per_record`` values continues in further records for the
@@ -39,7 +37,7 @@ def fit_rules(
         "to_json(struct(max_value)) AS parameters",
     )
     dictionaries = (
-        category_codes(telemetry, order)
+        category_codes(telemetry)
         .groupBy("column_enum", F.expr(f"(code - 1) div {cases_per_record}"))
         .agg(F.expr("sort_array(collect_list(struct(code, category))) AS entries"))
         .selectExpr(
@@ -80,7 +78,6 @@ def unseen_categories(rows: DataFrame, rules: DataFrame) -> DataFrame:
         category_counts(rows, text_columns(rows))
         .join(rule_codes(rules), ["column_enum", "category"], "left_anti")
         .join(coded_columns, "column_enum", "left_semi")
-        .withColumnRenamed("first_seen", "first_row_id")
     )
 
 

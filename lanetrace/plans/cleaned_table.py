@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lanetrace.functions.literals import text
@@ -26,9 +24,9 @@ class CleanedTable:
         self.table = Table(spark, path)
         self.key_stats = KeyStatsCache(spark, f"{path}/key_stats")
 
-    def replace(self, rows: DataFrame, order: Sequence[str] = TRACK_ORDER, label: str = "all") -> None:
+    def replace(self, rows: DataFrame, label: str = "all") -> None:
         """Store ``rows`` in place of the table, and forget the counts of the old rows."""
-        layout = ("name", KEY, *order)
+        layout = ("name", KEY, *TRACK_ORDER)
         self.key_stats.clear()
         self.table.replace(rows.repartitionByRange(*layout).sortWithinPartitions(*layout), label)
         # Someone may have counted the old rows again while the new ones were being written.

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lanetrace.operators.champions import champion_ids, champion_records
 from lanetrace.operators.cleaning import KEPT, check_schema, clean, verdict_counts, with_verdict
 from lanetrace.operators.joins import Dimension
+from lanetrace.operators.keys import with_row_ids
 from lanetrace.operators.normalization import scale_fixed
 from lanetrace.operators.rules import RuleSet, fit_rules
 from lanetrace.plans.cleaned_table import CLEANED_NAME, CleanedTable
-from lanetrace.schema import MERGE_COLUMNS, TELEMETRY_TYPES, TRACK_ORDER
+from lanetrace.schema import MERGE_COLUMNS, TELEMETRY_TYPES
 from lanetrace.sources.captures import CaptureFolder, telemetry_reader, unusable_files, usable_rows
 from lanetrace.sources.rule_files import RuleFile
 from lanetrace.sources.tables import Table
@@ -66,11 +67,7 @@ def fit_rule_file(telemetry: DataFrame, path: str) -> DataFrame:
 
 
 def clean_by_rules(
-    telemetry: DataFrame,
-    rules: DataFrame,
-    target: CleanedTable,
-    order: Sequence[str] = TRACK_ORDER,
-    label: str = "all",
+    telemetry: DataFrame, rules: DataFrame, target: CleanedTable, label: str = "all"
 ) -> DataFrame:
     """Rebuild ``target`` from raw telemetry and rules. Unusable rules are logged and give nulls."""
     rows = clean(telemetry)
@@ -78,7 +75,7 @@ def clean_by_rules(
     rule_set = RuleSet.check(rules, rows, expected)
     for column, problem in rule_set.problems.items():
         log.warning("%s is not normalised: %s", column, problem)
-    target.replace(rule_set.apply(rows), order, label)
+    target.replace(rule_set.apply(rows), label)
     return target.read()
 
 
@@ -104,10 +101,10 @@ def prepare_captures(
         raise ValueError("the output location is not set")
     combined = combine_captures(spark, folder, f"{output}/combined", columns)
     rule_file = RuleFile(spark, f"{output}/rules")
-    if combined.label not in rule_file.table.labels:
-        rule_file.replace(fit_rules(combined.rows, order="struct(path, file_row)"), combined.label)
     cleaned = CleanedTable(spark, f"{output}/{CLEANED_NAME}")
     if combined.label not in cleaned.table.labels:
-        order = ("time", "path", "file_row")
-        clean_by_rules(combined.rows, rule_file.read(), cleaned, order, combined.label)
+        telemetry = with_row_ids(combined.rows)
+        if combined.label not in rule_file.table.labels:
+            rule_file.replace(fit_rules(telemetry), combined.label)
+        clean_by_rules(telemetry, rule_file.read(), cleaned, combined.label)
     return cleaned.read(), combined.unusable

@@ -26,8 +26,10 @@ def store_roles(
     The table is rebuilt from the clean ``rows``, by default its own. Without ``recalculate``,
     the roles that it already has are reported.
     """
-    if recalculate:
-        target.replace(with_roles(target.read() if rows is None else rows, exclusive))
+    if recalculate and rows is None:
+        target.replace(with_roles(target.read(), exclusive), label=target.table.labels[0])
+    elif recalculate:
+        target.replace(with_roles(rows, exclusive))
     stored = target.read()
     if "role" not in stored.columns:
         raise ValueError("the cleaned table has no roles yet; recalculate them first")

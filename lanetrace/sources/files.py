@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """``path`` as a glob pattern that matches nothing but itself."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its file system's scheme."""
     system, location = _locate(spark, path)
@@ -60,7 +66,7 @@ class Journal:
 
     def newest(self) -> tuple[int, bytes | None]:
         """The number and content of the newest entry, or ``(0, None)`` before the first."""
-        system, pattern = _locate(self._spark, f"{self._folder}/*.{self._ending}")
+        system, pattern = _locate(self._spark, f"{literal(self._folder)}/*.{self._ending}")
         entries = system.globStatus(pattern)
         if not entries:
             return 0, None

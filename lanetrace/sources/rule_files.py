@@ -41,6 +41,10 @@ class RuleFile:
         )
 
 
-def read_rule_list(spark: SparkSession, path: str) -> DataFrame:
-    """A hand-edited rule file, which holds one JSON list of rules."""
-    return spark.read.schema(RULE_SCHEMA).json(path, multiLine=True, mode="FAILFAST")
+def read_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Rules from a hand-edited ``.json`` list, a ``.parquet`` table, or else a ``RuleFile``."""
+    if path.endswith(".json"):
+        return spark.read.schema(RULE_SCHEMA).json(path, multiLine=True, mode="FAILFAST")
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    return RuleFile(spark, path).read()

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lanetrace.sources.files import Journal
+from lanetrace.sources.files import Journal, literal
 
 MAX_PARTS = 16
 
@@ -90,7 +90,7 @@ class Table:
         if not folders:
             raise FileNotFoundError(f"no finished table at {self.path}")
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [literal(f"{self.path}/{folder}") for folder in folders]
         return reader.load(paths, self._format, **self._options)
 
     def replace(self, rows: DataFrame, label: str = "all") -> None:

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
-from contextlib import contextmanager
+import sqlite3
+from contextlib import closing, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from lanetrace.schema import TELEMETRY_SCHEMA
 
 TICK = {"game_id": 1, "team": 100, "name": "a", "time": 10.0, "pos_x": 100.0, "pos_z": 100.0}
+MERGE_DDL = "name TEXT, pos_x REAL, pos_z REAL, time REAL, hp REAL, team INTEGER, game_id INTEGER"
 
 
 @contextmanager
@@ -63,6 +65,26 @@ def walks(lengths, seed=0):
     return changes
 
 
+def full_game(game_id):
+    """One tick of ten players, who each stand in the zone of their role."""
+    spots = {"top": (1e3, 9e3), "jungle": (4e3, 7e3), "mid": (7e3, 7e3), "carry": (9e3, 1e3), "help": (8e3, 1e3)}
+    return [
+        {"game_id": game_id, "team": team, "name": name, "pos_x": x, "pos_z": z}
+        for team in (100, 200)
+        for name, (x, z) in spots.items()
+    ]
+
+
+def recording(rows, columns=MERGE_DDL, table="champs"):
+    """The bytes of a SQLite file with one table."""
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.execute(f"CREATE TABLE {table} ({columns})")
+        slots = ", ".join("?" * len(columns.split(",")))
+        database.executemany(f"INSERT INTO {table} VALUES ({slots})", rows)
+        database.commit()
+        return database.serialize()
+
+
 def records(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
