@@ -67,12 +67,18 @@ def fit_rule_file(telemetry: DataFrame, path: str) -> DataFrame:
 
 
 def clean_by_rules(
-    telemetry: DataFrame, rules: DataFrame, target: CleanedTable, label: str = "all"
+    telemetry: DataFrame,
+    rules: DataFrame,
+    target: CleanedTable,
+    expected: Sequence[str] = NORMALIZED_COLUMNS,
+    label: str = "all",
 ) -> DataFrame:
-    """Rebuild ``target`` from raw telemetry and rules. Unusable rules are logged and give nulls."""
+    """Rebuild ``target`` from raw telemetry and rules.
+
+    A column with an unusable rule, or an ``expected`` one without a rule, is logged and gives nulls.
+    """
     rows = clean(telemetry)
-    expected = [column for column in NORMALIZED_COLUMNS if column in rows.columns]
-    rule_set = RuleSet.check(rules, rows, expected)
+    rule_set = RuleSet.check(rules, rows, [column for column in expected if column in rows.columns])
     for column, problem in rule_set.problems.items():
         log.warning("%s is not normalised: %s", column, problem)
     target.replace(rule_set.apply(rows), label)
@@ -106,5 +112,5 @@ def prepare_captures(
         telemetry = with_row_ids(combined.rows)
         if combined.label not in rule_file.table.labels:
             rule_file.replace(fit_rules(telemetry), combined.label)
-        clean_by_rules(telemetry, rule_file.read(), cleaned, combined.label)
+        clean_by_rules(telemetry, rule_file.read(), cleaned, columns, combined.label)
     return cleaned.read(), combined.unusable
