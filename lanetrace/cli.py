@@ -1,4 +1,4 @@
-"""The command line: one subcommand for each batch job. Input tables are Parquet paths."""
+"""The command line: one subcommand for each job. Input tables are Parquet paths."""
 
 from __future__ import annotations
 
@@ -8,21 +8,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanetrace.models.weights import load_model
 from lanetrace.plans import feature_selection, preparation
 from lanetrace.plans.catalog import ChampionCatalog
 from lanetrace.plans.cleaned_table import CleanedTable
 from lanetrace.plans.experiments import Experiment, compare_forecasters, forecaster_grid
 from lanetrace.plans.icons import sync_icons
 from lanetrace.plans.roles import store_roles
-from lanetrace.schema import ALL_ROWS, MERGE_COLUMNS, TELEMETRY_TYPES
+from lanetrace.schema import ALL_ROWS, MERGE_COLUMNS, TELEMETRY_SCHEMA, TELEMETRY_TYPES
 from lanetrace.session import build_session
+from lanetrace.sources.captures import list_files
 from lanetrace.sources.rule_files import read_rules
+from lanetrace.streaming import forecasts, ingest, summaries
 
 _SELECTIONS = {
     "position": feature_selection.select_position_features,
     "temporal": feature_selection.select_temporal_features,
     "role": feature_selection.select_role_features,
 }
+_SUMMARIES = {
+    "state": summaries.follow_track_state,
+    "zones": summaries.follow_zone_minutes,
+    "roles": summaries.follow_roles,
+}
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -83,7 +91,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         amount=args.amount,
     )
     rows = CleanedTable(spark, args.cleaned).read()
-    return compare_forecasters(rows, args.runs, experiment, not args.load_only).orderBy("test_error")
+    errors = compare_forecasters(rows, args.runs, experiment, train=not args.load_only)
+    return errors.orderBy("test_error")
 
 
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -98,6 +107,28 @@ def _icons(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return sync_icons(*inputs, args.folder, args.logs)
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append arriving recordings to the combined table. Lists the unusable files."""
+    arriving = list_files(spark, args.folder, spark.readStream)
+    job = ingest.ingest_captures(arriving, args.output, args.interval)
+    job.query.awaitTermination()
+    return job.unusable()
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a summary of every track current as telemetry files arrive in a folder."""
+    arriving = spark.readStream.schema(TELEMETRY_SCHEMA).parquet(args.folder)
+    return _SUMMARIES[args.summary](arriving, args.output, args.interval).result()
+
+
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a saved run's forecasts, or its errors, current as telemetry files arrive."""
+    arriving = spark.readStream.schema(TELEMETRY_SCHEMA).parquet(args.folder)
+    follow = forecasts.follow_forecast_errors if args.errors else forecasts.follow_forecasts
+    model, _ = load_model(spark, args.model)
+    return follow(arriving, model, args.output, interval=args.interval).result()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lanetrace", description=__doc__)
     parser.add_argument("--show", type=int, default=30, help="result rows to print")
@@ -135,6 +166,12 @@ def _parser() -> argparse.ArgumentParser:
     catalog = job(_catalog, "pages", "champions", "output")
     catalog.add_argument("--strict", action="store_true", help="fail on any rejected page or row")
     job(_icons, "champions", "listings", "images", "stored", "folder", "logs")
+    follow = job(_follow, "folder", "output")
+    follow.add_argument("--summary", choices=_SUMMARIES, default="state")
+    forecast = job(_forecast, "folder", "model", "output")
+    forecast.add_argument("--errors", action="store_true", help="follow errors, not forecasts")
+    for stream in (job(_ingest, "folder", "output"), follow, forecast):
+        stream.add_argument("--interval", help="keep running, for example every '1 minute'")
     return parser
 
 

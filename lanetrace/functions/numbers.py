@@ -1,4 +1,6 @@
-"""Scaling, binning and repeatable chance."""
+"""Scaling, binning, distance and repeatable chance."""
+
+from collections.abc import Iterable
 
 GAME_MINUTE = "floor(time / 60)"
 
@@ -19,6 +21,19 @@ def equal_width_bin(value: str, low: str, high: str, bins: int) -> str:
     return f"int(least(coalesce(floor({place} * {bins}), 0), {bins - 1}))"
 
 
+def two_decimals(value: str) -> str:
+    """A number as text, and null as 'nan'. The slow ``printf`` only takes what no decimal holds."""
+    usual = f"string(try_cast({value} AS DECIMAL(18, 2)))"
+    return f"IF({value} IS NULL, 'nan', coalesce({usual}, printf('%.2f', double({value}))))"
+
+
+def forecast_distance(labels: Iterable[str], truth: str = "true") -> str:
+    """The Euclidean distance between the labels' ``pred_*`` columns and their true ones."""
+    misses = (f"(pred_{name} - {truth}_{name})" for name in labels)
+    squares = " + ".join(f"{miss} * {miss}" for miss in misses)
+    return f"sqrt({squares})"
+
+
 def chance(seed: int, *columns: str) -> str:
     """A uniform draw from [0, 1) that depends only on the seed and the columns' values.
 

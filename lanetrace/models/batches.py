@@ -53,7 +53,9 @@ class SampleBatch:
         windows = sliding_window_view(self._inputs.ravel(), history * width)[::width]
         return windows[self._anchors[chosen] - history + 1].reshape(-1, history, width)
 
-    def labels(self, chosen: slice | np.ndarray, horizon: int, names: tuple[str, ...]) -> np.ndarray:
+    def labels(
+        self, chosen: slice | np.ndarray, horizon: int, names: tuple[str, ...]
+    ) -> np.ndarray:
         """The chosen samples' values ``horizon`` rows after the anchor, shaped (samples, names)."""
         if names not in self._label_series:
             self._label_series[names] = self._series(names)

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lanetrace.models.batches import SampleBatch, block_columns
 from lanetrace.models.linear import Design, Moments, moments_by_split, partial_moments
@@ -26,7 +27,12 @@ from lanetrace.session import max_group_rows, ship_package, task_count
 KEYS_PER_BATCH = 20
 
 _FITS = pa.schema(
-    {"batch_no": pa.int64(), "n_samples": pa.int64(), "train_mse": pa.float64(), "test_mse": pa.float64()}
+    {
+        "batch_no": pa.int64(),
+        "n_samples": pa.int64(),
+        "train_mse": pa.float64(),
+        "test_mse": pa.float64(),
+    }
 )
 _TRIALS = pa.schema(
     {
@@ -63,11 +69,15 @@ def _batch_numbers(tracks: Tracks, keys_per_batch: int, amount: float | None) ->
 def _in_batches(samples: Samples, numbers: Dimension) -> Samples:
     """Add ``split``, ``batch_no``, and the ``stretch`` that splits very long tracks."""
     batched = replace(samples, blocks=numbers.attach_to(samples.blocks, samples.key))
-    return batched.with_column("stretch", f"own_from div {max_group_rows(samples.blocks.sparkSession)}")
+    stretch_rows = max_group_rows(samples.blocks.sparkSession)
+    return batched.with_column("stretch", f"own_from div {stretch_rows}")
 
 
 def linear_fits_per_batch(
-    tracks: Tracks, samples: Samples, keys_per_batch: int = KEYS_PER_BATCH, amount: float | None = None
+    tracks: Tracks,
+    samples: Samples,
+    keys_per_batch: int = KEYS_PER_BATCH,
+    amount: float | None = None,
 ) -> DataFrame:
     """Each batch's linear fit, judged on its own samples and on those of all test tracks.
 
@@ -80,32 +90,42 @@ def linear_fits_per_batch(
     (test,) = moments_by_split(batched, ["test"])
     unknowns = len(design.inputs(design.history, design.features))
 
-    def fit(key: tuple[pa.Scalar, ...], partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fit(
+        key: tuple[pa.Scalar, ...], partials: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         vectors = (vector.values.to_numpy() for batch in partials for vector in batch["vector"])
         own = Moments(design, sum(vectors))
         model = own.fit() if own.n_samples > unknowns else None
-        yield pa.record_batch([[key[0]], [own.n_samples], [own.mse(model)], [test.mse(model)]], _FITS)
+        row = key[0], own.n_samples, own.mse(model), test.mse(model)
+        yield pa.record_batch([[value] for value in row], _FITS)
 
     training = batched.blocks.where("split = 'train'")
     together = training.repartition(task_count(training.sparkSession), "batch_no", "stretch")
-    partials = partial_moments(replace(batched, blocks=together.sortWithinPartitions("batch_no")), design, "batch_no")
-    fits = partials.groupBy("group").applyInArrow(
-        fit, "batch_no bigint, n_samples bigint, train_mse double, test_mse double"
+    in_order = replace(batched, blocks=together.sortWithinPartitions("batch_no"))
+    partials = partial_moments(in_order, design, "batch_no")
+    fits = partials.groupBy("group").applyInArrow(fit, from_arrow_schema(_FITS))
+    batches = (
+        numbers.rows.where("split = 'train'")
+        .groupBy("batch_no")
+        .agg(F.expr("count(*) AS n_tracks"))
     )
-    batches = numbers.rows.where("split = 'train'").groupBy("batch_no").agg(F.expr("count(*) AS n_tracks"))
     return batches.join(fits, "batch_no", "left").fillna({"n_samples": 0})
 
 
 def _errors(estimator: Any, inputs: np.ndarray, labels: np.ndarray, held: np.ndarray) -> list:
     """Fit on the samples that are not held back. Gives both sets' sizes, then their errors."""
     complete = np.isfinite(inputs.reshape(len(inputs), -1).sum(axis=1) + labels.sum(axis=1))
-    sets = [(inputs[chosen], labels[chosen]) for chosen in (complete & ~held, complete & held)]
-    sizes = [len(truth) for _, truth in sets]
-    if not sizes[0]:
-        return [*sizes, None, None]
-    estimator.fit(*sets[0])
-    misses = (np.subtract(estimator.predict(x), y, dtype=float) if len(y) else None for x, y in sets)
-    return [*sizes, *(None if miss is None else float(np.mean(miss**2)) for miss in misses)]
+    training, validation = complete & ~held, complete & held
+    if training.any():
+        estimator.fit(inputs[training], labels[training])
+
+    def mse(chosen: np.ndarray) -> float | None:
+        if not (training.any() and chosen.any()):
+            return None
+        misses = np.subtract(estimator.predict(inputs[chosen]), labels[chosen], dtype=float)
+        return float(np.mean(misses**2))
+
+    return [training.sum(), validation.sum(), mse(training), mse(validation)]
 
 
 def compare_in_batches(
@@ -124,11 +144,9 @@ def compare_in_batches(
     Such models need their samples in memory, so a batch with very long tracks is fitted in
     stretches of bounded size, whose errors are pooled. Every sample is used.
     """
-    samples.for_settings([{"h": h, "t": t} for h, t in product(histories, horizons)])
-    features = {
-        name: samples.with_features(candidate.features or samples.features).features
-        for name, candidate in candidates.items()
-    }
+    features = {name: model.features or samples.features for name, model in candidates.items()}
+    for needs in product(histories, horizons, features.values()):
+        samples.require(*needs)
     key, labels = samples.key, samples.labels
 
     def compare(blocks: pa.Table) -> pa.Table:
@@ -158,11 +176,7 @@ def compare_in_batches(
         .selectExpr(key, "batch_no", "stretch", held, *block_columns(samples))
         .repartition(task_count(spark), "batch_no", "stretch")
         .groupBy("batch_no", "stretch")
-        .applyInArrow(
-            compare,
-            "batch_no bigint, model string, h int, t int, n_train bigint, n_validation bigint, "
-            "train_mse double, validation_mse double",
-        )
+        .applyInArrow(compare, from_arrow_schema(_TRIALS))
         .groupBy("batch_no", "model", "h", "t")
         .agg(
             F.expr("sum(n_train) AS n_train"),

@@ -63,7 +63,9 @@ def _forward(layer: np.ndarray, inputs: np.ndarray, remember: bool) -> _Trace:
     return _Trace(operands, gates, cells, squashed, outputs)
 
 
-def _backward(layer: np.ndarray, trace: _Trace, upstream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _backward(
+    layer: np.ndarray, trace: _Trace, upstream: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The gradients of a layer's matrix and inputs, given that of its outputs."""
     steps, models, units, samples = upstream.shape
     admit, forget, proposal, release = np.split(trace.gates, 4, axis=2)

@@ -210,7 +210,8 @@ def _train_shard(stack: Sequence[Training], shard: int, blocks: pa.Table) -> np.
     for chunk in batch.chunks(settings.batch_size):
         chosen = order[chunk]
         histories = (batch.histories(chosen, problem.history) - input_means) / input_deviations
-        labels = (batch.labels(chosen, problem.horizon, problem.labels) - label_means) / label_deviation
+        truth = batch.labels(chosen, problem.horizon, problem.labels)
+        labels = (truth - label_means) / label_deviation
         loss, parts = lstm.loss_and_gradients(matrices, histories, labels, dropouts, random)
         loss *= label_deviation**2
         gradient = np.hstack([part.reshape(len(stack), -1) for part in parts])
@@ -315,8 +316,12 @@ def train_recurrent(
         name: Training.start(problem, settings, journals[name].newest()[1])
         for name, settings in models.items()
     }
-    last_epoch = math.inf if pause_after is None else pause_after
-    while due := {n: t for n, t in trainings.items() if not t.finished and len(t.losses) < last_epoch}:
+
+    def is_due(training: Training) -> bool:
+        paused = pause_after is not None and len(training.losses) >= pause_after
+        return not (training.finished or paused)
+
+    while due := {name: training for name, training in trainings.items() if is_due(training)}:
         _run_epoch(replace(samples, blocks=blocks), problem, due)
         for name, training in due.items():
             journals[name].add(len(training.losses), training.to_bytes())

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanetrace.functions.literals import text
+from lanetrace.functions.numbers import forecast_distance
 from lanetrace.models.batches import SampleBatch
 from lanetrace.models.linear import LinearModel
 from lanetrace.operators.samples import Samples, at_anchor
 from lanetrace.session import ship_package, task_count
 
-_CHUNK_SAMPLES = 512
+_CHUNK_SAMPLES = 1024
 
 
 class Model(Protocol):
@@ -34,7 +35,11 @@ class Model(Protocol):
 def for_models(samples: Samples, models: Mapping[str, Model]) -> Samples:
     """Repeat the samples for each model, with its name in ``model`` and its own h and t."""
     for model in models.values():
-        samples.with_features(model.features)
+        samples.require(model.history, model.horizon, model.features)
+    if not all(isinstance(model, LinearModel) for model in models.values()):
+        # These blocks cost far more than their size suggests, so partitions must not follow size.
+        tasks = task_count(samples.blocks.sparkSession)
+        samples = replace(samples, blocks=samples.blocks.repartition(tasks))
     settings = [
         {"model_no": no, "h": model.history, "t": model.horizon}
         for no, model in enumerate(models.values())
@@ -64,13 +69,11 @@ def with_predictions(samples: Samples, models: Mapping[str, Model]) -> Samples:
         offsets = np.concatenate([[0], np.cumsum(counts) * n_labels]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, predicted.ravel())
 
-    blocks = samples.blocks
-    ship_package(blocks.sparkSession)
-    if not all(isinstance(model, LinearModel) for model in listed):
-        # These rows cost far more than their size suggests, so partitions must not follow size.
-        blocks = blocks.repartition(task_count(blocks.sparkSession))
+    ship_package(samples.blocks.sparkSession)
     inputs = F.expr(f"struct(model_no, first_idx, anchors, {', '.join(samples.features)})")
-    return replace(samples, blocks=blocks.withColumn("predicted", predict(inputs)))
+    # Unless marked like this, Catalyst runs the models a second time for a filter on their output.
+    predicted = predict.asNondeterministic()(inputs)
+    return replace(samples, blocks=samples.blocks.withColumn("predicted", predicted))
 
 
 def forecast_rows(predicted: Samples, *columns: str) -> DataFrame:
@@ -84,8 +87,7 @@ def forecast_rows(predicted: Samples, *columns: str) -> DataFrame:
         *(f"double({at_anchor(name, 't')}) AS true_{name}" for name in labels),
         *columns,
     )
-    misses = [f"(pred_{name} - true_{name})" for name in labels]
-    return rows.selectExpr("*", f"sqrt({' + '.join(f'{miss} * {miss}' for miss in misses)}) AS error")
+    return rows.selectExpr("*", f"{forecast_distance(labels)} AS error")
 
 
 def forecast(samples: Samples, models: Mapping[str, Model], *columns: str) -> DataFrame:

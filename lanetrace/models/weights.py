@@ -47,7 +47,8 @@ def from_weights(
     shape = history, horizon, tuple(features)
     bias = read(weights, "head_bias", n_labels)
     if not weights["layers"]:
-        return LinearModel(*shape, read(weights, "head_weights", n_labels, history * len(features)), bias)
+        coefficients = read(weights, "head_weights", n_labels, history * len(features))
+        return LinearModel(*shape, coefficients, bias)
     layers, width = [], len(features)
     for layer in weights["layers"]:
         units = len((layer or {}).get("bias") or ()) // 4
@@ -66,7 +67,9 @@ def to_record(model: SavedModel) -> dict:
     layers = []
     for layer in () if is_linear else model.layers:
         inputs, hidden, bias = np.split(layer, [-len(layer) // 4 - 1, -1], axis=1)
-        layers.append({"w_input": inputs.tolist(), "w_hidden": hidden.tolist(), "bias": bias.ravel().tolist()})
+        layers.append(
+            {"w_input": inputs.tolist(), "w_hidden": hidden.tolist(), "bias": bias.ravel().tolist()}
+        )
     return {
         "history": model.history,
         "horizon": model.horizon,

@@ -39,11 +39,12 @@ def binned_information(
         "feature",
         "count",
         f"count / {total()} AS p",
-        f"{total('feature_bin')} / {total()} * ({total('target_bin')} / {total()}) AS if_independent",
+        f"{total('feature_bin')} / {total()} AS pf",
+        f"{total('target_bin')} / {total()} AS pt",
     )
     return (
         shares.groupBy("target", "feature")
-        .agg(F.expr("sum(count) AS n_rows"), F.expr("sum(p * ln(p / if_independent)) AS mi"))
+        .agg(F.expr("sum(count) AS n_rows"), F.expr("sum(p * ln(p / (pf * pt))) AS mi"))
         .selectExpr(
             f"array({', '.join(map(text, targets))})[target] AS target",
             f"array({', '.join(map(text, features))})[feature] AS feature",

@@ -66,7 +66,9 @@ def _coded(judged: DataFrame) -> DataFrame:
             "min_by(champion_id, row_no) OVER (PARTITION BY page_id, alias) AS champion_code",
             "min(row_no) OVER (PARTITION BY page_id, classes) AS class_seen",
         )
-        .selectExpr("*", "dense_rank() OVER (PARTITION BY page_id ORDER BY class_seen) - 1 AS class_code")
+        .selectExpr(
+            "*", "dense_rank() OVER (PARTITION BY page_id ORDER BY class_seen) - 1 AS class_code"
+        )
     )
 
 

@@ -21,7 +21,9 @@ def champion_records(responses: DataFrame) -> DataFrame:
     record = json_object("body", "struct<name: variant, alias: variant>")
     fields = responses.where(HTTP_OK).selectExpr("champion_id", f"inline(array({record}))")
     texts = fields.selectExpr(
-        "champion_id", f"{non_empty_string('name')} AS name", f"{non_empty_string('alias')} AS alias"
+        "champion_id",
+        f"{non_empty_string('name')} AS name",
+        f"{non_empty_string('alias')} AS alias",
     )
     return (
         texts.where("name IS NOT NULL")

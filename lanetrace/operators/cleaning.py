@@ -66,8 +66,10 @@ def with_compound_key(rows: DataFrame, parts: Sequence[str] = KEY_PARTS) -> Data
     """Add the track key, which is null if any part is. An existing key column is left alone."""
     if KEY in rows.columns:
         return rows
-    joined = ", '_', ".join(f"string({quote(part)})" for part in parts)
-    return rows.selectExpr("*", f"concat({joined}) AS {KEY}")
+    # Spelled out like this, a test for a null key reaches the scan without building the text.
+    incomplete = " OR ".join(f"{quote(part)} IS NULL" for part in parts)
+    joined = f"concat_ws('_', {', '.join(map(quote, parts))})"
+    return rows.selectExpr("*", f"IF({incomplete}, NULL, {joined}) AS {KEY}")
 
 
 def clean(telemetry: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from lanetrace.schema import KEY
 # A theta sketch of 2**15 hashes is exact up to that many values, and within about 0.6% beyond.
 _SKETCH_BITS = 15
 
+# There are few minutes, so each one's sketches are merged by this many tasks first.
+_SKETCH_SALTS = 256
+
 
 def distinct_track_counts(rows: DataFrame, row_filters: Sequence[str]) -> DataFrame:
     """For each ``row_filter``, the exact number of tracks with a passing row, from one scan."""
@@ -31,7 +34,8 @@ def minute_coverage(rows: DataFrame) -> DataFrame:
     """Rows, and estimated tracks and games, for each game minute and (under null) for all."""
     sketches = (
         rows.where(f"{KEY} IS NOT NULL")
-        .groupBy(F.expr(f"{GAME_MINUTE} AS game_minute"))
+        .withColumn("salt", F.expr(f"spark_partition_id() % {_SKETCH_SALTS}"))
+        .groupBy(F.expr(f"{GAME_MINUTE} AS game_minute"), "salt")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr(f"theta_sketch_agg({KEY}, {_SKETCH_BITS}) AS tracks"),

@@ -18,7 +18,8 @@ USUAL_ENDINGS = ("_circle_0.png", "_circle.png", "_circle_1.png")
 
 def wanted_icons(records: DataFrame) -> DataFrame:
     """Each distinct lower-case ``alias`` with the ``file_name`` of its icon."""
-    return records.selectExpr("lower(alias) AS alias", f"{icon_file('alias')} AS file_name").distinct()
+    names = records.selectExpr("lower(alias) AS alias", f"{icon_file('alias')} AS file_name")
+    return names.distinct()
 
 
 def missing_icons(wanted: DataFrame, stored: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from lanetrace.functions.literals import quote, text
 from lanetrace.session import checkpoint_measured, max_broadcast_bytes, max_group_rows, task_count
 
 MAX_HOT_KEYS = 1000
+MAX_LISTED_KEYS = 5000
 
 _BYTES_PER_FIELD = 16
 
@@ -27,11 +28,15 @@ def hot_keys(sizes: DataFrame, key: str) -> list:
     return [row[key] for row in oversized.orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS).collect()]
 
 
-def is_among(key: str, values: Sequence) -> str:
-    """The condition that a text or integer key is one of ``values``. It is never null."""
-    listed = ", ".join(text(str(value)) for value in values if value is not None) or "NULL"
+def _listed(values: Sequence[str | int | None]) -> str:
+    known = (value for value in values if value is not None)
+    return ", ".join(text(v) if isinstance(v, str) else f"{v:d}L" for v in known) or "NULL"
+
+
+def is_among(key: str, values: Sequence[str | int | None]) -> str:
+    """The condition that a key is one of ``values``. It is never null, so it can be negated."""
     null_listed = f" OR {key} IS NULL" if None in values else ""
-    return f"((string({key}) IN ({listed})) IS TRUE{null_listed})"
+    return f"(({key} IN ({_listed(values)})) IS TRUE{null_listed})"
 
 
 @dataclass(frozen=True)
@@ -54,8 +59,9 @@ class Dimension:
         return cls(rows, measured["n_bytes"] <= max_broadcast_bytes(table.sparkSession))
 
     def part(self, condition: str, *columns: str) -> Dimension:
-        """Some rows and columns of the table, which need no new measurement."""
-        return Dimension(self.rows.where(condition).selectExpr(*columns), self.small)
+        """Some rows and columns of the table. Only a part of a large one is measured again."""
+        rows = self.rows.where(condition).selectExpr(*columns)
+        return Dimension(rows, small=True) if self.small else Dimension.of(rows)
 
     def attach_to(
         self, rows: DataFrame, key: str, how: str = "left", counted: DataFrame | None = None
@@ -85,3 +91,15 @@ class Dimension:
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows`` with a lookup table of any size. See ``Dimension.attach_to``."""
     return Dimension.of(table).attach_to(rows, key, how)
+
+
+def touched_by(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows whose ``key`` occurs in ``changes``.
+
+    A short list of keys becomes a filter, by which Parquet skips the untouched row groups.
+    """
+    keys = changes.select(key).distinct()
+    found = keys.take(MAX_LISTED_KEYS + 1)
+    if len(found) > MAX_LISTED_KEYS:
+        return lookup(stored, keys, key, "left_semi")
+    return stored.where(f"{key} IN ({_listed([row[key] for row in found])})")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanetrace.functions.literals import text
-from lanetrace.operators.joins import lookup, rows_per_key
+from lanetrace.operators.joins import is_among, lookup, rows_per_key
 from lanetrace.operators.tracks import UNIT_POSITION, Tracks
 from lanetrace.schema import ALL_ROWS, KEY, TRACK_ORDER
 from lanetrace.session import checkpoint, checkpoint_measured, max_group_rows, task_count
@@ -67,7 +68,8 @@ def with_row_ids(combined: DataFrame) -> DataFrame:
     shifts = _rank(spans, measured["n_files"], "path", "_lowest").selectExpr(
         "path", "row_offset - _lowest + 1 AS _shift"
     )
-    return lookup(combined, shifts, "path").selectExpr("file_row + _shift AS row_id", *combined.columns)
+    shifted = lookup(combined, shifts, "path")
+    return shifted.selectExpr("file_row + _shift AS row_id", *combined.columns)
 
 
 def _check_page(offset: int, limit: int) -> None:
@@ -111,13 +113,15 @@ def row_page(
     end = offset + limit
     narrow = rows.where(row_filter).selectExpr(*dict.fromkeys([KEY, *TRACK_ORDER, *features]))
     if end <= max_group_rows(rows.sparkSession):
-        head = narrow.orderBy(KEY, *TRACK_ORDER).limit(end)
+        # One task merges every partition's first rows, so their number must not follow the data.
+        head = narrow.coalesce(task_count(rows.sparkSession)).orderBy(KEY, *TRACK_ORDER).limit(end)
         in_order = head.coalesce(1).sortWithinPartitions(KEY, *TRACK_ORDER)
         numbered = in_order.selectExpr("monotonically_increasing_id() AS row_no", "*")
     else:
         # The prefix gives the rows without a key a group of their own that joins can match.
         group = f"coalesce(concat('+', {KEY}), '') AS _group"
-        touched = key_offsets(narrow).where(f"row_offset < {end} AND row_offset + n_rows > {offset}")
+        overlaps_page = f"row_offset < {end} AND row_offset + n_rows > {offset}"
+        touched = key_offsets(narrow).where(overlaps_page)
         grouped = narrow.selectExpr(group, *TRACK_ORDER, "struct(*) AS _row")
         near = lookup(grouped, touched.selectExpr(group, "row_offset"), "_group", "inner")
         points = Tracks.of(near, key="_group").points(["row_offset", "_row"])
@@ -170,3 +174,15 @@ def split_of_key(tracks: Tracks, amount: float | None = None) -> str:
         f"CASE WHEN {before(n_train)} THEN 'train' "
         f"WHEN {before(n_train + n_test)} THEN 'test' ELSE 'unused' END"
     )
+
+
+def in_splits(
+    tracks: Tracks, splits: Sequence[str], amount: float | None = None
+) -> tuple[Tracks, str]:
+    """Only the tracks of some splits, so that no others are ordered, and ``split_of_key``."""
+    n_train, n_test = split_sizes(tracks.n_tracks, amount)
+    counts = {"train": n_train, "test": n_test, "unused": tracks.n_tracks - n_train - n_test}
+    split = split_of_key(tracks, amount)
+    chosen = is_among(split, splits)
+    rows, sizes = tracks.rows.where(chosen), tracks.sizes.where(chosen)
+    return replace(tracks, rows=rows, sizes=sizes, n_tracks=sum(map(counts.get, splits))), split

@@ -29,8 +29,8 @@ def column_maxima(telemetry: DataFrame) -> DataFrame:
     """The ``max_value`` of each number column once the game has loaded, from one scan."""
     columns = number_columns(telemetry)
     maxima = (f"max(nanvl(double({quote(c)}), NULL)) AS {quote(c)}" for c in columns)
-    widest = telemetry.where(PAST_WARM_UP).selectExpr(*maxima)
-    return widest.selectExpr(_stacked(columns, "DOUBLE", "max_value")).where("max_value IS NOT NULL")
+    one_row = telemetry.where(PAST_WARM_UP).selectExpr(*maxima)
+    return one_row.selectExpr(_stacked(columns, "DOUBLE", "max_value")).dropna()
 
 
 def scale_by(rows: DataFrame, divisors: Mapping[str, float | None]) -> DataFrame:

@@ -16,7 +16,12 @@ from lanetrace.schema import KEY, PLAYERS_PER_GAME
 from lanetrace.session import checkpoint
 
 # Roles in the order in which a team fills them: the count that decides, and the seats.
-_PICKS = (("Jungle", "jungle_rows", 1), ("Mid", "mid_rows", 1), ("Bot", "bot_rows", 2), ("Top", "0L", 1))
+_PICKS = (
+    ("Jungle", "jungle_rows", 1),
+    ("Mid", "mid_rows", 1),
+    ("Bot", "bot_rows", 2),
+    ("Top", "0L", 1),
+)
 _SEATS = sum(seats for _, _, seats in _PICKS)
 
 
@@ -37,8 +42,9 @@ def game_completeness(rows: DataFrame, players: int = PLAYERS_PER_GAME) -> DataF
 
 def in_complete_games(dwell: DataFrame, players: int = PLAYERS_PER_GAME) -> DataFrame:
     """The tracks of the games that have exactly ``players`` tracks."""
+    track_no = "row_number() OVER (PARTITION BY game_id ORDER BY first_row_id)"
     return (
-        dwell.selectExpr("*", "row_number() OVER (PARTITION BY game_id ORDER BY first_row_id) AS _no")
+        dwell.selectExpr("*", f"{track_no} AS _no")
         .where(f"_no <= {players + 1}")
         .selectExpr("*", "count(*) OVER (PARTITION BY game_id) AS _seen")
         .where(f"_seen = {players}")

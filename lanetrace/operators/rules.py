@@ -73,12 +73,10 @@ def rule_entries(rules: DataFrame) -> DataFrame:
 
 def unseen_categories(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """The values that the 'case' rules cannot encode, with their rows and the first of them."""
-    coded_columns = rules.where("normalization_type = 'case'").select("column_enum")
-    return (
-        category_counts(rows, text_columns(rows))
-        .join(rule_codes(rules), ["column_enum", "category"], "left_anti")
-        .join(coded_columns, "column_enum", "left_semi")
-    )
+    is_coded = f"normalization_type = 'case' AND {is_among('column_enum', text_columns(rows))}"
+    columns = rules.where(is_coded).selectExpr("sort_array(collect_set(column_enum))").first()[0]
+    seen = category_counts(rows, columns)
+    return seen.join(rule_codes(rules), ["column_enum", "category"], "left_anti")
 
 
 @dataclass(frozen=True)

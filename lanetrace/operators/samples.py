@@ -6,6 +6,7 @@ of anchors. Models read the blocks directly; ``Samples.rows`` writes the samples
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -28,6 +29,10 @@ HISTORY = 80
 HORIZON = 20
 VALIDATION_SHARE = 0.2
 
+_BLOCK_COLUMNS = (
+    "n_rows", "first_idx", "own_from", "own_to", "h", "t", "anchors", "steps", "split"
+)
+
 
 def at_anchor(column: str, rows_later: str | int = 0) -> str:
     """A block column's value at the sample's anchor row, or some rows later."""
@@ -73,11 +78,16 @@ class Samples:
         """Keep the samples that meet a condition on ``anchor`` and the block columns."""
         return self.with_column("anchors", f"filter(anchors, anchor -> {condition})")
 
+    def require(self, history: int, horizon: int, features: Sequence[str] = ()) -> None:
+        """Raise ``ValueError`` unless the samples can serve these sizes and features."""
+        if not (1 <= history <= self.history and 1 <= horizon <= self.horizon):
+            raise ValueError(f"the samples lack a history of {history} with a horizon of {horizon}")
+        if missing := [name for name in features if name not in self.features]:
+            raise ValueError(f"the samples lack the features {missing}; they have {self.features}")
+
     def with_features(self, names: Sequence[str]) -> Samples:
         """Choose and order the features that a model sees. The labels stay as they are."""
-        missing = [name for name in names if name not in self.features]
-        if missing or not names:
-            raise ValueError(f"the samples have the features {self.features}, not {missing}")
+        self.require(self.history, self.horizon, names)
         return replace(self, features=tuple(names))
 
     def shortened(self, history: int, horizon: int) -> Samples:
@@ -88,8 +98,7 @@ class Samples:
     def for_settings(self, settings: Sequence[Mapping[str, int]]) -> Samples:
         """Repeat the samples for several settings: ``h``, ``t`` and any other integer columns."""
         for setting in settings:
-            if not (1 <= setting["h"] <= self.history and 1 <= setting["t"] <= self.horizon):
-                raise ValueError(f"samples of {self.history} and {self.horizon} lack {setting}")
+            self.require(setting["h"], setting["t"])
         listed = ", ".join(
             "struct({})".format(", ".join(f"{int(v)} AS {name}" for name, v in setting.items()))
             for setting in settings
@@ -123,8 +132,9 @@ class Samples:
 
     def with_steps(self) -> Samples:
         """Add the block column ``steps``, which lists the features of each row."""
-        step = ", ".join(f"{name}[i]" for name in self.features)
-        return self.with_column("steps", f"transform({self.features[0]}, (_, i) -> array({step}))")
+        zipped = f"arrays_zip({', '.join(dict.fromkeys(self.features))})"
+        values = ", ".join(f"step.{name}" for name in self.features)
+        return self.with_column("steps", f"transform({zipped}, step -> array({values}))")
 
     def rows(self, *columns: str) -> DataFrame:
         """The samples written out as ``history`` (steps of features) and ``label``."""
@@ -157,8 +167,9 @@ def sample_blocks(
     if any(features.get(name, value) != value for name, value in labels.items()):
         raise ValueError("a feature and a label with one name must have the same expression")
     values = {name: f"float({value})" for name, value in {**features, **labels}.items()}
-    if values.keys() & set(context):
-        raise ValueError("context columns must not share a name with a feature or label")
+    names = Counter([*values, *context, *_BLOCK_COLUMNS])
+    if taken := [name for name, uses in names.items() if uses > 1]:
+        raise ValueError(f"the names {taken} are already in use; give the features other ones")
     values.update({column: column for column in context})
     blocks = tracks.blocks(values, before=history - 1, after=horizon)
     blocks = blocks.selectExpr("*", f"{history} AS h", f"{horizon} AS t")

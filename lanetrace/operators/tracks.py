@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetrace.functions.zones import UNIT_X, UNIT_Z
@@ -23,10 +23,78 @@ UNIT_POSITION = (f"{UNIT_X} AS x", f"{UNIT_Z} AS z")
 
 BLOCK_ROWS = 512
 
+_BLOCKS_AT_ONCE = 256
+
+
+@dataclass(frozen=True)
+class _BlockLayout:
+    """The ways to make the blocks of ``Tracks.blocks``. Value ``v`` arrives in column ``_v``."""
+
+    key: str
+    values: tuple[str, ...]
+    size: int
+    before: int
+    after: int
+
+    def from_whole_tracks(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Collect each track, which must be short, and slice it."""
+        length = f"(_block + 1) * {self.size} + {self.after} - {self._first_idx}"
+        piece = f"slice(_points, int({self._first_idx} + 1), int({length}))"
+        # Collecting makes nothing smaller, so doing it before the shuffle too would only cost time.
+        return self._describe(
+            rows.repartition(self.key)
+            .groupBy(self.key)
+            .agg(self._points(*order), F.expr("count(*) AS _n_rows"))
+            .selectExpr("*", f"explode(sequence(0, (_n_rows - 1) div {self.size})) AS _block")
+            .withColumn("_points", F.expr(piece))
+        )
+
+    def from_indexed_rows(self, rows: DataFrame) -> DataFrame:
+        """Send each row to the blocks that own or need it, and collect each block."""
+        lowest = f"greatest(idx - {self.after}, 0) div {self.size}"
+        highest = f"least(idx + {self.before}, _n_rows - 1) div {self.size}"
+        copies = rows.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS _block")
+        return self._describe(
+            copies.groupBy(self.key, "_n_rows", "_block").agg(self._points("idx"))
+        )
+
+    def from_sizes(self, sizes: DataFrame) -> DataFrame:
+        """Blocks without values need no rows. They are listed in two steps to share the work."""
+        last = f"(_n_rows - 1) div {self.size}"
+        some = f"sequence(_first, least(_first + {_BLOCKS_AT_ONCE - 1}, {last}))"
+        return self._describe(
+            sizes.withColumnRenamed("n_rows", "_n_rows")
+            .selectExpr("*", f"explode(sequence(0, {last}, {_BLOCKS_AT_ONCE})) AS _first")
+            .repartition(task_count(sizes.sparkSession), self.key, "_first")
+            .selectExpr("*", f"explode({some}) AS _block")
+        )
+
+    @property
+    def _first_idx(self) -> str:
+        return f"greatest(_block * {self.size} - {self.before}, 0)"
+
+    def _points(self, *order: str) -> Column:
+        fields = ", ".join([*order, *(f"_{name}" for name in self.values)])
+        return F.expr(f"sort_array(collect_list(struct({fields}))) AS _points")
+
+    def _describe(self, blocks: DataFrame) -> DataFrame:
+        return blocks.selectExpr(
+            self.key,
+            "_n_rows AS n_rows",
+            f"{self._first_idx} AS first_idx",
+            f"_block * {self.size} AS own_from",
+            f"least((_block + 1) * {self.size}, _n_rows) - 1 AS own_to",
+            *(f"_points._{name} AS {name}" for name in self.values),
+        )
+
 
 @dataclass(frozen=True)
 class Tracks:
-    """Rows grouped by ``key`` and ordered by ``order``, which must be unique within a key."""
+    """Rows grouped by ``key`` and ordered by ``order``, which must be unique within a key.
+
+    ``sizes`` has each track's ``n_rows``. ``is_long`` is the condition that a row's track has to
+    be split over tasks. It is None if no track has, and all rows if too many have to list them.
+    """
 
     rows: DataFrame
     key: str
@@ -51,7 +119,7 @@ class Tracks:
         is_long = None
         if measured["longest"] > max_group_rows(rows.sparkSession):
             long_keys = hot_keys(sizes, key)
-            is_long = is_among(key, long_keys) if len(long_keys) < MAX_HOT_KEYS else "true"
+            is_long = is_among(key, long_keys) if len(long_keys) < MAX_HOT_KEYS else ALL_ROWS
         return cls(rows, key, tuple(order), sizes, measured["n_tracks"], is_long)
 
     def points(self, features: Sequence[str] = UNIT_POSITION) -> DataFrame:
@@ -73,50 +141,16 @@ class Tracks:
         each window that holds it.
         """
         size = max(min(BLOCK_ROWS, max_group_rows(self.rows.sparkSession)), before + after)
-        first_idx = f"greatest(_block * {size} - {before}, 0)"
-        fields = [f"_{name}" for name in values]
+        layout = _BlockLayout(self.key, tuple(values), size, before, after)
+        if not values:
+            return layout.from_sizes(self.sizes)
         rows = self.rows.selectExpr(
             self.key, *self.order, *(f"{value} AS _{name}" for name, value in values.items())
         )
-
-        def in_order(*order: str):
-            point = f"struct({', '.join([*order, *fields])})"
-            return F.expr(f"sort_array(collect_list({point})) AS _points")
-
-        def cut_whole(short: DataFrame) -> DataFrame:
-            whole = short.groupBy(self.key).agg(in_order(*self.order))
-            length = f"(_block + 1) * {size} + {after} - {first_idx}"
-            return whole.selectExpr(
-                "*", f"explode(sequence(0, (size(_points) - 1) div {size})) AS _block"
-            ).selectExpr(
-                self.key,
-                "bigint(size(_points)) AS _n_rows",
-                "_block",
-                f"slice(_points, int({first_idx} + 1), int({length})) AS _points",
-            )
-
-        def gather(long: DataFrame) -> DataFrame:
-            lowest = f"greatest(idx - {after}, 0) div {size}"
-            highest = f"least(idx + {before}, _n_rows - 1) div {size}"
-            return (
-                self._index_by_ranges(long)
-                .selectExpr("*", f"explode(sequence({lowest}, {highest})) AS _block")
-                .groupBy(self.key, "_n_rows", "_block")
-                .agg(in_order("idx"))
-            )
-
-        def unzip(blocks: DataFrame) -> DataFrame:
-            return blocks.selectExpr(
-                self.key,
-                "_n_rows AS n_rows",
-                f"{first_idx} AS first_idx",
-                f"_block * {size} AS own_from",
-                f"least((_block + 1) * {size}, _n_rows) - 1 AS own_to",
-                *(f"_points._{name} AS {name}" for name in values),
-            )
-
         return self._by_length(
-            rows, lambda short: unzip(cut_whole(short)), lambda long: unzip(gather(long))
+            rows,
+            lambda short: layout.from_whole_tracks(short, self.order),
+            lambda long: layout.from_indexed_rows(self._index_by_ranges(long)),
         )
 
     def _by_length(
@@ -150,5 +184,8 @@ class Tracks:
                 f"sum(_count) OVER ({track}) AS _n_rows",
             )
         )
+        if self.is_long != ALL_ROWS:
+            # There is at most one shift for each listed long track, and one more for each range.
+            shifts = F.broadcast(shifts)
         indexed = ranged.join(shifts, [self.key, "_range"])
         return indexed.selectExpr("*", "_place + _shift AS idx").drop("_range", "_place", "_shift")

@@ -41,15 +41,17 @@ def strided_windows(
     blocks = tracks.blocks({"points": f"struct({', '.join(columns)})"}, before=0, after=span)
     first = f"(own_from + {stride - 1}) div {stride} * {stride}"
     last = f"least(own_to, n_rows - {span + 1})"
+    thinned = blocks.where(f"{first} <= {last}").selectExpr(
+        tracks.key,
+        f"sequence({first}, {last}, {stride}) AS starts",
+        f"filter(points, (point, i) -> (first_idx + i) % {stride} = 0) AS on_stride",
+    )
     picked = ", ".join(
-        f"points[int(start - first_idx) + {step * stride}].{column} "
-        f"AS {name.format(column=column, step=step + 1)}"
+        f"on_stride[i + {step}].{column} AS {name.format(column=column, step=step + 1)}"
         for column, step in product(columns, range(steps))
     )
-    starts = f"sequence({first}, {last}, {stride})"
-    return blocks.where(f"{first} <= {last}").selectExpr(
-        tracks.key, f"inline(transform({starts}, start -> struct(start AS start_idx, {picked})))"
-    )
+    windows = f"transform(starts, (start, i) -> struct(start AS start_idx, {picked}))"
+    return thinned.selectExpr(tracks.key, f"inline({windows})")
 
 
 def window_values(windows: DataFrame) -> list[str]:

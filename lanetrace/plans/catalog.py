@@ -63,5 +63,6 @@ class ChampionCatalog:
         metadata = self.metadata.read()
         newest = metadata.selectExpr("max(struct(fetched_at, page_id)).page_id").first()[0]
         current = "false" if newest is None else f"page_id = {newest}"
-        attributes = catalog.alias_attributes(self.rows.read().where(current), metadata.where(current))
+        entries = self.rows.read().where(current)
+        attributes = catalog.alias_attributes(entries, metadata.where(current))
         return lookup(rows, attributes.drop("page_id"), "name")

@@ -48,8 +48,9 @@ def save_icons(icons: DataFrame, folder: str) -> DataFrame:
             return True
 
         for batch in batches:
-            written = map(save_one, batch["file_name"].to_pylist(), batch["content"].to_pylist())
-            yield batch.drop_columns(["content"]).append_column("written", pa.array(written, pa.bool_()))
+            names, contents = batch["file_name"].to_pylist(), batch["content"].to_pylist()
+            written = pa.array(map(save_one, names, contents), pa.bool_())
+            yield batch.drop_columns(["content"]).append_column("written", written)
 
     ship_package(icons.sparkSession)
     return icons.mapInArrow(save, icons.drop("content").selectExpr("*", "true AS written").schema)

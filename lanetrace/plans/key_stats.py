@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanetrace.functions.literals import text
 from lanetrace.operators.joins import rows_per_key
 from lanetrace.schema import ALL_ROWS, KEY
-from lanetrace.sources.tables import Table, empty_table
+from lanetrace.sources.tables import Table, small_table
 
 
 class KeyStatsCache:
@@ -40,7 +40,7 @@ class KeyStatsCache:
         if self._table.labels:
             return self._table.read()
         schema = f"table_name string, row_filter string, {KEY} string, n_rows bigint"
-        return empty_table(self._table.spark, schema)
+        return small_table(self._table.spark, [], schema)
 
     def clear(self) -> None:
         """Forget all entries."""

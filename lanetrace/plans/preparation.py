@@ -75,7 +75,7 @@ def clean_by_rules(
 ) -> DataFrame:
     """Rebuild ``target`` from raw telemetry and rules.
 
-    A column with an unusable rule, or an ``expected`` one without a rule, is logged and gives nulls.
+    A column with an unusable rule, or an ``expected`` one without a rule, is logged and null.
     """
     rows = clean(telemetry)
     rule_set = RuleSet.check(rules, rows, [column for column in expected if column in rows.columns])

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from lanetrace.functions.fields import run_fields
 from lanetrace.models.scoring import forecast_everywhere
 from lanetrace.operators.evaluation import error_summary
-from lanetrace.operators.joins import is_among
-from lanetrace.operators.keys import split_of_key
+from lanetrace.operators.keys import in_splits
 from lanetrace.operators.samples import sample_blocks
 from lanetrace.operators.tracks import Tracks
 from lanetrace.session import checkpoint
@@ -23,13 +22,13 @@ def run_errors(tracks: Tracks, runs: DataFrame, splits: Sequence[str]) -> DataFr
 
     The tracks are cut once for a whole group of runs, into blocks that serve the longest.
     """
-    split = split_of_key(tracks)
+    tracks, split = in_splits(tracks, splits)
     summaries = []
     for models in load_in_groups(runs):
         history = max((model.history for model in models.values()), default=1)
         horizon = max((model.horizon for model in models.values()), default=1)
         blocks = sample_blocks(tracks, history, horizon).with_column("split", split)
-        forecasts = forecast_everywhere(blocks.where(is_among("split", splits)), models, "split")
+        forecasts = forecast_everywhere(blocks, models, "split")
         summaries.append(checkpoint(error_summary(forecasts, ["model", "split"])))
     errors = reduce(DataFrame.union, summaries).withColumnRenamed("model", "file_name")
     return errors.selectExpr("*", *run_fields("file_name"))

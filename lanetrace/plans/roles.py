@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanetrace.functions.numbers import fingerprint
 from lanetrace.operators.cleaning import clean
-from lanetrace.operators.joins import lookup
+from lanetrace.operators.joins import touched_by
 from lanetrace.operators.roles import role_distribution, track_roles, with_roles
 from lanetrace.operators.zones import merge_dwell, zone_dwell
 from lanetrace.plans.cleaned_table import CleanedTable
@@ -58,7 +58,7 @@ class RoleTable:
             counts, measured = checkpoint_measured(counts, name=fingerprint(*counts.columns))
             delivery = measured["name"]
         if delivery not in self._dwell.labels:
-            self._dwell.put(counts, delivery)
+            self._dwell.put(counts.sortWithinPartitions("game_id"), delivery)
             self.finish()
 
     def finish(self) -> None:
@@ -68,8 +68,7 @@ class RoleTable:
             return
         counts = self._dwell.read(delivered[-1])
         if len(delivered) > 1:
-            games = counts.select("game_id").distinct()
-            counts = merge_dwell(lookup(self._dwell.read(), games, "game_id", "left_semi"))
+            counts = merge_dwell(touched_by(self._dwell.read(), counts, "game_id"))
         self._roles.upsert(track_roles(counts), delivered[-1])
         self._dwell.compact()
 

@@ -19,7 +19,8 @@ def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _built(spark: SparkSession, data_dir: str) -> ChampionCatalog:
     stored = ChampionCatalog(spark, new_work_folder(spark, "catalog"))
-    stored.build(*(read_table(spark, data_dir, name) for name in ("roster_pages", "champion_responses")))
+    pages = read_table(spark, data_dir, "roster_pages")
+    stored.build(pages, read_table(spark, data_dir, "champion_responses"))
     return stored
 
 
@@ -62,7 +63,8 @@ def track_champion_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_champion_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code, alias and icon of each name in the telemetry, showing those that lack one."""
     stored = read_table(spark, data_dir, "stored_icons")
-    return champions.decoded_names(read_clean(spark, data_dir), read_champions(spark, data_dir), stored)
+    records = read_champions(spark, data_dir)
+    return champions.decoded_names(read_clean(spark, data_dir), records, stored)
 
 
 def asset_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +82,5 @@ def sync_champion_icons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each champion's icon was already stored, has now been saved, or cannot be had."""
     names = ("champion_responses", "asset_listings", "asset_responses", "stored_icons")
     folder = new_work_folder(spark, "icons")
-    return sync_icons(*(read_table(spark, data_dir, name) for name in names), f"{folder}/files", f"{folder}/logs")
+    inputs = (read_table(spark, data_dir, name) for name in names)
+    return sync_icons(*inputs, f"{folder}/files", f"{folder}/logs")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanetrace.models.weights import SavedModel
 from lanetrace.operators.champions import champion_records
 from lanetrace.operators.cleaning import clean
 from lanetrace.operators.samples import POSITION_FEATURES, Samples, cut_samples
 from lanetrace.operators.tracks import Tracks
+from lanetrace.sources.saved_runs import load_models, weights_file
 from lanetrace.sources.tables import read_table
 
 
@@ -29,16 +31,18 @@ def read_tracks(spark: SparkSession, data_dir: str) -> Tracks:
 
 
 def read_split_samples(
-    spark: SparkSession,
-    data_dir: str,
-    features: Mapping[str, str] = POSITION_FEATURES,
-    context: Sequence[str] = (),
+    spark: SparkSession, data_dir: str, features: Mapping[str, str] = POSITION_FEATURES
 ) -> Samples:
     """The samples of all tracks, with the ``split`` of their track."""
     tracks = read_tracks(spark, data_dir)
-    return cut_samples(tracks, features=features, context=context).with_split(tracks)
+    return cut_samples(tracks, features=features).with_split(tracks)
 
 
 def read_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and alias of each champion name."""
     return champion_records(read_table(spark, data_dir, "champion_responses"))
+
+
+def read_models(spark: SparkSession, data_dir: str, *names: str) -> dict[str, SavedModel]:
+    """Those of the named models that are saved, and sound, for the usual history and horizon."""
+    return load_models(read_table(spark, data_dir, "saved_models"), list(map(weights_file, names)))

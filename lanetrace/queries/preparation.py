@@ -38,7 +38,8 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion and spell names of the clean rows, as codes in order of first appearance."""
     telemetry = read_telemetry(spark, data_dir)
     columns = text_columns(telemetry)
-    encoded = normalization.encode(clean(telemetry), normalization.category_codes(telemetry), columns)
+    codes = normalization.category_codes(telemetry)
+    encoded = normalization.encode(clean(telemetry), codes, columns)
     return encoded.select("row_id", *map(normalized, columns))
 
 

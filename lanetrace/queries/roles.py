@@ -15,11 +15,12 @@ from lanetrace.sources.tables import read_table
 def zone_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position paired with each of the analyst's rectangles that contains it."""
     boxes = read_table(spark, data_dir, "map_zones")
-    return zones.zone_matches(read_clean(spark, data_dir), boxes).select("row_id", "box_id", "zone_name")
+    matches = zones.zone_matches(read_clean(spark, data_dir), boxes)
+    return matches.select("row_id", "box_id", "zone_name")
 
 
 def zone_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each player spends in the top lane, the middle, the bottom lane and the jungle."""
+    """Each player's rows in the top lane, the middle, the bottom lane and the jungle."""
     return zones.zone_dwell(read_clean(spark, data_dir))
 
 
@@ -47,7 +48,8 @@ def role_by_champion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_and_store_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and tracks of each role, counted after storing the roles on the cleaned table."""
-    return store_roles(CleanedTable(spark, new_work_folder(spark, CLEANED_NAME)), read_clean(spark, data_dir))
+    target = CleanedTable(spark, new_work_folder(spark, CLEANED_NAME))
+    return store_roles(target, read_clean(spark, data_dir))
 
 
 def incremental_role_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +59,9 @@ def incremental_role_update(spark: SparkSession, data_dir: str) -> DataFrame:
     stored.apply(telemetry.where("time <= 30"), "opening")
     before = stored.read().selectExpr(KEY, "role AS role_before", "true AS known")
     stored.apply(telemetry.where("(time <= 30) IS NOT TRUE"), "rest")
-    outcome = "CASE WHEN known IS NULL THEN 'new' WHEN role <=> role_before THEN 'same' ELSE 'changed' END"
-    return stored.read().join(before, KEY, "left").selectExpr(KEY, "role_before", "role", f"{outcome} AS outcome")
+    outcome = "IF(known, IF(role <=> role_before, 'same', 'changed'), 'new')"
+    return (
+        stored.read()
+        .join(before, KEY, "left")
+        .selectExpr(KEY, "role_before", "role", f"{outcome} AS outcome")
+    )

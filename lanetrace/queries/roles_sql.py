@@ -95,5 +95,6 @@ ROLE_CHANGES = f"""
 WITH {TRACKS}, {ROLES}
 SELECT roles.compound_key, early.role AS role_before, roles.role,
        CASE WHEN early.name IS NULL THEN 'new'
-            WHEN early.role IS NOT DISTINCT FROM roles.role THEN 'same' ELSE 'changed' END AS outcome
+            WHEN early.role IS NOT DISTINCT FROM roles.role THEN 'same'
+            ELSE 'changed' END AS outcome
 FROM roles LEFT JOIN {_roles(rows="time <= 30")} AS early USING (compound_key)"""

@@ -46,7 +46,8 @@ BEST_RUNS = f"""
 WITH {_METRICS}
 SELECT if(model = 'linear_regression', 'linear', 'recurrent') AS family,
        row_number() OVER (
-           PARTITION BY family ORDER BY round(mean_test_error, 9) NULLS LAST, file_name)::INT AS place,
+           PARTITION BY family ORDER BY round(mean_test_error, 9) NULLS LAST, file_name
+       )::INT AS place,
        file_name, model, mean_test_error
 FROM metrics
 WHERE h = 80 AND t = 20

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanetrace.operators import samples
+from lanetrace.operators.keys import in_splits
 from lanetrace.operators.samples import POSITION_AND_HEALTH, at_anchor, cut_samples
-from lanetrace.queries.inputs import read_split_samples, read_tracks
+from lanetrace.queries.inputs import read_tracks
 from lanetrace.schema import KEY
 
 MIN_ALIGNED_LENGTH = 120
@@ -19,23 +20,27 @@ def history_horizon_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples at the same indexes of every long enough track, so that all tracks weigh alike."""
-    return samples.aligned_samples(read_tracks(spark, data_dir), min_length=MIN_ALIGNED_LENGTH).rows()
+    tracks = read_tracks(spark, data_dir)
+    return samples.aligned_samples(tracks, min_length=MIN_ALIGNED_LENGTH).rows()
 
 
 def sample_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aligned samples for three histories and three horizons, on anchors that all nine share."""
-    grid = samples.aligned_samples(read_tracks(spark, data_dir), HISTORIES, HORIZONS, MIN_ALIGNED_LENGTH)
+    tracks = read_tracks(spark, data_dir)
+    grid = samples.aligned_samples(tracks, HISTORIES, HORIZONS, MIN_ALIGNED_LENGTH)
     return grid.rows("h", "t").select("h", "t", KEY, "anchor", "history", "label")
 
 
 def shaped_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples flattened for a model of z, x and health, with the anchor's time and hp."""
-    wide = cut_samples(read_tracks(spark, data_dir), features=POSITION_AND_HEALTH, context=["time", "hp"])
+    tracks = read_tracks(spark, data_dir)
+    wide = cut_samples(tracks, features=POSITION_AND_HEALTH, context=["time", "hp"])
     context = (f"{at_anchor(column)} AS anchor_{column}" for column in ("time", "hp"))
     return wide.with_features(["z", "x", "health"]).flat_rows(*context)
 
 
 def sample_validation_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The samples of the training tracks, with one in five drawn for validation."""
-    training = read_split_samples(spark, data_dir).where("split = 'train'")
+    tracks, _ = in_splits(read_tracks(spark, data_dir), ["train"])
+    training = cut_samples(tracks, features={}, labels={})
     return training.each(f"IF({training.is_validation(seed)}, 'validation', 'train') AS split")

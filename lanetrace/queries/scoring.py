@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from lanetrace.functions.fields import NAME_IN_KEY
 from lanetrace.models.scoring import for_models, forecast, forecast_rows, with_predictions
-from lanetrace.models.weights import SavedModel
 from lanetrace.operators import evaluation
 from lanetrace.operators.champions import champion_codes
 from lanetrace.operators.joins import lookup
+from lanetrace.operators.keys import in_splits
 from lanetrace.operators.roles import role_holders
 from lanetrace.operators.samples import Samples, at_anchor, cut_samples
 from lanetrace.operators.zones import zone_dwell
 from lanetrace.plans.rescoring import rank_runs, run_errors, skipped_files
-from lanetrace.queries.inputs import read_champions, read_split_samples, read_tracks
+from lanetrace.queries.inputs import read_champions, read_models, read_tracks
 from lanetrace.queries.runs import best_saved_models
 from lanetrace.schema import KEY
 from lanetrace.session import checkpoint, new_work_folder
@@ -26,46 +26,48 @@ EXAMPLE_MODELS = (LINEAR_MODEL, "lstm_lr_0.0001_bs_64_dr_0.2")
 _OUTCOME = ("pred_x", "pred_z", "true_x", "true_z", "error")
 
 
-def _models(spark: SparkSession, data_dir: str, *names: str) -> dict[str, SavedModel]:
-    return load_models(read_table(spark, data_dir, "saved_models"), names)
-
-
 def _test_samples(spark: SparkSession, data_dir: str, *context: str) -> Samples:
-    return read_split_samples(spark, data_dir, context=context).where("split = 'test'")
+    tracks, _ = in_splits(read_tracks(spark, data_dir), ["test"])
+    return cut_samples(tracks, context=context)
 
 
 def score_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved linear model's forecast and error for every sample."""
     samples = cut_samples(read_tracks(spark, data_dir))
-    return forecast(samples, _models(spark, data_dir, LINEAR_MODEL)).drop("model")
+    return forecast(samples, read_models(spark, data_dir, LINEAR_MODEL)).drop("model")
 
 
 def score_recurrent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved recurrent model's forecast and error for every sample."""
     samples = cut_samples(read_tracks(spark, data_dir))
-    return forecast(samples, _models(spark, data_dir, SCORED_RECURRENT_MODEL)).drop("model")
+    return forecast(samples, read_models(spark, data_dir, SCORED_RECURRENT_MODEL)).drop("model")
 
 
 def forecast_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of every saved linear model on each split of the tracks."""
-    linear = runs(read_table(spark, data_dir, "saved_models")).where(f"model = '{LINEAR_MODEL}'")
-    errors = run_errors(read_tracks(spark, data_dir), linear.where("size(layers) = 0"), ["train", "test", "unused"])
-    return errors.select("file_name", "split", "h", "t", "n_samples", "mse", "mean_error", "max_error")
+    saved = runs(read_table(spark, data_dir, "saved_models"))
+    linear = saved.where(f"model = '{LINEAR_MODEL}' AND size(layers) = 0")
+    errors = run_errors(read_tracks(spark, data_dir), linear, ["train", "test", "unused"])
+    return errors.select(
+        "file_name", "split", "h", "t", "n_samples", "mse", "mean_error", "max_error"
+    )
 
 
 def rescore_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All saved forecasters ranked on today's test tracks. The skipped files are stored as a list."""
+    """All saved forecasters ranked on today's test tracks. The skipped files are listed."""
     saved = read_table(spark, data_dir, "saved_models")
     ranking = rank_runs(read_tracks(spark, data_dir), runs(saved))
-    Table(spark, new_work_folder(spark, "skipped_runs"), "json").replace(skipped_files(saved, ranking))
+    skipped = Table(spark, new_work_folder(spark, "skipped_runs"), "json")
+    skipped.replace(skipped_files(saved, ranking))
     return ranking
 
 
 def forecast_error_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which roles and which minutes of the game the linear model finds hardest."""
     tracks = read_tracks(spark, data_dir)
-    models = _models(spark, data_dir, LINEAR_MODEL)
-    forecasts = forecast(cut_samples(tracks, context=["time"]), models, f"{at_anchor('time')} AS time")
+    models = read_models(spark, data_dir, LINEAR_MODEL)
+    samples = cut_samples(tracks, context=["time"])
+    forecasts = forecast(samples, models, f"{at_anchor('time')} AS time")
     return evaluation.error_by_role(forecasts, role_holders(zone_dwell(tracks.rows)))
 
 
@@ -82,22 +84,25 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_error_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error at each true position, of the linear and the best recurrent model."""
-    best = [run.model for run in best_saved_models(spark, data_dir).where("place = 1").collect()]
-    forecasts = forecast(_test_samples(spark, data_dir), _models(spark, data_dir, *best))
+    winners = best_saved_models(spark, data_dir).where("place = 1").collect()
+    saved = read_table(spark, data_dir, "saved_models")
+    models = load_models(saved, [run.file_name for run in winners])
+    forecasts = forecast(_test_samples(spark, data_dir), models)
     return evaluation.error_weights(forecasts.drop("pred_x", "pred_z"))
 
 
 def best_and_worst_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best and five worst held-out forecasts of two models, with their histories."""
     samples = _test_samples(spark, data_dir).saved()
-    extremes = evaluation.extreme_forecasts(forecast(samples, _models(spark, data_dir, *EXAMPLE_MODELS)))
+    models = read_models(spark, data_dir, *EXAMPLE_MODELS)
+    extremes = evaluation.extreme_forecasts(forecast(samples, models))
     shown = evaluation.with_histories(checkpoint(extremes), samples)
     return shown.select("model", "side", "place", KEY, "anchor", "history", *_OUTCOME)
 
 
 def random_forecast_example(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """One held-out forecast at random for each of two models. Only the drawn samples are scored."""
-    models = _models(spark, data_dir, *EXAMPLE_MODELS)
+    models = read_models(spark, data_dir, *EXAMPLE_MODELS)
     drawn = evaluation.draw_one(for_models(_test_samples(spark, data_dir), models), "model", seed)
     forecasts = forecast_rows(with_predictions(drawn, models), "n_samples")
     return forecasts.select("model", "n_samples", KEY, "anchor", *_OUTCOME)
@@ -106,9 +111,13 @@ def random_forecast_example(spark: SparkSession, data_dir: str, seed: int = 42)
 def forecast_replay_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a replay needs for each held-out forecast: prediction, view, caption and icon."""
     context = (f"{at_anchor(column)} AS {column}" for column in ("time", "hp"))
-    samples, models = _test_samples(spark, data_dir, "time", "hp"), _models(spark, data_dir, LINEAR_MODEL)
+    samples = _test_samples(spark, data_dir, "time", "hp")
+    models = read_models(spark, data_dir, LINEAR_MODEL)
     forecasts = forecast(samples, models, *context, *evaluation.HISTORY_EXTENT)
     codes = champion_codes(read_champions(spark, data_dir))
-    frames = evaluation.replay_frames(lookup(forecasts.withColumn("name", F.expr(NAME_IN_KEY)), codes, "name"))
+    named = forecasts.withColumn("name", F.expr(NAME_IN_KEY))
+    frames = evaluation.replay_frames(lookup(named, codes, "name"))
     view = ("view_left", "view_right", "view_low", "view_high")
-    return frames.select(KEY, "anchor", "pred_x", "pred_z", *view, "time", "hp", "code", "icon_file", "caption")
+    return frames.select(
+        KEY, "anchor", "pred_x", "pred_z", *view, "time", "hp", "code", "icon_file", "caption"
+    )

@@ -4,32 +4,43 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanetrace.queries.inputs import read_models
 from lanetrace.queries.preparation import FIXED_COLUMNS
 from lanetrace.schema import TELEMETRY_SCHEMA
 from lanetrace.session import new_work_folder
 from lanetrace.sources.captures import PACKED_SCHEMA
-from lanetrace.sources.saved_runs import LINEAR_MODEL, load_models
-from lanetrace.sources.tables import empty_table, read_table, table_path
+from lanetrace.sources.saved_runs import LINEAR_MODEL
+from lanetrace.sources.tables import read_table, small_table, table_path
 from lanetrace.streaming import forecasts, ingest, summaries
 from lanetrace.streaming.jobs import StreamJob
 from lanetrace.streaming.replay import replay
 
 
-def _backfill(spark: SparkSession, data_dir: str, start: Callable[..., StreamJob], *arguments) -> DataFrame:
+def _backfill(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamJob], *arguments
+) -> DataFrame:
     folder = new_work_folder(spark, start.__name__)
-    telemetry = replay(spark, table_path(data_dir, "champs"), TELEMETRY_SCHEMA, f"{folder}/arrivals")
+    telemetry = replay(
+        spark, table_path(data_dir, "champs"), TELEMETRY_SCHEMA, f"{folder}/arrivals"
+    )
     return start(telemetry, *arguments, folder).result()
 
 
-def _with_linear_model(spark: SparkSession, data_dir: str, start: Callable[..., StreamJob], schema: str) -> DataFrame:
-    models = load_models(read_table(spark, data_dir, "saved_models"), [LINEAR_MODEL])
-    return _backfill(spark, data_dir, start, models[LINEAR_MODEL]) if models else empty_table(spark, schema)
+def _with_linear_model(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamJob], schema: str
+) -> DataFrame:
+    models = read_models(spark, data_dir, LINEAR_MODEL)
+    if not models:
+        return small_table(spark, [], schema)
+    return _backfill(spark, data_dir, start, models[LINEAR_MODEL])
 
 
 def stream_capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined table, built up as the recordings' files arrive."""
     folder = new_work_folder(spark, "ingest_captures")
-    files = replay(spark, table_path(data_dir, "capture_files"), PACKED_SCHEMA, f"{folder}/arrivals")
+    files = replay(
+        spark, table_path(data_dir, "capture_files"), PACKED_SCHEMA, f"{folder}/arrivals"
+    )
     return ingest.ingest_captures(files, folder).result()
 
 
@@ -56,9 +67,13 @@ def stream_track_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved linear model's forecast from each player's latest 80 rows."""
-    return _with_linear_model(spark, data_dir, forecasts.follow_forecasts, forecasts.LIVE_FORECAST_SCHEMA)
+    return _with_linear_model(
+        spark, data_dir, forecasts.follow_forecasts, forecasts.LIVE_FORECAST_SCHEMA
+    )
 
 
 def stream_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved linear model's errors on each track, revised as true positions arrive."""
-    return _with_linear_model(spark, data_dir, forecasts.follow_forecast_errors, forecasts.TRACK_ERROR_SCHEMA)
+    return _with_linear_model(
+        spark, data_dir, forecasts.follow_forecast_errors, forecasts.TRACK_ERROR_SCHEMA
+    )

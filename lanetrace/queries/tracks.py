@@ -1,11 +1,11 @@
 """Queries that count, page and split player tracks."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lanetrace.operators import coverage, keys
 from lanetrace.queries.inputs import read_clean, read_tracks
 from lanetrace.schema import ALL_ROWS, KEY
+from lanetrace.sources.tables import small_table
 
 
 def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +54,12 @@ def track_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of training and test tracks for half of all tracks, and for 1, 100 and 1,000."""
-    n_tracks = coverage.distinct_track_counts(read_clean(spark, data_dir), [ALL_ROWS]).first().n_tracks
-    amounts = [0.5, 1.0, 100.0, 1000.0]
-    n_train, n_test = zip(*(keys.split_sizes(n_tracks, amount) for amount in amounts))
-    sizes = {"amount": amounts, "n_tracks": [n_tracks] * len(amounts), "n_train": n_train, "n_test": n_test}
-    return spark.createDataFrame(pa.table(sizes))
+    rows = read_clean(spark, data_dir)
+    n_tracks = coverage.distinct_track_counts(rows, [ALL_ROWS]).first().n_tracks
+    sizes = [(n, n_tracks, *keys.split_sizes(n_tracks, n)) for n in (0.5, 1.0, 100.0, 1000.0)]
+    return small_table(
+        spark, sizes, "amount double, n_tracks bigint, n_train bigint, n_test bigint"
+    )
 
 
 def track_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lanetrace.functions.literals import quote
 from lanetrace.functions.numbers import fingerprint
@@ -84,7 +85,7 @@ def decode_files(sources: DataFrame, reader: TableReader) -> DataFrame:
         for batch in batches:
             for file in batch.to_pylist():
                 reading = reader.read(file)
-                about = [pa.scalar(v, pa.string()) for v in (file["path"], reading.state, reading.reason)]
+                about = pa.array([file["path"], reading.state, reading.reason], pa.string())
                 no_values = [[pa.nulls(1, kind) for kind in reader.arrow_types]]
                 for arrays in reading.batches if reading.state == USABLE else no_values:
                     repeated = [pa.repeat(value, len(arrays[0])) for value in about]
@@ -109,18 +110,15 @@ def unusable_files(decoded: DataFrame) -> DataFrame:
 def _inspect_files(sources: DataFrame, reader: TableReader) -> DataFrame:
     def describe(file: dict) -> dict:
         reading = reader.read(file)
-        return {"path": file["path"], **{name: getattr(reading, name) for name in _FINDINGS.names[1:]}}
+        found = file["path"], reading.state, reading.reason, reading.n_rows, reading.declared
+        return dict(zip(_FINDINGS.names, found))
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(map(describe, batch.to_pylist())), _FINDINGS)
 
     ship_package(sources.sparkSession)
-    return sources.mapInArrow(
-        inspect,
-        "path string, state string, reason string, n_rows bigint, "
-        "declared array<struct<column_name string, declared_type string>>",
-    )
+    return sources.mapInArrow(inspect, from_arrow_schema(_FINDINGS))
 
 
 @dataclass(frozen=True)
@@ -138,18 +136,19 @@ class CaptureFolder:
     piece_bytes: int
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> CaptureFolder:
+    def open(
+        cls, spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES
+    ) -> CaptureFolder:
         """List a folder without reading its files. Fails if it is unset or has no ``.db`` file."""
         listing = list_files(spark, folder)
         stamp = fingerprint("path", "size_bytes", "modified_at")
-        groups = listing.where(IS_DATABASE).groupBy(F.expr(f"{IS_SOURCE} AS is_source"))
-        found = groups.agg(F.expr(f"{stamp} AS stamp"), F.expr("max(size_bytes) AS largest")).collect()
-        if not found:
+        stamp, largest = listing.where(IS_SOURCE).selectExpr(stamp, "max(size_bytes)").first()
+        if largest is None and listing.where(IS_DATABASE).isEmpty():
             raise FileNotFoundError(f"no .db files in {folder}")
-        sources = next((group for group in found if group.is_source), None)
-        scheme, _, mount = files.qualified(spark, folder).partition(":")
-        split = scheme == "file" and not is_packed(folder) and sources and sources.largest > piece_bytes
-        return cls(listing, sources.stamp if sources else "0", mount if split else None, piece_bytes)
+        scheme, _, location = files.qualified(spark, folder).partition(":")
+        is_mounted = scheme == "file" and not is_packed(folder)
+        in_pieces = is_mounted and (largest or 0) > piece_bytes
+        return cls(listing, stamp, location if in_pieces else None, piece_bytes)
 
     def inspect(self, reader: TableReader) -> DataFrame:
         """Each source's ``state``, ``reason``, ``n_rows`` and ``declared`` columns."""

@@ -143,7 +143,9 @@ def roster_rows(tables: DataFrame) -> DataFrame:
         f"get(entry.cells, int(array_position(headings, '{heading}')) - 1) AS {column}"
         for column, heading in ROSTER_HEADINGS.items()
     )
-    entries = tables.selectExpr("page_id", "content.headings", "posexplode(content.rows) AS (no, entry)")
+    entries = tables.selectExpr(
+        "page_id", "content.headings", "posexplode(content.rows) AS (no, entry)"
+    )
     return entries.selectExpr(
         "page_id", "no + 1 AS row_no", "substring_index(entry.title, '/', 1) AS champion", *fields
     )

@@ -16,6 +16,7 @@ from lanetrace.operators.samples import HISTORY, HORIZON
 log = logging.getLogger(__name__)
 
 LINEAR_MODEL = "linear_regression"
+RECURRENT_MARK = "lstm"
 
 MODELS_AT_ONCE = 64
 
@@ -54,7 +55,7 @@ def runs_with_metrics(
     """
     saved = runs(saved_models).select("file_name", "h", "t", "model")
     if required:
-        found = saved.where(is_among("file_name", required)).select("file_name").distinct().collect()
+        found = saved.where(is_among("file_name", required)).collect()
         if missing := set(required) - {row.file_name for row in found}:
             raise FileNotFoundError(f"no saved model for {', '.join(sorted(missing))}")
     age = "row_number() OVER (PARTITION BY file_name ORDER BY saved_at DESC, report_id DESC)"
@@ -85,12 +86,19 @@ def best_runs(
 ) -> DataFrame:
     """The linear baseline and the recurrent runs with the lowest reported test errors."""
     family = f"""CASE WHEN model = '{LINEAR_MODEL}' THEN 'linear'
-        WHEN contains(model, 'lstm') AND mean_test_error IS NOT NULL THEN 'recurrent' END"""
+        WHEN contains(model, '{RECURRENT_MARK}') AND mean_test_error IS NOT NULL
+        THEN 'recurrent' END"""
     ranking = "PARTITION BY family ORDER BY round(mean_test_error, 9) NULLS LAST, file_name"
     return (
         metrics.selectExpr("*", f"{family} AS family")
         .where(f"h = {history} AND t = {horizon} AND family IS NOT NULL")
-        .selectExpr("family", f"row_number() OVER ({ranking}) AS place", "file_name", "model", "mean_test_error")
+        .selectExpr(
+            "family",
+            f"row_number() OVER ({ranking}) AS place",
+            "file_name",
+            "model",
+            "mean_test_error",
+        )
         .where(f"place <= {places}")
     )
 
@@ -103,15 +111,24 @@ def _sound_models(rows: Iterable[Row]) -> Iterator[tuple[Row, SavedModel]]:
             log.warning("%s is skipped as misshapen: %s", row.file_name, problem)
 
 
-def load_models(
-    saved_models: DataFrame, names: Sequence[str], history: int = HISTORY, horizon: int = HORIZON
-) -> dict[str, SavedModel]:
-    """The named models. One that is absent or misshapen is logged and left out."""
-    file_names = [f"{run_name(history, horizon, name)}.pt" for name in names]
+def weights_file(model: str, history: int = HISTORY, horizon: int = HORIZON) -> str:
+    """The name of the file that holds a run's weights."""
+    return f"{run_name(history, horizon, model)}.pt"
+
+
+def load_models(saved_models: DataFrame, file_names: Sequence[str]) -> dict[str, SavedModel]:
+    """The models in some files, by name. An absent or misshapen one is logged and left out."""
     rows = runs(saved_models).where(is_among("file_name", file_names)).collect()
     for absent in sorted(set(file_names) - {row.file_name for row in rows}):
         log.warning("%s is absent", absent)
-    return {row.model: model for row, model in _sound_models(rows)}
+    models = {}
+    for row, model in _sound_models(rows):
+        is_other_kind = row.model == LINEAR_MODEL if row.layers else RECURRENT_MARK in row.model
+        if is_other_kind:
+            log.warning("%s is skipped as misshapen: it is another kind of model", row.file_name)
+        else:
+            models[row.model] = model
+    return models
 
 
 def load_in_groups(saved_runs: DataFrame) -> Iterator[dict[str, SavedModel]]:

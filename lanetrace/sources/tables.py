@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lanetrace.sources.files import Journal, literal
@@ -30,13 +32,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, with the columns given as DDL text."""
-    columns = [
-        f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}"
-        for column in StructType.fromDDL(schema)
-    ]
-    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
+    """A few result rows, or none, as a table. Through Arrow, reading it needs no Python worker."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, Mapping) else dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
 
 
 @dataclass

@@ -14,22 +14,57 @@ from pyspark.sql import functions as F
 from lanetrace.models.scoring import Model, for_models, forecast, with_predictions
 from lanetrace.operators.cleaning import clean
 from lanetrace.operators.evaluation import error_summary
-from lanetrace.operators.joins import lookup
+from lanetrace.operators.joins import touched_by
 from lanetrace.operators.samples import POSITION_FEATURES, Samples, cut_samples
 from lanetrace.operators.tracks import Tracks
 from lanetrace.schema import KEY, TRACK_ORDER
 from lanetrace.sources.tables import KeyedTable, Table
 from lanetrace.streaming.jobs import StreamJob, for_each_batch
 
-LIVE_FORECAST_SCHEMA = f"{KEY} string, last_row_id bigint, last_time double, pred_x double, pred_z double"
-TRACK_ERROR_SCHEMA = f"{KEY} string, n_samples bigint, mse double, mean_error double, max_error double"
+LIVE_FORECAST_SCHEMA = (
+    f"{KEY} string, last_row_id bigint, last_time double, pred_x double, pred_z double"
+)
+TRACK_ERROR_SCHEMA = (
+    f"{KEY} string, n_samples bigint, mse double, mean_error double, max_error double"
+)
 
 
 def _points(telemetry: DataFrame, features: Mapping[str, str]) -> DataFrame:
-    values = (f"float({value}) AS {name}" for name, value in {**features, **POSITION_FEATURES}.items())
+    needed = {**features, **POSITION_FEATURES}
+    values = (f"float({value}) AS {name}" for name, value in needed.items())
     return clean(telemetry).where(f"{KEY} IS NOT NULL").selectExpr(KEY, *TRACK_ORDER, *values)
 
 
+def _tails(points: DataFrame, stored: DataFrame | None, length: int) -> DataFrame:
+    """For each track in ``points``, the ``tail``: the last of those and of its stored points."""
+    age = f"row_number() OVER (PARTITION BY {KEY} ORDER BY time DESC, row_id DESC)"
+    point = f"struct({', '.join(points.drop(KEY).columns)})"
+    tails = (
+        points.selectExpr("*", f"{age} AS age")
+        .where(f"age <= {length}")
+        .groupBy(KEY)
+        .agg(F.expr(f"collect_list({point}) AS tail"))
+    )
+    if stored is not None:
+        both = tails.join(stored.selectExpr(KEY, "tail AS earlier"), KEY, "left")
+        tails = both.selectExpr(KEY, "concat(tail, coalesce(earlier, array())) AS tail")
+    return tails.selectExpr(KEY, f"reverse(slice(sort_array(tail, false), 1, {length})) AS tail")
+
+
+def _with_forecast(tails: DataFrame, model: Model) -> DataFrame:
+    """Add the ``predicted`` labels, which are empty for a tail shorter than the history."""
+    history, models = model.history, {"live": model}
+    blocks = tails.selectExpr(
+        "*",
+        "0L AS first_idx",
+        f"IF(size(tail) = {history}, array({history - 1}L), array()) AS anchors",
+        *(f"tail.{name} AS {name}" for name in model.features),
+    )
+    samples = Samples(blocks, KEY, history, model.horizon, model.features, tuple(POSITION_FEATURES))
+    predicted = with_predictions(for_models(samples, models), models)
+    return predicted.blocks.select(KEY, "tail", "predicted")
+
+
 def follow_forecasts(
     telemetry: DataFrame,
     model: Model,
@@ -42,27 +77,13 @@ def follow_forecasts(
     Only those rows are kept. A late row enters them if it is newer than the oldest.
     """
     table = KeyedTable(telemetry.sparkSession, f"{path}/rows", [KEY])
-    history, models = model.history, {"live": model}
 
     def apply(points: DataFrame, label: str) -> None:
-        if label in table.labels:
-            return
-        age = f"row_number() OVER (PARTITION BY {KEY} ORDER BY time DESC, row_id DESC)"
-        newest = points.selectExpr("*", f"{age} AS age").where(f"age <= {history}")
-        point = f"struct({', '.join([*TRACK_ORDER, *features])})"
-        tails = newest.groupBy(KEY).agg(F.expr(f"collect_list({point}) AS tail"))
-        if table.labels:
-            stored = table.current().selectExpr(KEY, "tail AS stored")
-            tails = tails.join(stored, KEY, "left").selectExpr(KEY, "concat(tail, coalesce(stored, array())) AS tail")
-        blocks = tails.selectExpr(KEY, f"reverse(slice(sort_array(tail, false), 1, {history})) AS tail").selectExpr(
-            "*",
-            "0L AS first_idx",
-            f"IF(size(tail) = {history}, array({history - 1}L), array()) AS anchors",
-            *(f"tail.{name} AS {name}" for name in features),
-        )
-        samples = Samples(blocks, KEY, history, model.horizon, tuple(features), tuple(POSITION_FEATURES))
-        predicted = with_predictions(for_models(samples, models), models)
-        table.upsert(predicted.blocks.select(KEY, "tail", "predicted"), label)
+        applied = table.labels
+        if label not in applied:
+            stored = touched_by(table.current(), points, KEY) if applied else None
+            tails = _tails(points, stored, model.history)
+            table.upsert(_with_forecast(tails, model), label)
 
     def read() -> DataFrame:
         return table.current().where("size(predicted) > 0").selectExpr(
@@ -89,16 +110,17 @@ def follow_forecast_errors(
     """
     spark = telemetry.sparkSession
     seen, errors = Table(spark, f"{path}/points"), KeyedTable(spark, f"{path}/rows", [KEY])
-    stored_features, labels = ({name: name for name in names} for names in (features, POSITION_FEATURES))
+    stored_features = {name: name for name in features}
+    labels = {name: name for name in POSITION_FEATURES}
 
     def apply(points: DataFrame, label: str) -> None:
         if label in errors.labels:
             return
-        seen.put(points, label)
-        touched = seen.read(label).select(KEY).distinct()
-        tracks = Tracks.of(lookup(seen.read(), touched, KEY, "left_semi"))
+        seen.put(points.sortWithinPartitions(KEY), label)
+        tracks = Tracks.of(touched_by(seen.read(), seen.read(label), KEY))
         samples = cut_samples(tracks, model.history, model.horizon, stored_features, labels)
         errors.upsert(error_summary(forecast(samples, {"monitored": model}), [KEY]), label)
         seen.compact()
 
-    return StreamJob(for_each_batch(_points(telemetry, features), path, interval, apply), errors.current)
+    query = for_each_batch(_points(telemetry, features), path, interval, apply)
+    return StreamJob(query, errors.current)

@@ -30,7 +30,9 @@ def ingest_captures(files: DataFrame, path: str, interval: str | None = None) ->
     sources = files.where(captures.IS_SOURCE).select("path", "content")
     job = append_to(captures.decode_files(sources, captures.telemetry_reader()), path, interval)
     return IngestJob(
-        job.query, lambda: captures.usable_rows(job.read()), lambda: captures.unusable_files(job.read())
+        job.query,
+        lambda: captures.usable_rows(job.read()),
+        lambda: captures.unusable_files(job.read()),
     )
 
 

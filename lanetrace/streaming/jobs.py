@@ -45,11 +45,13 @@ def for_each_batch(
     rows: DataFrame, path: str, interval: str | None, apply: Callable[[DataFrame, str], None]
 ) -> StreamingQuery:
     """Call ``apply(batch, label)`` for each batch. After a stop, a batch repeats with its label."""
-    writer = rows.writeStream.outputMode("update")
-    return _start(writer.foreachBatch(lambda batch, no: apply(batch, f"batch-{no}")), path, interval)
+    writer = rows.writeStream.foreachBatch(lambda batch, no: apply(batch, f"batch-{no}"))
+    return _start(writer.outputMode("update"), path, interval)
 
 
-def upsert_into(changes: DataFrame, key: Sequence[str], path: str, interval: str | None) -> StreamJob:
+def upsert_into(
+    changes: DataFrame, key: Sequence[str], path: str, interval: str | None
+) -> StreamJob:
     """Upsert the rows that a streaming aggregation changes in each batch."""
     table = KeyedTable(changes.sparkSession, f"{path}/rows", key)
     return StreamJob(for_each_batch(changes, path, interval, table.upsert), table.current)

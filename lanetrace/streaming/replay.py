@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lanetrace.sources.tables import Table
 
 
-def replay(spark: SparkSession, table: str, schema: str, folder: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, table: str, schema: str, folder: str, batches: int = 3
+) -> DataFrame:
     """A stream of a Parquet table's rows, unchanged, in about ``batches`` batches.
 
     A batch is made of whole files. A table with enough of them is read where it is; any other
@@ -20,4 +22,8 @@ def replay(spark: SparkSession, table: str, schema: str, folder: str, batches: i
         if table not in pieces.labels:
             pieces.replace(rows.repartitionByRange(batches, rows.columns[0]), table)
         (table,), n_files = pieces.folders, batches
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", n_files // batches).parquet(table)
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", n_files // batches)
+        .parquet(table)
+    )

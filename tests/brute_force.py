@@ -19,7 +19,9 @@ def clean(rows):
         on_map = all(0 < (row[axis] or 0) < 15000 for axis in ("pos_x", "pos_z"))
         if row["name"] != "" and (row["time"] or 0) > 5 and on_map:
             parts = [row["game_id"], row["team"], row["name"]]
-            kept.append({**row, "compound_key": None if None in parts else "_".join(map(str, parts))})
+            kept.append(
+                {**row, "compound_key": None if None in parts else "_".join(map(str, parts))}
+            )
     return kept
 
 
@@ -48,10 +50,14 @@ def samples(by_key, h=80, t=20):
     found = []
     for rank, (key, rows) in enumerate(by_key.items()):
         split = "train" if rank < n_train else "test" if rank < n_train + n_test else "unused"
-        steps = np.float32([[row["pos_x"] / 15000, row["pos_z"] / 15000] for row in rows]).astype(float)
+        steps = np.float32(
+            [[row["pos_x"] / 15000, row["pos_z"] / 15000] for row in rows]
+        ).astype(float)
         for anchor in range(h - 1, len(rows) - t):
             past = slice(anchor - h + 1, anchor + 1)
-            found.append(Sample(key, rank, split, anchor, rows[past], steps[past], steps[anchor + t]))
+            found.append(
+                Sample(key, rank, split, anchor, rows[past], steps[past], steps[anchor + t])
+            )
     return found
 
 
@@ -72,7 +78,9 @@ def least_squares(inputs, labels):
     """The function that the least-norm least-squares fit computes."""
     flat = inputs.reshape(len(inputs), -1)
     weights = np.linalg.lstsq(flat - flat.mean(axis=0), labels - labels.mean(axis=0))[0]
-    return lambda new: (new.reshape(len(new), -1) - flat.mean(axis=0)) @ weights + labels.mean(axis=0)
+    return lambda new: (
+        new.reshape(len(new), -1) - flat.mean(axis=0)
+    ) @ weights + labels.mean(axis=0)
 
 
 def mse(predicted, labels):
@@ -87,7 +95,9 @@ def predict_saved(weights, histories):
 
     steps = list(histories.swapaxes(0, 1))
     for layer in weights["layers"]:
-        w_input, w_hidden, bias = (np.array(layer[name]) for name in ("w_input", "w_hidden", "bias"))
+        w_input, w_hidden, bias = (
+            np.array(layer[name]) for name in ("w_input", "w_hidden", "bias")
+        )
         output = cell = np.zeros((len(histories), len(bias) // 4))
         for no, step in enumerate(steps):
             i, f, g, o = np.split(step @ w_input.T + output @ w_hidden.T + bias, 4, axis=1)

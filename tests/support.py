@@ -58,7 +58,13 @@ def walks(lengths, seed=0):
         start = random.uniform(3000, 12000, 2)
         path = np.clip(start + random.normal(0, 150, (length, 2)).cumsum(axis=0), 1, 14999)
         changes += [
-            {"name": name, "time": 6.0 + step - step % 7 // 6, "pos_x": x, "pos_z": z, "hp": 900.0 - step}
+            {
+                "name": name,
+                "time": 6.0 + step - step % 7 // 6,
+                "pos_x": x,
+                "pos_z": z,
+                "hp": 900.0 - step,
+            }
             for step, (x, z) in enumerate(path)
         ]
     random.shuffle(changes)
@@ -67,7 +73,13 @@ def walks(lengths, seed=0):
 
 def full_game(game_id):
     """One tick of ten players, who each stand in the zone of their role."""
-    spots = {"top": (1e3, 9e3), "jungle": (4e3, 7e3), "mid": (7e3, 7e3), "carry": (9e3, 1e3), "help": (8e3, 1e3)}
+    spots = {
+        "top": (1e3, 9e3),
+        "jungle": (4e3, 7e3),
+        "mid": (7e3, 7e3),
+        "carry": (9e3, 1e3),
+        "help": (8e3, 1e3),
+    }
     return [
         {"game_id": game_id, "team": team, "name": name, "pos_x": x, "pos_z": z}
         for team in (100, 200)

@@ -109,7 +109,9 @@ def test_preparation_goes_on_from_the_first_unfinished_stage(spark, folder, tmp_
     monkeypatch.setattr(preparation, "fit_rules", None)
     monkeypatch.setattr(CaptureFolder, "decode", None)
     cleaned, _ = prepare_captures(spark, str(folder), output)
-    assert tuples(cleaned, "compound_key", "normalized_name", "normalized_hp") == [("7_100_a", 1, 1.0)] * 3
+    assert tuples(
+        cleaned, "compound_key", "normalized_name", "normalized_hp"
+    ) == [("7_100_a", 1, 1.0)] * 3
 
 
 @pytest.fixture(scope="module")
@@ -131,7 +133,10 @@ def stored_files(data_dir):
             declared = {c["name"]: c["type"] for c in database.execute("PRAGMA table_info(champs)")}
         rows = [
             {"path": path, "file_row": row["file_row"]}
-            | {c: row[c] if isinstance(row.get(c), kinds[kind]) else None for c, kind in TELEMETRY_TYPES.items()}
+            | {
+                c: row[c] if isinstance(row.get(c), kinds[kind]) else None
+                for c, kind in TELEMETRY_TYPES.items()
+            }
             for row in found
         ]
         readable[path] = declared, rows
@@ -140,7 +145,12 @@ def stored_files(data_dir):
 
 @pytest.fixture(scope="module")
 def merged_rows(stored_files):
-    return [row for declared, rows in stored_files.values() if declared.keys() >= set(MERGE_COLUMNS) for row in rows]
+    return [
+        row
+        for declared, rows in stored_files.values()
+        if declared.keys() >= set(MERGE_COLUMNS)
+        for row in rows
+    ]
 
 
 @pytest.mark.parametrize("query", [captures.combine_capture_files, streams.stream_capture_ingest])
@@ -151,14 +161,21 @@ def test_the_packed_folder_merges_into_all_usable_rows(spark, data_dir, merged_r
 
 def test_the_packed_folder_is_described_and_scanned(spark, data_dir, stored_files, merged_rows):
     inventory = captures.capture_file_inventory(spark, data_dir)
-    assert tuples(inventory, "count(*)", "sum(n_rows)") == [(len(records(data_dir, "capture_files")), len(merged_rows))]
+    assert tuples(inventory, "count(*)", "sum(n_rows)") == [
+        (len(records(data_dir, "capture_files")), len(merged_rows))
+    ]
     schemas = [
         (path, no, name, kind, name in TELEMETRY_TYPES)
         for path, (declared, _) in stored_files.items()
         for no, (name, kind) in enumerate(declared.items())
     ]
     assert_same(captures.capture_file_schemas(spark, data_dir), schemas)
-    loaded = [tuple(row.values()) for _, rows in stored_files.values() for row in rows if (row["time"] or 0) > 5]
+    loaded = [
+        tuple(row.values())
+        for _, rows in stored_files.values()
+        for row in rows
+        if (row["time"] or 0) > 5
+    ]
     assert_same(captures.capture_file_scan(spark, data_dir), loaded, tolerance=0)
 
 

@@ -30,7 +30,11 @@ def fetched(spark, id_column, *pages):
         {id_column: no, **base, **(page if isinstance(page, dict) else {"html": page})}
         for no, page in enumerate(pages, 1)
     ]
-    return frame(spark, rows, f"{id_column} bigint, url string, fetched_at timestamp, status int, html string")
+    return frame(
+        spark,
+        rows,
+        f"{id_column} bigint, url string, fetched_at timestamp, status int, html string",
+    )
 
 
 def answers(spark, *bodies):
@@ -40,7 +44,9 @@ def answers(spark, *bodies):
 
 def roster(*rows):
     head = "".join(f"<th>{heading}" for heading in HEADINGS)
-    body = "".join(f"<tr><td><a title='{name}'></a><td>{'<td>'.join(cells)}" for name, *cells in rows)
+    body = "".join(
+        f"<tr><td><a title='{name}'></a><td>{'<td>'.join(cells)}" for name, *cells in rows
+    )
     return f"<table class=article-table><tr>{head}{body}</table>"
 
 
@@ -54,7 +60,9 @@ def test_the_roster_is_found_in_untidy_html(spark):
         <tr></tr><tr><td colspan=3>a note
         </TABLE><table class="article-table"><tr><td>later</table>"""
     found = roster_rows(roster_tables(fetched(spark, "page_id", page, None, "<h1>Gone</h1>")))
-    assert tuples(found) == [(1, 1, "K'a", "Tank & Mage", None, None, None, "5"), (1, 2, *[None] * 6)]
+    assert tuples(found) == [
+        (1, 1, "K'a", "Tank & Mage", None, None, None, "5"), (1, 2, *[None] * 6)
+    ]
 
 
 def test_only_image_links_inside_the_list_count(spark):
@@ -66,9 +74,15 @@ def test_only_image_links_inside_the_list_count(spark):
 
 
 def test_only_well_formed_answers_with_a_name_count(spark):
-    broken = ['{"name": "X"} x', "{'name': 'X'}", '{"name": "X", "a": [', '[{"name": "X"}]', "", None]
+    broken = [
+        '{"name": "X"} x', "{'name': 'X'}", '{"name": "X", "a": [', '[{"name": "X"}]', "", None
+    ]
     nameless = ['{"name": 5}', '{"name": ""}', '{"passive": {"name": "X"}}']
-    sound = ['{"name": "A", "alias": "Old"}', '{"name": "\\u0041", "alias": "New"}', '{"name": "B", "alias": 7}']
+    sound = [
+        '{"name": "A", "alias": "Old"}',
+        '{"name": "\\u0041", "alias": "New"}',
+        '{"name": "B", "alias": 7}',
+    ]
     found = champion_records(answers(spark, *sound, *broken, *nameless))
     assert tuples(found) == [("A", 2, "New"), ("B", 3, "B")]
 
@@ -90,12 +104,18 @@ def test_rejected_rows_and_pages_are_quarantined_or_fail(spark, tmp_path):
         with pytest.raises(ValueError, match=complaint):
             stored.build(pages.where(f"page_id = {page_id}"), responses, strict=True)
     with pytest.raises(PySparkException, match="no row for champion 1"):
-        catalog.alias_attributes(stored.rows.read().where("champion <> 1"), stored.metadata.read()).collect()
+        catalog.alias_attributes(
+            stored.rows.read().where("champion <> 1"), stored.metadata.read()
+        ).collect()
 
 
 def test_icons_are_saved_once_and_only_inside_their_folder(spark, tmp_path):
-    responses = answers(spark, *(f'{{"name": "{name}"}}' for name in ("Have", "Öl", "../Out", "Lost")))
-    listing = {"url": FOLDER.format("öl"), "html": "<table id=list><a href=z_square.png><a href=a.gif>"}
+    responses = answers(
+        spark, *(f'{{"name": "{name}"}}' for name in ("Have", "Öl", "../Out", "Lost"))
+    )
+    listing = {
+        "url": FOLDER.format("öl"), "html": "<table id=list><a href=z_square.png><a href=a.gif>"
+    }
     images = [
         (FOLDER.format("öl") + "z_circle.png", 500, b"error page"),
         (FOLDER.format("öl") + "z_circle.png", 200, b"circle"),
@@ -104,13 +124,24 @@ def test_icons_are_saved_once_and_only_inside_their_folder(spark, tmp_path):
     ]
     inputs = (
         responses,
-        fetched(spark, "listing_id", {**listing, "html": None}, listing, {**listing, "status": 503, "html": ""}),
+        fetched(
+            spark,
+            "listing_id",
+            {**listing, "html": None},
+            listing,
+            {**listing, "status": 503, "html": ""},
+        ),
         frame(spark, images, "url string, status int, content binary"),
         frame(spark, [("have.png",), ("LOST.png",)], "file_name string"),
         str(tmp_path / "my icons"),
         str(tmp_path / "logs"),
     )
-    expected = [("../out", "fetched", 2), ("have", "stored", None), ("lost", "failed", None), ("öl", "fetched", 4)]
+    expected = [
+        ("../out", "fetched", 2),
+        ("have", "stored", None),
+        ("lost", "failed", None),
+        ("öl", "fetched", 4),
+    ]
     assert tuples(sync_icons(*inputs), "alias", "outcome", "priority") == expected
     saved = {path.name: path.read_bytes() for path in (tmp_path / "my icons").iterdir()}
     assert saved == {"öl.png": b"circle", "..%2Fout.png": b"escapee"}
@@ -146,7 +177,14 @@ def stored_roster(data_dir):
             for no, cells in enumerate(rows, 1):
                 title = re.search('title="([^"/]*)', cells[0])
                 texts = dict(zip(headings, map(plain_text, cells)))
-                found.append((page["page_id"], no, title and html.unescape(title[1]), *map(texts.get, HEADINGS[1:])))
+                found.append(
+                    (
+                        page["page_id"],
+                        no,
+                        title and html.unescape(title[1]),
+                        *map(texts.get, HEADINGS[1:]),
+                    )
+                )
     return found
 
 
@@ -167,7 +205,10 @@ def reason_to_reject(row, champions):
 
 
 def min_max(values):
-    return [(v - min(values)) / (max(values) - min(values)) if len(set(values)) > 1 else None for v in values]
+    return [
+        (v - min(values)) / (max(values) - min(values)) if len(set(values)) > 1 else None
+        for v in values
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -176,24 +217,34 @@ def stored_catalogs(stored_roster, champions):
     accepted = (row for row in stored_roster if not reason_to_reject(row, champions))
     for page, rows in groupby(accepted, key=lambda row: row[0]):
         pages, numbers, names, classes, released, versions, *prices = zip(*rows)
-        dates, (essence, rp) = list(map(date.fromisoformat, released)), (list(map(int, p)) for p in prices)
+        dates, (essence, rp) = (
+            list(map(date.fromisoformat, released)), (list(map(int, p)) for p in prices)
+        )
         months = [day.year * 12 + day.month for day in dates]
         codes = {text: code for code, text in enumerate(dict.fromkeys(classes))}
         ids = {champions[name]["alias"]: champions[name]["champion_id"] for name in reversed(names)}
-        changed = [int(major) + 0.05 * int(minor) for major, minor in (v[1:].split(".") for v in versions)]
+        changed = [
+            int(major) + 0.05 * int(minor) for major, minor in (v[1:].split(".") for v in versions)
+        ]
         champion = [ids[champions[name]["alias"]] for name in names]
         scaled = min_max(months), changed, min_max(essence), min_max(rp)
         built["rows"] += zip(pages, numbers, champion, map(codes.get, classes), *scaled)
         built["mappings"] += [(page, "class", *entry) for entry in codes.items()]
         built["mappings"] += [(page, "champion", *entry) for entry in ids.items()]
-        ends = [end(values) for values in (dates, [m - min(months) for m in months], essence, rp) for end in (min, max)]
+        ends = [
+            end(values)
+            for values in (dates, [m - min(months) for m in months], essence, rp)
+            for end in (min, max)
+        ]
         built["bounds"].append((page, len(names), *ends))
     return built
 
 
 def test_the_stored_pages_give_their_rows_and_rejects(spark, data_dir, stored_roster, champions):
     assert_same(queries.roster_table_rows(spark, data_dir), stored_roster)
-    rejected = [(*row[:3], reason) for row in stored_roster if (reason := reason_to_reject(row, champions))]
+    rejected = [
+        (*row[:3], reason) for row in stored_roster if (reason := reason_to_reject(row, champions))
+    ]
     assert_same(queries.catalog_rejects(spark, data_dir), rejected)
 
 
@@ -206,19 +257,31 @@ def test_the_stored_pages_give_their_catalogues(spark, data_dir, stored_catalogs
 def test_tracks_take_their_attributes_from_the_newest_catalogue(spark, data_dir, stored_catalogs):
     fetches = {page["page_id"]: page["fetched_at"] for page in records(data_dir, "roster_pages")}
     _, newest = max((fetches[row[0]], row[0]) for row in stored_catalogs["rows"])
-    ids = {label: code for page, kind, label, code in stored_catalogs["mappings"] if (page, kind) == (newest, "champion")}
+    ids = {
+        label: code
+        for page, kind, label, code in stored_catalogs["mappings"]
+        if (page, kind) == (newest, "champion")
+    }
     first_rows = {row[2]: row[2:] for row in reversed(stored_catalogs["rows"]) if row[0] == newest}
     names = {key: rows[0]["name"] for key, rows in brute_force.stored_tracks(data_dir).items()}
-    expected = [(key, name, *first_rows.get(ids.get(name), [None] * 6)) for key, name in names.items()]
+    expected = [
+        (key, name, *first_rows.get(ids.get(name), [None] * 6)) for key, name in names.items()
+    ]
     assert_same(queries.track_champion_attributes(spark, data_dir), expected)
 
 
 def test_the_stored_listings_lead_to_the_right_icons(spark, data_dir, champions):
     links, newest = [], {}
-    for listing in sorted(records(data_dir, "asset_listings"), key=lambda row: (row["fetched_at"], row["listing_id"])):
+    for listing in sorted(
+        records(data_dir, "asset_listings"), key=lambda row: (row["fetched_at"], row["listing_id"])
+    ):
         table = "".join(elements("table", listing["html"], 'id="list"')[:1])
-        hrefs = list(map(html.unescape, re.findall(r"""href=["']([^>]*\.(?:png|jpg|gif))["']>""", table)))
-        links += [(listing["listing_id"], no, listing["url"], href) for no, href in enumerate(hrefs, 1)]
+        hrefs = list(
+            map(html.unescape, re.findall(r"""href=["']([^>]*\.(?:png|jpg|gif))["']>""", table))
+        )
+        links += [
+            (listing["listing_id"], no, listing["url"], href) for no, href in enumerate(hrefs, 1)
+        ]
         if listing["status"] == 200:
             newest[listing["url"]] = sorted(hrefs)
     assert_same(queries.asset_listing_links(spark, data_dir), links)
@@ -229,11 +292,21 @@ def test_the_stored_listings_lead_to_the_right_icons(spark, data_dir, champions)
     for alias in {row["alias"].lower() for row in champions.values()}:
         folder, file_name = FOLDER.format(alias), f"{alias}.png"
         files = newest.get(folder, [])
-        circles = [name.replace("square.png", "circle.png") for name in files if name.endswith("square.png")]
-        options = [[f"{alias}_circle{ending}.png"] for ending in ("_0", "", "_1")] + [circles, files]
+        circles = [
+            name.replace("square.png", "circle.png")
+            for name in files
+            if name.endswith("square.png")
+        ]
+        options = [
+            [f"{alias}_circle{ending}.png"] for ending in ("_0", "", "_1")
+        ] + [circles, files]
         urls = [(priority, folder + names[0]) for priority, names in enumerate(options, 1) if names]
         candidates += [(alias, *candidate) for candidate in urls]
-        hits = [("fetched", *candidate) for candidate in urls if candidate[1] in served] + [("failed", None, None)]
-        outcomes.append((alias, file_name, *(("stored", None, None) if file_name in stored else hits[0])))
+        hits = [
+            ("fetched", *candidate) for candidate in urls if candidate[1] in served
+        ] + [("failed", None, None)]
+        outcomes.append(
+            (alias, file_name, *(("stored", None, None) if file_name in stored else hits[0]))
+        )
     assert_same(queries.icon_candidates(spark, data_dir), candidates)
     assert_same(queries.sync_champion_icons(spark, data_dir), outcomes)

@@ -7,7 +7,15 @@ from tests.support import full_game, recording
 
 def test_recordings_are_prepared_given_roles_and_learned_from(spark, tmp_path, capsys):
     rows = [
-        (player["name"], player["pos_x"] + 9 * tick, player["pos_z"], 6.0 + tick, 500.0, player["team"], 7)
+        (
+            player["name"],
+            player["pos_x"] + 9 * tick,
+            player["pos_z"],
+            6.0 + tick,
+            500.0,
+            player["team"],
+            7,
+        )
         for player in full_game(7)
         for tick in range(12)
     ]
@@ -17,7 +25,19 @@ def test_recordings_are_prepared_given_roles_and_learned_from(spark, tmp_path, c
 
     main(["prepare", f"{tmp_path}/in", f"{tmp_path}/out"])
     main(["roles", cleaned])
-    main(["train", cleaned, runs, "--models", "linear_regression", "--histories", "3", "--horizons", "1"])
+    main(
+        [
+            "train",
+            cleaned,
+            runs,
+            "--models",
+            "linear_regression",
+            "--histories",
+            "3",
+            "--horizons",
+            "1",
+        ]
+    )
 
     assert "Jungle" in capsys.readouterr().out
     report = RunFolder(spark, runs).report("3_1_linear_regression")

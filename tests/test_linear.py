@@ -23,7 +23,12 @@ LENGTHS = {"a": 150, "b": 30, "c": 7, "d": 3, "e": 40, "f": 25, "g": 2, "h": 2,
 
 def errors(train, test):
     predict = brute_force.least_squares(*train)
-    return len(train[1]), len(test[1]), mse(predict(train[0]), train[1]), mse(predict(test[0]), test[1])
+    return (
+        len(train[1]),
+        len(test[1]),
+        mse(predict(train[0]), train[1]),
+        mse(predict(test[0]), test[1]),
+    )
 
 
 def fits_per_batch(by_key, keys_per_batch, h, t):
@@ -40,13 +45,20 @@ def test_collinear_inputs_get_the_least_norm_weights():
     inputs = np.column_stack([base, 1000 * base[:, 0], np.full(50, 0.3), np.zeros(50)])
     design = np.column_stack([np.ones(50), inputs])
     weights, bias = least_squares(design.T @ design, design.T @ (base + 1))
-    np.testing.assert_allclose(weights.T, np.linalg.lstsq(inputs - inputs.mean(axis=0), base)[0], atol=1e-9)
+    np.testing.assert_allclose(
+        weights.T, np.linalg.lstsq(inputs - inputs.mean(axis=0), base)[0], atol=1e-9
+    )
     np.testing.assert_allclose(inputs @ weights.T + bias, base + 1)
 
 
 def test_steady_motion_is_recovered_and_no_samples_give_no_model(spark):
     changes = [
-        {"name": f"p{speed}", "time": 6.0 + tick, "pos_x": 500.0 + speed * tick, "pos_z": 9e3 - speed**2 * tick}
+        {
+            "name": f"p{speed}",
+            "time": 6.0 + tick,
+            "pos_x": 500.0 + speed * tick,
+            "pos_z": 9e3 - speed**2 * tick,
+        }
         for speed, tick in product(range(8), range(20))
     ]
     samples = cut_samples(Tracks.of(clean(telemetry(spark, *changes))), 2, 3)
@@ -61,7 +73,15 @@ def test_the_baseline_on_the_stored_tracks(spark, data_dir):
     for split in ("train", "test"):
         histories, labels = arrays(stored_samples(data_dir, split))
         distance = np.linalg.norm(predict(histories) - labels, axis=1).mean()
-        expected.append((split, len(labels), mse(predict(histories), labels), distance, mse(histories[:, -1], labels)))
+        expected.append(
+            (
+                split,
+                len(labels),
+                mse(predict(histories), labels),
+                distance,
+                mse(histories[:, -1], labels),
+            )
+        )
     assert_same(training.linear_forecast(spark, data_dir), expected)
 
 
@@ -69,7 +89,9 @@ def test_the_sweep_fits_every_setting_on_shared_anchors(spark, small_data_dir):
     anchors = {(s.key, s.anchor) for s in stored_samples(small_data_dir)}
 
     def on_anchors(split, h, t):
-        return arrays([s for s in stored_samples(small_data_dir, split, h, t) if (s.key, s.anchor) in anchors])
+        return arrays(
+            [s for s in stored_samples(small_data_dir, split, h, t) if (s.key, s.anchor) in anchors]
+        )
 
     expected = [
         (h, t, *errors(on_anchors("train", h, t), on_anchors("test", h, t)))
@@ -80,7 +102,11 @@ def test_the_sweep_fits_every_setting_on_shared_anchors(spark, small_data_dir):
 
 def test_feature_sets_are_compared_on_the_samples_with_health_throughout(spark, data_dir):
     def with_health(split, width):
-        chosen = [s for s in stored_samples(data_dir, split) if all(row["hp"] is not None for row in s.rows)]
+        chosen = [
+            s
+            for s in stored_samples(data_dir, split)
+            if all(row["hp"] is not None for row in s.rows)
+        ]
         histories, labels = arrays(chosen)
         health = np.float32([[row["hp"] / 5000 for row in s.rows] for s in chosen])
         return np.dstack([histories, health])[:, :, :width], labels
@@ -101,7 +127,9 @@ def test_batches_may_be_hot_too_small_or_empty(spark, tight_limits):
     tracks = Tracks.of(clean(telemetry(spark, *walks(LENGTHS))))
     expected = list(fits_per_batch(brute_force.tracks(ticks(*walks(LENGTHS))), 2, 3, 2))
     assert [row[2] for row in expected] == [172, 3, 57, 0]
-    assert_same(linear_fits_per_batch(tracks, cut_samples(tracks, 3, 2), keys_per_batch=2), expected)
+    assert_same(
+        linear_fits_per_batch(tracks, cut_samples(tracks, 3, 2), keys_per_batch=2), expected
+    )
 
 
 def test_plug_in_models_are_compared_on_the_same_draw(spark):
@@ -116,8 +144,14 @@ def test_plug_in_models_are_compared_on_the_same_draw(spark):
     found = compare_in_batches(tracks, samples, candidates, [1, 3], [2], keys_per_batch=4)
     rows = {(row.model, row.h): row[4:] for row in found.where("batch_no = 0").collect()}
 
-    batch = [s for s in brute_force.samples(brute_force.tracks(ticks(*walks(LENGTHS))), 3, 2) if s.key_rank < 4]
-    sets = [arrays([s for s in batch if ((s.key, s.anchor) in held) == side]) for side in (False, True)]
+    batch = [
+        s
+        for s in brute_force.samples(brute_force.tracks(ticks(*walks(LENGTHS))), 3, 2)
+        if s.key_rank < 4
+    ]
+    sets = [
+        arrays([s for s in batch if ((s.key, s.anchor) in held) == side]) for side in (False, True)
+    ]
     assert rows["from_z", 3] == pytest.approx(errors(*((x[:, :, 1], y) for x, y in sets)))
     assert rows["still", 3][2:] == pytest.approx([mse(x[:, -1], y) for x, y in sets])
     assert rows["moving", 1] == rows["still", 1]
@@ -126,13 +160,34 @@ def test_plug_in_models_are_compared_on_the_same_draw(spark):
 
 def test_a_hot_batch_is_compared_in_stretches_without_losing_samples(spark, tight_limits):
     tracks = Tracks.of(clean(telemetry(spark, *walks(LENGTHS))))
-    found = compare_in_batches(tracks, cut_samples(tracks, 3, 2), {"still": Candidate(lambda h, t: StayPut())}, [3], [2], 2)
+    found = compare_in_batches(
+        tracks, cut_samples(tracks, 3, 2), {"still": Candidate(lambda h, t: StayPut())}, [3], [2], 2
+    )
     assert tuples(found, "batch_no", "n_train + n_validation") == [(0, 172), (1, 3), (2, 57)]
 
 
 def test_an_mllib_regression_agrees_with_least_squares(spark):
     tracks = Tracks.of(clean(telemetry(spark, *walks(LENGTHS))))
-    found = compare_regressors(cut_samples(tracks, 3, 2).with_split(tracks), {"ols": LinearRegression(solver="normal")})
+    found = compare_regressors(
+        cut_samples(tracks, 3, 2).with_split(tracks), {"ols": LinearRegression(solver="normal")}
+    )
     samples = brute_force.samples(brute_force.tracks(ticks(*walks(LENGTHS))), 3, 2)
-    n_train, n_test, *expected = errors(*(arrays([s for s in samples if s.split == name]) for name in ("train", "test")))
-    assert_same(found.select("split", "n_samples", "mse"), list(zip(("train", "test"), (n_train, n_test), expected)), 1e-6)
+    n_train, n_test, *expected = errors(
+        *(arrays([s for s in samples if s.split == name]) for name in ("train", "test"))
+    )
+    assert_same(
+        found.select("split", "n_samples", "mse"),
+        list(zip(("train", "test"), (n_train, n_test), expected)),
+        1e-6,
+    )
+
+
+def test_both_open_comparisons_use_all_stored_samples(spark, small_data_dir):
+    train, test = (stored_samples(small_data_dir, split) for split in ("train", "test"))
+    histories, labels = arrays(train)
+    trials = training.compare_custom_forecasters(spark, small_data_dir)
+    squares = "sum(train_mse * n_train + validation_mse * n_validation)"
+    pooled = tuples(trials.where("model = 'stay_put' AND h = 20 AND t = 20"), squares)[0][0]
+    assert pooled == pytest.approx(len(train) * mse(histories[:, -1], labels))
+    whole = training.compare_mllib_forecasters(spark, small_data_dir)
+    assert set(tuples(whole, "split", "n_samples")) == {("train", len(train)), ("test", len(test))}

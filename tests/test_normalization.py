@@ -32,7 +32,9 @@ def test_maxima_include_dropped_rows_and_ignore_magnitude(spark):
 
 def test_codes_follow_first_appearance_for_any_dictionary_size(spark, any_limits):
     spells = [*JUNK, None, *["b"] * 30]
-    raw = telemetry(spark, {"q_name": "early", "time": 1.0}, *({"q_name": spell} for spell in spells))
+    raw = telemetry(
+        spark, {"q_name": "early", "time": 1.0}, *({"q_name": spell} for spell in spells)
+    )
     encoded = encode(clean(raw), category_codes(raw), ["q_name", "name"])
     found = [row[1:] for row in tuples(encoded, "row_id", "normalized_q_name", "normalized_name")]
     assert found == [(None if spell is None else JUNK.index(spell) + 1, 1) for spell in spells]
@@ -41,9 +43,12 @@ def test_codes_follow_first_appearance_for_any_dictionary_size(spark, any_limits
 def test_fitted_rules_survive_the_file_even_when_a_dictionary_is_split(spark, tmp_path):
     raw = telemetry(spark, *({"q_name": spell, "hp": 0.1 + 0.2} for spell in JUNK))
     rule_file = RuleFile(spark, str(tmp_path))
-    rule_file.replace(fit_rules(raw.select("row_id", "time", "hp", "mana", "q_name"), cases_per_record=5))
+    rule_file.replace(
+        fit_rules(raw.select("row_id", "time", "hp", "mana", "q_name"), cases_per_record=5)
+    )
     assert tuples(rule_file.read(), "column_enum") == [("hp",), *[("q_name",)] * 3, ("time",)]
-    assert tuples(rule_entries(rule_file.read()), "column_enum", "max_value", "code", "category") == [
+    entries = rule_entries(rule_file.read())
+    assert tuples(entries, "column_enum", "max_value", "code", "category") == [
         ("hp", 0.1 + 0.2, None, None),
         *(("q_name", None, code, spell) for code, spell in enumerate(JUNK, 1)),
         ("time", 10.0, None, None),
@@ -78,11 +83,15 @@ def test_unusable_rules_are_reported_and_give_null(spark):
     rule_set = RuleSet.check(rules, rows, expected=["time", "ad"])
     assert sorted(rule_set.problems) == ["ad", "armor", "hp", "level", "mana", "q_name", "speed"]
     columns = [f"normalized_{name}" for name in ("name", "time", "hp", "q_name", "ad")]
-    assert tuples(rule_set.apply(rows), *columns) == [(code, -3.0, None, None, None) for code in (None, 2, 3)]
+    assert tuples(rule_set.apply(rows), *columns) == [
+        (code, -3.0, None, None, None) for code in (None, 2, 3)
+    ]
     assert tuples(unseen_categories(rows, rules)) == [("name", "A", 1, 3), ("q_name", "q", 1, 1)]
 
 
-@pytest.mark.parametrize("template", ["reflect('x')", "hp", "{column_name} ** 2", "1 +", "'a'", "{flag}"])
+@pytest.mark.parametrize(
+    "template", ["reflect('x')", "hp", "{column_name} ** 2", "1 +", "'a'", "{flag}"]
+)
 def test_a_template_may_only_be_arithmetic(template):
     with pytest.raises(ValueError):
         formula(template, "hp", {"flag": True})
@@ -90,7 +99,9 @@ def test_a_template_may_only_be_arithmetic(template):
 
 def test_the_stored_rules_give_what_plain_evaluation_gives(spark, small_data_dir):
     rules = {rule["column_enum"]: rule for rule in records(small_data_dir, "normalization_rules")}
-    parsed = {column: json.loads(rule["cases"] or rule["parameters"]) for column, rule in rules.items()}
+    parsed = {
+        column: json.loads(rule["cases"] or rule["parameters"]) for column, rule in rules.items()
+    }
 
     def normalize(column, value):
         if column not in rules or value is None:
@@ -98,14 +109,22 @@ def test_the_stored_rules_give_what_plain_evaluation_gives(spark, small_data_dir
         if rules[column]["normalization_type"] == "case":
             return parsed[column].get(value)
         try:
-            return eval(rules[column]["normalization_expression"].format(column_name=value, **parsed[column]))
+            return eval(
+                rules[column]["normalization_expression"].format(
+                    column_name=value, **parsed[column]
+                )
+            )
         except ZeroDivisionError:
             return None
 
     found = build_cleaned_by_rules(spark, small_data_dir)
     columns = [name.removeprefix("normalized_") for name in found.columns[2:]]
     expected = [
-        (row["row_id"], row["compound_key"], *(normalize(column, row[column]) for column in columns))
+        (
+            row["row_id"],
+            row["compound_key"],
+            *(normalize(column, row[column]) for column in columns),
+        )
         for row in brute_force.clean(records(small_data_dir, "champs"))
     ]
     assert_same(found, expected, tolerance=0)

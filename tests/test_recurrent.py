@@ -38,7 +38,9 @@ def test_gradients_match_finite_differences():
     histories, labels = random.random((5, 4, 2)), random.random((5, 2))
 
     def evaluate():
-        return lstm.loss_and_gradients(matrices, histories, labels, np.array([0, 0.4]), np.random.default_rng(1))
+        return lstm.loss_and_gradients(
+            matrices, histories, labels, np.array([0, 0.4]), np.random.default_rng(1)
+        )
 
     loss, gradients = evaluate()
     *layers, head = (matrix[0] for matrix in matrices)
@@ -53,7 +55,9 @@ def test_gradients_match_finite_differences():
 def test_a_resumed_run_repeats_no_epoch_and_equals_an_unbroken_one(samples, tmp_path, monkeypatch):
     unbroken = train_recurrent(samples, {"m": TINY}, f"{tmp_path}/unbroken", shard_samples=100)["m"]
     epochs, run_epoch = [], recurrent._run_epoch
-    monkeypatch.setattr(recurrent, "_run_epoch", lambda *arguments: epochs.append(run_epoch(*arguments)))
+    monkeypatch.setattr(
+        recurrent, "_run_epoch", lambda *arguments: epochs.append(run_epoch(*arguments))
+    )
     train_recurrent(samples, {"m": TINY}, str(tmp_path), shard_samples=100, pause_after=2)
     assert len(epochs) == 2
     reshuffled = replace(samples, blocks=samples.blocks.repartition(5))
@@ -65,11 +69,15 @@ def test_a_resumed_run_repeats_no_epoch_and_equals_an_unbroken_one(samples, tmp_
     np.testing.assert_allclose(resumed.losses, unbroken.losses, rtol=1e-12)
     np.testing.assert_array_equal(resumed.state, unbroken.state)
     with pytest.raises(ValueError, match="other samples or settings"):
-        train_recurrent(samples.where_anchor("anchor > 5"), {"m": TINY}, str(tmp_path), shard_samples=100)
+        train_recurrent(
+            samples.where_anchor("anchor > 5"), {"m": TINY}, str(tmp_path), shard_samples=100
+        )
 
 
 def test_models_trained_together_stop_at_their_own_cutoff(spark, samples, tmp_path):
-    models = {"eager": replace(TINY, cutoff_loss=10.0, dropout=0.5), "patient": replace(TINY, epochs=2)}
+    models = {
+        "eager": replace(TINY, cutoff_loss=10.0, dropout=0.5), "patient": replace(TINY, epochs=2)
+    }
     together = train_recurrent(samples, models, str(tmp_path))
     assert {name: len(run.losses) for name, run in together.items()} == {"eager": 1, "patient": 2}
     alone = train_recurrent(samples, {"alone": models["patient"]}, str(tmp_path))["alone"]
@@ -91,7 +99,9 @@ def test_finished_runs_are_loaded_and_not_trained_again(spark, rows, samples, tm
     with pytest.raises(FileNotFoundError, match="2_2_linear"):
         compare_forecasters(rows, str(tmp_path), experiment, train=False)
     compare_forecasters(rows, str(tmp_path), experiment)
-    wider = replace(experiment, forecasters={"linear": lambda _: pytest.fail("trained twice"), "net": TINY})
+    wider = replace(
+        experiment, forecasters={"linear": lambda _: pytest.fail("trained twice"), "net": TINY}
+    )
     summary = compare_forecasters(rows, str(tmp_path), wider)
     assert_same(compare_forecasters(rows.limit(0), str(tmp_path), wider, train=False), summary)
     assert set(tuples(summary, "n_train + n_validation", "n_test")) == {(280, 70)}
@@ -99,7 +109,11 @@ def test_finished_runs_are_loaded_and_not_trained_again(spark, rows, samples, tm
     saved, held_out = RunFolder(spark, str(tmp_path)), samples.where("compound_key >= '1_100_p8'")
     for name, test_error in tuples(summary.where("h = 2"), "model", "test_error"):
         again = forecast(held_out, {name: saved.model(f"2_2_{name}")})
-        assert_same(saved.test_errors(f"2_2_{name}"), again.select("model", "compound_key", "anchor", "error"), 1e-5)
+        assert_same(
+            saved.test_errors(f"2_2_{name}"),
+            again.select("model", "compound_key", "anchor", "error"),
+            1e-5,
+        )
         assert again.toPandas().error.mean() == pytest.approx(test_error)
     assert saved.report("4_2_net")["input_shape"] == [-1, 4, 2]
 
@@ -119,4 +133,13 @@ def test_the_grid_has_a_good_linear_and_a_good_recurrent_model(spark, data_dir):
     assert len(summary) == 28 and "lstm_lr_0.0001_bs_64_dr_0.2" in summary.index
     assert set(summary.n_train + summary.n_validation) == {len(train[1])}
     assert summary.test_error["linear_regression"] == pytest.approx(baseline, rel=0.05)
-    assert summary.validation_mse.drop("linear_regression").min() < 0.5 * train[1].var(axis=0).mean()
+    assert (
+        summary.validation_mse.drop("linear_regression").min() < 0.5 * train[1].var(axis=0).mean()
+    )
+
+
+def test_the_loss_curve_covers_ten_epochs_of_all_training_samples(spark, small_data_dir):
+    curve = tuples(training.recurrent_training_resume(spark, small_data_dir))
+    n_samples = len(stored_samples(small_data_dir, "train"))
+    assert [row[:2] for row in curve] == [(epoch, n_samples) for epoch in range(1, 11)]
+    assert 0 < curve[-1][2] < curve[0][2]

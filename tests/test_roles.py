@@ -25,8 +25,15 @@ IDLE = [(0, 0, 0)] * 5
 
 def dwell(spark, teams):
     """Zone counts for teams given by game and team. A team's players are p0, p1 and so on."""
-    players = [(*team, f"p{no}", counts) for team, members in teams.items() for no, counts in enumerate(members)]
-    rows = [(f"{g}_{t}_{name}", g, t, name, seen, *counts) for seen, (g, t, name, counts) in enumerate(players)]
+    players = [
+        (*team, f"p{no}", counts)
+        for team, members in teams.items()
+        for no, counts in enumerate(members)
+    ]
+    rows = [
+        (f"{g}_{t}_{name}", g, t, name, seen, *counts)
+        for seen, (g, t, name, counts) in enumerate(players)
+    ]
     return frame(spark, rows, DWELL_SCHEMA)
 
 
@@ -48,7 +55,9 @@ def test_mid_may_replace_the_jungler_unless_roles_are_exclusive(spark):
 
 
 def test_only_games_of_ten_get_roles_whatever_their_teams(spark):
-    teams = {(1, 100): PLAIN[1:4], (1, 200): PLAIN + IDLE[:2], (2, 100): PLAIN, (3, 100): PLAIN * 40}
+    teams = {
+        (1, 100): PLAIN[1:4], (1, 200): PLAIN + IDLE[:2], (2, 100): PLAIN, (3, 100): PLAIN * 40
+    }
     assert roles_in_order(roles.track_roles(dwell(spark, teams))) == [
         *("Jungle", "Mid", "Bot"),
         *("Top", "Jungle", "Mid", "Bot", "Bot", None, None),
@@ -70,7 +79,9 @@ def test_a_champion_takes_its_role_from_the_highest_game_and_the_last_team(spark
 def test_zone_edges_are_open(spark):
     spots = [(1000, 9000), (7500, 7500), (9000, 1000), (4000, 7500), (2550, 9000), (5355, 7500)]
     rows = clean(telemetry(spark, *({"pos_x": float(x), "pos_z": float(z)} for x, z in spots)))
-    assert tuples(zone_dwell(rows), "n_rows", "top_rows", "mid_rows", "bot_rows", "jungle_rows") == [(6, 1, 1, 1, 2)]
+    assert tuples(
+        zone_dwell(rows), "n_rows", "top_rows", "mid_rows", "bot_rows", "jungle_rows"
+    ) == [(6, 1, 1, 1, 2)]
 
 
 def test_boxes_match_strictly_inside_with_corners_in_any_order(spark, any_limits):
@@ -101,7 +112,9 @@ def test_storing_roles_again_adds_no_rows_or_columns(spark, tmp_path):
 
 
 def test_deliveries_can_be_repeated_and_interrupted(spark, tmp_path, monkeypatch):
-    everything = telemetry(spark, *full_game(1), *full_game(2), *full_game(3), {"game_id": 2, "name": "extra"})
+    everything = telemetry(
+        spark, *full_game(1), *full_game(2), *full_game(3), {"game_id": 2, "name": "extra"}
+    )
     first, second = everything.where("row_id <= 29"), everything.where("row_id > 29")
     stored = RoleTable(spark, str(tmp_path))
     stored.apply(first)

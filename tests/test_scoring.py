@@ -24,10 +24,16 @@ NETWORK = {"layers": [LAYER], "head_weights": [[1.0], [2.0]], "head_bias": [0.0,
 
 def outcomes(data_dir, model, split="test", h=80, t=20):
     """Each sample with its prediction, truth and error under a saved model."""
-    (weights,) = (row for row in records(data_dir, "saved_models") if row["file_name"] == f"{h}_{t}_{model}.pt")
+    (weights,) = (
+        row
+        for row in records(data_dir, "saved_models")
+        if row["file_name"] == f"{h}_{t}_{model}.pt"
+    )
     samples = brute_force.stored_samples(data_dir, split, h, t)
     predicted = brute_force.predict_saved(weights, brute_force.arrays(samples)[0])
-    return [(s, (*guess, *s.label, math.dist(guess, s.label))) for s, guess in zip(samples, predicted)]
+    return [
+        (s, (*guess, *s.label, math.dist(guess, s.label))) for s, guess in zip(samples, predicted)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -51,17 +57,30 @@ def test_misshapen_weights_are_refused(damage):
 
 def test_absent_and_misshapen_models_are_reported(spark, small_data_dir, caplog):
     saved = read_table(spark, small_data_dir, "saved_models")
-    cut = saved.selectExpr("file_name", "layers", "head_weights", "slice(head_bias, 1, 1) AS head_bias")
-    assert saved_runs.load_models(cut, ["linear_regression", "unheard_of"]) == {}
-    assert "unheard_of.pt is absent" in caplog.text and "regression.pt is skipped as misshapen" in caplog.text
+    cut = saved.selectExpr(
+        "file_name", "layers", "head_weights", "slice(head_bias, 1, 1) AS head_bias"
+    )
+    assert saved_runs.load_models(cut, ["80_20_linear_regression.pt", "8_2_unheard_of.pt"]) == {}
+    assert (
+        "unheard_of.pt is absent" in caplog.text
+        and "regression.pt is skipped as misshapen" in caplog.text
+    )
 
 
 def test_a_run_takes_its_newest_readable_report(spark):
-    names = ["8_2_a_0.1.pt", "8_2_b.pt", "0_2_c.pt", "10000_2_d.pt", "8_2_.pt", "8_2_e.PT", "8_2_f.pt\n"]
+    names = [
+        "8_2_a_0.1.pt", "8_2_b.pt", "0_2_c.pt", "10000_2_d.pt", "8_2_.pt", "8_2_e.PT", "8_2_f.pt\n"
+    ]
     models = frame(spark, [(name,) for name in names], "file_name string")
-    bodies = ['{"test_error": [9]}', '{"test_error": [1, "2", null, 2e0], "training_error": 5}', '{"test_error": [']
+    bodies = [
+        '{"test_error": [9]}',
+        '{"test_error": [1, "2", null, 2e0], "training_error": 5}',
+        '{"test_error": [',
+    ]
     rows = [(no, "8_2_a_0.1.json", datetime(2024, 1, 1), body) for no, body in enumerate(bodies)]
-    reports = frame(spark, rows, "report_id bigint, file_name string, saved_at timestamp, body string")
+    reports = frame(
+        spark, rows, "report_id bigint, file_name string, saved_at timestamp, body string"
+    )
     assert tuples(saved_runs.runs_with_metrics(models, reports, required=["8_2_b.pt"])) == [
         ("8_2_a_0.1.pt", 8, 2, "a_0.1", 1, None, None, None, 2, 1.5),
         ("8_2_b.pt", 8, 2, "b", *[None] * 6),
@@ -71,19 +90,32 @@ def test_a_run_takes_its_newest_readable_report(spark):
 
 
 def test_histograms_close_the_last_bin_and_widen_an_empty_range(spark):
-    reports = frame(spark, [(1, [0.0, 5.0, 10.0]), (2, [3.0, 3.0]), (3, [])], "id int, errors array<double>")
+    reports = frame(
+        spark, [(1, [0.0, 5.0, 10.0]), (2, [3.0, 3.0]), (3, [])], "id int, errors array<double>"
+    )
     bins = evaluation.error_histograms(reports, "errors")
-    assert tuples(bins.where("n > 0"), "id", "bin", "n") == [(1, 1, 1), (1, 26, 1), (1, 50, 1), (2, 26, 2)]
-    assert tuples(bins.where("id = 2"), "count(*)", "min(bin_low)", "max(bin_high)") == [(50, 2.5, 3.5)]
+    assert tuples(bins.where("n > 0"), "id", "bin", "n") == [
+        (1, 1, 1), (1, 26, 1), (1, 50, 1), (2, 26, 2)
+    ]
+    assert tuples(
+        bins.where("id = 2"), "count(*)", "min(bin_low)", "max(bin_high)"
+    ) == [(50, 2.5, 3.5)]
 
 
 def test_weights_are_highest_for_the_best_and_the_worst(spark):
-    errors = frame(spark, [("m", e) for e in (0.0, 1.0, 2.0, 4.0)] + [("perfect", 0.0)], "model string, error double")
+    errors = frame(
+        spark,
+        [("m", e) for e in (0.0, 1.0, 2.0, 4.0)] + [("perfect", 0.0)],
+        "model string, error double",
+    )
     assert [row[2] for row in tuples(evaluation.error_weights(errors))] == [1, 0.5, 0, 1, None]
 
 
 def test_a_saved_recurrent_model_scores_every_sample(spark, small_data_dir, any_limits):
-    expected = [(s.key, s.anchor, *found) for s, found in outcomes(small_data_dir, scoring.SCORED_RECURRENT_MODEL, None)]
+    expected = [
+        (s.key, s.anchor, *found)
+        for s, found in outcomes(small_data_dir, scoring.SCORED_RECURRENT_MODEL, None)
+    ]
     assert_same(scoring.score_recurrent_model(spark, small_data_dir), expected)
 
 
@@ -93,18 +125,31 @@ def test_all_saved_runs_are_ranked_a_few_at_a_time(spark, small_data_dir, monkey
     for row in records(small_data_dir, "saved_models"):
         if run := re.fullmatch(r"(\d+)_(\d+)_(.+)\.pt", row["file_name"]):
             h, t = int(run[1]), int(run[2])
-            errors = np.array([found[-1] for _, found in outcomes(small_data_dir, run[3], "test", h, t)])
-            by_size[h, t].append((run[0], h, t, run[3], len(errors), np.mean(errors**2) / 2, errors.mean()))
-    expected = [(*run, place) for runs in by_size.values() for place, run in enumerate(sorted(runs, key=lambda run: run[-1]), 1)]
+            errors = np.array(
+                [found[-1] for _, found in outcomes(small_data_dir, run[3], "test", h, t)]
+            )
+            by_size[h, t].append(
+                (run[0], h, t, run[3], len(errors), np.mean(errors**2) / 2, errors.mean())
+            )
+    expected = [
+        (*run, place)
+        for runs in by_size.values()
+        for place, run in enumerate(sorted(runs, key=lambda run: run[-1]), 1)
+    ]
     assert_same(scoring.rescore_saved_runs(spark, small_data_dir), expected)
 
 
 def test_the_error_map_uses_the_best_model_of_each_family(spark, small_data_dir):
     expected = []
-    for model in run_sql(small_data_dir, f"SELECT model FROM ({BEST_RUNS}) WHERE place = 1")[0].to_pylist():
+    for model in run_sql(
+        small_data_dir, f"SELECT model FROM ({BEST_RUNS}) WHERE place = 1"
+    )[0].to_pylist():
         scored = outcomes(small_data_dir, model)
         greatest = max(found[-1] for _, found in scored)
-        expected += [(model, s.key, s.anchor, *found[2:], abs(2 * found[-1] / greatest - 1)) for s, found in scored]
+        expected += [
+            (model, s.key, s.anchor, *found[2:], abs(2 * found[-1] / greatest - 1))
+            for s, found in scored
+        ]
     assert_same(scoring.saved_model_error_map(spark, small_data_dir), expected)
 
 
@@ -112,7 +157,9 @@ def test_the_extreme_forecasts_come_with_their_histories(spark, small_data_dir):
     expected = []
     for model in scoring.EXAMPLE_MODELS:
         for side, sign in (("best", 1), ("worst", -1)):
-            ordered = sorted(outcomes(small_data_dir, model), key=lambda outcome: sign * outcome[1][-1])
+            ordered = sorted(
+                outcomes(small_data_dir, model), key=lambda outcome: sign * outcome[1][-1]
+            )
             for place, (s, found) in enumerate(ordered[:5], 1):
                 expected.append((model, side, place, s.key, s.anchor, s.history.tolist(), *found))
     assert_same(scoring.best_and_worst_forecasts(spark, small_data_dir), expected)
@@ -140,8 +187,12 @@ def test_replay_frames_frame_and_caption_each_forecast(spark, data_dir):
     frames = scoring.forecast_replay_frames(spark, data_dir)
     assert_same(frames.drop("caption"), expected)
     for caption, *values in tuples(frames, "caption", "time", "hp", "code"):
-        written = re.fullmatch("time: {0}, hp: {0}, normalized_name: {0}".format(r"(nan|-?\d+\.\d\d)"), caption)
-        np.testing.assert_allclose(np.float64(written.groups()), np.array(values, float), atol=0.00501)
+        written = re.fullmatch(
+            "time: {0}, hp: {0}, normalized_name: {0}".format(r"(nan|-?\d+\.\d\d)"), caption
+        )
+        np.testing.assert_allclose(
+            np.float64(written.groups()), np.array(values, float), atol=0.00501
+        )
 
 
 def test_error_quantiles_are_close_in_rank(spark, data_dir):
@@ -149,8 +200,16 @@ def test_error_quantiles_are_close_in_rank(spark, data_dir):
     for s, found in outcomes(data_dir, "linear_regression", None):
         by_name[s.rows[0]["name"]].append(found[-1])
     estimates = tuples(scoring.approx_error_quantiles(spark, data_dir))
-    assert [row[:2] for row in estimates] == sorted((name, len(errors)) for name, errors in by_name.items())
+    assert [row[:2] for row in estimates] == sorted(
+        (name, len(errors)) for name, errors in by_name.items()
+    )
     for name, n, *quantiles in estimates:
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            low, high = max(math.floor((share - 0.005) * n), 1), min(math.ceil((share + 0.005) * n + 1), n)
-            assert sorted(by_name[name])[low - 1] - 1e-12 <= estimate <= sorted(by_name[name])[high - 1] + 1e-12
+            low, high = (
+                max(math.floor((share - 0.005) * n), 1), min(math.ceil((share + 0.005) * n + 1), n)
+            )
+            assert (
+                sorted(by_name[name])[low - 1]
+                - 1e-12 <= estimate <= sorted(by_name[name])[high - 1]
+                + 1e-12
+            )

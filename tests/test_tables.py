@@ -54,7 +54,9 @@ def test_a_second_writer_of_the_same_entry_fails(spark, tmp_path):
 
 def _session(master, folder):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder}), chosen
 
 

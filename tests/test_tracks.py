@@ -19,7 +19,9 @@ CHANGES = [
     *[{"name": "frozen", "game_id": 10}] * 40,
 ]
 BY_KEY = brute_force.tracks(ticks(*CHANGES))
-INDEXES = [(key, idx, row["row_id"]) for key, rows in BY_KEY.items() for idx, row in enumerate(rows)]
+INDEXES = [
+    (key, idx, row["row_id"]) for key, rows in BY_KEY.items() for idx, row in enumerate(rows)
+]
 
 
 @pytest.fixture
@@ -31,7 +33,9 @@ def test_rows_are_indexed_by_time_then_row_id(rows, any_limits):
     assert tuples(Tracks.of(rows).points(), "compound_key", "idx", "row_id") == INDEXES
 
 
-def test_indexes_stay_exact_with_more_long_tracks_than_can_be_listed(rows, tight_limits, monkeypatch):
+def test_indexes_stay_exact_with_more_long_tracks_than_can_be_listed(
+    rows, tight_limits, monkeypatch
+):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
     monkeypatch.setattr(tracks, "MAX_HOT_KEYS", 2)
     assert tuples(Tracks.of(rows).points(), "compound_key", "idx", "row_id") == INDEXES
@@ -59,22 +63,54 @@ def test_a_row_page_is_a_slice_of_the_ordered_table(rows, any_limits, offset, li
     assert tuples(keys.row_page(rows, offset, limit), "row_no", "row_id") == expected
 
 
+def test_a_key_page_counts_rows_under_the_filter(rows):
+    page = keys.key_page(rows, offset=1, limit=2, row_filter="name LIKE 'p1%' AND hp > 895")
+    assert tuples(page) == [("1_100_p10", 1, 5, 1), ("1_100_p11", 2, 5, 6)]
+
+
+def test_row_ids_follow_the_order_of_files_and_rows(spark, any_limits):
+    places = [(f"{file:02}.db", row) for file in range(12) for row in (-3, 1, 2, 40 + file)]
+    numbered = keys.with_row_ids(frame(spark, places[::-1], "path string, file_row bigint"))
+    found = tuples(numbered)
+    assert [row[1:] for row in found] == places
+    assert len({row[0] for row in found}) == len(places)
+
+
+@pytest.mark.parametrize("most_listed", [2, 3])
+def test_touched_rows_are_found_by_filter_or_by_join(spark, monkeypatch, most_listed):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", most_listed)
+    changes = frame(spark, [(2,), (2,), (-5,), (None,)], "id bigint")
+    assert tuples(joins.touched_by(spark.range(-9, 9), changes, "id")) == [(-5,), (2,)]
+
+
 def test_track_pages_sort_keys_as_text(rows):
-    assert set(tuples(keys.track_page(rows, 0, 1), "key_rank", "compound_key")) == {(0, "10_100_frozen")}
+    assert set(
+        tuples(keys.track_page(rows, 0, 1), "key_rank", "compound_key")
+    ) == {(0, "10_100_frozen")}
     assert keys.track_page(rows, 99, 5).count() == 0
 
 
 def test_the_split_expression_agrees_with_the_holdout_table(rows, any_limits):
     found = Tracks.of(rows)
     for amount, counts in ((None, (11, 2, 1)), (0.5, (5, 1, 8))):
-        splits = [name for name, count in zip(("train", "test", "unused"), counts) for _ in range(count)]
-        table = tuples(keys.holdout(found, amount), "compound_key", "split", keys.split_of_key(found, amount))
+        splits = [
+            name for name, count in zip(("train", "test", "unused"), counts) for _ in range(count)
+        ]
+        table = tuples(
+            keys.holdout(found, amount), "compound_key", "split", keys.split_of_key(found, amount)
+        )
         assert table == list(zip(BY_KEY, splits, splits))
 
 
 @pytest.mark.parametrize(
     "n_tracks, amount, sizes",
-    [(200, 100, (80, 20)), (200, 0.5, (80, 20)), (200, 1, (0, 0)), (7, 1000, (5, 1)), (0, 5, (0, 0))],
+    [
+        (200, 100, (80, 20)),
+        (200, 0.5, (80, 20)),
+        (200, 1, (0, 0)),
+        (7, 1000, (5, 1)),
+        (0, 5, (0, 0)),
+    ],
 )
 def test_split_sizes(n_tracks, amount, sizes):
     assert keys.split_sizes(n_tracks, amount) == sizes
@@ -86,7 +122,9 @@ def test_all_tracks_split_into_four_fifths_and_one(n_tracks):
 
 
 def test_a_large_lookup_spreads_hot_and_null_keys_over_tasks(spark, tight_limits):
-    facts = spark.range(900).selectExpr("id AS row_id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS k")
+    facts = spark.range(900).selectExpr(
+        "id AS row_id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS k"
+    )
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = joins.lookup(facts, spark.range(600).selectExpr("id AS k", "-id AS v"), "k")
         found = joined.selectExpr("*", "spark_partition_id() AS task").toPandas()
@@ -96,20 +134,25 @@ def test_a_large_lookup_spreads_hot_and_null_keys_over_tasks(spark, tight_limits
 
 
 def test_bounding_boxes_are_padded_by_a_share_of_the_range(spark):
-    points = [("a", 1.0, 2.0), ("a", 2.0, 3.0), ("a", 4.0, 5.0), ("idle", 7.0, 7.0), (None, 0.0, 0.0)]
+    points = [
+        ("a", 1.0, 2.0), ("a", 2.0, 3.0), ("a", 4.0, 5.0), ("idle", 7.0, 7.0), (None, 0.0, 0.0)
+    ]
     boxes = bounding_boxes(frame(spark, points, "compound_key string, pos_x double, pos_z double"))
     assert_same(boxes, [("a", 3, 0.85, 4.15, 1.85, 5.15), ("idle", 1, 7.0, 7.0, 7.0, 7.0)])
 
 
 def test_a_time_slice_is_open_and_takes_the_named_champions(rows):
-    assert tuples(time_slice(rows, ["p4", "nobody"], 6, 9), "name", "time") == [("p4", 7.0), ("p4", 8.0)]
+    assert tuples(
+        time_slice(rows, ["p4", "nobody"], 6, 9), "name", "time"
+    ) == [("p4", 7.0), ("p4", 8.0)]
 
 
 def test_estimated_counts_are_close_to_the_exact_ones(spark, data_dir):
     exact = run_sql(
         data_dir,
         f"""WITH {TRACKS}
-        SELECT floor(time / 60) AS minute, [count(*), count(DISTINCT compound_key), count(DISTINCT game_id)]
+        SELECT floor(time / 60) AS minute,
+               [count(*), count(DISTINCT compound_key), count(DISTINCT game_id)]
         FROM points GROUP BY ROLLUP (minute)""",
     )
     found = {minute: counts for minute, *counts in tuples(approx_track_counts(spark, data_dir))}
