@@ -2,14 +2,13 @@
 
 Follows Hochreiter and Schmidhuber (1997), with the forget gate of Gers et al. (2000). A layer is
 one matrix over its input, its previous output and a one, with rows for the input, forget, cell
-and output gates. Arrays are shaped (steps, models, units, samples): several small models go
-through each NumPy call together, which would otherwise cost more than its arithmetic.
+and output gates. Signals are shaped (models, units, samples): several small models go through
+each NumPy call together, which would otherwise cost more than its arithmetic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 
@@ -17,119 +16,119 @@ import numpy as np
 _GATE_EXPONENTS = (-1, -1, -2, -1)
 
 
-@dataclass
-class _Trace:
-    """One layer's pass: what it multiplied, its gates, and its cells before and after tanh."""
-
-    operands: np.ndarray
-    gates: np.ndarray
-    cells: np.ndarray
-    squashed: np.ndarray
-    outputs: np.ndarray
-
-
 def _logistic(exponent: np.ndarray, height: int = 1) -> None:
     np.exp(exponent, out=exponent)
     exponent += 1
     np.divide(height, exponent, out=exponent)
 
 
-def _forward(layer: np.ndarray, inputs: np.ndarray, remember: bool) -> _Trace:
-    models, units = len(layer), layer.shape[1] // 4
-    steps, _, width, samples = inputs.shape
-    kept = steps if remember else 1
-    weights = layer * np.repeat(_GATE_EXPONENTS, units)[:, None].astype(layer.dtype)
-
-    operands = np.empty((steps + 1, models, width + units + 1, samples), layer.dtype)
-    operands[:-1, :, :width], operands[0, :, width:-1], operands[:, :, -1] = inputs, 0, 1
-    outputs = operands[1:, :, width:-1]
-    gates = np.empty((kept, models, 4 * units, samples), layer.dtype)
-    admit, forget, proposal, release = np.split(gates, 4, axis=2)
-    cells = np.zeros((kept + remember, models, units, samples), layer.dtype)
-    squashed = np.empty((kept, models, units, samples), layer.dtype)
-
-    with np.errstate(over="ignore"):
-        for step in range(steps):
-            at = step * remember
-            _logistic(np.matmul(weights, operands[step], out=gates[at]))
-            proposed, cell, squash = proposal[at], cells[at + remember], squashed[at]
-            proposed *= 2
-            proposed -= 1
-            np.multiply(forget[at], cells[at], out=cell)
-            cell += np.multiply(admit[at], proposed, out=squash)
-            _logistic(np.multiply(cell, -2, out=squash), height=2)
-            squash -= 1
-            np.multiply(release[at], squash, out=outputs[step])
-    return _Trace(operands, gates, cells, squashed, outputs)
-
-
-def _backward(
-    layer: np.ndarray, trace: _Trace, upstream: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The gradients of a layer's matrix and inputs, given that of its outputs."""
-    steps, models, units, samples = upstream.shape
-    admit, forget, proposal, release = np.split(trace.gates, 4, axis=2)
-    transposed = np.ascontiguousarray(layer[:, :, :-1].swapaxes(1, 2))
-    to_operands = np.empty((steps, *transposed.shape[:2], samples), layer.dtype)
-    to_layer = np.zeros_like(layer)
-    to_gates = np.empty_like(trace.gates[0])
-    to_admit, to_forget, to_proposal, to_release = np.split(to_gates, 4, axis=1)
-    to_output = to_cell = np.zeros_like(upstream[0])
-
-    for step in reversed(range(steps)):
-        squash = trace.squashed[step]
-        to_output = to_output + upstream[step]
-        to_cell = to_cell + to_output * (release[step] - trace.outputs[step] * squash)
-        np.subtract(1, trace.gates[step], out=to_gates)
-        np.multiply(to_gates, trace.gates[step], out=to_gates)
-        to_admit *= to_cell * proposal[step]
-        to_forget *= to_cell * trace.cells[step]
-        np.multiply(1 - np.square(proposal[step]), to_cell * admit[step], out=to_proposal)
-        to_release *= to_output * squash
-        to_cell *= forget[step]
-        to_layer += to_gates @ trace.operands[step].swapaxes(1, 2)
-        to_output = np.matmul(transposed, to_gates, out=to_operands[step])[:, -units:]
-    return to_layer, to_operands[:, :, :-units]
-
-
-def _by_step(histories: np.ndarray) -> np.ndarray:
-    return histories.transpose(1, 2, 0)[:, None]
-
-
+class _Step:
+    """A layer's values at one step. They are reused, since allocating them costs a third extra."""
+
+    def __init__(self, layer: np.ndarray, samples: int):
+        models, gate_rows, width = layer.shape
+        self.units = gate_rows // 4
+        self.operands = np.ones((models, width, samples), layer.dtype)
+        self.inputs, self.last_output, _ = np.split(self.operands, [-self.units - 1, -1], axis=1)
+        self.gates = np.empty((models, gate_rows, samples), layer.dtype)
+        self.admit, self.forget, self.proposal, self.release = np.split(self.gates, 4, axis=1)
+        states = np.zeros((4, models, self.units, samples), layer.dtype)
+        self.kept, self.cell, self.squashed, self.output = states
+
+    def forward(self, exponents: np.ndarray, inputs: np.ndarray, last: _Step | None) -> np.ndarray:
+        """The layer's output, given its ``_exponents`` and the step before, which may be itself."""
+        self.inputs[:] = inputs
+        self.last_output[:] = last.output if last else 0
+        _logistic(np.matmul(exponents, self.operands, out=self.gates))
+        self.proposal *= 2
+        self.proposal -= 1
+        np.multiply(self.forget, last.cell if last else 0, out=self.kept)
+        np.multiply(self.admit, self.proposal, out=self.cell)
+        self.cell += self.kept
+        _logistic(np.multiply(self.cell, -2, out=self.squashed), height=2)
+        self.squashed -= 1
+        return np.multiply(self.release, self.squashed, out=self.output)
+
+    def backward(self, to_output: np.ndarray, to_cell: np.ndarray) -> np.ndarray:
+        """The gradient of the gates. Turns ``to_cell`` from the next step's into this one's."""
+        to_cell += to_output * (self.release - self.output * self.squashed)
+        admitted = self.admit * self.proposal
+        to_gates = (
+            to_cell * (admitted - admitted * self.admit),
+            to_cell * (self.kept - self.kept * self.forget),
+            to_cell * (self.admit - admitted * self.proposal),
+            to_output * (self.output - self.output * self.release),
+        )
+        to_cell *= self.forget
+        return np.concatenate(to_gates, axis=1)
+
+
+def _exponents(layer: np.ndarray) -> np.ndarray:
+    factors = np.repeat(_GATE_EXPONENTS, layer.shape[1] // 4).astype(layer.dtype)
+    return layer * factors[:, None]
+
+
+@np.errstate(over="ignore")
 def predict(layers: Sequence[np.ndarray], head: np.ndarray, histories: np.ndarray) -> np.ndarray:
     """One model's labels for histories shaped (samples, steps, features), without dropout."""
-    signal = _by_step(histories)
-    for layer in layers:
-        signal = _forward(layer[None], signal, remember=False).outputs
-    return (head[:, :-1] @ signal[-1, 0] + head[:, -1:]).T
-
-
-def loss_and_gradients(
-    matrices: Sequence[np.ndarray],
-    histories: np.ndarray,
-    labels: np.ndarray,
-    dropouts: np.ndarray,
-    random: np.random.Generator,
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each model's mean squared error on a batch, and its gradient for the layers and the head."""
-    *layers, head = matrices
-    rates = dropouts.astype(head.dtype)[:, None, None]
-    signal, passes = _by_step(histories), []
-    for layer in layers:
-        trace = _forward(layer, signal, remember=True)
-        used = trace.outputs[-1:] if layer is layers[-1] else trace.outputs
-        draws = random.random((len(used), 1, *used.shape[2:]), np.float32)
-        mask = (draws >= rates) / (1 - rates)
-        signal = used * mask
-        passes.append((layer, trace, mask))
-
-    miss = head[:, :, :-1] @ signal[-1] + head[:, :, -1:] - labels.T
-    slope = miss * (2 / labels.size)
-    gradients = [np.dstack([slope @ signal[-1].swapaxes(1, 2), slope.sum(axis=2)])]
-    to_signal = (head[:, :, :-1].swapaxes(1, 2) @ slope)[None]
-    for layer, trace, mask in reversed(passes):
-        upstream = np.zeros(trace.outputs.shape, head.dtype)
-        upstream[-len(mask) :] = to_signal * mask
-        to_layer, to_signal = _backward(layer, trace, upstream)
-        gradients.insert(0, to_layer)
-    return np.square(miss).mean(axis=(1, 2)), gradients
+    stack = [(_exponents(layer[None]), _Step(layer[None], len(histories))) for layer in layers]
+    for signal in np.ascontiguousarray(histories.transpose(1, 2, 0)):
+        for exponents, step in stack:
+            signal = step.forward(exponents, signal, last=step)
+    return (head[:, :-1] @ signal[0] + head[:, -1:]).T
+
+
+class Backpropagation:
+    """Gradients for some models of one shape. ``matrices`` are their layers and then their head."""
+
+    def __init__(self, matrices: Sequence[np.ndarray], dropouts: np.ndarray):
+        *self._layers, self._head = matrices
+        self._rates = dropouts.astype(self._head.dtype)[:, None, None]
+        self._shape = None
+        self._steps: list[list[_Step]] = []
+
+    @np.errstate(over="ignore")
+    def __call__(
+        self, histories: np.ndarray, labels: np.ndarray, random: np.random.Generator
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each model's mean squared error on a batch, and its gradient for each matrix."""
+        last, masks = self._forward(histories, random)
+        weights, bias = self._head[:, :, :-1], self._head[:, :, -1:]
+        miss = weights @ last + bias - labels.T
+        slope = miss * (2 / labels.size)
+        to_head = np.dstack([slope @ last.mT, slope.sum(axis=2)])
+        to_layers = self._backward(weights.mT @ slope, masks)
+        return np.square(miss).mean(axis=(1, 2)), [*to_layers, to_head]
+
+    def _forward(self, histories: np.ndarray, random: np.random.Generator) -> tuple:
+        """The head's input, and each layer's dropout masks for the steps whose output is used."""
+        samples, length, _ = histories.shape
+        if histories.shape != self._shape:
+            self._shape = histories.shape
+            self._steps = [[_Step(layer, samples) for _ in range(length)] for layer in self._layers]
+        signals, masks = histories.transpose(1, 2, 0), []
+        for layer, steps in zip(self._layers, self._steps):
+            exponents = _exponents(layer)
+            for step, signal, last in zip(steps, signals, [None, *steps]):
+                step.forward(exponents, signal, last)
+            used = steps[-1:] if layer is self._layers[-1] else steps
+            draws = random.random((len(used), 1, steps[0].units, samples), np.float32)
+            masks.append((draws >= self._rates) / (1 - self._rates))
+            signals = map(np.multiply, [step.output for step in used], masks[-1])
+        return next(signals), masks
+
+    def _backward(self, to_last: np.ndarray, masks: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """The layers' gradients. Gradients pass down the layers with the latest step first."""
+        from_above, to_layers = [to_last], []
+        for layer, steps, mask in reversed(list(zip(self._layers, self._steps, masks))):
+            units, transposed = steps[0].units, np.ascontiguousarray(layer[:, :, :-1].mT)
+            upstream, from_above = map(np.multiply, from_above, mask[::-1]), []
+            to_layer, to_output, to_cell = np.zeros_like(layer), 0, np.zeros_like(steps[0].cell)
+            for step in reversed(steps):
+                to_gates = step.backward(to_output + next(upstream, 0), to_cell)
+                to_layer += to_gates @ step.operands.mT
+                to_operands = transposed @ to_gates
+                from_above.append(to_operands[:, :-units])
+                to_output = to_operands[:, -units:]
+            to_layers.insert(0, to_layer)
+        return to_layers

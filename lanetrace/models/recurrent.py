@@ -201,9 +201,9 @@ def _train_shard(stack: Sequence[Training], shard: int, blocks: pa.Table) -> np.
 
     state = np.stack([training.state for training in stack])
     weights, momentum, power = state.swapaxes(0, 1)
-    matrices = problem.matrices(weights, settings.units)
     rates = np.array([[training.settings.learning_rate] for training in stack], np.float32)
     dropouts = np.array([training.settings.dropout for training in stack])
+    backpropagate = lstm.Backpropagation(problem.matrices(weights, settings.units), dropouts)
     input_means, input_deviations = problem.input_scales
     label_means, label_deviation = problem.label_scales
     step, total_loss = stack[0].steps, np.zeros(len(stack))
@@ -212,7 +212,7 @@ def _train_shard(stack: Sequence[Training], shard: int, blocks: pa.Table) -> np.
         histories = (batch.histories(chosen, problem.history) - input_means) / input_deviations
         truth = batch.labels(chosen, problem.horizon, problem.labels)
         labels = (truth - label_means) / label_deviation
-        loss, parts = lstm.loss_and_gradients(matrices, histories, labels, dropouts, random)
+        loss, parts = backpropagate(histories, labels, random)
         loss *= label_deviation**2
         gradient = np.hstack([part.reshape(len(stack), -1) for part in parts])
         step += 1

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanetrace.queries.inputs import read_models
 from lanetrace.queries.preparation import FIXED_COLUMNS
-from lanetrace.schema import TELEMETRY_SCHEMA
+from lanetrace.schema import MOVEMENT_SCHEMA, TELEMETRY_SCHEMA
 from lanetrace.session import new_work_folder
 from lanetrace.sources.captures import PACKED_SCHEMA
 from lanetrace.sources.saved_runs import LINEAR_MODEL
@@ -17,12 +17,14 @@ from lanetrace.streaming.replay import replay
 
 
 def _backfill(
-    spark: SparkSession, data_dir: str, start: Callable[..., StreamJob], *arguments
+    spark: SparkSession,
+    data_dir: str,
+    start: Callable[..., StreamJob],
+    *arguments,
+    schema: str = MOVEMENT_SCHEMA,
 ) -> DataFrame:
     folder = new_work_folder(spark, start.__name__)
-    telemetry = replay(
-        spark, table_path(data_dir, "champs"), TELEMETRY_SCHEMA, f"{folder}/arrivals"
-    )
+    telemetry = replay(spark, table_path(data_dir, "champs"), schema, f"{folder}/arrivals")
     return start(telemetry, *arguments, folder).result()
 
 
@@ -47,7 +49,8 @@ def stream_capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table with fixed scales, built up as telemetry arrives."""
     responses = read_table(spark, data_dir, "champion_responses")
-    return _backfill(spark, data_dir, ingest.append_cleaned, responses).select(*FIXED_COLUMNS)
+    cleaned = _backfill(spark, data_dir, ingest.append_cleaned, responses, schema=TELEMETRY_SCHEMA)
+    return cleaned.select(*FIXED_COLUMNS)
 
 
 def stream_track_state(spark: SparkSession, data_dir: str) -> DataFrame:

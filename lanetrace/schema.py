@@ -66,6 +66,9 @@ def telemetry_ddl(columns: Iterable[str] = TELEMETRY_TYPES) -> str:
 
 TELEMETRY_SCHEMA = f"row_id bigint, {telemetry_ddl()}"
 
+# All that the jobs about tracks, zones, roles and positions read.
+MOVEMENT_SCHEMA = f"row_id bigint, {telemetry_ddl([*KEY_PARTS, 'time', *POSITION])}"
+
 
 def normalized(column: str) -> str:
     """The name of the column that holds ``column`` scaled or encoded."""

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanetrace.sources.tables import Table
 
+_FILES_PER_BATCH = 3
+
 
 def replay(
     spark: SparkSession, table: str, schema: str, folder: str, batches: int = 3
 ) -> DataFrame:
     """A stream of a Parquet table's rows, unchanged, in about ``batches`` batches.
 
-    A batch is made of whole files. A table with enough of them is read where it is; any other
-    is first cut into more files under ``folder``, in the order of its first column.
+    A batch is made of whole files. A table with enough of them is read where it is; of any
+    other, the columns in ``schema`` are first copied into more files under ``folder``.
     """
     rows = spark.read.schema(schema).parquet(table)
-    n_files = len(rows.inputFiles())
-    if n_files < batches:
-        pieces = Table(spark, folder)
+    if len(rows.inputFiles()) < batches:
+        file_rows = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
+        pieces = Table(spark, folder, options={"maxRecordsPerFile": str(file_rows)})
         if table not in pieces.labels:
-            pieces.replace(rows.repartitionByRange(batches, rows.columns[0]), table)
-        (table,), n_files = pieces.folders, batches
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", n_files // batches)
-        .parquet(table)
-    )
+            pieces.replace(rows, label=table)
+        rows, table = pieces.read(), pieces.folders[0]
+    batch_files = math.ceil(len(rows.inputFiles()) / batches)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files).parquet(table)

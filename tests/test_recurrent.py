@@ -36,11 +36,10 @@ def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     matrices = [random.normal(0, 0.5, (2, *shape)) for shape in ((12, 6), (12, 7), (2, 4))]
     histories, labels = random.random((5, 4, 2)), random.random((5, 2))
+    backpropagate = lstm.Backpropagation(matrices, dropouts=np.array([0, 0.4]))
 
     def evaluate():
-        return lstm.loss_and_gradients(
-            matrices, histories, labels, np.array([0, 0.4]), np.random.default_rng(1)
-        )
+        return backpropagate(histories, labels, np.random.default_rng(1))
 
     loss, gradients = evaluate()
     *layers, head = (matrix[0] for matrix in matrices)
