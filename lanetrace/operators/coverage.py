@@ -42,7 +42,11 @@ def minute_coverage(rows: DataFrame) -> DataFrame:
             F.expr(f"theta_sketch_agg(game_id, {_SKETCH_BITS}) AS games"),
         )
     )
-    return sketches.rollup("game_minute").agg(
+    # A rollup would have no row for the total if there is no telemetry.
+    also_in_total = sketches.withColumn("game_minute", F.expr("explode(array(game_minute, NULL))"))
+    nothing = rows.sparkSession.sql("SELECT 0L AS n_rows")
+    parts = also_in_total.unionByName(nothing, allowMissingColumns=True)
+    return parts.groupBy("game_minute").agg(
         F.expr("sum(n_rows) AS n_rows"),
         *(
             F.expr(f"theta_sketch_estimate(theta_union_agg({of}, {_SKETCH_BITS})) AS approx_{of}")

@@ -1,4 +1,4 @@
-"""Judging saved forecasters on today's tracks."""
+"""Judging saved forecasters: by their old reports, and on today's tracks."""
 
 from __future__ import annotations
 
@@ -14,7 +14,17 @@ from lanetrace.operators.keys import in_splits
 from lanetrace.operators.samples import sample_blocks
 from lanetrace.operators.tracks import Tracks
 from lanetrace.session import checkpoint
-from lanetrace.sources.saved_runs import load_in_groups
+from lanetrace.sources.saved_runs import load_in_groups, run_problems, runs_with_metrics
+from lanetrace.sources.tables import Table
+
+
+def load_runs(
+    saved_models: DataFrame, reports: DataFrame, problems: str, required: Sequence[str] = ()
+) -> DataFrame:
+    """``runs_with_metrics``, with a list of missing and unreadable reports left at ``problems``."""
+    metrics = checkpoint(runs_with_metrics(saved_models, reports, required))
+    Table(metrics.sparkSession, problems, "json").replace(run_problems(metrics, reports))
+    return metrics
 
 
 def run_errors(tracks: Tracks, runs: DataFrame, splits: Sequence[str]) -> DataFrame:

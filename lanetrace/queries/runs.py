@@ -3,26 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanetrace.operators.evaluation import error_histograms
-from lanetrace.session import spread
+from lanetrace.plans.rescoring import load_runs
+from lanetrace.session import new_work_folder, spread
 from lanetrace.sources import saved_runs
 from lanetrace.sources.tables import read_table
 
 
-def load_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved forecaster with the metrics of its newest readable report."""
+def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_table(spark, data_dir, "run_reports")
     return saved_runs.runs_with_metrics(read_table(spark, data_dir, "saved_models"), reports)
 
 
+def load_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved forecaster with the metrics of its newest readable report."""
+    inputs = (read_table(spark, data_dir, name) for name in ("saved_models", "run_reports"))
+    return load_runs(*inputs, new_work_folder(spark, "run_problems"))
+
+
 def saved_run_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that have no readable report, and the reports that cannot be read."""
     reports = read_table(spark, data_dir, "run_reports")
-    return saved_runs.run_problems(read_table(spark, data_dir, "saved_models"), reports)
+    return saved_runs.run_problems(_metrics(spark, data_dir), reports)
 
 
 def best_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear baseline and the three recurrent models with the lowest reported test error."""
-    return saved_runs.best_runs(load_saved_runs(spark, data_dir))
+    return saved_runs.best_runs(_metrics(spark, data_dir))
 
 
 def run_error_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,15 +82,24 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_quantiles(named, "name")
 
 
-def saved_model_error_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out error at each true position, of the linear and the best recurrent model."""
-    winners = best_saved_models(spark, data_dir).where("place = 1").collect()
+def _forecasts_of_the_best(spark: SparkSession, data_dir: str, places: int) -> DataFrame:
+    winners = best_saved_models(spark, data_dir).where(f"place <= {places}").collect()
     saved = read_table(spark, data_dir, "saved_models")
     models = load_models(saved, [run.file_name for run in winners])
-    forecasts = forecast(_test_samples(spark, data_dir), models)
+    return forecast(_test_samples(spark, data_dir), models)
+
+
+def saved_model_error_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out error at each true position, of the linear and the best recurrent model."""
+    forecasts = _forecasts_of_the_best(spark, data_dir, places=1)
     return evaluation.error_weights(forecasts.drop("pred_x", "pred_z"))
 
 
+def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of today's held-out errors, for the linear and the three best recurrent models."""
+    return evaluation.model_histograms(_forecasts_of_the_best(spark, data_dir, places=3))
+
+
 def best_and_worst_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best and five worst held-out forecasts of two models, with their histories."""
     samples = _test_samples(spark, data_dir).saved()

@@ -40,6 +40,12 @@ def track_row_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.key_offsets(read_clean(spark, data_dir))
 
 
+def rows_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second page of 20 keys, with their numbers of rows after the first minute of play."""
+    page = keys.key_page(read_clean(spark, data_dir), offset=20, limit=20, row_filter="time > 60")
+    return page.select("key_rank", KEY, "n_rows")
+
+
 def row_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third page of 1,000 clean rows in order of key and time."""
     page = keys.row_page(read_clean(spark, data_dir), offset=2000, limit=1000)

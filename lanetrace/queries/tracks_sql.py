@@ -36,6 +36,15 @@ FROM clean
 GROUP BY compound_key
 WINDOW keys AS (ORDER BY compound_key NULLS FIRST)"""
 
+KEY_PAGE = f"""
+WITH {CLEAN}
+SELECT row_number() OVER (ORDER BY compound_key NULLS FIRST) - 1 AS key_rank, compound_key,
+       count(*) AS n_rows
+FROM clean
+WHERE time > 60
+GROUP BY compound_key
+QUALIFY key_rank BETWEEN 20 AND 39"""
+
 ROW_PAGE = f"""
 WITH {CLEAN}
 SELECT row_number() OVER (ORDER BY compound_key NULLS FIRST, time, row_id) - 1 AS row_no,

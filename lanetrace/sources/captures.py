@@ -7,6 +7,7 @@ files, and a damaged one is reported instead of stopping the job.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from lanetrace.session import checkpoint, ship_package, spread, task_count
 from lanetrace.sources import files
 from lanetrace.sources.sqlite import USABLE, TableReader
 
+log = logging.getLogger(__name__)
+
 TELEMETRY_TABLE = "champs"
 EARLIER_MERGE = "combined2.db"
 
@@ -85,6 +88,8 @@ def decode_files(sources: DataFrame, reader: TableReader) -> DataFrame:
         for batch in batches:
             for file in batch.to_pylist():
                 reading = reader.read(file)
+                if reading.reason:
+                    log.warning("%s is skipped: %s", file["path"], reading.reason)
                 about = pa.array([file["path"], reading.state, reading.reason], pa.string())
                 no_values = [[pa.nulls(1, kind) for kind in reader.arrow_types]]
                 for arrays in reading.batches if reading.state == USABLE else no_values:

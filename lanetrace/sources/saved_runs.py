@@ -72,9 +72,9 @@ def runs_with_metrics(
     return saved.join(metrics, "file_name", "left")
 
 
-def run_problems(saved_models: DataFrame, reports: DataFrame) -> DataFrame:
-    """The runs with the ``problem`` 'no_report', and the reports that are 'unreadable'."""
-    unreported = runs_with_metrics(saved_models, reports).where("report_id IS NULL")
+def run_problems(metrics: DataFrame, reports: DataFrame) -> DataFrame:
+    """The ``runs_with_metrics`` whose ``problem`` is 'no_report', and the 'unreadable' reports."""
+    unreported = metrics.where("report_id IS NULL")
     unreadable = reports.where(f"NOT ({_IS_READABLE})")
     return unreported.selectExpr("'no_report' AS problem", "file_name", "report_id").union(
         unreadable.selectExpr("'unreadable' AS problem", "file_name", "report_id")

@@ -7,7 +7,7 @@ import pytest
 from lanetrace.operators import evaluation, icons, roles
 from lanetrace.queries import roles as role_queries
 from lanetrace.queries import samples, scoring, tracks
-from lanetrace.queries.runs import load_saved_runs
+from lanetrace.queries.runs import best_saved_models
 from lanetrace.sources.tables import read_table
 
 
@@ -43,7 +43,7 @@ def test_rank_limits_cut_groups_before_they_are_shuffled(spark, small_data_dir,
             dwell.selectExpr("*", "name model", "1 anchor", "n_rows error")
         ),
         icons.newest_listings(read_table(spark, small_data_dir, "asset_listings")),
-        load_saved_runs(spark, small_data_dir),
+        best_saved_models(spark, small_data_dir),
     ):
         assert re.search("WindowGroupLimit.*Partial", plan_of(limited))
 

@@ -153,6 +153,15 @@ def test_the_error_map_uses_the_best_model_of_each_family(spark, small_data_dir)
     assert_same(scoring.saved_model_error_map(spark, small_data_dir), expected)
 
 
+def test_todays_errors_are_binned_for_each_of_the_best_models(spark, small_data_dir):
+    expected = []
+    for model in run_sql(small_data_dir, BEST_RUNS)["model"].to_pylist():
+        errors = [found[-1] for _, found in outcomes(small_data_dir, model)]
+        counts, edges = np.histogram(errors, bins=50)
+        expected += [(model, no + 1, edges[no], edges[no + 1], n) for no, n in enumerate(counts)]
+    assert_same(scoring.error_histogram(spark, small_data_dir), expected)
+
+
 def test_the_extreme_forecasts_come_with_their_histories(spark, small_data_dir):
     expected = []
     for model in scoring.EXAMPLE_MODELS:

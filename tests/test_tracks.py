@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from lanetrace.operators import joins, keys, tracks
 from lanetrace.operators.cleaning import clean
-from lanetrace.operators.coverage import bounding_boxes, time_slice
+from lanetrace.operators.coverage import bounding_boxes, minute_coverage, time_slice
 from lanetrace.operators.tracks import Tracks
 from lanetrace.queries.inputs_sql import TRACKS
 from lanetrace.queries.tracks import approx_track_counts
@@ -147,6 +147,10 @@ def test_a_time_slice_is_open_and_takes_the_named_champions(rows):
     ) == [("p4", 7.0), ("p4", 8.0)]
 
 
+def test_the_total_coverage_of_no_rows_is_zero(rows):
+    assert tuples(minute_coverage(rows.where("time < 0"))) == [(None, 0, 0, 0)]
+
+
 def test_estimated_counts_are_close_to_the_exact_ones(spark, data_dir):
     exact = run_sql(
         data_dir,
