@@ -72,6 +72,7 @@ class Design:
 
     @classmethod
     def of(cls, samples: Samples, horizons: Sequence[int] | None = None) -> Design:
+        """The design for the samples' whole history, and by default their longest horizon."""
         horizons = tuple(horizons or [samples.horizon])
         if not 1 <= min(horizons) <= max(horizons) <= samples.horizon:
             raise ValueError(f"the samples serve horizons from 1 to {samples.horizon}")
@@ -79,6 +80,7 @@ class Design:
 
     @property
     def width(self) -> int:
+        """The number of columns."""
         return 1 + self.history * len(self.features) + len(self.horizons) * len(self.labels)
 
     def inputs(self, history: int, features: Sequence[str]) -> list[int]:

@@ -99,7 +99,7 @@ class _Problem:
     horizon: int
     features: tuple[str, ...]
     labels: tuple[str, ...]
-    samples: str
+    fingerprint: str
     n_shards: int
     seed: int
     scales: dict[str, tuple[float, float]]
@@ -165,6 +165,7 @@ class Training:
 
     @property
     def finished(self) -> bool:
+        """Whether all epochs are done or the cutoff has been reached."""
         cutoff = self.settings.cutoff_loss
         below_cutoff = cutoff is not None and any(e.last_batch_loss < cutoff for e in self.losses)
         return below_cutoff or len(self.losses) >= self.settings.epochs
@@ -180,6 +181,7 @@ class Training:
         self.losses.append(EpochLoss(epoch, int(n_samples), loss / n_samples, last_loss / n_last))
 
     def to_bytes(self) -> bytes:
+        """The state and losses, in the form that ``start`` goes on from."""
         saved = io.BytesIO()
         progress = {"state": self.state, "steps": self.steps, "losses": json.dumps(self.losses)}
         np.savez(saved, identity=self._identity(), **progress)
@@ -243,13 +245,13 @@ def _stacks(trainings: Mapping[str, Training]) -> list[dict[str, Training]]:
 
 
 def _run_epoch(samples: Samples, problem: _Problem, trainings: Mapping[str, Training]) -> None:
-    stacks = _stacks(trainings)
+    stacks, names = _stacks(trainings), list(trainings)
 
     def train(key: tuple[pa.Scalar], blocks: pa.Table) -> pa.Table:
         stack_no, shard = divmod(key[0].as_py(), problem.n_shards)
         stack = stacks[stack_no]
         vectors = _train_shard(list(stack.values()), shard, blocks)
-        return pa.table(vector_rows(pa.array(list(stack)), list(vectors)))
+        return pa.table(vector_rows(pa.array(map(names.index, stack)), list(vectors)))
 
     epochs = ", ".join(str(len(next(iter(stack.values())).losses)) for stack in stacks)
     shard = f"pmod(xxhash64({problem.seed}L, epoch, {problem.key}, own_from), {problem.n_shards})"
@@ -259,10 +261,10 @@ def _run_epoch(samples: Samples, problem: _Problem, trainings: Mapping[str, Trai
         .selectExpr("*", f"int(stack * {problem.n_shards}L + {shard}) AS job")
         .repartitionById(tasks, "job")
         .groupBy("job")
-        .applyInArrow(train, "group string, vector array<double>")
+        .applyInArrow(train, "group bigint, vector array<double>")
     )
-    for name, totals in sum_vectors(results).items():
-        trainings[name].advance(totals)
+    for no, totals in sum_vectors(results).items():
+        trainings[names[no]].advance(totals)
 
 
 def _power_sum(column: str, power: int) -> str:
@@ -305,8 +307,12 @@ def train_recurrent(
         return {}
     ship_package(spark)
     problem = _Problem(
-        *(samples.key, samples.history, samples.horizon, samples.features, samples.labels),
-        samples=measured["content"],
+        key=samples.key,
+        history=samples.history,
+        horizon=samples.horizon,
+        features=samples.features,
+        labels=samples.labels,
+        fingerprint=measured["content"],
         n_shards=math.ceil(measured["n_samples"] / shard_samples),
         seed=seed,
         scales={name: _scale(*(measured[f"{name}_{n}"] for n in range(3))) for name in values},

@@ -66,7 +66,7 @@ class Dimension:
     def attach_to(
         self, rows: DataFrame, key: str, how: str = "left", counted: DataFrame | None = None
     ) -> DataFrame:
-        """Add this table's columns to ``rows``. It should have few rows for each ``key``.
+        """Add this table's columns to ``rows``, on a text or integer ``key`` that is rare in it.
 
         A small table is broadcast. Otherwise both sides are shuffled, with the rows of hot keys
         salted over all tasks and only those keys' lookup rows copied to each. Hot keys are

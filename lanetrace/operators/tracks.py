@@ -93,7 +93,7 @@ class Tracks:
     """Rows grouped by ``key`` and ordered by ``order``, which must be unique within a key.
 
     ``sizes`` has each track's ``n_rows``. ``is_long`` is the condition that a row's track has to
-    be split over tasks. It is None if no track has, and all rows if too many have to list them.
+    be split over tasks. It is None without such tracks, and passes all rows if there are too many.
     """
 
     rows: DataFrame

@@ -35,6 +35,7 @@ class Reading:
 
     @property
     def n_rows(self) -> int:
+        """The number of rows that were read."""
         return sum(len(arrays[0]) for arrays in self.batches)
 
 
@@ -52,6 +53,7 @@ class TableReader:
 
     @property
     def arrow_types(self) -> list[pa.DataType]:
+        """The types of a batch's arrays: the rowid, then the columns."""
         return [pa.int64(), *(_KINDS[kind][1] for kind in self.columns.values())]
 
     def read(self, file: Mapping) -> Reading:

@@ -6,6 +6,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -109,14 +110,23 @@ class Table:
             self._journal.add(manifest.version + 1, b"{}")
 
     def compact(self) -> None:
-        """Merge the parts into the newest once there are many. Their labels stay known."""
+        """Keep the number of folders low, for a table whose parts are only ever added.
+
+        ``MAX_PARTS`` folders that each stand for equally many parts are merged under the newest
+        label, so a row is rewritten a logarithmic number of times. All labels stay known.
+        """
         manifest = self._manifest()
-        if len(manifest.folders) > MAX_PARTS:
-            *earlier, newest = manifest.parts
-            self._publish(self._merged(), newest, manifest.version, dict.fromkeys(earlier))
+        labels = list(manifest.parts)
+        ends = [no for no, label in enumerate(labels) if manifest.parts[label]]
+        spans = [end - start for start, end in pairwise([-1, *ends])][-MAX_PARTS:]
+        if len(spans) == MAX_PARTS and len(set(spans)) == 1:
+            merged = [labels[no] for no in ends[-MAX_PARTS:]]
+            kept = manifest.parts | dict.fromkeys(merged)
+            self._publish(self._merged(*merged), merged[-1], manifest.version, kept)
+            self.compact()
 
-    def _merged(self) -> DataFrame:
-        return self.read()
+    def _merged(self, *labels: str) -> DataFrame:
+        return self.read(*labels)
 
     def _manifest(self) -> _Manifest:
         version, content = self._journal.newest()
@@ -150,8 +160,8 @@ class KeyedTable(Table):
         """The newest row of every key."""
         return self._merged().drop("_version")
 
-    def _merged(self) -> DataFrame:
+    def _merged(self, *labels: str) -> DataFrame:
         if len(self.folders) == 1:
             return self.read()
         age = f"row_number() OVER (PARTITION BY {self._key} ORDER BY _version DESC) AS _age"
-        return self.read().selectExpr("*", age).where("_age = 1").drop("_age")
+        return self.read(*labels).selectExpr("*", age).where("_age = 1").drop("_age")

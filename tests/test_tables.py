@@ -38,10 +38,12 @@ def test_upserts_survive_repeats_and_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PARTS", 2)
     table = KeyedTable(spark, str(tmp_path), ["k"])
     changes = {"1": [("a", 1), ("b", 1)], "2": [("a", 2)], "3": [("c", 3)], "4": [("c", 4)]}
+    n_folders = []
     for label in "123141":
         table.upsert(frame(spark, changes[label], "k string, v int"), label)
+        n_folders.append(len(table.folders))
     assert tuples(table.current()) == [("a", 2), ("b", 1), ("c", 4)]
-    assert (table.labels, len(table.folders)) == (list("1234"), 2)
+    assert (table.labels, n_folders) == (list("1234"), [1, 1, 2, 2, 1, 1])
 
 
 def test_a_second_writer_of_the_same_entry_fails(spark, tmp_path):
