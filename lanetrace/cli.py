@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import argparse
+import importlib
+import inspect
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanetrace import queries
 from lanetrace.models.weights import load_model
 from lanetrace.plans import feature_selection, preparation
 from lanetrace.plans.catalog import ChampionCatalog
@@ -129,6 +133,29 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return follow(arriving, model, args.output, interval=args.interval).result()
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made report on a folder of tables. Its own help lists them all."""
+    rows = args.query(spark, args.data_dir)
+    if not args.output:
+        return rows
+    rows.write.parquet(args.output)
+    return spark.read.parquet(args.output)
+
+
+def _reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    names = (found.name for found in pkgutil.iter_modules(queries.__path__))
+    modules = (
+        importlib.import_module(f".{name}", queries.__name__) for name in names if name != "inputs"
+    )
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lanetrace", description=__doc__)
     parser.add_argument("--show", type=int, default=30, help="result rows to print")
@@ -172,6 +199,12 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--errors", action="store_true", help="follow errors, not forecasts")
     for stream in (job(_ingest, "folder", "output"), follow, forecast):
         stream.add_argument("--interval", help="keep running, for example every '1 minute'")
+    reports = job(_report).add_subparsers(required=True, metavar="name")
+    for name, query in _reports().items():
+        report = reports.add_parser(name, help=query.__doc__, description=query.__doc__)
+        report.set_defaults(query=query)
+        report.add_argument("data_dir")
+        report.add_argument("--output", help="a new folder to write the whole result to")
     return parser
 
 

@@ -2,7 +2,8 @@
 
 from lanetrace.cli import main
 from lanetrace.plans.experiments import RunFolder
-from tests.support import full_game, recording
+from tests import brute_force
+from tests.support import full_game, recording, tuples
 
 
 def test_recordings_are_prepared_given_roles_and_learned_from(spark, tmp_path, capsys):
@@ -43,3 +44,9 @@ def test_recordings_are_prepared_given_roles_and_learned_from(spark, tmp_path, c
     report = RunFolder(spark, runs).report("3_1_linear_regression")
     assert (report["training_size"], report["n_test"]) == (8, 18)
     assert report["test_error"] < 1e-6
+
+
+def test_a_report_is_run_by_name_and_written_whole(spark, small_data_dir, tmp_path):
+    main(["report", "track_holdout", small_data_dir, "--output", f"{tmp_path}/holdout"])
+    written = tuples(spark.read.parquet(f"{tmp_path}/holdout"), "compound_key")
+    assert written == [(key,) for key in brute_force.stored_tracks(small_data_dir)]
