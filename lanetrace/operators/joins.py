@@ -64,22 +64,23 @@ class Dimension:
         return Dimension(rows, small=True) if self.small else Dimension.of(rows)
 
     def attach_to(
-        self, rows: DataFrame, key: str, how: str = "left", counted: DataFrame | None = None
+        self, rows: DataFrame, key: str, how: str = "left", sizes: DataFrame | None = None
     ) -> DataFrame:
         """Add this table's columns to ``rows``, on a text or integer ``key`` that is rare in it.
 
         A small table is broadcast. Otherwise both sides are shuffled, with the rows of hot keys
         salted over all tasks and only those keys' lookup rows copied to each. Hot keys are
-        counted in ``rows``, or in ``counted`` if that gives the same keys more cheaply.
+        counted in ``rows``, unless the caller has the ``sizes`` of the keys as ``n_rows``.
         """
         table = self.rows.withColumnRenamed(key, "_key")
         matches = f"{quote(key)} = _key"
         if self.small:
             table = F.broadcast(table)
         elif not rows.isStreaming:
-            hot = hot_keys(rows_per_key(rows if counted is None else counted, key), key)
+            hot = hot_keys(rows_per_key(rows, key) if sizes is None else sizes, key)
             salts = task_count(rows.sparkSession)
-            identity = "row_id" if "row_id" in rows.columns else "*"
+            scalars = [quote(name) for name, kind in rows.dtypes if "<" not in kind]
+            identity = "row_id" if "row_id" in rows.columns else ", ".join(scalars)
             salt = f"IF({is_among(quote(key), hot)}, pmod(hash({identity}), {salts}), 0)"
             every_salt = f"explode(sequence(0, IF({is_among('_key', hot)}, {salts - 1}, 0)))"
             rows = rows.selectExpr("*", f"{salt} AS _salt")

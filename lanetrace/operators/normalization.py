@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lanetrace.functions.literals import double, quote, text
 from lanetrace.functions.numbers import scaled
 from lanetrace.operators.cleaning import PAST_WARM_UP, number_columns, text_columns
-from lanetrace.operators.joins import Dimension
+from lanetrace.operators.joins import Dimension, rows_per_key
 from lanetrace.operators.tracks import Tracks
 from lanetrace.schema import HP_SCALE, MAP_WIDTH, TIME_SCALE, normalized
 from lanetrace.session import checkpoint
@@ -75,7 +75,7 @@ def encode(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFra
     for column in columns:
         entries = f"category AS {quote(column)}", f"code AS {quote(normalized(column))}"
         dictionary = dictionaries.part(f"column_enum = {text(column)}", *entries)
-        encoded = dictionary.attach_to(encoded, column, counted=rows)
+        encoded = dictionary.attach_to(encoded, column, sizes=rows_per_key(rows, column))
     return encoded
 
 

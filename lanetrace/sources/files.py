@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -20,19 +21,19 @@ def literal(path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its file system's scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def read(spark: SparkSession, path: str) -> bytes:
     """The whole content of a small file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes())
@@ -42,7 +43,7 @@ def read(spark: SparkSession, path: str) -> bytes:
 
 def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears either whole or not at all. An existing file is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
@@ -66,7 +67,7 @@ class Journal:
 
     def newest(self) -> tuple[int, bytes | None]:
         """The number and content of the newest entry, or ``(0, None)`` before the first."""
-        system, pattern = _locate(self._spark, f"{literal(self._folder)}/*.{self._ending}")
+        system, pattern = locate(self._spark, f"{literal(self._folder)}/*.{self._ending}")
         entries = system.globStatus(pattern)
         if not entries:
             return 0, None
