@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lanetrace.llm.documents import unused_name
 from lanetrace.session import ship_package
 
 SLICE_BYTES = 4 << 20
@@ -39,6 +40,8 @@ def with_computed(
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
     docs = docs.drop(*added.names)
+    # PySpark cannot hand a column to Python if its name has a dot or a backtick.
+    plain = docs.toDF(*(name if name.isidentifier() else unused_name() for name in docs.columns))
 
     def extend(batches):
         for batch in slices(batches):
@@ -46,7 +49,8 @@ def with_computed(
                 batch = batch.append_column(field, pa.array(values, field.type))
             yield batch
 
-    return docs.mapInArrow(extend, StructType([*docs.schema, *added]))
+    extended = plain.mapInArrow(extend, StructType([*plain.schema, *added]))
+    return extended.toDF(*docs.columns, *added.names)
 
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -110,13 +110,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with their own columns and the cleaned ``text``."""
-    others = F.struct(*(docs[no] for no, name in enumerate(docs.columns) if name != "text"))
-    assessed = assess_quality(docs.select("text", others.alias("others")), rules)
-    columns = [
-        (F.col("clean_text") if name == "text" else F.col("others")[name]).alias(name)
-        for name in docs.columns
-    ]
-    return assessed.where("kept").select(*columns)
+    names = [name if name == "text" else unused_name() for name in docs.columns]
+    kept = assess_quality(docs.toDF(*names), rules).where("kept")
+    return kept.withColumn("text", F.col("clean_text")).select(*names).toDF(*docs.columns)
 
 
 def _word_counts(batch: pa.RecordBatch) -> list[np.ndarray]:
