@@ -96,7 +96,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     shared among the others. Blocks then go, one at a time, to the source with the highest quotient
     ``target / (2 * blocks so far + 1)``, and consecutive blocks form a shard. So every shard, and
     every run of shards, has nearly the target mix. A source fills its blocks from its documents
-    in a seeded order, and starts again when they run out.
+    in a seeded order, and starts again when they run out. Only the block in which it reaches
+    ``max_epochs`` can be short.
 
     Null is a source of its own. A source whose weight is missing, null or not positive gets
     nothing, and repeated weights add up. Equal quotients go to the source that sorts first, null
@@ -132,6 +133,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     quotas = blocks.groupBy("source_key").agg((F.count("*") * width).alias("quota"))
     sources = with_total_before(sources, "source_start", F.col("source_size"), ["source_key"])
     sources = sources.join(quotas, "source_key", "left").fillna({"quota": 0})
+    sources = sources.withColumn("quota", F.least("quota", "capacity"))
 
     order = ["source_key", F.xxhash64("row_key", F.lit(settings.seed)), "row_key"]
     placed = with_total_before(sized, "start", F.col("size"), order)
@@ -181,15 +183,11 @@ def _water_level(sources: DataFrame, budget: float) -> tuple[float, float]:
 
 
 def _apportion(sources: DataFrame, n_seats: int, width: int) -> DataFrame:
-    """The ``n_seats`` highest quotients, out of one for every block that a source can fill."""
+    """The ``n_seats`` highest quotients, out of one for every block that a source can begin."""
     # Numbers are made in two steps, so that no task makes all those of a large source.
     page = 4096
-    pages = sources.where(f"target > 0 AND capacity >= {width}").selectExpr(
-        "source_key",
-        "target",
-        f"capacity div {width} - 1 AS last",
-        f"explode(sequence(0, capacity div {width} - 1, {page})) AS first",
-    )
+    pages = sources.where("target > 0").selectExpr("*", f"(capacity - 1) div {width} AS last")
+    pages = pages.selectExpr("*", f"explode(sequence(0, last, {page})) AS first")
     quotients = pages.repartition("source_key", "first").selectExpr(
         "source_key", "target", f"explode(sequence(first, least(last, first + {page - 1}))) AS block"
     )
