@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanetrace.llm.arrays import run_bounds, slices, with_computed
+from lanetrace.llm.arrays import distinct, run_bounds, slices, with_computed
 from lanetrace.llm.boosting import N_FOLDS, BoostedClassifier, BoostingSettings
 from lanetrace.llm.documents import whole_text
 from lanetrace.llm.toxicity_features import FEATURES, Lexicon, Vocabulary, dense_features
@@ -17,6 +17,7 @@ from lanetrace.session import ship_package, task_count
 from lanetrace.workspace import Workspace
 
 _FEATURE_SCHEMA = ", ".join(f"{name} double" for name in FEATURES)
+_MAX_VOTES = 3
 _COUNTS = [f"{kind}_{fold}" for fold in range(N_FOLDS) for kind in ("clean", "toxic")]
 
 
@@ -92,8 +93,10 @@ def fit_toxicity(
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     """The terms whose documents are toxic far more often than others.
 
-    A term's strength is the Wilson lower bound, at two standard deviations, of that share. It
-    counts if it is at least a third of the way from the share among all documents to 1.
+    A document votes once for each of its words, and for a stem once for each different word with
+    it, up to ``_MAX_VOTES``. A term's strength is the Wilson lower bound, at two standard
+    deviations, of its toxic share of votes. It counts if it is at least a third of the way from
+    the share among all documents to 1.
     """
     base_rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
     schema = ", ".join(["term string", *(f"{name} long" for name in _COUNTS)])
@@ -117,16 +120,17 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
 
 
 def _count_terms(batches):
-    """The clean and toxic documents of each fold that hold each term, within each slice."""
+    """The votes of each fold's clean and toxic documents for each term, within each slice."""
     for batch in slices(batches):
         words = Vocabulary.of(batch["text"])
         forms = words.terms()
         terms = pa.concat_arrays(forms).dictionary_encode()
         codes = terms.indices.to_numpy().reshape(len(forms), -1).astype(np.int64)
-        pairs = np.sort((codes[:, words.spelling] * len(batch) + words.text).ravel())
-        term, text = np.divmod(pairs[run_bounds(pairs)[:-1]], len(batch))
+        once, _ = distinct(codes[0, words.spelling] * len(batch) + words.text)
+        pairs = np.sort((codes[:, words.spelling[once]] * len(batch) + words.text[once]).ravel())
+        bounds = run_bounds(pairs)
+        term, text = np.divmod(pairs[bounds[:-1]], len(batch))
         column = (2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy())[text]
-        n_terms = len(terms.dictionary)
-        counts = np.bincount(column * n_terms + term, minlength=len(_COUNTS) * n_terms)
-        columns = [terms.dictionary, *counts.reshape(len(_COUNTS), n_terms)]
-        yield pa.record_batch(columns, ["term", *_COUNTS])
+        counts = np.zeros((len(_COUNTS), len(terms.dictionary)), np.int64)
+        np.add.at(counts, (column, term), np.minimum(np.diff(bounds), _MAX_VOTES))
+        yield pa.record_batch([terms.dictionary, *counts], ["term", *_COUNTS])
