@@ -57,7 +57,7 @@ class RoleTable:
         if delivery is None:
             counts, measured = checkpoint_measured(counts, name=fingerprint(*counts.columns))
             delivery = measured["name"]
-        if delivery not in self._dwell.labels:
+        if not self._dwell.has(delivery):
             self._dwell.put(counts.sortWithinPartitions("game_id"), delivery)
             self.finish()
 

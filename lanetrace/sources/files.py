@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, datetime, int]]:
+    """The relative path, time of change and size of every file below a folder."""
+    system, location = locate(spark, folder)
+    prefix = len(qualified(spark, folder).rstrip("/")) + 1
+    entries = system.listFiles(location, True)
+    while entries.hasNext():
+        entry = entries.next()
+        changed = datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
+        yield entry.getPath().toString()[prefix:], changed, entry.getLen()
+
+
 def read(spark: SparkSession, path: str) -> bytes:
     """The whole content of a small file."""
     system, location = locate(spark, path)
@@ -55,25 +68,33 @@ def write_new(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 class Journal:
-    """A folder of numbered entries, of which the newest is in force. Entries are never changed."""
+    """Entries that are numbered from 1 without gaps and never changed. The newest is in force."""
 
     def __init__(self, spark: SparkSession, folder: str, ending: str):
         self._spark = spark
         self._folder = folder
         self._ending = ending
+        self._known = 0
 
-    def _path(self, number: int) -> str:
+    def path(self, number: int) -> str:
+        """The file of an entry."""
         return f"{self._folder}/{number:010d}.{self._ending}"
 
+    def count(self) -> int:
+        """The number of entries, from a galloping search after the last one seen, not a listing."""
+        step = 1
+        while step:
+            if exists(self._spark, self.path(self._known + step)):
+                self._known, step = self._known + step, 2 * step
+            else:
+                step //= 2
+        return self._known
+
     def newest(self) -> tuple[int, bytes | None]:
         """The number and content of the newest entry, or ``(0, None)`` before the first."""
-        system, pattern = locate(self._spark, f"{literal(self._folder)}/*.{self._ending}")
-        entries = system.globStatus(pattern)
-        if not entries:
-            return 0, None
-        number = int(entries[-1].getPath().getName().partition(".")[0])
-        return number, read(self._spark, self._path(number))
+        number = self.count()
+        return number, read(self._spark, self.path(number)) if number else None
 
     def add(self, number: int, content: bytes) -> None:
         """Write entry ``number``, failing if another writer already has."""
-        write_new(self._spark, self._path(number), content)
+        write_new(self._spark, self.path(number), content)

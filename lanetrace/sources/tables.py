@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows at ``path``, whether that is a ``Table`` or plain Parquet."""
+    table = Table(spark, path)
+    return table.read() if table.labels else spark.read.parquet(path)
+
+
+def batch_label(number: int) -> str:
+    """The label of a stream's batch. Batches come in order, so the newest stands for all."""
+    return f"stream-batch-{number}"
+
+
+def _batch_number(label: str) -> int | None:
+    found = re.fullmatch("stream-batch-([0-9]+)", label)
+    return int(found[1]) if found else None
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
     """A few result rows, or none, as a table. Through Arrow, reading it needs no Python worker."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
@@ -45,6 +61,7 @@ class _Manifest:
     version: int = 0
     schema: dict | None = None
     parts: dict[str, str | None] = field(default_factory=dict)
+    spans: dict[str, int] = field(default_factory=dict)
 
     @property
     def folders(self) -> list[str]:
@@ -84,6 +101,13 @@ class Table:
         """The data folders in use. All others may be expired once their readers are done."""
         return [f"{self.path}/{folder}" for folder in self._manifest().folders]
 
+    def has(self, label: str) -> bool:
+        """Whether a part with this label was added, even if it has been merged since."""
+        labels, number = self.labels, _batch_number(label)
+        if number is None:
+            return label in labels
+        return any(known is not None and known >= number for known in map(_batch_number, labels))
+
     def read(self, *labels: str) -> DataFrame:
         """The rows of the given parts, by default of all."""
         manifest = self._manifest()
@@ -96,12 +120,11 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "all") -> None:
         """Make ``rows`` the table's only part."""
-        self._publish(rows, label, self._manifest().version, {})
+        self._publish(rows, label, _Manifest(self._manifest().version))
 
     def put(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` as a part, in place of any earlier part with this label."""
-        manifest = self._manifest()
-        self._publish(rows, label, manifest.version, manifest.parts)
+        self._publish(rows, label, self._manifest())
 
     def clear(self) -> None:
         """Take all parts out of use."""
@@ -113,16 +136,21 @@ class Table:
         """Keep the number of folders low, for a table whose parts are only ever added.
 
         ``MAX_PARTS`` folders that each stand for equally many parts are merged under the newest
-        label, so a row is rewritten a logarithmic number of times. All labels stay known.
+        label, so a row is rewritten a logarithmic number of times. Merged batches of a stream
+        leave the manifest, and other labels stay listed.
         """
         manifest = self._manifest()
-        labels = list(manifest.parts)
-        ends = [no for no, label in enumerate(labels) if manifest.parts[label]]
-        spans = [end - start for start, end in pairwise([-1, *ends])][-MAX_PARTS:]
+        merged = [label for label, folder in manifest.parts.items() if folder][-MAX_PARTS:]
+        spans = [manifest.spans.pop(label, 1) for label in merged]
         if len(spans) == MAX_PARTS and len(set(spans)) == 1:
-            merged = [labels[no] for no in ends[-MAX_PARTS:]]
-            kept = manifest.parts | dict.fromkeys(merged)
-            self._publish(self._merged(*merged), merged[-1], manifest.version, kept)
+            rows = self._merged(*merged)
+            manifest.spans[merged[-1]] = sum(spans)
+            manifest.parts = {
+                label: None if label in merged else folder
+                for label, folder in manifest.parts.items()
+                if label not in merged or _batch_number(label) is None
+            }
+            self._publish(rows, merged[-1], manifest)
             self.compact()
 
     def _merged(self, *labels: str) -> DataFrame:
@@ -132,11 +160,12 @@ class Table:
         version, content = self._journal.newest()
         return _Manifest(version, **json.loads(content or "{}"))
 
-    def _publish(self, rows: DataFrame, label: str, version: int, kept: Mapping) -> None:
-        folder = f"data-{version + 1}-{uuid.uuid4().hex}"
+    def _publish(self, rows: DataFrame, label: str, kept: _Manifest) -> None:
+        folder = f"data-{kept.version + 1}-{uuid.uuid4().hex}"
         rows.write.options(**self._options).save(f"{self.path}/{folder}", self._format)
-        manifest = {"schema": rows.schema.jsonValue(), "parts": {**kept, label: folder}}
-        self._journal.add(version + 1, json.dumps(manifest).encode())
+        parts = {**kept.parts, label: folder}
+        manifest = {"schema": rows.schema.jsonValue(), "parts": parts, "spans": kept.spans}
+        self._journal.add(kept.version + 1, json.dumps(manifest).encode())
 
 
 class KeyedTable(Table):
@@ -149,7 +178,7 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert ``rows``, replacing stored rows with the same key. Repeating it is harmless."""
         manifest = self._manifest()
-        if label in manifest.parts:
+        if self.has(label):
             # A repeated batch of a streaming aggregation only saves its state if it is computed.
             rows.write.format("noop").mode("append").save()
         else:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lanetrace.sources.tables import KeyedTable
+from lanetrace.sources.tables import KeyedTable, batch_label
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,17 @@ class StreamJob:
         return self.read()
 
 
+def await_all(*jobs: StreamJob) -> None:
+    """Wait for jobs that run side by side. If one fails, the others are stopped."""
+    running = [job.query for job in jobs]
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def _start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{path}/progress").trigger(**trigger).start()
@@ -45,7 +56,7 @@ def for_each_batch(
     rows: DataFrame, path: str, interval: str | None, apply: Callable[[DataFrame, str], None]
 ) -> StreamingQuery:
     """Call ``apply(batch, label)`` for each batch. After a stop, a batch repeats with its label."""
-    writer = rows.writeStream.foreachBatch(lambda batch, no: apply(batch, f"batch-{no}"))
+    writer = rows.writeStream.foreachBatch(lambda batch, no: apply(batch, batch_label(no)))
     return _start(writer.outputMode("update"), path, interval)
 
 

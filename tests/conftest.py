@@ -1,10 +1,12 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from lanetrace.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
+from lanetrace.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session, shared_folder
 from tests.support import configured
 
 # Limits so low that small inputs take the paths meant for hot keys and large lookup tables.
@@ -27,14 +29,28 @@ def spark():
     return session
 
 
+def _tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
+
+
+@pytest.fixture
+def work_folder(spark):
+    """Finds the one folder that a query made for itself during the test, by its label."""
+    root = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(root.glob("**/lanetrace/*"))
+    return lambda label: str(*set(root.glob(f"**/lanetrace/{label}-*")) - earlier)
 
 
 @pytest.fixture

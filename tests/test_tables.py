@@ -6,9 +6,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from lanetrace.session import shared_folder
+from lanetrace.session import new_work_folder, shared_folder
 from lanetrace.sources import files, tables
 from lanetrace.sources.tables import KeyedTable, Table
+from lanetrace.workspace import Workspace
 from tests.support import frame, tuples
 
 
@@ -46,6 +47,35 @@ def test_upserts_survive_repeats_and_compaction(spark, tmp_path, monkeypatch):
     assert (table.labels, n_folders) == (list("1234"), [1, 1, 2, 2, 1, 1])
 
 
+def test_the_manifest_of_a_stream_does_not_grow_with_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    table = KeyedTable(spark, str(tmp_path), ["k"])
+    for no in [*range(8), 3]:
+        table.upsert(frame(spark, [("a", no)], "k string, v int"), tables.batch_label(no))
+    assert table.labels == [tables.batch_label(7)] and not table.has(tables.batch_label(8))
+    assert tuples(table.current()) == [("a", 7)]
+
+
+def test_the_newest_entry_is_found_in_few_probes(spark, tmp_path, monkeypatch):
+    journal, probes, exists = files.Journal(spark, str(tmp_path), "json"), [], files.exists
+    for number in range(1, 1001):
+        (tmp_path / f"{number:010d}.json").write_text(str(number))
+    monkeypatch.setattr(files, "exists", lambda *given: probes.append(given) or exists(*given))
+    assert journal.newest() == (1000, b"1000") and len(probes) < 40
+    probes.clear()
+    assert journal.count() == 1000 and len(probes) == 1
+
+
+def test_a_workspace_removes_its_own_folder_and_nothing_else(spark):
+    neighbour = Table(spark, new_work_folder(spark, "neighbour"))
+    with pytest.raises(ZeroDivisionError), Workspace(spark) as workspace:
+        stored = workspace.store(spark.range(5))
+        neighbour.replace(stored)
+        raise ZeroDivisionError
+    assert not any(files.exists(spark, path) for path in stored.inputFiles())
+    assert neighbour.read().count() == 5
+
+
 def test_a_second_writer_of_the_same_entry_fails(spark, tmp_path):
     journal = files.Journal(spark, str(tmp_path / "odd [name] {1}"), "json")
     journal.add(1, b"first")
