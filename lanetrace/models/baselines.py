@@ -1,7 +1,9 @@
-"""Simple position forecasters with ``fit`` and ``predict``, to compare other models with."""
+"""Simple plug-in forecasters to compare other models with. See ``Candidate`` for the methods."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from lanetrace.models.linear import least_squares
@@ -10,7 +12,10 @@ from lanetrace.models.linear import least_squares
 class StayPut:
     """The player will be where they are now."""
 
-    def fit(self, histories: np.ndarray, labels: np.ndarray) -> None:
+    def statistics(self, histories: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return np.zeros(1)
+
+    def solve(self, total: np.ndarray) -> None:
         """There is nothing to learn."""
 
     def predict(self, histories: np.ndarray) -> np.ndarray:
@@ -22,9 +27,12 @@ class KeepGoing:
 
     repeats = 0.0
 
-    def fit(self, histories: np.ndarray, labels: np.ndarray) -> None:
+    def statistics(self, histories: np.ndarray, labels: np.ndarray) -> np.ndarray:
         steps = self._last_steps(histories)
-        self.repeats = np.sum(steps * (labels - histories[:, -1])) / (np.sum(steps**2) or 1)
+        return np.array([np.sum(steps * (labels - histories[:, -1])), np.sum(steps**2)])
+
+    def solve(self, total: np.ndarray) -> None:
+        self.repeats = total[0] / (total[1] or 1)
 
     def predict(self, histories: np.ndarray) -> np.ndarray:
         return histories[:, -1] + self.repeats * self._last_steps(histories)
@@ -35,13 +43,28 @@ class KeepGoing:
 
 
 class LeastSquares:
-    """The linear baseline, for flat inputs."""
+    """A linear model for flat inputs.
+
+    With a ``penalty`` it is a ridge regression, which adds that many times the summed squared
+    weights to the summed squared errors. The intercept is free.
+    """
 
     weights = bias = None
 
-    def fit(self, inputs: np.ndarray, labels: np.ndarray) -> None:
-        design = np.column_stack([np.ones(len(inputs)), inputs])
-        self.weights, self.bias = least_squares(design.T @ design, design.T @ labels)
+    def __init__(self, penalty: float = 0.0):
+        self.penalty = penalty
+
+    def statistics(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The number of label values, and the products of a one, the inputs and the labels."""
+        rows = np.column_stack([np.ones(len(inputs)), inputs, labels])
+        return np.append(labels.size, rows.T @ rows)
+
+    def solve(self, total: np.ndarray) -> None:
+        products = total[1:].reshape(math.isqrt(len(total)), -1)
+        n_labels = round(total[0] / products[0, 0])
+        gram, cross = np.hsplit(products[:-n_labels], [-n_labels])
+        shrinkage = np.diag([0, *[self.penalty] * (len(gram) - 1)])
+        self.weights, self.bias = least_squares(gram + shrinkage, cross)
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         return inputs @ self.weights.T + self.bias

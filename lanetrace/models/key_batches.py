@@ -5,24 +5,31 @@ The spread of errors between batches shows how much a comparison on few tracks c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from copy import deepcopy
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import product
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
-from lanetrace.models.batches import SampleBatch, block_columns
+from lanetrace.functions.literals import text
+from lanetrace.models.batches import block_columns
 from lanetrace.models.linear import Design, Moments, moments_by_split, partial_moments
+from lanetrace.models.plug_ins import Candidate, PlugInModel
 from lanetrace.operators.joins import Dimension
 from lanetrace.operators.keys import holdout
 from lanetrace.operators.samples import Samples
 from lanetrace.operators.tracks import Tracks
-from lanetrace.session import max_group_rows, ship_package, task_count
+from lanetrace.session import checkpoint, max_group_rows, ship_package, task_count
 
 KEYS_PER_BATCH = 20
 
@@ -34,31 +41,9 @@ _FITS = pa.schema(
         "test_mse": pa.float64(),
     }
 )
-_TRIALS = pa.schema(
-    {
-        "batch_no": pa.int64(),
-        "model": pa.string(),
-        "h": pa.int32(),
-        "t": pa.int32(),
-        "n_train": pa.int64(),
-        "n_validation": pa.int64(),
-        "train_mse": pa.float64(),
-        "validation_mse": pa.float64(),
-    }
-)
-
-
-@dataclass(frozen=True)
-class Candidate:
-    """A model to compare. ``make(h, t)`` gives a new object with ``fit(X, y)`` and ``predict(X)``.
-
-    ``X`` holds the named ``features``, by default all. It is shaped (samples, steps, features),
-    or (samples, steps * features) if ``flat``.
-    """
-
-    make: Callable[[int, int], Any]
-    features: Sequence[str] | None = None
-    flat: bool = False
+_TRIAL = "batch_no bigint, model string, h int, t int"
+_PICKLED = f"{_TRIAL}, pickle binary"
+_SQUARES = f"{_TRIAL}, n_train bigint, train double, n_validation bigint, validation double"
 
 
 def _batch_numbers(tracks: Tracks, keys_per_batch: int, amount: float | None) -> Dimension:
@@ -112,23 +97,56 @@ def linear_fits_per_batch(
     return batches.join(fits, "batch_no", "left").fillna({"n_samples": 0})
 
 
-def _errors(estimator: Any, inputs: np.ndarray, labels: np.ndarray, held: np.ndarray) -> list:
-    """Fit on the samples that are not held back. Gives both sets' sizes, then their errors."""
-    complete = np.isfinite(inputs.reshape(len(inputs), -1).sum(axis=1) + labels.sum(axis=1))
-    training, validation = complete & ~held, complete & held
-    if training.any():
-        estimator.fit(inputs[training], labels[training])
-
-    def mse(chosen: np.ndarray) -> float | None:
-        if not (training.any() and chosen.any()):
-            return None
-        misses = np.subtract(estimator.predict(inputs[chosen]), labels[chosen], dtype=float)
-        return float(np.mean(misses**2))
-
-    return [training.sum(), validation.sum(), mse(training), mse(validation)]
+@dataclass(frozen=True)
+class BatchFits:
+    """Plug-in models that were each fitted on one batch of tracks. See ``fit_in_batches``."""
+
+    blocks: DataFrame
+    fits: DataFrame
+    labels: tuple[str, ...]
+
+    def model(self, batch_no: int, name: str, history: int, horizon: int) -> PlugInModel | None:
+        """One fitted model, or None if its batch has no training samples."""
+        wanted = f"batch_no = {batch_no} AND model = {text(name)} AND h = {history} AND t = {horizon}"
+        found = self.fits.where(wanted).collect()
+        return cloudpickle.loads(found[0].pickle) if found else None
+
+    def errors(self) -> DataFrame:
+        """Each model's samples and mean squared errors, for training and for validation."""
+        labels, schema = self.labels, to_arrow_schema(StructType.fromDDL(_SQUARES))
+
+        def squares(model: PlugInModel | None, blocks: pa.Table) -> tuple[int, float | None]:
+            if model is None:
+                return len(pc.list_flatten(blocks["anchors"])), None
+            count, total = 0, 0.0
+            for inputs, truth in model.examples(blocks, labels):
+                misses = np.subtract(model.estimator.predict(inputs), truth, dtype=float)
+                count, total = count + len(truth), total + np.sum(misses**2) / len(labels)
+            return count, total
+
+        def judge(blocks: pa.Table, fits: pa.Table) -> pa.Table:
+            held = blocks.drop_columns("anchors").rename_columns({"held": "anchors"})
+            rows = []
+            for *trial, pickle, _ in (fit.values() for fit in fits.to_pylist()):
+                model = cloudpickle.loads(pickle)
+                rows.append([*trial, *squares(model, blocks), *squares(model, held)])
+            return pa.table(list(zip(*rows)), schema=schema)
+
+        stretches = self.blocks.select("batch_no", "stretch").distinct()
+        copies = self.fits.join(stretches, "batch_no").withColumnRenamed("stretch", "copy")
+        both = self.blocks.groupBy("batch_no", "stretch").cogroup(copies.groupBy("batch_no", "copy"))
+        splits = ("train", "validation")
+        return (
+            both.applyInArrow(judge, _SQUARES)
+            .groupBy("batch_no", "model", "h", "t")
+            .agg(
+                *(F.expr(f"sum(n_{it}) AS n_{it}") for it in splits),
+                *(F.expr(f"try_divide(sum({it}), sum(n_{it})) AS {it}_mse") for it in splits),
+            )
+        )
 
 
-def compare_in_batches(
+def fit_in_batches(
     tracks: Tracks,
     samples: Samples,
     candidates: Mapping[str, Candidate],
@@ -137,51 +155,63 @@ def compare_in_batches(
     keys_per_batch: int = KEYS_PER_BATCH,
     amount: float | None = None,
     seed: int = 42,
-) -> DataFrame:
-    """Training and validation errors of single-machine models for each batch, history and horizon.
+) -> BatchFits:
+    """Fit one model of each candidate for each batch, history and horizon.
 
-    A task fits all candidates on one batch, with the same anchors and the same validation draw.
-    Such models need their samples in memory, so a batch with very long tracks is fitted in
-    stretches of bounded size, whose errors are pooled. Every sample is used.
+    All share their anchors and their validation draw. A batch with very long tracks is summarised
+    in stretches by many tasks and solved once, or, for a plain ``fit``, given to one task whole.
     """
-    features = {name: model.features or samples.features for name, model in candidates.items()}
-    for needs in product(histories, horizons, features.values()):
-        samples.require(*needs)
-    key, labels = samples.key, samples.labels
+    trials = list(product(candidates, histories, horizons))
+    if not trials:
+        raise ValueError("there is nothing to fit")
+    unfitted = {(name, h, t): candidates[name].new_model(samples, h, t) for name, h, t in trials}
+    mergeable = [trial for trial in trials if unfitted[trial].is_mergeable]
+    plain = [trial for trial in trials if trial not in mergeable]
+    key, labels, schema = samples.key, samples.labels, to_arrow_schema(StructType.fromDDL(_PICKLED))
+
+    def pickled(batch_no: pa.Scalar, values: Mapping[tuple, Any]) -> pa.Table:
+        rows = [(batch_no.as_py(), *trial, cloudpickle.dumps(it)) for trial, it in values.items()]
+        return pa.table(list(zip(*rows)), schema=schema)
+
+    def summarise(blocks: pa.Table) -> pa.Table:
+        found = {trial: unfitted[trial].statistics(blocks, labels) for trial in mergeable}
+        return pickled(blocks["batch_no"][0], found)
+
+    def solve(
+        batch_no: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        totals = dict.fromkeys(mergeable, 0)
+        for _, *trial, pickle in (row.values() for part in parts for row in part.to_pylist()):
+            totals[tuple(trial)] += cloudpickle.loads(pickle)
+        models = {trial: deepcopy(unfitted[trial]).solved(it) for trial, it in totals.items()}
+        yield from pickled(batch_no[0], models).to_batches()
 
-    def compare(blocks: pa.Table) -> pa.Table:
+    def fit(blocks: pa.Table) -> pa.Table:
         blocks = blocks.sort_by([(key, "ascending"), ("first_idx", "ascending")])
-        trials = []
-        for name, candidate in candidates.items():
-            batch = SampleBatch(blocks, features[name])
-            for h in histories:
-                inputs = batch.histories(slice(None), h)
-                inputs = inputs.reshape(len(inputs), -1) if candidate.flat else inputs
-                for t in horizons:
-                    truth = batch.labels(slice(None), t, labels)
-                    errors = _errors(candidate.make(h, t), inputs, truth, batch.per_sample("held"))
-                    trials.append([blocks["batch_no"][0].as_py(), name, h, t, *errors])
-        return pa.table(list(zip(*trials)), schema=_TRIALS)
-
-    def pooled(split: str):
-        weight = f"IF({split}_mse IS NULL, 0, n_{split})"
-        return F.expr(f"try_divide(sum({split}_mse * {weight}), sum({weight})) AS {split}_mse")
+        models = {trial: deepcopy(unfitted[trial]).fitted(blocks, labels) for trial in plain}
+        return pickled(blocks["batch_no"][0], models)
 
     spark = samples.blocks.sparkSession
     ship_package(spark)
     batched = _in_batches(samples, _batch_numbers(tracks, keys_per_batch, amount))
-    held = f"transform(anchors, anchor -> {samples.is_validation(seed)}) AS held"
-    return (
-        batched.blocks.where("split = 'train' AND size(anchors) > 0")
-        .selectExpr(key, "batch_no", "stretch", held, *block_columns(samples))
-        .repartition(task_count(spark), "batch_no", "stretch")
-        .groupBy("batch_no", "stretch")
-        .applyInArrow(compare, from_arrow_schema(_TRIALS))
-        .groupBy("batch_no", "model", "h", "t")
-        .agg(
-            F.expr("sum(n_train) AS n_train"),
-            F.expr("sum(n_validation) AS n_validation"),
-            pooled("train"),
-            pooled("validation"),
-        )
+    blocks = checkpoint(
+        batched.where("split = 'train' AND size(anchors) > 0")
+        .with_column("held", f"filter(anchors, anchor -> {samples.is_validation(seed)})")
+        .with_column("anchors", "array_except(anchors, held)")
+        .blocks.select(key, "batch_no", "stretch", "held", *block_columns(samples))
     )
+
+    def grouped(*columns: str):
+        return blocks.repartition(task_count(spark), *columns).groupBy(*columns)
+
+    fits = []
+    if mergeable:
+        parts = grouped("batch_no", "stretch").applyInArrow(summarise, _PICKLED)
+        fits.append(parts.groupBy("batch_no").applyInArrow(solve, _PICKLED))
+    if plain:
+        sizes = blocks.groupBy("batch_no").agg(F.expr("sum(size(anchors)) AS n_samples"))
+        largest = sizes.selectExpr("coalesce(max(n_samples), 0)").first()[0]
+        for name, _, _ in plain:
+            candidates[name].require_room(largest)
+        fits.append(grouped("batch_no").applyInArrow(fit, _PICKLED))
+    return BatchFits(blocks, checkpoint(reduce(DataFrame.union, fits)), labels)

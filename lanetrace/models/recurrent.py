@@ -1,10 +1,12 @@
 """Data-parallel training of recurrent forecasters.
 
-In each epoch Spark deals the samples into shards of a fixed expected size. A task runs Adam
-(Kingma and Ba, 2015) over one shard, starting from the current state, and Spark averages the
-resulting states by sample count (McMahan et al., 2017). Only that average leaves the cluster.
+The samples are dealt once into stored shards, which an epoch visits in a seeded order. For each
+shard, the models' states are broadcast and every batch is split among some tasks. A task runs Adam
+(Kingma and Ba, 2015) on its part of each batch, and Spark then averages the states (Stich, 2019).
+So a model takes one step for each batch, however many samples and tasks there are. Larger batches
+and more models keep more tasks busy.
 
-Shards, batch order and dropout depend on the seed and the epoch alone. So a retried task, a
+Shards, batch order and dropout depend on the schedule and the epoch alone. So a retried task, a
 resumed run and a cluster of another size all give the same model.
 """
 
@@ -14,21 +16,23 @@ import io
 import json
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lanetrace.functions.numbers import fingerprint
 from lanetrace.models import lstm
-from lanetrace.models.batches import SampleBatch, block_columns, sum_vectors, vector_rows
+from lanetrace.models.batches import SampleBatch, block_columns
 from lanetrace.operators.samples import Samples
-from lanetrace.session import checkpoint_measured, ship_package, task_count
+from lanetrace.session import checkpoint_measured, ship_package
 from lanetrace.sources.files import Journal
-
-SHARD_SAMPLES = 32_768
+from lanetrace.workspace import Workspace
 
 # Adam's decay rates and its guard against dividing by zero.
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
@@ -36,6 +40,32 @@ _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
 # Models train side by side in a task while one step of them all has at most this many cells.
 _STACK_CELLS = 6144
 
+# The most states that one task adds up.
+_FAN_IN = 32
+
+_OUTCOMES = "model int, worker int, vector binary"
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How training is shared among tasks.
+
+    States are averaged after each shard of about ``shard_samples`` samples, which should be several
+    batches. A task takes at most ``worker_batch`` samples of a batch.
+    """
+
+    seed: int = 42
+    shard_samples: int = 8192
+    worker_batch: int = 80
+
+    def __post_init__(self):
+        if min(self.shard_samples, self.worker_batch) < 1:
+            raise ValueError(f"cannot train with {self}")
+
+    def workers(self, batch_size: int) -> int:
+        """The number of tasks that share a batch."""
+        return math.ceil(batch_size / self.worker_batch)
+
 
 @dataclass(frozen=True)
 class RecurrentSettings:
@@ -78,7 +108,7 @@ class RecurrentModel:
 
 
 class EpochLoss(NamedTuple):
-    """The error met during an epoch. Its last batch is the last batches of all shards together."""
+    """The error met during an epoch, and in its last batch."""
 
     epoch: int
     n_samples: int
@@ -100,8 +130,7 @@ class _Problem:
     features: tuple[str, ...]
     labels: tuple[str, ...]
     fingerprint: str
-    n_shards: int
-    seed: int
+    schedule: Schedule
     scales: dict[str, tuple[float, float]]
 
     @property
@@ -140,7 +169,8 @@ class Training:
         """Begin with random weights, or go on from a state that was saved for the same problem."""
         state = np.zeros((3, sum(map(math.prod, problem.shapes(settings.units)))), np.float32)
         reach = settings.units**-0.5
-        state[0] = np.random.default_rng(problem.seed).uniform(-reach, reach, state.shape[1])
+        random = np.random.default_rng(problem.schedule.seed)
+        state[0] = random.uniform(-reach, reach, state.shape[1])
         fresh = cls(problem, settings, state)
         if saved is None:
             return fresh
@@ -170,14 +200,16 @@ class Training:
         below_cutoff = cutoff is not None and any(e.last_batch_loss < cutoff for e in self.losses)
         return below_cutoff or len(self.losses) >= self.settings.epochs
 
-    def advance(self, totals: np.ndarray) -> None:
-        """Take over the sum of the vectors that ``_train_shard`` gave in an epoch."""
-        n_samples, steps, loss, n_last, last_loss = totals[:5].tolist()
+    def advance(self, totals: np.ndarray, epoch: int) -> None:
+        """Take over the sum of the vectors that ``_train_part`` gave for a shard."""
+        n_samples, loss, n_last, last_loss = totals[:4].tolist()
         if not np.isfinite(totals).all():
             raise ValueError(f"{self.settings.name} diverged, or the samples have missing values")
-        self.state = (totals[5:] / n_samples).astype(np.float32).reshape(self.state.shape)
-        self.steps += math.ceil(steps / n_samples)
-        epoch = len(self.losses) + 1
+        self.state = (totals[4:] / n_samples).astype(np.float32).reshape(self.state.shape)
+        self.steps += math.ceil(n_samples / self.settings.batch_size)
+        if len(self.losses) == epoch:
+            so_far = self.losses.pop()
+            n_samples, loss = n_samples + so_far.n_samples, loss + so_far.loss * so_far.n_samples
         self.losses.append(EpochLoss(epoch, int(n_samples), loss / n_samples, last_loss / n_last))
 
     def to_bytes(self) -> bytes:
@@ -193,13 +225,16 @@ class Training:
         return json.dumps([asdict(self.problem), asdict(settings)])
 
 
-def _train_shard(stack: Sequence[Training], shard: int, blocks: pa.Table) -> np.ndarray:
-    """Run one epoch of Adam over a shard. Gives each model's tallies and weighted state."""
+def _train_part(
+    stack: Sequence[Training], blocks: pa.RecordBatch, visit: tuple[int, int], worker: int
+) -> np.ndarray:
+    """Run Adam over one worker's part of a shard. Gives each model's tallies and weighted state."""
     problem, settings = stack[0].problem, stack[0].settings
-    in_order = blocks.sort_by([(problem.key, "ascending"), ("own_from", "ascending")])
-    batch = SampleBatch(in_order, problem.features)
-    random = np.random.default_rng([problem.seed, len(stack[0].losses), shard])
-    order = random.permutation(len(batch))
+    batch = SampleBatch(blocks, problem.features)
+    seed, workers = problem.schedule.seed, problem.schedule.workers(settings.batch_size)
+    order = np.random.default_rng([seed, *visit]).permutation(len(batch))
+    batches = np.array_split(order, math.ceil(len(order) / settings.batch_size))
+    random = np.random.default_rng([seed, *visit, worker + 1])
 
     state = np.stack([training.state for training in stack])
     weights, momentum, power = state.swapaxes(0, 1)
@@ -208,9 +243,11 @@ def _train_shard(stack: Sequence[Training], shard: int, blocks: pa.Table) -> np.
     backpropagate = lstm.Backpropagation(problem.matrices(weights, settings.units), dropouts)
     input_means, input_deviations = problem.input_scales
     label_means, label_deviation = problem.label_scales
-    step, total_loss = stack[0].steps, np.zeros(len(stack))
-    for chunk in batch.chunks(settings.batch_size):
-        chosen = order[chunk]
+    step, size, total_loss = stack[0].steps, 0, np.zeros(len(stack))
+    for whole in batches:
+        chosen, loss = whole[worker::workers], 0
+        if not len(chosen):
+            continue
         histories = (batch.histories(chosen, problem.history) - input_means) / input_deviations
         truth = batch.labels(chosen, problem.horizon, problem.labels)
         labels = (truth - label_means) / label_deviation
@@ -222,49 +259,61 @@ def _train_shard(stack: Sequence[Training], shard: int, blocks: pa.Table) -> np.
         power += (1 - _BETA_2) * (gradient**2 - power)
         spread = np.sqrt(power / (1 - _BETA_2**step)) + _EPSILON
         weights -= rates * momentum / (1 - _BETA_1**step) / spread
-        total_loss += loss * len(chosen)
+        size, total_loss = size + len(chosen), total_loss + loss * len(chosen)
 
-    size, steps_taken = len(batch), step - stack[0].steps
-    tallies = size, size * steps_taken, total_loss, len(chosen), loss * len(chosen)
+    tallies = size, total_loss, len(chosen), loss * len(chosen)
     weighted = state.reshape(len(stack), -1).astype(np.float64) * size
     return np.column_stack([*np.broadcast_arrays(*tallies), weighted])
 
 
-def _stacks(trainings: Mapping[str, Training]) -> list[dict[str, Training]]:
-    """Group the models that can go through the same batches side by side."""
-    alike = defaultdict(list)
-    for name, training in trainings.items():
-        settings = training.settings
-        alike[settings.units, settings.batch_size, len(training.losses)].append(name)
-    stacks = []
-    for (units, batch_size, _), names in alike.items():
-        size = max(_STACK_CELLS // (units * batch_size), 1)
-        count = math.ceil(len(names) / size)
-        stacks += [{name: trainings[name] for name in names[no::count]} for no in range(count)]
-    return stacks
-
-
-def _run_epoch(samples: Samples, problem: _Problem, trainings: Mapping[str, Training]) -> None:
-    stacks, names = _stacks(trainings), list(trainings)
-
-    def train(key: tuple[pa.Scalar], blocks: pa.Table) -> pa.Table:
-        stack_no, shard = divmod(key[0].as_py(), problem.n_shards)
-        stack = stacks[stack_no]
-        vectors = _train_shard(list(stack.values()), shard, blocks)
-        return pa.table(vector_rows(pa.array(map(names.index, stack)), list(vectors)))
-
-    epochs = ", ".join(str(len(next(iter(stack.values())).losses)) for stack in stacks)
-    shard = f"pmod(xxhash64({problem.seed}L, epoch, {problem.key}, own_from), {problem.n_shards})"
-    tasks = min(len(stacks) * problem.n_shards, 8 * task_count(samples.blocks.sparkSession))
-    results = (
-        samples.blocks.selectExpr("*", f"posexplode(array({epochs})) AS (stack, epoch)")
-        .selectExpr("*", f"int(stack * {problem.n_shards}L + {shard}) AS job")
-        .repartitionById(tasks, "job")
-        .groupBy("job")
-        .applyInArrow(train, "group bigint, vector array<double>")
-    )
-    for no, totals in sum_vectors(results).items():
-        trainings[names[no]].advance(totals)
+def _jobs(trainings: Sequence[Training]) -> list[tuple[list[int], int]]:
+    """What each task does: the models that go through its batches side by side, and its part."""
+    alike, jobs = defaultdict(list), []
+    for no, training in enumerate(trainings):
+        alike[training.settings.batch_size, training.settings.units].append(no)
+    for (batch_size, units), models in sorted(alike.items()):
+        workers = trainings[0].problem.schedule.workers(batch_size)
+        count = math.ceil(len(models) / max(_STACK_CELLS * workers // (units * batch_size), 1))
+        jobs += product((models[no::count] for no in range(count)), range(workers))
+    return jobs
+
+
+def _add_outcomes(outcomes: pa.Table) -> pa.Table:
+    in_order = outcomes.sort_by("worker")
+    total = sum(np.frombuffer(vector.as_buffer()) for vector in in_order["vector"])
+    return in_order.slice(0, 1).set_column(2, "vector", pa.array([total.tobytes()]))
+
+
+def _run_shard(shard: DataFrame, trainings: Sequence[Training], visit: tuple[int, int]) -> None:
+    """Advance the models over one shard, a row of ``blocks``. A visit is an epoch and a shard."""
+    jobs, shared = _jobs(trainings), shard.sparkSession.sparkContext.broadcast(trainings)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for job, blocks in (row for batch in batches for row in zip(*batch.columns)):
+            models, worker = jobs[job.as_py()]
+            stack = [shared.value[no] for no in models]
+            blocks = pa.RecordBatch.from_struct_array(blocks.values)
+            vectors = [vector.tobytes() for vector in _train_part(stack, blocks, visit, worker)]
+            about = np.int32([models, [worker] * len(models)])
+            yield pa.record_batch([*about, vectors], ["model", "worker", "vector"])
+
+    copies = shard.selectExpr(f"explode(sequence(0, {len(jobs) - 1})) AS job", "blocks")
+    outcomes = copies.repartitionById(len(jobs), "job").mapInArrow(train, _OUTCOMES)
+    added = 1
+    while added <= max(worker for _, worker in jobs):
+        added *= _FAN_IN
+        branches = outcomes.groupBy("model", F.expr(f"worker div {added}"))
+        outcomes = branches.applyInArrow(lambda part: _add_outcomes(part), _OUTCOMES)
+    totals = outcomes.toArrow()
+    shared.destroy()
+    for no, vector in zip(totals["model"].to_pylist(), totals["vector"]):
+        trainings[no].advance(np.frombuffer(vector.as_buffer()), epoch=visit[0])
+
+
+def _run_epoch(shards: DataFrame, numbers: Sequence[int], trainings: Sequence[Training]) -> None:
+    epoch, seed = len(trainings[0].losses) + 1, trainings[0].problem.schedule.seed
+    for number in np.random.default_rng([seed, epoch]).permutation(numbers).tolist():
+        _run_shard(shards.where(f"shard = {number}"), trainings, (epoch, number))
 
 
 def _power_sum(column: str, power: int) -> str:
@@ -284,11 +333,10 @@ def train_recurrent(
     samples: Samples,
     models: Mapping[str, RecurrentSettings],
     folder: str,
-    seed: int = 42,
-    shard_samples: int = SHARD_SAMPLES,
+    schedule: Schedule = Schedule(),
     pause_after: int | None = None,
 ) -> dict[str, Training]:
-    """Train the named models on all samples, with one Spark job for each epoch of them all.
+    """Train the named models on all samples. They share their passes over them.
 
     Each model's state and losses are saved under ``folder`` after every epoch, and a later call
     goes on from there. ``pause_after`` ends this call after that epoch. Without samples nothing
@@ -313,8 +361,7 @@ def train_recurrent(
         features=samples.features,
         labels=samples.labels,
         fingerprint=measured["content"],
-        n_shards=math.ceil(measured["n_samples"] / shard_samples),
-        seed=seed,
+        schedule=schedule,
         scales={name: _scale(*(measured[f"{name}_{n}"] for n in range(3))) for name in values},
     )
     journals = {name: Journal(spark, f"{folder}/{name}", "npz") for name in models}
@@ -327,8 +374,17 @@ def train_recurrent(
         paused = pause_after is not None and len(training.losses) >= pause_after
         return not (training.finished or paused)
 
-    while due := {name: training for name, training in trainings.items() if is_due(training)}:
-        _run_epoch(replace(samples, blocks=blocks), problem, due)
-        for name, training in due.items():
-            journals[name].add(len(training.losses), training.to_bytes())
+    n_shards = math.ceil(measured["n_samples"] / schedule.shard_samples)
+    shard = f"pmod(xxhash64({schedule.seed}L, {samples.key}, own_from), {n_shards}) AS shard"
+    packed = f"sort_array(collect_list(struct({', '.join(columns)}))) AS blocks"
+    with Workspace(spark) as workspace:
+        dealt = blocks.selectExpr("*", shard).repartitionByRange("shard").groupBy("shard")
+        shards = workspace.store(dealt.agg(F.expr(packed)).sortWithinPartitions("shard"))
+        numbers = np.sort(shards.select("shard").toArrow()["shard"])
+        while due := {name: it for name, it in trainings.items() if is_due(it)}:
+            done = min(len(training.losses) for training in due.values())
+            due = {name: it for name, it in due.items() if len(it.losses) == done}
+            _run_epoch(shards, numbers, list(due.values()))
+            for name, training in due.items():
+                journals[name].add(done + 1, training.to_bytes())
     return trainings

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import base64
 import json
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from lanetrace.models.linear import LinearModel
+from lanetrace.models.plug_ins import PlugInModel
 from lanetrace.models.recurrent import RecurrentModel
 from lanetrace.operators.samples import POSITION_FEATURES
 from lanetrace.sources.files import Journal
 
-SavedModel = LinearModel | RecurrentModel
+SavedModel = LinearModel | RecurrentModel | PlugInModel
 
 
 def _array(values: object, shape: tuple[int, ...], name: str, precision: str) -> np.ndarray:
@@ -60,7 +63,7 @@ def from_weights(
     return RecurrentModel(*shape, tuple(layers), head)
 
 
-def to_record(model: SavedModel) -> dict:
+def to_record(model: LinearModel | RecurrentModel) -> dict:
     """The arguments with which ``from_weights`` rebuilds a model, as plain JSON values."""
     is_linear = isinstance(model, LinearModel)
     head = np.column_stack([model.weights, model.bias]) if is_linear else model.head
@@ -89,14 +92,23 @@ def save_model(
 ) -> None:
     """Save a model, and the settings that it was trained with, in place of any earlier one."""
     journal = Journal(spark, path, "json")
-    saved = {"model": to_record(model), "settings": dict(settings or {})}
-    journal.add(journal.newest()[0] + 1, json.dumps(saved).encode())
+    saved = {"settings": dict(settings or {})}
+    if isinstance(model, LinearModel | RecurrentModel):
+        saved["model"] = to_record(model)
+    else:
+        saved["pickle"] = base64.b64encode(cloudpickle.dumps(model)).decode()
+    journal.add(journal.count() + 1, json.dumps(saved).encode())
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[SavedModel, dict]:
-    """The model saved at ``path`` and its settings. Raises ``FileNotFoundError`` without one."""
+    """The model saved at ``path`` and its settings. Raises ``FileNotFoundError`` without one.
+
+    A plug-in model is a pickle, which runs code as it loads. Load only from folders you trust.
+    """
     _, content = Journal(spark, path, "json").newest()
     if content is None:
         raise FileNotFoundError(f"no model is saved at {path}")
     saved = json.loads(content)
+    if "pickle" in saved:
+        return cloudpickle.loads(base64.b64decode(saved["pickle"])), saved["settings"]
     return from_weights(**saved["model"]), saved["settings"]

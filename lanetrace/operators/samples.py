@@ -78,6 +78,21 @@ class Samples:
         """Keep the samples that meet a condition on ``anchor`` and the block columns."""
         return self.with_column("anchors", f"filter(anchors, anchor -> {condition})")
 
+    def complete(self, horizons: Sequence[int]) -> Samples:
+        """Keep the samples with finite features throughout, and finite labels at all horizons."""
+
+        def finite(values) -> str:
+            return " AND ".join(f"(abs({value}) < float('inf')) IS TRUE" for value in values)
+
+        is_sound = finite(f"{name}[at]" for name in self.features)
+        gaps = f"filter(sequence(0, size({self.features[0]}) - 1), at -> NOT ({is_sound}))"
+        labelled = finite(at_anchor(name, t) for name in self.labels for t in horizons)
+        unbroken = "NOT exists(_gaps, at -> anchor - first_idx - at BETWEEN 0 AND h - 1)"
+        # Made by a generator, the gaps are found once for a block and not once for each anchor.
+        marked = self.with_column("_gaps", f"explode(array({gaps}))")
+        kept = marked.where_anchor(f"{labelled} AND {unbroken}")
+        return replace(self, blocks=kept.blocks.drop("_gaps"))
+
     def require(self, history: int, horizon: int, features: Sequence[str] = ()) -> None:
         """Raise ``ValueError`` unless the samples can serve these sizes and features."""
         if not (1 <= history <= self.history and 1 <= horizon <= self.horizon):

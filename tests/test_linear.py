@@ -7,13 +7,15 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 
 from lanetrace.models.baselines import KeepGoing, LeastSquares, StayPut
-from lanetrace.models.key_batches import Candidate, compare_in_batches, linear_fits_per_batch
+from lanetrace.models.key_batches import fit_in_batches, linear_fits_per_batch
 from lanetrace.models.linear import fit_linear, least_squares
 from lanetrace.models.mllib import compare_regressors
+from lanetrace.models.plug_ins import Candidate
 from lanetrace.operators.cleaning import clean
 from lanetrace.operators.samples import cut_samples
 from lanetrace.operators.tracks import Tracks
 from lanetrace.queries import training
+from lanetrace.sources.run_folder import RunFolder
 from tests import brute_force
 from tests.brute_force import arrays, mse, stored_samples
 from tests.support import assert_same, telemetry, ticks, tuples, walks
@@ -141,7 +143,7 @@ def test_plug_in_models_are_compared_on_the_same_draw(spark):
         "moving": Candidate(lambda h, t: KeepGoing()),
         "from_z": Candidate(lambda h, t: LeastSquares(), features=["z"], flat=True),
     }
-    found = compare_in_batches(tracks, samples, candidates, [1, 3], [2], keys_per_batch=4)
+    found = fit_in_batches(tracks, samples, candidates, [1, 3], [2], keys_per_batch=4).errors()
     rows = {(row.model, row.h): row[4:] for row in found.where("batch_no = 0").collect()}
 
     batch = [
@@ -158,19 +160,85 @@ def test_plug_in_models_are_compared_on_the_same_draw(spark):
     assert rows["moving", 3][2] < rows["still", 3][2]
 
 
-def test_a_hot_batch_is_compared_in_stretches_without_losing_samples(spark, tight_limits):
+def plain_least_squares(**limits):
+    """A candidate that has only ``fit`` and ``predict``, and that tasks cannot import."""
+
+    class Plain:
+        def fit(self, inputs, labels):
+            self.weights = np.linalg.lstsq(np.c_[np.ones(len(inputs)), inputs], labels)[0]
+
+        def predict(self, inputs):
+            return self.weights[0] + inputs @ self.weights[1:]
+
+    return Candidate(lambda h, t: Plain(), flat=True, **limits)
+
+
+def test_a_hot_batch_gets_one_model_however_it_is_split(spark, any_limits):
     tracks = Tracks.of(clean(telemetry(spark, *walks(LENGTHS))))
-    found = compare_in_batches(
-        tracks, cut_samples(tracks, 3, 2), {"still": Candidate(lambda h, t: StayPut())}, [3], [2], 2
+    samples = cut_samples(tracks, 3, 2)
+    held = set(tuples(samples.where_anchor(samples.is_validation(42)).each()))
+    everything = brute_force.samples(brute_force.tracks(ticks(*walks(LENGTHS))), 3, 2)
+    train, validation = (
+        arrays([s for s in everything if s.key_rank < 2 and ((s.key, s.anchor) in held) == side])
+        for side in (False, True)
     )
-    assert tuples(found, "batch_no", "n_train + n_validation") == [(0, 172), (1, 3), (2, 57)]
+    merged = Candidate(lambda h, t: LeastSquares(), flat=True)
+    candidates = {"merged": merged, "plain": plain_least_squares()}
+    fits = fit_in_batches(tracks, samples, candidates, [3], [2], keys_per_batch=2)
+    rows = {(row.batch_no, row.model): row[4:] for row in fits.errors().collect()}
+    expected = brute_force.least_squares(*train)(validation[0])
+    for name in candidates:
+        assert [sum(rows[no, name][:2]) for no in range(3)] == [172, 3, 57]
+        assert rows[0, name] == pytest.approx(errors(train, validation))
+        np.testing.assert_allclose(fits.model(0, name, 3, 2).predict(validation[0]), expected)
+
+
+def test_a_plain_fit_gets_all_its_samples_or_a_clear_error(spark):
+    tracks = Tracks.of(clean(telemetry(spark, *walks(LENGTHS))))
+    samples, histories = cut_samples(tracks, 3, 2), np.random.default_rng(0).random((4, 3, 2))
+    found, expected = (fit(samples).predict(histories) for fit in (plain_least_squares(), fit_linear))
+    np.testing.assert_allclose(found, expected)
+    assert plain_least_squares()(samples.where("false")) is None
+    with pytest.raises(ValueError, match="samples in one task"):
+        fit_in_batches(tracks, samples, {"plain": plain_least_squares(max_samples=99)}, [3], [2])
+
+
+def test_reloaded_models_forecast_position_and_health(spark, data_dir, work_folder):
+    def with_hp(split):
+        by_key, found = brute_force.stored_tracks(data_dir), []
+        for s in stored_samples(data_dir, split):
+            hp = np.array([row["hp"] for row in [*s.rows, by_key[s.key][s.anchor + 20]]], float)
+            hp = np.float32(hp / 5000)
+            if np.isfinite(hp).all():
+                found.append((s, np.c_[s.history, hp[:-1]], [*s.label, hp[-1]]))
+        return map(np.array, zip(*found))
+
+    (_, inputs, labels), (test, unseen, truth) = with_hp("train"), with_hp("test")
+    mean = inputs.reshape(len(inputs), -1).mean(axis=0)
+    centred, others = (it.reshape(len(it), -1) - mean for it in (inputs, unseen))
+    weights = np.linalg.solve(centred.T @ centred + np.eye(240), centred.T @ labels)
+    predictions = {
+        "linear_regression": brute_force.least_squares(inputs[:, :, :2], labels)(unseen[:, :, :2]),
+        "ridge": others @ weights + labels.mean(axis=0),
+    }
+    expected = [
+        (name, s.key, s.anchor, *true, *predicted, np.linalg.norm(true - predicted))
+        for name, of_model in predictions.items()
+        for s, true, predicted in zip(test, truth, of_model)
+    ]
+    assert_same(training.save_and_apply_custom_forecasters(spark, data_dir), expected, 1e-6)
+    report = RunFolder(spark, work_folder("runs")).report("80_20_ridge")
+    assert (report["features"], report["labels"]) == (["hp", "z", "x"], ["x", "z", "hp"])
+    assert report["input_shape"] == [-1, 240]
+    assert report["training_error"] == [pytest.approx(mse(centred @ weights, labels - labels.mean(0)))]
 
 
 def test_an_mllib_regression_agrees_with_least_squares(spark):
     tracks = Tracks.of(clean(telemetry(spark, *walks(LENGTHS))))
-    found = compare_regressors(
+    found, models = compare_regressors(
         cut_samples(tracks, 3, 2).with_split(tracks), {"ols": LinearRegression(solver="normal")}
     )
+    assert [len(stage.coefficients) for stage in models["ols"].stages] == [6, 6]
     samples = brute_force.samples(brute_force.tracks(ticks(*walks(LENGTHS))), 3, 2)
     n_train, n_test, *expected = errors(
         *(arrays([s for s in samples if s.split == name]) for name in ("train", "test"))
@@ -190,4 +258,5 @@ def test_both_open_comparisons_use_all_stored_samples(spark, small_data_dir):
     pooled = tuples(trials.where("model = 'stay_put' AND h = 20 AND t = 20"), squares)[0][0]
     assert pooled == pytest.approx(len(train) * mse(histories[:, -1], labels))
     whole = training.compare_mllib_forecasters(spark, small_data_dir)
-    assert set(tuples(whole, "split", "n_samples")) == {("train", len(train)), ("test", len(test))}
+    sizes = {("train", len(train), 80), ("test", len(test), 80)}
+    assert set(tuples(whole, "split", "n_samples", "h")) == sizes

@@ -6,20 +6,26 @@ import numpy as np
 import pytest
 
 from lanetrace.models import lstm, recurrent
+from lanetrace.models.baselines import LeastSquares
 from lanetrace.models.linear import fit_linear
-from lanetrace.models.recurrent import RecurrentSettings, train_recurrent
+from lanetrace.models.plug_ins import Candidate
+from lanetrace.models.recurrent import RecurrentSettings, Schedule, train_recurrent
 from lanetrace.models.scoring import forecast
 from lanetrace.models.weights import load_model, save_model
 from lanetrace.operators.cleaning import clean
 from lanetrace.operators.samples import cut_samples
 from lanetrace.operators.tracks import Tracks
-from lanetrace.plans.experiments import Experiment, RunFolder, compare_forecasters
+from lanetrace.plans.experiments import Experiment, compare_forecasters, forecaster_grid
 from lanetrace.queries import training
+from lanetrace.sources.run_folder import RunFolder
+from lanetrace.sources.saved_runs import load_models
+from lanetrace.sources.tables import Table
 from tests import brute_force
 from tests.brute_force import arrays, mse, stored_samples
 from tests.support import assert_same, telemetry, tuples, walks
 
 TINY = RecurrentSettings(units=3, epochs=4, batch_size=16, learning_rate=0.02)
+SHARDED = Schedule(shard_samples=150, worker_batch=8)
 
 
 @pytest.fixture
@@ -52,15 +58,15 @@ def test_gradients_match_finite_differences():
 
 
 def test_a_resumed_run_repeats_no_epoch_and_equals_an_unbroken_one(samples, tmp_path, monkeypatch):
-    unbroken = train_recurrent(samples, {"m": TINY}, f"{tmp_path}/unbroken", shard_samples=100)["m"]
+    unbroken = train_recurrent(samples, {"m": TINY}, f"{tmp_path}/unbroken", SHARDED)["m"]
     epochs, run_epoch = [], recurrent._run_epoch
     monkeypatch.setattr(
         recurrent, "_run_epoch", lambda *arguments: epochs.append(run_epoch(*arguments))
     )
-    train_recurrent(samples, {"m": TINY}, str(tmp_path), shard_samples=100, pause_after=2)
+    train_recurrent(samples, {"m": TINY}, str(tmp_path), SHARDED, pause_after=2)
     assert len(epochs) == 2
     reshuffled = replace(samples, blocks=samples.blocks.repartition(5))
-    resumed = train_recurrent(reshuffled, {"m": TINY}, str(tmp_path), shard_samples=100)["m"]
+    resumed = train_recurrent(reshuffled, {"m": TINY}, str(tmp_path), SHARDED)["m"]
 
     assert len(epochs) == 4
     assert [loss[:2] for loss in resumed.losses] == [(epoch, 350) for epoch in range(1, 5)]
@@ -69,10 +75,25 @@ def test_a_resumed_run_repeats_no_epoch_and_equals_an_unbroken_one(samples, tmp_
     np.testing.assert_array_equal(resumed.state, unbroken.state)
     with pytest.raises(ValueError, match="other samples or settings"):
         train_recurrent(
-            samples.where_anchor("anchor > 5"), {"m": TINY}, str(tmp_path), shard_samples=100
+            samples.where_anchor("anchor > 5"), {"m": TINY}, str(tmp_path), SHARDED
         )
 
 
+def test_steps_follow_the_samples_and_many_tasks_learn_like_one(samples, tmp_path, monkeypatch):
+    def train(name, chosen, schedule):
+        settings = {"m": replace(TINY, epochs=2)}
+        return train_recurrent(chosen, settings, f"{tmp_path}/{name}", schedule)["m"]
+
+    monkeypatch.setattr(recurrent, "_FAN_IN", 2)
+    one = train("one", samples, Schedule())
+    many = train("many", samples, Schedule(shard_samples=70, worker_batch=4))
+    fewer = train("fewer", samples.where("compound_key < '1_100_p5'"), Schedule())
+    assert (fewer.steps, one.steps) == (22, 44) and 44 <= many.steps <= 52
+    errors = forecast(samples, {"one": one.model, "many": many.model}).groupBy("model").avg("error")
+    errors = dict(errors.collect())
+    assert errors["many"] == pytest.approx(errors["one"], rel=0.25)
+
+
 def test_models_trained_together_stop_at_their_own_cutoff(spark, samples, tmp_path):
     models = {
         "eager": replace(TINY, cutoff_loss=10.0, dropout=0.5), "patient": replace(TINY, epochs=2)
@@ -98,10 +119,10 @@ def test_finished_runs_are_loaded_and_not_trained_again(spark, rows, samples, tm
     with pytest.raises(FileNotFoundError, match="2_2_linear"):
         compare_forecasters(rows, str(tmp_path), experiment, train=False)
     compare_forecasters(rows, str(tmp_path), experiment)
-    wider = replace(
-        experiment, forecasters={"linear": lambda _: pytest.fail("trained twice"), "net": TINY}
-    )
-    summary = compare_forecasters(rows, str(tmp_path), wider)
+    first_report = RunFolder(spark, str(tmp_path)).report("2_2_linear")
+    wider = replace(experiment, forecasters={"linear": fit_linear, "net": TINY})
+    summary = compare_forecasters(rows.repartition(3), str(tmp_path), wider)
+    assert RunFolder(spark, str(tmp_path)).report("2_2_linear") == first_report
     assert_same(compare_forecasters(rows.limit(0), str(tmp_path), wider, train=False), summary)
     assert set(tuples(summary, "n_train + n_validation", "n_test")) == {(280, 70)}
 
@@ -117,16 +138,56 @@ def test_finished_runs_are_loaded_and_not_trained_again(spark, rows, samples, tm
     assert saved.report("4_2_net")["input_shape"] == [-1, 4, 2]
 
 
+def test_a_saved_run_is_never_returned_for_other_data_or_settings(spark, rows, tmp_path):
+    def ridge(penalty):
+        return {"ridge": Candidate(lambda h, t: LeastSquares(penalty), flat=True)}
+
+    experiment = Experiment(ridge(1.0), [2], [2])
+    first = compare_forecasters(rows, str(tmp_path), experiment)
+    assert_same(compare_forecasters(rows, str(tmp_path), Experiment(ridge(1.0), [2], [2])), first)
+    for other_rows, changes, difference in (
+        (rows.withColumn("pos_x", rows.pos_x + 1), {}, "data"),
+        (rows, {"row_filter": "time > 9"}, "data, row_filter"),
+        (rows, {"forecasters": ridge(2.0)}, "forecaster"),
+        (rows, {"schedule": Schedule(seed=1)}, "seed"),
+        (rows, {"model_features": {"ridge": ["z"]}}, "features"),
+    ):
+        with pytest.raises(ValueError, match=f"has other {difference};"):
+            compare_forecasters(other_rows, str(tmp_path), replace(experiment, **changes))
+
+
+def test_each_kind_of_model_reads_its_own_features_for_the_given_labels(spark, rows, tmp_path):
+    own = Candidate(lambda h, t: LeastSquares(), ["hp"], flat=True)
+    experiment = Experiment(
+        {"linear": fit_linear, "net": replace(TINY, epochs=1), "own": own},
+        [3],
+        [2],
+        features={"x": "pos_x / 15000", "hp": "hp / 1000"},
+        labels={"hp": "hp / 1000"},
+        model_features={"net": ["x"]},
+    )
+    errors = dict(tuples(compare_forecasters(rows, str(tmp_path), experiment), "model", "test_error"))
+    models = RunFolder(spark, str(tmp_path)).models(3, 2)
+    features = {name: model.features for name, model in models.items()}
+    assert features == {"linear": ("x", "hp"), "net": ("x",), "own": ("hp",)}
+    assert errors["own"] < 0.001 < errors["net"]
+    with pytest.raises(ValueError, match="lack the features"):
+        compare_forecasters(rows, str(tmp_path), replace(experiment, model_features={"net": ["z"]}))
+
+
 def test_held_out_forecasts_beat_the_mean_by_far(spark, data_dir):
     test = stored_samples(data_dir, "test")
-    found = tuples(training.recurrent_forecast(spark, data_dir))
+    small = RecurrentSettings(units=8, epochs=2, batch_size=256, learning_rate=0.01)
+    found = tuples(training.recurrent_forecast(spark, data_dir, small))
     assert [row[:4] for row in found] == [(s.key, s.anchor, *s.label) for s in test]
     labels, mean_label = arrays(test)[1], arrays(stored_samples(data_dir, "train"))[1].mean(axis=0)
     assert mse(np.array([row[4:] for row in found]), labels) < 0.5 * mse(mean_label, labels)
 
 
 def test_the_grid_has_a_good_linear_and_a_good_recurrent_model(spark, data_dir):
-    summary = training.train_and_compare_forecasters(spark, data_dir).toPandas().set_index("model")
+    grid = Experiment(forecaster_grid(units=4, epochs=1))
+    summary = training.train_and_compare_forecasters(spark, data_dir, grid)
+    summary = summary.toPandas().set_index("model")
     train, test = (arrays(stored_samples(data_dir, split)) for split in ("train", "test"))
     baseline = np.linalg.norm(brute_force.least_squares(*train)(test[0]) - test[1], axis=1).mean()
     assert len(summary) == 28 and "lstm_lr_0.0001_bs_64_dr_0.2" in summary.index
@@ -137,8 +198,32 @@ def test_the_grid_has_a_good_linear_and_a_good_recurrent_model(spark, data_dir):
     )
 
 
+def test_trained_runs_are_loaded_ranked_and_mapped(spark, small_data_dir, work_folder):
+    grid = Experiment(dict(list(forecaster_grid(units=2, epochs=1).items())[::6]))
+    review = training.review_trained_forecasters(spark, small_data_dir, grid).toPandas()
+    saved, n_test = RunFolder(spark, work_folder("runs")), len(stored_samples(small_data_dir, "test"))
+    reports = {name: saved.report(f"80_20_{name}") for name in grid.forecasters}
+    expected = [
+        (name, *it["training_error"], *it["validation_error"], n_test, it["mean_test_error"])
+        for name, it in reports.items()
+    ]
+    metrics = Table(spark, f"{saved.path}/review/metrics").read()
+    assert_same(metrics.select("model", *metrics.columns[-4:]), expected)
+
+    linear, *others = reports
+    others.sort(key=lambda name: reports[name]["mean_test_error"])
+    runs = review.groupby(["family", "place"])
+    assert list(runs.model.first()) == [linear, *others[:3]] and set(runs.size()) == {n_test}
+    np.testing.assert_allclose(runs.error.mean(), runs.mean_test_error.first(), rtol=1e-5)
+    np.testing.assert_allclose(review.weight, abs(2 * review.error / runs.error.transform("max") - 1))
+    histograms = Table(spark, f"{saved.path}/review/histograms").read()
+    assert tuples(histograms, "count(*)", "sum(n)") == [(4 * 50, 4 * n_test)]
+    assert load_models(saved.saved_models(), [f"80_20_{it}.pt" for it in reports]).keys() == set(reports)
+
+
 def test_the_loss_curve_covers_ten_epochs_of_all_training_samples(spark, small_data_dir):
-    curve = tuples(training.recurrent_training_resume(spark, small_data_dir))
+    small = RecurrentSettings(units=4, learning_rate=0.01)
+    curve = tuples(training.recurrent_training_resume(spark, small_data_dir, small))
     n_samples = len(stored_samples(small_data_dir, "train"))
     assert [row[:2] for row in curve] == [(epoch, n_samples) for epoch in range(1, 11)]
     assert 0 < curve[-1][2] < curve[0][2]
