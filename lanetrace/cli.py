@@ -1,4 +1,4 @@
-"""The command line: one subcommand for each job. Input tables are Parquet paths."""
+"""The command line: one subcommand for each job. Inputs are Parquet paths or stored tables."""
 
 from __future__ import annotations
 
@@ -16,14 +16,22 @@ from lanetrace.models.weights import load_model
 from lanetrace.plans import feature_selection, preparation
 from lanetrace.plans.catalog import ChampionCatalog
 from lanetrace.plans.cleaned_table import CleanedTable
-from lanetrace.plans.experiments import Experiment, compare_forecasters, forecaster_grid
+from lanetrace.plans.experiments import (
+    Experiment,
+    compare_forecasters,
+    forecaster_grid,
+    review_runs,
+)
 from lanetrace.plans.icons import sync_icons
+from lanetrace.plans.preparation import stored_telemetry
 from lanetrace.plans.roles import store_roles
 from lanetrace.schema import ALL_ROWS, MERGE_COLUMNS, TELEMETRY_SCHEMA, TELEMETRY_TYPES
 from lanetrace.session import build_session
-from lanetrace.sources.captures import list_files
+from lanetrace.sources.captures import arriving_files
 from lanetrace.sources.rule_files import read_rules
+from lanetrace.sources.tables import Table
 from lanetrace.streaming import forecasts, ingest, summaries
+from lanetrace.streaming.live_view import follow_captures
 
 _SELECTIONS = {
     "position": feature_selection.select_position_features,
@@ -50,23 +58,23 @@ def _combine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Quarantine the invalid rows of raw telemetry, and count the verdicts of each game."""
-    return preparation.validate_telemetry(spark.read.parquet(args.telemetry), args.quarantine)
+    return preparation.validate_telemetry(stored_telemetry(spark, args.telemetry), args.quarantine)
 
 
 def _fit_rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit normalisation rules to raw telemetry."""
-    return preparation.fit_rule_file(spark.read.parquet(args.telemetry), args.rules)
+    return preparation.fit_rule_file(stored_telemetry(spark, args.telemetry), args.rules).entries()
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the cleaned table by fitted or hand-edited rules."""
-    telemetry, rules = spark.read.parquet(args.telemetry), read_rules(spark, args.rules)
+    telemetry, rules = stored_telemetry(spark, args.telemetry), read_rules(spark, args.rules)
     return preparation.clean_by_rules(telemetry, rules, CleanedTable(spark, args.cleaned))
 
 
 def _clean_fixed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the cleaned table with fixed scales and champion ids."""
-    inputs = map(spark.read.parquet, (args.telemetry, args.champions))
+    inputs = stored_telemetry(spark, args.telemetry), spark.read.parquet(args.champions)
     return preparation.clean_with_fixed_scales(*inputs, CleanedTable(spark, args.cleaned), args.ids)
 
 
@@ -99,6 +107,16 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return errors.orderBy("test_error")
 
 
+def _review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rank saved runs, and store the error maps and histograms of the best beside them."""
+    experiment = Experiment(
+        {}, args.histories, args.horizons, row_filter=args.row_filter, amount=args.amount
+    )
+    error_maps = Table(spark, f"{args.runs}/review/error_maps")
+    error_maps.replace(review_runs(CleanedTable(spark, args.cleaned).read(), args.runs, experiment))
+    return Table(spark, f"{args.runs}/review/metrics").read().orderBy("mean_test_error")
+
+
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the champion catalogue of every fetched roster page."""
     inputs = map(spark.read.parquet, (args.pages, args.champions))
@@ -113,24 +131,35 @@ def _icons(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append arriving recordings to the combined table. Lists the unusable files."""
-    arriving = list_files(spark, args.folder, spark.readStream)
+    arriving = arriving_files(spark, args.folder, args.output)
     job = ingest.ingest_captures(arriving, args.output, args.interval)
-    job.query.awaitTermination()
-    return job.unusable()
+    job.result()
+    return job.unusable.read()
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Follow arriving recordings through to every player's latest position and forecast."""
+    arriving = arriving_files(spark, args.folder, args.output)
+    model, _ = load_model(spark, args.model)
+    return follow_captures(arriving, model, args.output, args.interval).result()
+
+
+def _arriving(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.ingested:
+        return ingest.ingested_rows(spark, args.folder)
+    return spark.readStream.schema(TELEMETRY_SCHEMA).parquet(args.folder)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a summary of every track current as telemetry files arrive in a folder."""
-    arriving = spark.readStream.schema(TELEMETRY_SCHEMA).parquet(args.folder)
-    return _SUMMARIES[args.summary](arriving, args.output, args.interval).result()
+    return _SUMMARIES[args.summary](_arriving(spark, args), args.output, args.interval).result()
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a saved run's forecasts, or its errors, current as telemetry files arrive."""
-    arriving = spark.readStream.schema(TELEMETRY_SCHEMA).parquet(args.folder)
     follow = forecasts.follow_forecast_errors if args.errors else forecasts.follow_forecasts
     model, _ = load_model(spark, args.model)
-    return follow(arriving, model, args.output, interval=args.interval).result()
+    return follow(_arriving(spark, args), model, args.output, interval=args.interval).result()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -183,12 +212,13 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--scope", choices=_SELECTIONS, default="position")
     train = job(_train, "cleaned", "runs")
     train.add_argument("--models", nargs="+", default=[], help="by default the whole grid")
-    train.add_argument("--histories", nargs="+", type=int, default=Experiment.histories)
-    train.add_argument("--horizons", nargs="+", type=int, default=Experiment.horizons)
     train.add_argument("--units", type=int, default=128)
     train.add_argument("--epochs", type=int, default=10)
-    train.add_argument("--row-filter", default=ALL_ROWS, help="a Spark SQL condition")
-    train.add_argument("--amount", type=float, help="a share (below 1) or a number of tracks")
+    for command in (train, job(_review, "cleaned", "runs")):
+        command.add_argument("--histories", nargs="+", type=int, default=Experiment.histories)
+        command.add_argument("--horizons", nargs="+", type=int, default=Experiment.horizons)
+        command.add_argument("--row-filter", default=ALL_ROWS, help="a Spark SQL condition")
+        command.add_argument("--amount", type=float, help="a share (below 1) or a number of tracks")
     train.add_argument("--load-only", action="store_true", help="list the saved runs")
     catalog = job(_catalog, "pages", "champions", "output")
     catalog.add_argument("--strict", action="store_true", help="fail on any rejected page or row")
@@ -197,7 +227,10 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--summary", choices=_SUMMARIES, default="state")
     forecast = job(_forecast, "folder", "model", "output")
     forecast.add_argument("--errors", action="store_true", help="follow errors, not forecasts")
-    for stream in (job(_ingest, "folder", "output"), follow, forecast):
+    for stream in (follow, forecast):
+        stream.add_argument("--ingested", action="store_true", help="follow an ingest job's output")
+    live = job(_live, "folder", "model", "output")
+    for stream in (job(_ingest, "folder", "output"), follow, forecast, live):
         stream.add_argument("--interval", help="keep running, for example every '1 minute'")
     reports = job(_report).add_subparsers(required=True, metavar="name")
     for name, query in _reports().items():

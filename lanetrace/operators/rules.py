@@ -16,94 +16,97 @@ from lanetrace.operators.cleaning import number_columns, text_columns
 from lanetrace.operators.joins import is_among
 from lanetrace.operators.normalization import category_codes, category_counts, column_maxima, encode
 from lanetrace.schema import normalized
+from lanetrace.sources.tables import small_table
 
 BY_MAXIMUM = "({column_name} / {max_value})"
 
-CASES_PER_RECORD = 10_000
-
 _CASES = json_object("cases", "map<string, string>")
 
 
-def fit_rules(telemetry: DataFrame, cases_per_record: int = CASES_PER_RECORD) -> DataFrame:
-    """One rule for each column with values: scale by the maximum, or code in first-seen order.
+@dataclass(frozen=True)
+class Rules:
+    """One rule for each column in ``definitions``, and the dictionaries of all 'case' rules.
 
-    A dictionary of more than ``cases_per_record`` values continues in further records for the
-    same column, so that no task has to hold all of it.
+    A dictionary can have as many values as the table has rows, so ``codes`` has a row for each
+    ``column_enum`` and ``category``. ``has_cases`` says whether a rule has a readable dictionary.
     """
+
+    definitions: DataFrame
+    codes: DataFrame
+
+    @classmethod
+    def parse(cls, rules: DataFrame) -> Rules:
+        """Hand-edited rules, whose ``cases`` are JSON objects. Of a repeated key, the last wins."""
+        entries = rules.where("normalization_type = 'case'").selectExpr(
+            "column_enum", f"posexplode({_CASES}) AS (place, category, code)"
+        )
+        codes = entries.groupBy("column_enum", "category").agg(
+            F.expr("max_by(try_cast(code AS INT), place) AS code")
+        )
+        return cls(rules.selectExpr("*", f"{_CASES} IS NOT NULL AS has_cases").drop("cases"), codes)
+
+    def entries(self) -> DataFrame:
+        """The rules as a flat table: one row for each expression and one for each category."""
+        expressions = self.definitions.where("normalization_type = 'expression'").selectExpr(
+            "column_enum",
+            "normalization_type",
+            "normalization_expression",
+            "from_json(parameters, 'max_value double').max_value AS max_value",
+        )
+        categories = self.codes.selectExpr("*", "'case' AS normalization_type")
+        return expressions.unionByName(categories, allowMissingColumns=True)
+
+
+def fit_rules(telemetry: DataFrame) -> Rules:
+    """One rule for each column with values: scale by the maximum, or code in first-seen order."""
     scales = column_maxima(telemetry).selectExpr(
         "column_enum",
         "'expression' AS normalization_type",
         f"{text(BY_MAXIMUM)} AS normalization_expression",
         "to_json(struct(max_value)) AS parameters",
+        "false AS has_cases",
     )
-    dictionaries = (
-        category_codes(telemetry)
-        .groupBy("column_enum", F.expr(f"(code - 1) div {cases_per_record}"))
-        .agg(F.expr("sort_array(collect_list(struct(code, category))) AS entries"))
-        .selectExpr(
-            "column_enum",
-            "'case' AS normalization_type",
-            "to_json(map_from_arrays(entries.category, entries.code)) AS cases",
-        )
-    )
-    return scales.unionByName(dictionaries, allowMissingColumns=True)
-
-
-def rule_codes(rules: DataFrame) -> DataFrame:
-    """The ``code`` of each ``category`` in the 'case' rules. Of a repeated key, the last wins."""
-    entries = rules.where("normalization_type = 'case'").selectExpr(
-        "column_enum", f"posexplode({_CASES}) AS (place, category, code)"
-    )
-    return entries.groupBy("column_enum", "category").agg(
-        F.expr("max_by(try_cast(code AS INT), place) AS code")
+    codes = category_codes(telemetry)
+    coded = codes.where("code = 1").selectExpr(
+        "column_enum", "'case' AS normalization_type", "true AS has_cases"
     )
+    return Rules(scales.unionByName(coded, allowMissingColumns=True), codes)
 
 
-def rule_entries(rules: DataFrame) -> DataFrame:
-    """Rules as a flat table: one row for each expression and one for each category."""
-    expressions = rules.where("normalization_type = 'expression'").selectExpr(
-        "column_enum",
-        "normalization_type",
-        "normalization_expression",
-        "from_json(parameters, 'max_value double').max_value AS max_value",
-    )
-    categories = rule_codes(rules).selectExpr("*", "'case' AS normalization_type")
-    return expressions.unionByName(categories, allowMissingColumns=True)
-
-
-def unseen_categories(rows: DataFrame, rules: DataFrame) -> DataFrame:
+def unseen_categories(rows: DataFrame, rules: Rules) -> DataFrame:
     """The values that the 'case' rules cannot encode, with their rows and the first of them."""
     is_coded = f"normalization_type = 'case' AND {is_among('column_enum', text_columns(rows))}"
-    columns = rules.where(is_coded).selectExpr("sort_array(collect_set(column_enum))").first()[0]
-    seen = category_counts(rows, columns)
-    return seen.join(rule_codes(rules), ["column_enum", "category"], "left_anti")
+    coded = rules.definitions.where(is_coded)
+    seen = category_counts(rows, coded.selectExpr("sort_array(collect_set(column_enum))").first()[0])
+    return seen.join(rules.codes, ["column_enum", "category"], "left_anti")
 
 
 @dataclass(frozen=True)
 class RuleSet:
     """Rules checked against a table. ``problems`` says why a column's rule cannot be used."""
 
-    rules: DataFrame
+    rules: Rules
+    columns: list[str]
     formulas: dict[str, str]
     coded: list[str]
     problems: dict[str, str]
 
     @classmethod
-    def check(cls, rules: DataFrame, rows: DataFrame, expected: Sequence[str] = ()) -> RuleSet:
+    def check(cls, rules: Rules, rows: DataFrame, expected: Sequence[str] = ()) -> RuleSet:
         """Check the rules for the columns of ``rows``. Each ``expected`` column should have one.
 
         Only one summary for each column is collected; the dictionaries stay distributed.
         """
         column = f"IF({is_among('column_enum', rows.columns)}, column_enum, NULL) AS column"
         definition = "struct(normalization_type, normalization_expression, parameters)"
-        summaries = rules.groupBy(F.expr(column)).agg(
+        summaries = rules.definitions.groupBy(F.expr(column)).agg(
             F.expr("min(column_enum) AS example"),
             F.expr("count(*) AS n_rules"),
             F.expr(f"min({definition}) AS definition"),
             F.expr(f"min({definition}) <=> max({definition}) AS unanimous"),
-            F.expr(f"bool_and({_CASES} IS NOT NULL) AS has_cases"),
+            F.expr("bool_and(has_cases) AS has_cases"),
         )
-        checked = cls(rules, {}, [], dict.fromkeys(expected, "there is no rule"))
+        checked = cls(rules, rows.columns, {}, [], dict.fromkeys(expected, "there is no rule"))
         for summary in sorted(summaries.collect(), key=lambda summary: summary.example):
             checked.problems.pop(summary.example, None)
             try:
@@ -130,6 +133,14 @@ class RuleSet:
         else:
             raise ValueError(f"a rule of type {kind!r} does not suit this column")
 
+    def report(self) -> DataFrame:
+        """The ``problem`` of each unusable rule, and of each one that is skipped."""
+        own = [entry for entry in self.problems.items() if entry[0] in self.columns]
+        definitions = self.rules.definitions
+        skipped = definitions.where(f"NOT {is_among('column_enum', self.columns)}")
+        unusable = small_table(definitions.sparkSession, own, "column_enum string, problem string")
+        return unusable.union(skipped.selectExpr("column_enum", "'the table lacks this column'"))
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the ``normalized_*`` columns. A column with a problem is null throughout."""
         texts = text_columns(rows)
@@ -142,5 +153,5 @@ class RuleSet:
             f"{value} AS {quote(normalized(column))}"
             for column, value in {**self.formulas, **blanks}.items()
         )
-        encoded = encode(rows, rule_codes(self.rules), self.coded) if self.coded else rows
+        encoded = encode(rows, self.rules.codes, self.coded) if self.coded else rows
         return encoded.selectExpr("*", *derived)

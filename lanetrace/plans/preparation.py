@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,19 @@ from lanetrace.operators.cleaning import KEPT, check_schema, clean, verdict_coun
 from lanetrace.operators.joins import Dimension
 from lanetrace.operators.keys import with_row_ids
 from lanetrace.operators.normalization import scale_fixed
-from lanetrace.operators.rules import RuleSet, fit_rules
+from lanetrace.operators.rules import Rules, RuleSet, fit_rules
 from lanetrace.plans.cleaned_table import CLEANED_NAME, CleanedTable
-from lanetrace.schema import MERGE_COLUMNS, TELEMETRY_TYPES
-from lanetrace.sources.captures import CaptureFolder, telemetry_reader, unusable_files, usable_rows
+from lanetrace.schema import ALL_ROWS, MERGE_COLUMNS, TELEMETRY_TYPES
+from lanetrace.sources.captures import (
+    TELEMETRY_TABLE,
+    CaptureFolder,
+    telemetry_reader,
+    unusable_files,
+    usable_rows,
+)
 from lanetrace.sources.rule_files import RuleFile
-from lanetrace.sources.tables import Table
+from lanetrace.sources.tables import Table, read_stored
+from lanetrace.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -40,15 +47,39 @@ def combine_captures(
 ) -> Combined:
     """Merge the recordings in ``folder`` into a table at ``output``, unless that is up to date.
 
-    The unusable sources are stored with the rows, so one pass over the files gives both.
+    The files are decoded once. The unusable ones are listed in a table of their own, ``unusable``
+    inside ``output``, and the telemetry is published last.
     """
     captures = CaptureFolder.open(spark, folder)
-    table = Table(spark, output)
+    table, unusable = Table(spark, output), Table(spark, f"{output}/unusable")
     label = f"{captures.fingerprint}:{','.join(columns)}"
-    if label not in table.labels:
-        table.replace(captures.decode(telemetry_reader(columns)), label)
-    stored = table.read()
-    return Combined(usable_rows(stored), unusable_files(stored), label)
+    if not (table.has(label) and unusable.has(label)):
+        with Workspace(spark) as workspace:
+            decoded = workspace.store(captures.decode(telemetry_reader(columns)))
+            unusable.replace(unusable_files(decoded), label)
+            table.replace(usable_rows(decoded), label)
+    return Combined(table.read(), unusable.read(), label)
+
+
+def scan_captures(
+    spark: SparkSession,
+    folder: str,
+    unreadable: str,
+    table: str = TELEMETRY_TABLE,
+    columns: Iterable[str] | Mapping[str, str] = TELEMETRY_TYPES,
+    row_filter: str = ALL_ROWS,
+) -> DataFrame:
+    """``CaptureFolder.scan``, with the sources that give no rows listed at ``unreadable``."""
+    captures = CaptureFolder.open(spark, folder)
+    Table(spark, unreadable).replace(captures.unreadable(table))
+    return captures.scan(table, columns, row_filter)
+
+
+def stored_telemetry(spark: SparkSession, path: str) -> DataFrame:
+    """Raw telemetry from Parquet or from a combined table, whose rows are numbered as read."""
+    rows = read_stored(spark, path)
+    is_combined = "row_id" not in rows.columns and {"path", "file_row"} <= set(rows.columns)
+    return with_row_ids(rows) if is_combined else rows
 
 
 def validate_telemetry(telemetry: DataFrame, quarantine: str) -> DataFrame:
@@ -59,7 +90,7 @@ def validate_telemetry(telemetry: DataFrame, quarantine: str) -> DataFrame:
     return verdict_counts(judged)
 
 
-def fit_rule_file(telemetry: DataFrame, path: str) -> DataFrame:
+def fit_rule_file(telemetry: DataFrame, path: str) -> Rules:
     """Fit normalisation rules to raw telemetry, store them at ``path`` and read them back."""
     rule_file = RuleFile(telemetry.sparkSession, path)
     rule_file.replace(fit_rules(telemetry))
@@ -68,19 +99,21 @@ def fit_rule_file(telemetry: DataFrame, path: str) -> DataFrame:
 
 def clean_by_rules(
     telemetry: DataFrame,
-    rules: DataFrame,
+    rules: Rules,
     target: CleanedTable,
     expected: Sequence[str] = NORMALIZED_COLUMNS,
     label: str = "all",
 ) -> DataFrame:
     """Rebuild ``target`` from raw telemetry and rules.
 
-    A column with an unusable rule, or an ``expected`` one without a rule, is logged and null.
+    A column with an unusable rule, or an ``expected`` one without a rule, is null. These and the
+    rules for absent columns are listed in the table ``rule_problems`` inside the target.
     """
     rows = clean(telemetry)
     rule_set = RuleSet.check(rules, rows, [column for column in expected if column in rows.columns])
     for column, problem in rule_set.problems.items():
         log.warning("%s is not normalised: %s", column, problem)
+    Table(rows.sparkSession, f"{target.table.path}/rule_problems").replace(rule_set.report())
     target.replace(rule_set.apply(rows), label)
     return target.read()
 

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanetrace.plans.preparation import combine_captures, prepare_captures
+from lanetrace.operators.normalization import FIXED_SCALES
+from lanetrace.plans import preparation
+from lanetrace.plans.cleaned_table import CleanedTable
+from lanetrace.plans.preparation import combine_captures, prepare_captures, scan_captures
+from lanetrace.queries.inputs import read_stored_rules
 from lanetrace.schema import KEY, MERGE_COLUMNS, WARM_UP_SECONDS, normalized
 from lanetrace.session import new_work_folder
 from lanetrace.sources.captures import CaptureFolder
-from lanetrace.sources.tables import table_path
+from lanetrace.sources.tables import read_table, table_path
 
 
 def _folder(data_dir: str) -> str:
@@ -25,7 +29,8 @@ def capture_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All telemetry columns of the recordings once their game has loaded, read in place."""
-    return CaptureFolder.open(spark, _folder(data_dir)).scan(row_filter=f"time > {WARM_UP_SECONDS}")
+    unreadable, loaded = new_work_folder(spark, "unreadable_captures"), f"time > {WARM_UP_SECONDS}"
+    return scan_captures(spark, _folder(data_dir), unreadable, row_filter=loaded)
 
 
 def combine_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +42,22 @@ def capture_files_to_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recordings merged, cleaned and keyed, and normalised by rules fitted to them."""
     cleaned, _ = prepare_captures(spark, _folder(data_dir), new_work_folder(spark, "prepared"))
     return cleaned.select("path", "file_row", KEY, *map(normalized, MERGE_COLUMNS))
+
+
+def merge_then_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored merge of the recordings, cleaned by the stored rules and by fixed scales."""
+    output = new_work_folder(spark, "merged")
+    combine_captures(spark, _folder(data_dir), f"{output}/combined")
+    telemetry = preparation.stored_telemetry(spark, f"{output}/combined")
+    preparation.validate_telemetry(telemetry, f"{output}/quarantine")
+    by_rules = preparation.clean_by_rules(
+        telemetry, read_stored_rules(spark, data_dir), CleanedTable(spark, f"{output}/by_rules")
+    )
+    responses = read_table(spark, data_dir, "champion_responses")
+    fixed = preparation.clean_with_fixed_scales(
+        telemetry, responses, CleanedTable(spark, f"{output}/fixed"), f"{output}/champion_ids"
+    )
+    name = f"bigint({normalized('name')}) AS {normalized('name')}"
+    columns = ("path", "file_row", KEY, name, *map(normalized, FIXED_SCALES))
+    by_rules = by_rules.selectExpr("'rules' AS profile", *columns)
+    return by_rules.union(fixed.selectExpr("'fixed'", *columns))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanetrace.models.weights import SavedModel
 from lanetrace.operators.champions import champion_records
 from lanetrace.operators.cleaning import clean
+from lanetrace.operators.rules import Rules
 from lanetrace.operators.samples import POSITION_FEATURES, Samples, cut_samples
 from lanetrace.operators.tracks import Tracks
 from lanetrace.sources.saved_runs import load_models, weights_file
@@ -38,6 +39,11 @@ def read_split_samples(
     return cut_samples(tracks, features=features).with_split(tracks)
 
 
+def read_stored_rules(spark: SparkSession, data_dir: str) -> Rules:
+    """The hand-edited normalisation rules."""
+    return Rules.parse(read_table(spark, data_dir, "normalization_rules"))
+
+
 def read_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and alias of each champion name."""
     return champion_records(read_table(spark, data_dir, "champion_responses"))

@@ -8,7 +8,7 @@ from lanetrace.operators.joins import rows_per_key
 from lanetrace.plans import preparation
 from lanetrace.plans.cleaned_table import CLEANED_NAME, CleanedTable
 from lanetrace.plans.key_stats import KeyStatsCache
-from lanetrace.queries.inputs import read_clean, read_telemetry
+from lanetrace.queries.inputs import read_clean, read_stored_rules, read_telemetry
 from lanetrace.schema import ALL_ROWS, KEY, normalized
 from lanetrace.session import new_work_folder
 from lanetrace.sources.tables import read_table
@@ -46,20 +46,19 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_normalization_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule file fitted to the telemetry, as read back: maxima and category codes."""
     path = new_work_folder(spark, "rules")
-    return rules.rule_entries(preparation.fit_rule_file(read_telemetry(spark, data_dir), path))
+    return preparation.fit_rule_file(read_telemetry(spark, data_dir), path).entries()
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that the stored rules have no code for, a sign that they need refitting."""
-    stored = read_table(spark, data_dir, "normalization_rules")
-    return rules.unseen_categories(read_clean(spark, data_dir), stored)
+    return rules.unseen_categories(read_clean(spark, data_dir), read_stored_rules(spark, data_dir))
 
 
 def build_cleaned_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table, rebuilt with the stored rule file."""
     cleaned = preparation.clean_by_rules(
         read_telemetry(spark, data_dir),
-        read_table(spark, data_dir, "normalization_rules"),
+        read_stored_rules(spark, data_dir),
         CleanedTable(spark, new_work_folder(spark, CLEANED_NAME)),
     )
     return cleaned.selectExpr("row_id", KEY, *map(normalized, preparation.NORMALIZED_COLUMNS))

@@ -13,6 +13,7 @@ from lanetrace.sources.saved_runs import LINEAR_MODEL
 from lanetrace.sources.tables import read_table, small_table, table_path
 from lanetrace.streaming import forecasts, ingest, summaries
 from lanetrace.streaming.jobs import StreamJob
+from lanetrace.streaming.live_view import follow_captures
 from lanetrace.streaming.replay import replay
 
 
@@ -37,13 +38,21 @@ def _with_linear_model(
     return _backfill(spark, data_dir, start, models[LINEAR_MODEL])
 
 
+def _arriving_captures(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return replay(spark, table_path(data_dir, "capture_files"), PACKED_SCHEMA, f"{folder}/arrivals")
+
+
 def stream_capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined table, built up as the recordings' files arrive."""
     folder = new_work_folder(spark, "ingest_captures")
-    files = replay(
-        spark, table_path(data_dir, "capture_files"), PACKED_SCHEMA, f"{folder}/arrivals"
-    )
-    return ingest.ingest_captures(files, folder).result()
+    return ingest.ingest_captures(_arriving_captures(spark, data_dir, folder), folder).result()
+
+
+def stream_captures_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's latest position and current forecast, from recordings as they arrive."""
+    folder = new_work_folder(spark, "follow_captures")
+    model = read_models(spark, data_dir, LINEAR_MODEL).get(LINEAR_MODEL)
+    return follow_captures(_arriving_captures(spark, data_dir, folder), model, folder).result()
 
 
 def stream_cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +64,7 @@ def stream_cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_track_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's row count, time span and latest position, kept current by a stream."""
-    return _backfill(spark, data_dir, summaries.follow_track_state)
+    return _backfill(spark, data_dir, summaries.follow_track_state).drop("last_row_id")
 
 
 def stream_zone_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ files, and a damaged one is reported instead of stopping the job.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,6 +24,7 @@ from lanetrace.schema import ALL_ROWS, MERGE_COLUMNS, TELEMETRY_TYPES
 from lanetrace.session import checkpoint, ship_package, spread, task_count
 from lanetrace.sources import files
 from lanetrace.sources.sqlite import USABLE, TableReader
+from lanetrace.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +38,7 @@ IS_USABLE = f"state = '{USABLE}'"
 PIECE_BYTES = 128 << 20
 
 PACKED_SCHEMA = "path string, modified_at timestamp, size_bytes bigint, content binary"
+_HIDDEN = r"(?:^|/)[_.]|\._COPYING_(?:/|$)"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _DECLARED = pa.list_(pa.struct([("column_name", pa.string()), ("declared_type", pa.string())]))
 _FINDINGS = pa.schema(
@@ -59,25 +63,69 @@ def is_packed(folder: str) -> bool:
     return folder.rstrip("/").endswith(".parquet")
 
 
-def list_files(spark: SparkSession, folder: str, reader=None) -> DataFrame:
-    """The folder's files, with paths relative to it. Pass ``spark.readStream`` for a stream.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files of the folder, with paths relative to it."""
+    listed = _seen_by_spark(spark, folder, spark.read)
+    return listed if is_packed(folder) else listed.union(_overlooked(spark, folder))
 
-    Spark does not list the files of a real folder that are empty or start with ``_`` or ``.``.
+
+def arriving_files(spark: SparkSession, folder: str, job_path: str) -> DataFrame:
+    """The folder's files as a stream, for the job that keeps its progress at ``job_path``.
+
+    Sources that Spark overlooks are packed into the job's folder, once each, when this is called.
+    So a running job takes them in at its next start.
     """
+    arriving = _seen_by_spark(spark, folder, spark.readStream)
+    if is_packed(folder):
+        return arriving
+    packed, new = f"{job_path}/overlooked", _overlooked(spark, folder).where(IS_SOURCE)
+    if files.exists(spark, packed):
+        new = new.join(spark.read.schema(PACKED_SCHEMA).parquet(packed), "path", "left_anti")
+    new.write.parquet(packed, mode="append")
+    return arriving.union(spark.readStream.schema(PACKED_SCHEMA).parquet(packed))
+
+
+def _seen_by_spark(spark: SparkSession, folder: str, reader) -> DataFrame:
     if not folder:
         raise ValueError("the folder of recordings is not set")
     if not files.exists(spark, folder):
         raise FileNotFoundError(folder)
-    reader = reader or spark.read
     if is_packed(folder):
         return reader.schema(PACKED_SCHEMA).parquet(folder)
     listed = reader.schema(_BINARY_FILE_SCHEMA).load(folder, "binaryFile", recursiveFileLookup=True)
-    return listed.selectExpr(
+    relative = listed.selectExpr(
         f"substring(path, {len(files.qualified(spark, folder).rstrip('/')) + 2}) AS path",
         "modificationTime AS modified_at",
         "length AS size_bytes",
         "content",
     )
+    return relative.where((F.col("size_bytes") > 0) & ~F.col("path").rlike(_HIDDEN))
+
+
+def _overlooked(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's file sources skip. Hadoop lists them, and tasks open them."""
+    root = files.qualified(spark, folder).rstrip("/")
+    skipped = [
+        (path, modified, size)
+        for path, modified, size in files.walk(spark, root)
+        if not size or re.search(_HIDDEN, path)
+    ]
+
+    @F.arrow_udf("binary")
+    def fetch(paths: pa.Array) -> pa.Array:
+        scheme, _, location = root.partition(":")
+        if scheme == "file":
+            system = fs.LocalFileSystem()
+        elif paths.null_count < len(paths):
+            system, location = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root))
+        contents = (
+            system.open_input_file(f"{location}/{path}").read() if path else b""
+            for path in paths.to_pylist()
+        )
+        return pa.array(contents, pa.binary())
+
+    listed = small_table(spark, skipped, "path string, modified_at timestamp, size_bytes bigint")
+    return listed.withColumn("content", fetch(F.when(F.col("size_bytes") > 0, F.col("path"))))
 
 
 def decode_files(sources: DataFrame, reader: TableReader) -> DataFrame:

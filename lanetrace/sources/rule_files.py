@@ -6,9 +6,12 @@ rule does not make the others unreadable. In a file they are nested objects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from lanetrace.sources.tables import Table
+from pyspark.sql import SparkSession
+
+from lanetrace.operators.rules import Rules
+from lanetrace.sources.tables import Table, small_table
 
 RULE_SCHEMA = (
     "column_enum string, normalization_type string, normalization_expression string, "
@@ -17,34 +20,50 @@ RULE_SCHEMA = (
 
 
 class RuleFile:
-    """Fitted rules, stored as JSON lines and replaced as a whole."""
+    """Fitted rules, stored as one JSON line for each column and replaced as a whole.
+
+    A 'case' rule names the ``cases_table`` beside the rules that holds its dictionary, as one JSON
+    line for each value. That is written first, so the rules in force never lack it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, "json")
 
-    def replace(self, rules: DataFrame, label: str = "all") -> None:
+    def replace(self, rules: Rules, label: str = "all") -> None:
         """Put ``rules`` in the place of the earlier ones."""
-        nested = rules.selectExpr(
+        cases = f"cases-{uuid.uuid4().hex}"
+        self._cases(cases).replace(rules.codes)
+        nested = rules.definitions.selectExpr(
             "column_enum",
             "normalization_type",
             "normalization_expression",
             "from_json(parameters, 'map<string, double>', map('mode', 'FAILFAST')) AS parameters",
-            "from_json(cases, 'map<string, int>', map('mode', 'FAILFAST')) AS cases",
+            f"IF(has_cases, '{cases}', NULL) AS cases_table",
         )
         self.table.replace(nested, label)
 
-    def read(self) -> DataFrame:
+    def read(self) -> Rules:
         """The rules in force."""
         stored = self.table.read()
-        return stored.selectExpr(
-            *stored.columns[:3], "to_json(parameters) AS parameters", "to_json(cases) AS cases"
+        definitions = stored.selectExpr(
+            *stored.columns[:3],
+            "to_json(parameters) AS parameters",
+            "cases_table IS NOT NULL AS has_cases",
         )
+        if cases := stored.selectExpr("max(cases_table)").first()[0]:
+            return Rules(definitions, self._cases(cases).read())
+        no_codes = small_table(self.table.spark, [], "column_enum string, category string, code int")
+        return Rules(definitions, no_codes)
+
+    def _cases(self, name: str) -> Table:
+        return Table(self.table.spark, f"{self.table.path}/{name}", "json")
 
 
-def read_rules(spark: SparkSession, path: str) -> DataFrame:
+def read_rules(spark: SparkSession, path: str) -> Rules:
     """Rules from a hand-edited ``.json`` list, a ``.parquet`` table, or else a ``RuleFile``."""
     if path.endswith(".json"):
-        return spark.read.schema(RULE_SCHEMA).json(path, multiLine=True, mode="FAILFAST")
+        listed = spark.read.schema(RULE_SCHEMA).json(path, multiLine=True, mode="FAILFAST")
+        return Rules.parse(listed)
     if path.endswith(".parquet"):
-        return spark.read.parquet(path)
+        return Rules.parse(spark.read.parquet(path))
     return RuleFile(spark, path).read()

@@ -11,13 +11,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanetrace.functions.literals import text
+from lanetrace.functions.numbers import GAME_MINUTE
 from lanetrace.models.scoring import Model, for_models, forecast, with_predictions
 from lanetrace.operators.cleaning import clean
-from lanetrace.operators.evaluation import error_summary
-from lanetrace.operators.joins import touched_by
-from lanetrace.operators.samples import POSITION_FEATURES, Samples, cut_samples
+from lanetrace.operators.evaluation import SQUARED_ERROR
+from lanetrace.operators.joins import Dimension, touched_by
+from lanetrace.operators.samples import POSITION_FEATURES, Samples, at_anchor, cut_samples
 from lanetrace.operators.tracks import Tracks
 from lanetrace.schema import KEY, TRACK_ORDER
+from lanetrace.session import checkpoint
 from lanetrace.sources.tables import KeyedTable, Table
 from lanetrace.streaming.jobs import StreamJob, for_each_batch
 
@@ -28,6 +31,17 @@ TRACK_ERROR_SCHEMA = (
     f"{KEY} string, n_samples bigint, mse double, mean_error double, max_error double"
 )
 
+# What is kept for each minute of a track, and how its parts combine. A sample counts for the
+# minute of its label.
+_MINUTE_SUMS = {
+    "n_rows": "sum",
+    "last": "max",
+    "n_samples": "sum",
+    "squares": "sum",
+    "error": "sum",
+    "max_error": "max",
+}
+
 
 def _points(telemetry: DataFrame, features: Mapping[str, str]) -> DataFrame:
     needed = {**features, **POSITION_FEATURES}
@@ -79,9 +93,8 @@ def follow_forecasts(
     table = KeyedTable(telemetry.sparkSession, f"{path}/rows", [KEY])
 
     def apply(points: DataFrame, label: str) -> None:
-        applied = table.labels
-        if label not in applied:
-            stored = touched_by(table.current(), points, KEY) if applied else None
+        if not table.has(label):
+            stored = touched_by(table.current(), points, KEY) if table.labels else None
             tails = _tails(points, stored, model.history)
             table.upsert(_with_forecast(tails, model), label)
 
@@ -96,6 +109,59 @@ def follow_forecasts(
     return StreamJob(for_each_batch(_points(telemetry, features), path, interval, apply), read)
 
 
+def _rescoring_plan(new: DataFrame, minutes: DataFrame, context_rows: int) -> DataFrame:
+    """For each track with ``new`` points, where its stored errors stop being valid.
+
+    If the points all follow the stored ones, the track is ``in_order`` and only they are scored.
+    Otherwise everything from their ``first_minute`` on is. Either needs the stored points from
+    ``context_minute`` on, which is early enough to hold ``context_rows`` rows before that.
+    """
+    first = "min(struct(time, row_id)) AS first", f"min({GAME_MINUTE}) AS first_minute"
+    tracks = new.groupBy(KEY).agg(*map(F.expr, first)).join(minutes, KEY, "left")
+    later = f"PARTITION BY {KEY} ORDER BY minute DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    between = f"coalesce(sum(IF(minute < first_minute, n_rows, 0)) OVER ({later}), 0)"
+    return (
+        tracks.selectExpr("*", f"IF({between} < {context_rows}, minute, NULL) AS needed")
+        .groupBy(KEY, "first_minute")
+        .agg(
+            F.expr("bool_and(last < first) IS NOT FALSE AS in_order"),
+            F.expr("least(min(needed), first_minute) AS context_minute"),
+        )
+    )
+
+
+def _score_due(points: DataFrame, model: Model, features: Mapping[str, str]) -> DataFrame:
+    """The error of each sample whose label is a point that ``is_due``, with that point's time."""
+    stored = ({name: name for name in names} for names in (features, POSITION_FEATURES))
+    samples = cut_samples(
+        Tracks.of(points), model.history, model.horizon, *stored, context=["time", "is_due"]
+    )
+    due = samples.where_anchor(at_anchor("is_due", "t"))
+    return forecast(due, {"monitored": model}, f"{at_anchor('time', 't')} AS time")
+
+
+def _revised_minutes(
+    new: DataFrame, seen: DataFrame, minutes: DataFrame, model: Model, features: Mapping[str, str]
+) -> DataFrame:
+    """The ``_MINUTE_SUMS`` that ``new`` points change, given the earlier points and sums."""
+    plan = Dimension.of(_rescoring_plan(new, minutes, model.history + model.horizon - 1))
+    earlier = plan.attach_to(seen, KEY, "inner").where(f"{GAME_MINUTE} >= context_minute")
+    is_due = f"NOT in_order AND {GAME_MINUTE} >= first_minute AS is_due"
+    points = checkpoint(earlier.selectExpr(*new.columns, is_due).union(new.selectExpr("*", "true")))
+    carried = plan.attach_to(minutes, KEY, "inner").where("in_order AND minute = first_minute")
+    return _minute_sums(points.where("is_due"), _score_due(points, model, features), carried)
+
+
+def _minute_sums(points: DataFrame, errors: DataFrame, *carried: DataFrame) -> DataFrame:
+    minute = f"{GAME_MINUTE} AS minute"
+    parts = points.selectExpr(KEY, minute, "1L AS n_rows", "struct(time, row_id) AS last")
+    measures = "1L AS n_samples", f"{SQUARED_ERROR} AS squares", "error", "error AS max_error"
+    for more in errors.selectExpr(KEY, minute, *measures), *carried:
+        parts = parts.unionByName(more, allowMissingColumns=True)
+    sums = (F.expr(f"{how}({name}) AS {name}") for name, how in _MINUTE_SUMS.items())
+    return parts.groupBy(KEY, "minute").agg(*sums)
+
+
 def follow_forecast_errors(
     telemetry: DataFrame,
     model: Model,
@@ -105,21 +171,36 @@ def follow_forecast_errors(
 ) -> StreamJob:
     """The model's errors on each track so far.
 
-    A late row shifts every sample after it, so all points are kept, and the tracks that a batch
-    touches are scored again.
+    Errors are summed for each track and game minute. Points that arrive in order add their own
+    samples and nothing else is scored. A late row shifts every sample after it, so all points are
+    kept, and its track is scored again from that row's minute on.
     """
     spark = telemetry.sparkSession
     seen, errors = Table(spark, f"{path}/points"), KeyedTable(spark, f"{path}/rows", [KEY])
-    stored_features = {name: name for name in features}
-    labels = {name: name for name in POSITION_FEATURES}
+    minutes = KeyedTable(spark, f"{path}/minutes", [KEY, "minute"])
 
     def apply(points: DataFrame, label: str) -> None:
-        if label in errors.labels:
+        if errors.has(label):
             return
-        seen.put(points.sortWithinPartitions(KEY), label)
-        tracks = Tracks.of(touched_by(seen.read(), seen.read(label), KEY))
-        samples = cut_samples(tracks, model.history, model.horizon, stored_features, labels)
-        errors.upsert(error_summary(forecast(samples, {"monitored": model}), [KEY]), label)
+        batch = f"{text(label)} AS batch"
+        seen.put(points.selectExpr("*", batch).sortWithinPartitions(KEY, "time"), label)
+        new = seen.read(label).drop("batch")
+        if not minutes.has(label):
+            if minutes.labels:
+                earlier = touched_by(seen.read().where(f"batch != {text(label)}"), new, KEY)
+                sums = checkpoint(touched_by(minutes.current(), new, KEY))
+            else:
+                earlier = new.where("false")
+                sums = _minute_sums(earlier, earlier.selectExpr("*", "0D AS error"))
+            minutes.upsert(_revised_minutes(new, earlier, sums, model, features), label)
+        totals = touched_by(minutes.current(), new, KEY).where("n_samples > 0").groupBy(KEY)
+        totals = totals.agg(
+            F.expr("sum(n_samples) AS n_samples"),
+            F.expr("sum(squares) / sum(n_samples) AS mse"),
+            F.expr("sum(error) / sum(n_samples) AS mean_error"),
+            F.expr("max(max_error) AS max_error"),
+        )
+        errors.upsert(totals, label)
         seen.compact()
 
     query = for_each_batch(_points(telemetry, features), path, interval, apply)

@@ -2,40 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lanetrace.operators.champions import champion_ids, champion_records
 from lanetrace.operators.cleaning import clean
 from lanetrace.operators.joins import Dimension
 from lanetrace.operators.normalization import scale_fixed
+from lanetrace.schema import MERGE_COLUMNS, telemetry_ddl
 from lanetrace.sources import captures
-from lanetrace.streaming.jobs import StreamJob, append_to
+from lanetrace.streaming.jobs import StreamJob, append_to, await_all
+
+COMBINED_SCHEMA = f"path string, file_row bigint, {telemetry_ddl(MERGE_COLUMNS)}"
 
 
 @dataclass(frozen=True)
-class IngestJob(StreamJob):
-    """A job that also lists the ``unusable`` sources that it has met, with the reason."""
+class IngestJob:
+    """One job decodes the files. From its table, one appends ``rows`` and one the ``unusable``."""
+
+    decoding: StreamJob
+    rows: StreamJob
+    unusable: StreamJob
 
-    unusable: Callable[[], DataFrame]
+    def result(self) -> DataFrame:
+        """Wait for the jobs to end, and read the combined table."""
+        await_all(self.decoding, self.rows, self.unusable)
+        return self.rows.read()
 
 
 def ingest_captures(files: DataFrame, path: str, interval: str | None = None) -> IngestJob:
-    """Append the rows of each arriving recording once. ``files`` is a stream of ``list_files``.
+    """Append the rows of each arriving recording once. ``files`` is from ``arriving_files``.
 
-    Rows and unusable sources go through one sink, so that they are committed together.
+    The combined table is ``rows`` inside ``path``, and holds nothing but telemetry.
     """
     sources = files.where(captures.IS_SOURCE).select("path", "content")
-    job = append_to(captures.decode_files(sources, captures.telemetry_reader()), path, interval)
+    decoded = captures.decode_files(sources, captures.telemetry_reader())
+    decoding = append_to(decoded, f"{path}/decoded", interval)
+    if not interval:
+        await_all(decoding)
+    staged = files.sparkSession.readStream.schema(decoded.schema).parquet(f"{path}/decoded/rows")
     return IngestJob(
-        job.query,
-        lambda: captures.usable_rows(job.read()),
-        lambda: captures.unusable_files(job.read()),
+        decoding,
+        append_to(captures.usable_rows(staged), path, interval),
+        append_to(captures.unusable_files(staged), f"{path}/unusable", interval),
     )
 
 
+def ingested_rows(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The combined table of the ingest job at ``path`` as a stream that other jobs can follow.
+
+    Its ``row_id`` is the pair of ``path`` and ``file_row``. That sorts like the ids of a batch
+    merge, whatever files are still to come.
+    """
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    rows = spark.readStream.schema(COMBINED_SCHEMA).options(**limits).parquet(f"{path}/rows")
+    return rows.selectExpr("struct(path, file_row) AS row_id", *MERGE_COLUMNS)
+
+
 def append_cleaned(
     telemetry: DataFrame, responses: DataFrame, path: str, interval: str | None = None
 ) -> StreamJob:

@@ -22,10 +22,10 @@ def follow_track_state(telemetry: DataFrame, path: str, interval: str | None = N
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("min(time) AS first_time"),
-            F.expr("max(struct(time AS last_time, row_id, pos_x, pos_z)) AS latest"),
+            F.expr("max(struct(time AS last_time, row_id AS last_row_id, pos_x, pos_z)) latest"),
         )
         .select("*", "latest.*")
-        .drop("latest", "row_id")
+        .drop("latest")
     )
     return upsert_into(state, [KEY], path, interval)
 

@@ -1,18 +1,21 @@
 """Reading, merging and preparing folders of recordings."""
 
+import json
 import sqlite3
 from contextlib import closing
 
 import pytest
 
+from lanetrace.operators.champions import champion_ids
 from lanetrace.plans import preparation
 from lanetrace.plans.preparation import combine_captures, prepare_captures
 from lanetrace.queries import captures, streams
+from lanetrace.queries.inputs import read_champions
 from lanetrace.schema import MERGE_COLUMNS, TELEMETRY_TYPES
-from lanetrace.sources.captures import CaptureFolder, telemetry_reader
+from lanetrace.sources.captures import PACKED_SCHEMA, CaptureFolder, telemetry_reader
 from lanetrace.sources.tables import Table
 from tests import brute_force
-from tests.support import MERGE_DDL, assert_same, recording, records, tuples
+from tests.support import MERGE_DDL, assert_same, frame, recording, records, tuples
 
 ROW = ("a", 100.0, 200.0, 10.0, 50.0, 100, 7)
 GOOD = recording([ROW, ("b", "text", 3, None, b"blob", 1.5, 7)])
@@ -29,6 +32,10 @@ FILES = {
     "cut.db": (recording([ROW] * 500)[:-100], "unreadable", None),
     "foreign.db": (b"not a database" * 50, "unreadable", None),
     "combined2.db": (GOOD, "earlier_merge", None),
+    "_b.db": (GOOD, "usable", 2),
+    ".c.db": (GOOD, "usable", 2),
+    "empty.db": (b"", "no_table", None),
+    "_sub/hidden.db": (GOOD, "ignored", None),
     "upper.DB": (GOOD, "ignored", None),
     "sub/deep.db": (GOOD, "ignored", None),
 }
@@ -37,8 +44,8 @@ FILES = {
 @pytest.fixture
 def folder(tmp_path):
     root = tmp_path / "my recordings"
-    (root / "sub").mkdir(parents=True)
     for path, (content, _, _) in FILES.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_bytes(content)
     return root
 
@@ -49,6 +56,14 @@ def test_the_inventory_gives_each_file_a_state(spark, folder):
     assert tuples(inventory, "path", "state", "n_rows") == expected
 
 
+def test_a_real_folder_reads_like_its_packed_twin(spark, folder, tmp_path):
+    rows = [(path, None, len(content), content) for path, (content, _, _) in FILES.items()]
+    frame(spark, rows, PACKED_SCHEMA).write.parquet(f"{tmp_path}/twin.parquet")
+    real, packed = (CaptureFolder.open(spark, str(it)) for it in (folder, tmp_path / "twin.parquet"))
+    assert_same(real.inventory(), packed.inventory())
+    assert_same(real.scan(), packed.scan())
+
+
 def test_a_scan_fills_missing_columns_and_nulls_wrong_kinds(spark, folder):
     opened = CaptureFolder.open(spark, str(folder))
     scanned = opened.scan(columns=["name", "pos_x", "pos_z", "hp", "team"], row_filter="path > 'd'")
@@ -93,12 +108,14 @@ def test_a_folder_must_be_set_and_have_databases(spark, tmp_path):
 def test_a_merge_is_reused_until_its_sources_change(spark, folder, tmp_path):
     output = str(tmp_path / "combined")
     combined = combine_captures(spark, str(folder), output)
-    assert (combined.rows.count(), combined.unusable.count()) == (5, 4)
+    assert (combined.rows.count(), combined.unusable.count()) == (9, 5)
+    assert Table(spark, output).read().columns == ["path", "file_row", *MERGE_COLUMNS]
+    assert_same(Table(spark, output).read(), combined.rows)
     written = Table(spark, output).folders
     combine_captures(spark, str(folder), output)
     assert Table(spark, output).folders == written
     (folder / "new.db").write_bytes(GOOD)
-    assert combine_captures(spark, str(folder), output).rows.count() == 7
+    assert combine_captures(spark, str(folder), output).rows.count() == 11
 
 
 def test_preparation_goes_on_from_the_first_unfinished_stage(spark, folder, tmp_path, monkeypatch):
@@ -111,7 +128,7 @@ def test_preparation_goes_on_from_the_first_unfinished_stage(spark, folder, tmp_
     cleaned, _ = prepare_captures(spark, str(folder), output)
     assert tuples(
         cleaned, "compound_key", "normalized_name", "normalized_hp"
-    ) == [("7_100_a", 1, 1.0)] * 3
+    ) == [("7_100_a", 1, 1.0)] * 5
 
 
 @pytest.fixture(scope="module")
@@ -190,3 +207,39 @@ def test_the_packed_folder_is_normalised_by_its_own_maxima(spark, data_dir, merg
         for row in brute_force.clean(merged_rows)
     ]
     assert_same(captures.capture_files_to_cleaned(spark, data_dir), expected, tolerance=0)
+
+
+def test_a_scan_lists_the_unreadable_sources(spark, data_dir, stored_files, work_folder):
+    captures.capture_file_scan(spark, data_dir)
+    listed = tuples(Table(spark, work_folder("unreadable_captures")).read(), "path", "reason")
+    paths = (file["path"] for file in records(data_dir, "capture_files"))
+    sources = {path for path in paths if "/" not in path and path.endswith(".db")}
+    assert dict(listed).keys() == sources - {"combined2.db", *stored_files}
+    assert listed and all(reason for _, reason in listed)
+
+
+def test_the_stored_merge_is_cleaned_under_both_profiles(spark, data_dir, merged_rows, work_folder):
+    scales = {"pos_x": 15000, "pos_z": 15000, "time": 1800, "hp": 5000}
+    rules = {rule["column_enum"]: rule for rule in records(data_dir, "normalization_rules")}
+
+    def by_rule(column, value):
+        template, numbers = (rules[column][it] for it in ("normalization_expression", "parameters"))
+        return eval(template.format(column_name=value, **json.loads(numbers)))
+
+    ids = dict(tuples(champion_ids(read_champions(spark, data_dir)), "alias", "champion_id"))
+    profiles = {
+        "rules": (json.loads(rules["name"]["cases"]), by_rule),
+        "fixed": (ids, lambda column, value: value / scales[column]),
+    }
+    kept = brute_force.clean(merged_rows)
+    expected = [
+        (profile, row["path"], row["file_row"], row["compound_key"], codes.get(row["name"]))
+        + tuple(None if row[column] is None else scale(column, row[column]) for column in scales)
+        for profile, (codes, scale) in profiles.items()
+        for row in kept
+    ]
+    assert_same(captures.merge_then_clean(spark, data_dir), expected)
+    output = work_folder("merged")
+    assert Table(spark, f"{output}/quarantine").read().count() == len(merged_rows) - len(kept)
+    problems = dict(tuples(Table(spark, f"{output}/by_rules/rule_problems").read()))
+    assert problems.keys() == rules.keys() - set(MERGE_COLUMNS)

@@ -1,7 +1,8 @@
 """The command line, from a folder of recordings to a trained forecaster."""
 
 from lanetrace.cli import main
-from lanetrace.plans.experiments import RunFolder
+from lanetrace.sources.run_folder import RunFolder
+from lanetrace.sources.tables import Table
 from tests import brute_force
 from tests.support import full_game, recording, tuples
 
@@ -43,7 +44,29 @@ def test_recordings_are_prepared_given_roles_and_learned_from(spark, tmp_path, c
     assert "Jungle" in capsys.readouterr().out
     report = RunFolder(spark, runs).report("3_1_linear_regression")
     assert (report["training_size"], report["n_test"]) == (8, 18)
-    assert report["test_error"] < 1e-6
+    assert report["mean_test_error"] < 1e-6
+    main(["review", cleaned, runs, "--histories", "3", "--horizons", "1"])
+    assert Table(spark, f"{runs}/review/error_maps").read().count() == 18
+
+
+def test_separate_jobs_read_what_the_one_before_stored(spark, tmp_path, capsys):
+    rows = [(it["name"], it["pos_x"], it["pos_z"], 9.0, 5.0, it["team"], 7) for it in full_game(7)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "game.db").write_bytes(recording([*rows, ("", *rows[0][1:])]))
+    combined, rules, ingested = (f"{tmp_path}/{name}" for name in ("combined", "rules", "ingested"))
+
+    main(["combine", f"{tmp_path}/in", combined])
+    main(["validate", combined, f"{tmp_path}/quarantine"])
+    main(["fit-rules", combined, rules])
+    main(["clean", combined, rules, f"{tmp_path}/cleaned"])
+    assert tuples(Table(spark, f"{tmp_path}/quarantine").read(), "verdict") == [("empty_name",)]
+    codes = tuples(Table(spark, f"{tmp_path}/cleaned").read(), "file_row", "normalized_name")
+    assert codes == [(no + 1, no % 5 + 1) for no in range(10)]
+
+    main(["ingest", f"{tmp_path}/in", ingested])
+    main(["validate", f"{ingested}/rows", f"{tmp_path}/quarantine"])
+    main(["follow", ingested, f"{tmp_path}/roles", "--ingested", "--summary", "roles"])
+    assert capsys.readouterr().out.count("Jungle") == 2
 
 
 def test_a_report_is_run_by_name_and_written_whole(spark, small_data_dir, tmp_path):

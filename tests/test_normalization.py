@@ -8,7 +8,7 @@ import pytest
 from lanetrace.functions.formulas import formula
 from lanetrace.operators.cleaning import clean
 from lanetrace.operators.normalization import category_codes, encode, scale_by_maxima
-from lanetrace.operators.rules import RuleSet, fit_rules, rule_entries, unseen_categories
+from lanetrace.operators.rules import Rules, RuleSet, fit_rules, unseen_categories
 from lanetrace.queries.preparation import build_cleaned_by_rules
 from lanetrace.sources.rule_files import RULE_SCHEMA, RuleFile, read_rules
 from tests import brute_force
@@ -40,14 +40,25 @@ def test_codes_follow_first_appearance_for_any_dictionary_size(spark, any_limits
     assert found == [(None if spell is None else JUNK.index(spell) + 1, 1) for spell in spells]
 
 
-def test_fitted_rules_survive_the_file_even_when_a_dictionary_is_split(spark, tmp_path):
+def test_a_dictionary_of_any_size_is_one_rule_without_a_long_record(spark, tmp_path):
+    rule_file = RuleFile(spark, str(tmp_path))
+    raw = spark.range(25_000).selectExpr("id AS row_id", "10D AS time", "string(-id) AS name")
+    rule_file.replace(fit_rules(raw))
+    rules = rule_file.read()
+    assert tuples(rules.definitions, "column_enum") == [("name",), ("time",)]
+    assert rules.codes.where("code = 1 - int(category)").count() == 25_000
+    lines = (line for path in tmp_path.rglob("part-*") for line in path.read_text().splitlines())
+    assert max(map(len, lines)) < 200
+    rule_file.replace(fit_rules(raw.drop("name")))
+    assert tuples(rule_file.read().entries(), "column_enum") == [("time",)]
+
+
+def test_fitted_rules_survive_the_file(spark, tmp_path):
     raw = telemetry(spark, *({"q_name": spell, "hp": 0.1 + 0.2} for spell in JUNK))
     rule_file = RuleFile(spark, str(tmp_path))
-    rule_file.replace(
-        fit_rules(raw.select("row_id", "time", "hp", "mana", "q_name"), cases_per_record=5)
-    )
-    assert tuples(rule_file.read(), "column_enum") == [("hp",), *[("q_name",)] * 3, ("time",)]
-    entries = rule_entries(rule_file.read())
+    rule_file.replace(fit_rules(raw.select("row_id", "time", "hp", "mana", "q_name")))
+    assert tuples(rule_file.table.read(), "column_enum") == [("hp",), ("q_name",), ("time",)]
+    entries = rule_file.read().entries()
     assert tuples(entries, "column_enum", "max_value", "code", "category") == [
         ("hp", 0.1 + 0.2, None, None),
         *(("q_name", None, code, spell) for code, spell in enumerate(JUNK, 1)),
@@ -78,10 +89,11 @@ def test_unusable_rules_are_reported_and_give_null(spark):
         ("q_name", "case", None, None, '{"q": 1'),
         ("speed", "expression", "{column_name}", None, None),
     ]
-    rules = frame(spark, rules, RULE_SCHEMA)
+    rules = Rules.parse(frame(spark, rules, RULE_SCHEMA))
     rows = clean(telemetry(spark, {"hp": 1.0, "q_name": "q"}, {"name": "o'b"}, {"name": "A"}))
     rule_set = RuleSet.check(rules, rows, expected=["time", "ad"])
     assert sorted(rule_set.problems) == ["ad", "armor", "hp", "level", "mana", "q_name", "speed"]
+    assert [column for column, _ in tuples(rule_set.report())] == sorted(rule_set.problems)
     columns = [f"normalized_{name}" for name in ("name", "time", "hp", "q_name", "ad")]
     assert tuples(rule_set.apply(rows), *columns) == [
         (code, -3.0, None, None, None) for code in (None, 2, 3)
