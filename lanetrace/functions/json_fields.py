@@ -7,11 +7,13 @@ def json_object(body: str, shape: str) -> str:
     """``body`` as the struct or map type ``shape``; null unless it is one well-formed object.
 
     On its own, ``from_json`` accepts trailing junk and keeps the readable half of a cut-off
-    text. Inside an envelope both break the structure, and the corrupt-record field shows it.
+    text. Inside an envelope both break the structure, and the corrupt-record field shows it. The
+    envelope ends with a hash of the body, which the body cannot hold to close it from inside.
     """
-    envelope = f"""concat('{{"items":[', {body}, '],"closed":true}}')"""
-    schema = f"items array<{shape}>, closed boolean, _corrupt_record string"
-    sound = "e.closed AND e._corrupt_record IS NULL AND size(e.items) = 1"
+    seal = f"sha2({body}, 256)"
+    envelope = f"""concat('{{"items":[', {body}, '],"seal":"', {seal}, '"}}')"""
+    schema = f"items array<{shape}>, seal string, _corrupt_record string"
+    sound = f"e.seal = {seal} AND e._corrupt_record IS NULL AND size(e.items) = 1"
     parsed = f"from_json({envelope}, '{schema}', {_STRICT})"
     return f"transform(array({parsed}), e -> IF({sound}, e.items[0], NULL))[0]"
 

@@ -16,8 +16,8 @@ from lanetrace.sources.tables import Table
 log = logging.getLogger(__name__)
 
 
-def parse_roster_pages(pages: DataFrame, strict: bool = False) -> DataFrame:
-    """``roster_tables``, parsed once. Pages without a roster are logged, or fail if ``strict``."""
+def parse_roster_pages(pages: DataFrame, lacking: Table, strict: bool = False) -> DataFrame:
+    """``roster_tables``, parsed once. Pages without a roster fail if ``strict``, or are listed."""
     tables, found = checkpoint_measured(
         roster_tables(spread(pages)),
         lacking="count_if(content IS NULL)",
@@ -28,6 +28,7 @@ def parse_roster_pages(pages: DataFrame, strict: bool = False) -> DataFrame:
         if strict:
             raise ValueError(message)
         log.warning(message)
+    lacking.replace(pages_without_roster(tables))
     return tables
 
 
@@ -42,7 +43,7 @@ class ChampionCatalog:
 
     def build(self, pages: DataFrame, responses: DataFrame, strict: bool = False) -> DataFrame:
         """Rebuild all catalogues. With ``strict``, any rejected page or row fails the job."""
-        tables = parse_roster_pages(pages, strict)
+        tables = parse_roster_pages(pages, self.rejected_pages, strict)
         judged, found = checkpoint_measured(
             catalog.judge_roster(roster_rows(tables), champion_records(responses)),
             rejected="count(reason)",
@@ -50,7 +51,6 @@ class ChampionCatalog:
         if strict and found["rejected"]:
             example = catalog.rejects(judged).first()
             raise ValueError(f"{found['rejected']} roster rows are rejected, such as {example}")
-        self.rejected_pages.replace(pages_without_roster(tables))
         self.rejected_rows.replace(catalog.rejects(judged))
         self.rows.replace(catalog.normalized_catalog(judged))
         # Readers start from the metadata, so it is published after the rows that it describes.

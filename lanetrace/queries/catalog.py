@@ -9,7 +9,7 @@ from lanetrace.queries.inputs import read_champions, read_clean
 from lanetrace.schema import KEY
 from lanetrace.session import new_work_folder, spread
 from lanetrace.sources.html_tables import listing_links, roster_rows, roster_tables
-from lanetrace.sources.tables import read_table
+from lanetrace.sources.tables import Table, read_table
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def _built(spark: SparkSession, data_dir: str) -> ChampionCatalog:
 
 def roster_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion table of every fetched roster page, as text."""
-    return roster_rows(parse_roster_pages(read_table(spark, data_dir, "roster_pages")))
+    lacking = Table(spark, new_work_folder(spark, "pages_without_roster"))
+    return roster_rows(parse_roster_pages(read_table(spark, data_dir, "roster_pages"), lacking))
 
 
 def champion_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,8 @@ def test_only_well_formed_answers_with_a_name_count(spark):
     broken = [
         '{"name": "X"} x', "{'name': 'X'}", '{"name": "X", "a": [', '[{"name": "X"}]', "", None
     ]
+    # Bodies made up for the test, which try to close the parser's envelope from inside.
+    broken += ['{"name":"X"}],"closed":true} junk', '{"name":"X"}],"seal":""} junk']
     nameless = ['{"name": 5}', '{"name": ""}', '{"passive": {"name": "X"}}']
     sound = [
         '{"name": "A", "alias": "Old"}',
@@ -310,3 +312,10 @@ def test_the_stored_listings_lead_to_the_right_icons(spark, data_dir, champions)
         )
     assert_same(queries.icon_candidates(spark, data_dir), candidates)
     assert_same(queries.sync_champion_icons(spark, data_dir), outcomes)
+
+
+def test_the_pages_without_a_roster_are_listed(spark, data_dir, work_folder):
+    parsed = set(tuples(queries.roster_table_rows(spark, data_dir), "page_id"))
+    listed = set(tuples(Table(spark, work_folder("pages_without_roster")).read(), "page_id"))
+    pages = {(page["page_id"],) for page in records(data_dir, "roster_pages")}
+    assert listed and listed == pages - parsed

@@ -14,7 +14,7 @@ from lanetrace.queries import scoring
 from lanetrace.queries.catalog_sql import DECODED_NAMES
 from lanetrace.queries.runs_sql import BEST_RUNS
 from lanetrace.sources import saved_runs
-from lanetrace.sources.tables import read_table
+from lanetrace.sources.tables import Table, read_table
 from tests import brute_force
 from tests.support import assert_same, frame, records, run_sql, tuples
 
@@ -119,7 +119,7 @@ def test_a_saved_recurrent_model_scores_every_sample(spark, small_data_dir, any_
     assert_same(scoring.score_recurrent_model(spark, small_data_dir), expected)
 
 
-def test_all_saved_runs_are_ranked_a_few_at_a_time(spark, small_data_dir, monkeypatch):
+def test_all_saved_runs_are_ranked_a_few_at_a_time(spark, small_data_dir, monkeypatch, work_folder):
     monkeypatch.setattr(saved_runs, "MODELS_AT_ONCE", 20)
     by_size = defaultdict(list)
     for row in records(small_data_dir, "saved_models"):
@@ -137,6 +137,9 @@ def test_all_saved_runs_are_ranked_a_few_at_a_time(spark, small_data_dir, monkey
         for place, run in enumerate(sorted(runs, key=lambda run: run[-1]), 1)
     ]
     assert_same(scoring.rescore_saved_runs(spark, small_data_dir), expected)
+    skipped = {name for (name,) in tuples(Table(spark, work_folder("skipped_runs"), "json").read())}
+    saved = {row["file_name"] for row in records(small_data_dir, "saved_models")}
+    assert skipped and skipped == saved - {run[0] for run in expected}
 
 
 def test_the_error_map_uses_the_best_model_of_each_family(spark, small_data_dir):
