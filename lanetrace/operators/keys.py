@@ -113,8 +113,12 @@ def row_page(
     end = offset + limit
     narrow = rows.where(row_filter).selectExpr(*dict.fromkeys([KEY, *TRACK_ORDER, *features]))
     if end <= max_group_rows(rows.sparkSession):
-        # One task merges every partition's first rows, so their number must not follow the data.
-        head = narrow.coalesce(task_count(rows.sparkSession)).orderBy(KEY, *TRACK_ORDER).limit(end)
+        # Each split gives its first rows, and these are merged in two steps of bounded size.
+        lane = f"pmod(hash(row_id), {task_count(rows.sparkSession)})"
+        place = f"row_number() OVER (PARTITION BY _lane ORDER BY {', '.join([KEY, *TRACK_ORDER])})"
+        firsts = narrow.selectExpr("*", f"{lane} AS _lane").selectExpr("*", f"{place} AS _place")
+        firsts = firsts.where(f"_place <= {end}").drop("_lane", "_place")
+        head = firsts.orderBy(KEY, *TRACK_ORDER).limit(end)
         in_order = head.coalesce(1).sortWithinPartitions(KEY, *TRACK_ORDER)
         numbered = in_order.selectExpr("monotonically_increasing_id() AS row_no", "*")
     else:

@@ -7,10 +7,12 @@ rank limit before the shuffle, and no task ever holds more than those.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanetrace.operators.joins import lookup
+from lanetrace.operators.joins import Dimension, lookup
 from lanetrace.operators.zones import TRACK_COLUMNS, zone_dwell
 from lanetrace.schema import KEY, PLAYERS_PER_GAME
 from lanetrace.session import checkpoint
@@ -104,7 +106,12 @@ def exclusive_role_changes(dwell: DataFrame) -> DataFrame:
 
 def with_roles(rows: DataFrame, exclusive: bool = False) -> DataFrame:
     """Clean rows with the ``role`` of their track, in place of any that they had."""
-    return lookup(rows.drop("role"), role_holders(zone_dwell(rows), exclusive), KEY)
+    dwell = checkpoint(zone_dwell(rows))
+    # Rows without a key are not among the counted tracks, and may be many.
+    keyless = rows.sparkSession.sql(f"SELECT string(NULL), {sys.maxsize}L")
+    sizes = dwell.select(KEY, "n_rows").union(keyless)
+    roles = Dimension.of(role_holders(dwell, exclusive))
+    return roles.attach_to(rows.drop("role"), KEY, sizes=sizes)
 
 
 def champion_roles(dwell: DataFrame) -> DataFrame:
