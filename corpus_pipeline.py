@@ -7,7 +7,9 @@ takes an empty table, and nulls in any column.
 
 from __future__ import annotations
 
+import argparse
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from lanetrace.llm.mixing import cyclic_weights, mix_documents
 from lanetrace.llm.near_duplicates import drop_near_duplicates
 from lanetrace.llm.quality import keep_quality
 from lanetrace.llm.token_store import write_tokens
-from lanetrace.session import new_work_folder, spread
+from lanetrace.session import build_session, new_work_folder, spread
 from lanetrace.sources.tables import Table, read_table
 from lanetrace.workspace import Workspace
 
@@ -40,13 +42,15 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 1, 2, 3, 1, ..., null last. A row is left out or comes up to three times."""
+    """Weigh the sources 1, 2, 3, 1, ..., null last. A row comes from zero to three times."""
     return mix_documents(docs, cyclic_weights(docs))
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the ids of every row, repeats too, and give their place and checksum as stored."""
-    store = write_tokens(docs, new_work_folder(spark, "tokens"))
+    store = write_tokens(docs, output or new_work_folder(spark, "tokens"))
     _log.info("token files are in %s", store.path)
     return store.checksums()
 
@@ -60,13 +64,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each reads the last one's Parquet files."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Each reads the last one's Parquet files.
+
+    The token files go to the new folder ``output``, by default one inside the shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
+    if output:
+        last = partial(last, output=output)
     result = Table(spark, new_work_folder(spark, "corpus"))
     with Workspace(spark) as workspace:
         for _, stage in earlier:
             docs = workspace.store(stage(spark, docs, sf_dir))
         result.replace(last(spark, docs, sf_dir))
     return result.read()
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output).show()
