@@ -49,7 +49,8 @@ _SIGNS = {
 }
 
 # Possessive repeats and look-behinds keep the search linear, and its stack flat, on any text.
-_AT = r"(?: ?[\[(](?:at|AT)[\])] ?| (?:at|AT) )"
+_BRACKETED_AT = r" ?[\[(](?:at|AT)[\])] ?"
+_AT = f"(?:{_BRACKETED_AT}| (?:at|AT) )"
 _DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| (?:dot|DOT) )"
 GENERATORS = (
     Generator(
@@ -62,7 +63,7 @@ GENERATORS = (
     Generator("card", "digit", r"[0-9](?:[ -]?[0-9])++", _PASSES_LUHN),
     Generator("phone", "digit", r"\+[0-9][ ().0-9-]+[0-9]", "length(digits) BETWEEN 9 AND 15"),
     Generator("email", "dot", rf"(?<![\w.+-])[\w.+-]++{_AT}[\w.-]++(?:{_DOT}[\w-]++)++"),
-    Generator("email", "dot", r"(?<![\w.+-])[\w.+-]++ ?[\[(](?:at|AT)[\])] ?[\w-]++(?:\.[\w-]++)++"),
+    Generator("email", "dot", rf"(?<![\w.+-])[\w.+-]++{_BRACKETED_AT}[\w-]++(?:\.[\w-]++)++"),
     Generator("ip", "colon", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?!\w)"),
     Generator("card", "digit", r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![0-9])"),
     Generator("phone", "digit", r"(?<![0-9])[+(]?[0-9]{1,12}+(?:[ ()./-]{1,2}[0-9]{2,8}+){1,5}+"),
@@ -127,9 +128,9 @@ FEATURES = {
 def propose_spans(texts: DataFrame) -> DataFrame:
     """The candidates in each ``text``, by its ``row_key``, with their ``FEATURES``.
 
-    ``start`` and ``end`` count code points from 0, and the end is exclusive. Candidates of different
-    generators may overlap. Splitting a text at a pattern gives the gaps between its matches, and
-    the running length of gaps and matches gives their places.
+    ``start`` and the exclusive ``end`` count code points from 0. Candidates of different generators
+    may overlap. Splitting a text at a pattern gives the gaps between its matches, and the running
+    length of gaps and matches gives their places.
     """
     signs = [f"({condition}) AS has_{name}" for name, condition in _SIGNS.items()]
     searches = F.array(*map(_search, GENERATORS))
@@ -148,6 +149,7 @@ def propose_spans(texts: DataFrame) -> DataFrame:
             f"left(match.next_gap, {CONTEXT_CHARS}) AS after",
         )
         .distinct()
+        .repartition("row_key")
     )
     kinds = ", ".join(f"'{generator.kind}'" for generator in GENERATORS)
     checks = {no: generator.check for no, generator in enumerate(GENERATORS) if generator.check}

@@ -66,7 +66,7 @@ _TEMPLATES = (
     (None, ["", "on ", "published ", "updated: "], _DATES),
     (None, ["", "at ", "time: "], ["1#:2#:3#", "#:0#:5#", "std::%%%"]),
     (None, ["", "commit ", "checksum: ", "id="], _TOKENS[:3]),
-    (None, _NO_CUE, ["<" * 16, "<" * 18, "<" * 20, "<" * 26, "~~~~~-~~~~~~-20##-~~~", "~" * 16 + "#"]),
+    (None, _NO_CUE, ["<" * 16, "<" * 18, "<" * 20, "<" * 26, "~~~~~-~~~~~~-20##", "~" * 16 + "#"]),
     (None, ["note: ", "name=", 'title = "', "said: "], ["~~~~~~", "<~~~~~~~~", "~~~~~##"]),
     (None, _NO_CUE, ["look at ~~~ dot ~~~~~", "~~~~ at ~~~~~ dot ~~~~"]),
 )
@@ -94,7 +94,7 @@ def invented_examples(spark: SparkSession, n_rows: int = 8000, seed: int = 0) ->
         "array<struct<kind: string, cues: array<string>, shapes: array<string>>>"
     )
     chosen = F.slice(templates, draw(F.lit(len(_TEMPLATES)), "template") + 1, 1)
-    parts = spark.range(n_rows, numPartitions=1).select("id", F.inline(chosen))
+    parts = spark.range(n_rows).select("id", F.inline(chosen))
     parts = parts.select(
         "kind",
         F.concat(filled(F.lit(_FILLERS), "filler"), filled(F.col("cues"), "cue")).alias("head"),
@@ -102,6 +102,5 @@ def invented_examples(spark: SparkSession, n_rows: int = 8000, seed: int = 0) ->
         filled(F.lit(_ENDINGS), "ending").alias("tail"),
     )
     span = "named_struct('kind', kind, 'start', length(head), 'end', length(head) + length(value))"
-    return parts.selectExpr(
-        "concat(head, value, tail) AS text", f"filter(array({span}), it -> kind IS NOT NULL) AS spans"
-    )
+    spans = f"filter(array({span}), it -> kind IS NOT NULL) AS spans"
+    return parts.selectExpr("concat(head, value, tail) AS text", spans)
