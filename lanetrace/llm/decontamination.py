@@ -34,7 +34,9 @@ class Contamination:
         strings, and ``n_near`` counts the matches that are not exact.
         """
         exact = self.matches.where("distance = 0")
-        earlier = "PARTITION BY doc_id ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        earlier = (
+            "PARTITION BY doc_id ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        )
         first_new = f"greatest(start, max(start + length) OVER ({earlier}))"
         parts = [
             exact.selectExpr("doc_id", f"greatest(0, start + length - {first_new}) AS n_hit"),

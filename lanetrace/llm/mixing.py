@@ -168,12 +168,8 @@ def _water_level(sources: DataFrame, budget: float) -> tuple[float, float]:
     level = 0.0
     while True:
         is_full = F.col("capacity") <= F.col("weight") * level
-        filled, open_weight = (
-            sources.where("weight > 0")
-            .agg(F.sum(F.when(is_full, F.col("capacity"))), F.sum(F.when(~is_full, F.col("weight"))))
-            .fillna(0)
-            .first()
-        )
+        sums = F.sum(F.when(is_full, F.col("capacity"))), F.sum(F.when(~is_full, F.col("weight")))
+        filled, open_weight = sources.where("weight > 0").agg(*sums).fillna(0).first()
         if not open_weight:
             return level, filled
         raised = (budget - filled) / open_weight
@@ -188,8 +184,7 @@ def _apportion(sources: DataFrame, n_seats: int, width: int) -> DataFrame:
     page = 4096
     pages = sources.where("target > 0").selectExpr("*", f"(capacity - 1) div {width} AS last")
     pages = pages.selectExpr("*", f"explode(sequence(0, last, {page})) AS first")
-    quotients = pages.repartition("source_key", "first").selectExpr(
-        "source_key", "target", f"explode(sequence(first, least(last, first + {page - 1}))) AS block"
-    )
+    blocks = f"explode(sequence(first, least(last, first + {page - 1}))) AS block"
+    quotients = pages.repartition("source_key", "first").selectExpr("source_key", "target", blocks)
     order = [F.expr("target / (2 * block + 1)").desc(), "source_key", "block"]
     return with_total_before(quotients, "seat", F.lit(1), order).where(f"seat < {n_seats}")

@@ -24,7 +24,7 @@ from lanetrace.llm.arrays import slices
 from lanetrace.llm.components import connected_components
 from lanetrace.llm.documents import annotate, row_key, unused_name
 from lanetrace.llm.sketches import ShingleSets
-from lanetrace.operators.joins import Dimension, lookup
+from lanetrace.operators.joins import Dimension, lookup, rows_per_key
 from lanetrace.session import checkpoint, ship_package
 from lanetrace.workspace import Workspace
 
@@ -195,9 +195,9 @@ def _able_to_link(undecided: DataFrame, sets: DataFrame, settings: Similarity) -
         F.expr("min(component) != max(component) AS is_shared"), F.expr("count(*) AS n_rows")
     )
     shared = Dimension.of(spread.where("is_shared").drop("is_shared"))
-    counts = shared.attach_to(held, "shingle", "left_semi", sizes=shared.rows).groupBy("node").count()
-    able = undecided.join(counts, "node").where(f"100 * count >= {settings.percent} * n_shingles")
-    return checkpoint(able.drop("count"))
+    counts = rows_per_key(shared.attach_to(held, "shingle", "left_semi", sizes=shared.rows), "node")
+    able = undecided.join(counts, "node").where(f"100 * n_rows >= {settings.percent} * n_shingles")
+    return checkpoint(able.drop("n_rows"))
 
 
 def _links_in_tiles(candidates: DataFrame, sets: DataFrame, settings: Similarity) -> DataFrame:

@@ -91,7 +91,8 @@ class PositionalIndex:
 
         in_document = F.xxhash64("doc_id").alias("document")
         documents = likely.select(in_document).distinct()
-        postings = lookup(self.postings.select("*", in_document), documents, "document", "left_semi")
+        postings = self.postings.select("*", in_document)
+        postings = lookup(postings, documents, "document", "left_semi")
         return (
             _placed_terms(likely, slots, postings, slop)
             .groupBy(*starts.columns, "length", "offset")

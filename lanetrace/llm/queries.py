@@ -102,11 +102,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of personal data in each document, with counts and a digest of the certain ones."""
 
     def listed(spans: Column) -> Column:
-        kinds = F.lit(list(KINDS))
-        ranked = F.transform(spans, lambda it: F.struct(F.array_position(kinds, it.kind), it.alias("it")))
-        names = F.transform(
-            F.sort_array(ranked)["it"], lambda it: F.concat_ws(":", it.kind, it.start, it.end)
-        )
+        ranks = F.transform(spans, lambda it: F.array_position(F.lit(list(KINDS)), it.kind))
+        ordered = F.sort_array(F.arrays_zip(ranks, spans.alias("span")))["span"]
+        names = F.transform(ordered, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
         return F.array_join(names, ",")
 
     def count(kind: str) -> Column:

@@ -111,7 +111,8 @@ def _search_shard(shard: pa.Table, window: int, n_buckets: int) -> pa.Table:
     passage = owners(edges)
     at = np.arange(len(passage)) - edges[passage]
     fits = at + window <= np.diff(offsets)[passage]
-    matched = (np.maximum(before, after) >= window) | (fits & shard["is_copied"].to_numpy()[passage])
+    in_copy = fits & shard["is_copied"].to_numpy()[passage]
+    matched = (np.maximum(before, after) >= window) | in_copy
     digests = unpack(shard["digest"], np.uint64).reshape(-1, 2)
 
     named = np.flatnonzero(fits & (before < window) & shard["is_spread"].to_numpy()[passage])

@@ -164,7 +164,8 @@ def filter_urls(
     n_allowed, n_blocked = (F.count_if(F.col("rule.verdict") == it) for it in (ALLOW, BLOCK))
     words = F.lit(list(blocked_words)).cast("array<string>")
     is_spam = F.arrays_overlap(F.split("host", "[.:-]"), words)
-    seed = F.when(is_spam | (2 * n_blocked > F.count("*")), BLOCK).when(n_allowed > n_blocked, ALLOW)
+    mostly_blocked = 2 * n_blocked > F.count("*")
+    seed = F.when(is_spam | mostly_blocked, BLOCK).when(n_allowed > n_blocked, ALLOW)
     seeds = ruled.where("host != ''").groupBy("host").agg(seed.alias("verdict"))
     hosts = judge_hosts(host_links(pages), checkpoint(seeds.dropna()), settings)
 

@@ -58,8 +58,8 @@ def test_no_link_is_lost_in_crowded_buckets(spark, tight_limits):
         *ODD_TEXTS * 2,
     ]
     random.Random(1).shuffle(texts)
-    docs = numbered(texts)
-    found = find_near_duplicates(with_clashes(documents(spark, docs)), Similarity(3, 85, chunk_sets=7))
+    docs, small_tiles = numbered(texts), Similarity(3, 85, chunk_sets=7)
+    found = find_near_duplicates(with_clashes(documents(spark, docs)), small_tiles)
     assert by_id(found, *REPORTED) == near_duplicate_groups(docs, 3, 85)
 
 

@@ -60,7 +60,8 @@ def test_the_report_equals_a_count_of_all_windows(spark, data_dir):
 
 
 def test_limits_overlaps_and_long_texts(spark):
-    enough, short, split, long = prose(1, 99)[:400], prose(2, 99)[:399], prose(3, 99), prose(4, 90_000)
+    enough, short = prose(1, 99)[:400], prose(2, 99)[:399]
+    split, long = prose(3, 99), prose(4, 90_000)
     texts = [f"1{enough}2", enough, f"1{short}2", f"3{short}4", split, split[:250], split[250:]]
     texts += ["y" * 400, "z" * 401, "é" * 300, "abc" * 134 + "d", f"{prose(5, 30)} " * 4]
     texts += [long, edited(long, 40, 1)[100_000:], f"é{prose(6, 99)}é", f"è{prose(6, 99)}è"]

@@ -101,13 +101,13 @@ def rows_decoded(rows):
 
 
 def test_stripes_are_read_in_parallel_and_skipped_by_their_indexes(spark, tmp_path):
-    rows = [{**row, "doc_id": 2 * row["doc_id"]} for row in numbered(prose(no, 9) for no in range(40_000))]
+    rows = [(2 * no, prose(no, 9)) for no in range(5000 * spark.sparkContext.defaultParallelism)]
     layout = OrcLayout(stripe_bytes=1 << 16, bloom_error=0.0001)
     store = write_tokens(documents(spark, rows), str(tmp_path / "store"), layout=layout)
     shards = [orc.ORCFile(path) for path in Path(store.path, "tokens").glob("*.orc")]
     assert all(shard.nstripes > 1 and shard.row_index_stride == 1000 for shard in shards)
     assert store.shards().count() == len(shards)
-    assert tuples(store.fetch([10, 11, 70_000]), "doc_id") == [(10,), (70_000,)]
+    assert tuples(store.fetch([10, 11, 9000]), "doc_id") == [(10,), (9000,)]
 
     stored = spark.read.orc(f"{store.path}/tokens")
     assert 0 < rows_decoded(stored.where("doc_id = 5000")) <= 1000
