@@ -107,8 +107,8 @@ class BatchFits:
 
     def model(self, batch_no: int, name: str, history: int, horizon: int) -> PlugInModel | None:
         """One fitted model, or None if its batch has no training samples."""
-        wanted = f"batch_no = {batch_no} AND model = {text(name)} AND h = {history} AND t = {horizon}"
-        found = self.fits.where(wanted).collect()
+        of_batch = self.fits.where(f"batch_no = {batch_no} AND model = {text(name)}")
+        found = of_batch.where(f"h = {history} AND t = {horizon}").collect()
         return cloudpickle.loads(found[0].pickle) if found else None
 
     def errors(self) -> DataFrame:
@@ -132,9 +132,9 @@ class BatchFits:
                 rows.append([*trial, *squares(model, blocks), *squares(model, held)])
             return pa.table(list(zip(*rows)), schema=schema)
 
-        stretches = self.blocks.select("batch_no", "stretch").distinct()
-        copies = self.fits.join(stretches, "batch_no").withColumnRenamed("stretch", "copy")
-        both = self.blocks.groupBy("batch_no", "stretch").cogroup(copies.groupBy("batch_no", "copy"))
+        stretches = self.blocks.selectExpr("batch_no", "stretch AS copy").distinct()
+        copies = self.fits.join(stretches, "batch_no").groupBy("batch_no", "copy")
+        both = self.blocks.groupBy("batch_no", "stretch").cogroup(copies)
         splits = ("train", "validation")
         return (
             both.applyInArrow(judge, _SQUARES)

@@ -76,8 +76,8 @@ def fit_rules(telemetry: DataFrame) -> Rules:
 def unseen_categories(rows: DataFrame, rules: Rules) -> DataFrame:
     """The values that the 'case' rules cannot encode, with their rows and the first of them."""
     is_coded = f"normalization_type = 'case' AND {is_among('column_enum', text_columns(rows))}"
-    coded = rules.definitions.where(is_coded)
-    seen = category_counts(rows, coded.selectExpr("sort_array(collect_set(column_enum))").first()[0])
+    coded = rules.definitions.where(is_coded).selectExpr("sort_array(collect_set(column_enum))")
+    seen = category_counts(rows, coded.first()[0])
     return seen.join(rules.codes, ["column_enum", "category"], "left_anti")
 
 

@@ -17,6 +17,7 @@ RULE_SCHEMA = (
     "column_enum string, normalization_type string, normalization_expression string, "
     "parameters string, cases string"
 )
+_CODE_SCHEMA = "column_enum string, category string, code int"
 
 
 class RuleFile:
@@ -52,8 +53,7 @@ class RuleFile:
         )
         if cases := stored.selectExpr("max(cases_table)").first()[0]:
             return Rules(definitions, self._cases(cases).read())
-        no_codes = small_table(self.table.spark, [], "column_enum string, category string, code int")
-        return Rules(definitions, no_codes)
+        return Rules(definitions, small_table(self.table.spark, [], _CODE_SCHEMA))
 
     def _cases(self, name: str) -> Table:
         return Table(self.table.spark, f"{self.table.path}/{name}", "json")

@@ -118,8 +118,8 @@ def _rescoring_plan(new: DataFrame, minutes: DataFrame, context_rows: int) -> Da
     """
     first = "min(struct(time, row_id)) AS first", f"min({GAME_MINUTE}) AS first_minute"
     tracks = new.groupBy(KEY).agg(*map(F.expr, first)).join(minutes, KEY, "left")
-    later = f"PARTITION BY {KEY} ORDER BY minute DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    between = f"coalesce(sum(IF(minute < first_minute, n_rows, 0)) OVER ({later}), 0)"
+    context = "IF(minute < first_minute, n_rows, 0)"
+    between = f"sum({context}) OVER (PARTITION BY {KEY} ORDER BY minute DESC) - {context}"
     return (
         tracks.selectExpr("*", f"IF({between} < {context_rows}, minute, NULL) AS needed")
         .groupBy(KEY, "first_minute")

@@ -58,8 +58,9 @@ def test_the_inventory_gives_each_file_a_state(spark, folder):
 
 def test_a_real_folder_reads_like_its_packed_twin(spark, folder, tmp_path):
     rows = [(path, None, len(content), content) for path, (content, _, _) in FILES.items()]
-    frame(spark, rows, PACKED_SCHEMA).write.parquet(f"{tmp_path}/twin.parquet")
-    real, packed = (CaptureFolder.open(spark, str(it)) for it in (folder, tmp_path / "twin.parquet"))
+    twin = f"{tmp_path}/twin.parquet"
+    frame(spark, rows, PACKED_SCHEMA).write.parquet(twin)
+    real, packed = CaptureFolder.open(spark, str(folder)), CaptureFolder.open(spark, twin)
     assert_same(real.inventory(), packed.inventory())
     assert_same(real.scan(), packed.scan())
 

@@ -196,8 +196,8 @@ def test_a_hot_batch_gets_one_model_however_it_is_split(spark, any_limits):
 def test_a_plain_fit_gets_all_its_samples_or_a_clear_error(spark):
     tracks = Tracks.of(clean(telemetry(spark, *walks(LENGTHS))))
     samples, histories = cut_samples(tracks, 3, 2), np.random.default_rng(0).random((4, 3, 2))
-    found, expected = (fit(samples).predict(histories) for fit in (plain_least_squares(), fit_linear))
-    np.testing.assert_allclose(found, expected)
+    found, expected = plain_least_squares()(samples), fit_linear(samples)
+    np.testing.assert_allclose(found.predict(histories), expected.predict(histories))
     assert plain_least_squares()(samples.where("false")) is None
     with pytest.raises(ValueError, match="samples in one task"):
         fit_in_batches(tracks, samples, {"plain": plain_least_squares(max_samples=99)}, [3], [2])
@@ -230,7 +230,8 @@ def test_reloaded_models_forecast_position_and_health(spark, data_dir, work_fold
     report = RunFolder(spark, work_folder("runs")).report("80_20_ridge")
     assert (report["features"], report["labels"]) == (["hp", "z", "x"], ["x", "z", "hp"])
     assert report["input_shape"] == [-1, 240]
-    assert report["training_error"] == [pytest.approx(mse(centred @ weights, labels - labels.mean(0)))]
+    fitted = centred @ weights + labels.mean(axis=0)
+    assert report["training_error"] == [pytest.approx(mse(fitted, labels))]
 
 
 def test_an_mllib_regression_agrees_with_least_squares(spark):

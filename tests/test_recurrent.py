@@ -166,7 +166,8 @@ def test_each_kind_of_model_reads_its_own_features_for_the_given_labels(spark, r
         labels={"hp": "hp / 1000"},
         model_features={"net": ["x"]},
     )
-    errors = dict(tuples(compare_forecasters(rows, str(tmp_path), experiment), "model", "test_error"))
+    summary = compare_forecasters(rows, str(tmp_path), experiment)
+    errors = dict(tuples(summary, "model", "test_error"))
     models = RunFolder(spark, str(tmp_path)).models(3, 2)
     features = {name: model.features for name, model in models.items()}
     assert features == {"linear": ("x", "hp"), "net": ("x",), "own": ("hp",)}
@@ -201,7 +202,8 @@ def test_the_grid_has_a_good_linear_and_a_good_recurrent_model(spark, data_dir):
 def test_trained_runs_are_loaded_ranked_and_mapped(spark, small_data_dir, work_folder):
     grid = Experiment(dict(list(forecaster_grid(units=2, epochs=1).items())[::6]))
     review = training.review_trained_forecasters(spark, small_data_dir, grid).toPandas()
-    saved, n_test = RunFolder(spark, work_folder("runs")), len(stored_samples(small_data_dir, "test"))
+    saved = RunFolder(spark, work_folder("runs"))
+    n_test = len(stored_samples(small_data_dir, "test"))
     reports = {name: saved.report(f"80_20_{name}") for name in grid.forecasters}
     expected = [
         (name, *it["training_error"], *it["validation_error"], n_test, it["mean_test_error"])
@@ -215,10 +217,12 @@ def test_trained_runs_are_loaded_ranked_and_mapped(spark, small_data_dir, work_f
     runs = review.groupby(["family", "place"])
     assert list(runs.model.first()) == [linear, *others[:3]] and set(runs.size()) == {n_test}
     np.testing.assert_allclose(runs.error.mean(), runs.mean_test_error.first(), rtol=1e-5)
-    np.testing.assert_allclose(review.weight, abs(2 * review.error / runs.error.transform("max") - 1))
+    greatest = runs.error.transform("max")
+    np.testing.assert_allclose(review.weight, abs(2 * review.error / greatest - 1))
     histograms = Table(spark, f"{saved.path}/review/histograms").read()
     assert tuples(histograms, "count(*)", "sum(n)") == [(4 * 50, 4 * n_test)]
-    assert load_models(saved.saved_models(), [f"80_20_{it}.pt" for it in reports]).keys() == set(reports)
+    loaded = load_models(saved.saved_models(), [f"80_20_{name}.pt" for name in reports])
+    assert loaded.keys() == reports.keys()
 
 
 def test_the_loss_curve_covers_ten_epochs_of_all_training_samples(spark, small_data_dir):
