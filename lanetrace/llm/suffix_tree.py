@@ -1,9 +1,10 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby 1996), held as tables.
 
 A state is a context whose next word is distributed unlike that of its suffix one word shorter.
-The tree and the vocabulary grow with the corpus, so neither is collected or broadcast. Tasks name
-word sequences by 64-bit hashes, reduce them to the distinct ones, and send them to shards in packed
-parcels. A frequent word thus costs one entry for each block of texts, and no shard is hot.
+The tree and the vocabulary grow with the corpus, so both stay distributed. Tasks name word
+sequences by 64-bit hashes, reduce them to the distinct ones, and send them to shards in packed
+parcels. A frequent word thus costs one entry for each block of texts, and no shard is hot. For
+scoring, a bounded number of the most frequent entries is broadcast, and shards answer for the rest.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,8 @@ from lanetrace.session import new_work_folder, ship_package
 from lanetrace.sources import files
 from lanetrace.workspace import Workspace
 
+MAX_BROADCAST_ENTRIES = 1 << 20
+
 _WEIGHTS = ("log_p", "log_backoff")
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_depth double"
@@ -66,10 +71,11 @@ class TreeSettings:
 class SuffixTree:
     """A fitted tree, with the numbers of all and of distinct training tokens.
 
-    In ``entries``, ``log_p`` is the probability of the last word of sequence ``key`` after the
-    ``depth`` words before it. ``log_backoff`` marks ``key`` as a state of ``depth`` words, and is
-    the factor for the words that it does not list. Logarithms are to base 10. The root adds half a
-    count to every word and to one more that stands for all unknown words.
+    ``entries`` has a row for each word sequence ``key``, with its ``length`` and ``count``.
+    ``log_p`` is the probability of its last word after the others, if those are a state.
+    ``log_backoff`` is set if the sequence is a state itself, and is the factor for the words that
+    it does not list. Logarithms are to base 10. The root adds half a count to every word, and to
+    one more that stands for all unknown words.
     """
 
     entries: DataFrame
@@ -89,23 +95,30 @@ class SuffixTree:
         ship_package(docs.sparkSession)
         n_blocks = _block_count(docs)
         n_shards = max(n_blocks, self.entries.count() * 8 // SLICE_BYTES)
-        deep = KeyFilter.of(self.entries.where("depth > 0"))
-        depth, unknown = self.max_depth, math.log10(0.5 / _root_total(self.n_tokens, self.n_distinct))
-
+        scorer = _Scorer(
+            self.max_depth,
+            math.log10(0.5 / _root_total(self.n_tokens, self.n_distinct)),
+            KeyFilter.of(self.entries.where("length > 1")),
+            docs.sparkSession.sparkContext.broadcast(_Weights.of(self._most_frequent().toArrow())),
+        )
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), n_blocks))
         questions = blocks.groupBy("block").applyInArrow(
-            lambda block: _ask(block, depth, deep, n_shards), "shard long, asker long, keys binary"
+            lambda block: scorer.ask(block, n_shards), "shard long, asker long, keys binary"
         )
-        shards = self.entries.selectExpr(f"{bucket_sql('key', n_shards)} AS shard", "key", *_WEIGHTS)
+        shards = self.entries.selectExpr(f"{bucket_sql('key', n_shards)} shard", "key", *_WEIGHTS)
         answers = questions.groupBy("shard").cogroup(shards.groupBy("shard"))
-        answers = answers.applyInArrow(
-            _answer, "shard long, asker long, log_p binary, log_backoff binary"
-        )
+        answers = answers.applyInArrow(_answer, "shard long, asker long, weights binary")
         answered = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
-        return answered.applyInArrow(
-            lambda block, replies: _score_block(block, replies, depth, deep, unknown), _SCORES
-        )
+        return answered.applyInArrow(lambda block, replies: scorer.score(block, replies), _SCORES)
+
+    def _most_frequent(self) -> DataFrame:
+        """As many classes of counts from the top as stay within ``MAX_BROADCAST_ENTRIES``."""
+        classed = self.entries.withColumn("class", F.floor(4 * F.log2("count")))
+        classes = sorted(classed.groupBy("class").count().collect(), reverse=True)
+        totals = accumulate(size for _, size in classes)
+        fitting = [it for (it, _), total in zip(classes, totals) if total <= MAX_BROADCAST_ENTRIES]
+        return classed.where(F.col("class").isin(fitting)).select("key", *_WEIGHTS)
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -126,14 +139,16 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
             counted = _count(texts, depth, KeyFilter.of(levels[-1]), settings.min_count, n_shards)
             levels.append(workspace.store(_with_probabilities(counted, levels[-1], settings)))
 
-        parts = [words.selectExpr("key", "0 AS depth", "log10(p) log_p", "double(NULL) log_backoff")]
-        states = None
+        root = "key", "1 AS length", "count", "log10(p) AS log_p", "double(NULL) AS log_backoff"
+        parts, states = [words.selectExpr(*root)], None
         for depth in range(settings.max_depth, 0, -1):
             states = workspace.store(_retained(levels[depth], states, settings))
             listed = levels[depth].join(states, "context", "left_semi")
-            parts.append(listed.selectExpr("key", str(depth), "log10(p)", "NULL"))
-            parts.append(states.selectExpr("context", str(depth), "NULL", "log_backoff"))
-        entries, path = reduce(DataFrame.union, parts), new_work_folder(spark, "suffix-tree")
+            parts.append(listed.selectExpr("key", str(depth + 1), "count", "log10(p)", "NULL"))
+            parts.append(states.selectExpr("context", str(depth), "n_seen", "NULL", "log_backoff"))
+        entries = reduce(DataFrame.union, parts).groupBy("key")
+        entries = entries.agg(*(F.max(it).alias(it) for it in ("length", "count", *_WEIGHTS)))
+        path = new_work_folder(spark, "suffix-tree")
         entries.write.parquet(path)
     entries = spark.read.schema(entries.schema).parquet(files.literal(path))
     return SuffixTree(entries, settings.max_depth, n_tokens, n_distinct)
@@ -188,7 +203,9 @@ def _count(
     return texts.mapInArrow(send, sent).groupBy("shard").applyInArrow(add_up, summed)
 
 
-def _with_probabilities(counted: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
+def _with_probabilities(
+    counted: DataFrame, shorter: DataFrame, settings: TreeSettings
+) -> DataFrame:
     """Add each word's probability ``p`` in its context, and ``q`` in the ``parent`` context."""
     contexts = shorter.selectExpr("key AS context", "count AS n_seen", "suffix AS parent")
     suffixes = shorter.selectExpr("key AS suffix", "p AS q")
@@ -202,6 +219,7 @@ def _retained(listed: DataFrame, longer: DataFrame | None, settings: TreeSetting
     gain = f"max(n_seen) * (sum(p * ln(p / q)) + {rest} * ln({backoff}))"
     contexts = listed.groupBy("context").agg(
         F.expr("max(parent) AS parent"),
+        F.expr("max(n_seen) AS n_seen"),
         F.expr(f"log10({backoff}) AS log_backoff"),
         (F.expr(gain) > settings.min_gain * F.count("*")).alias("diverges"),
     )
@@ -211,68 +229,85 @@ def _retained(listed: DataFrame, longer: DataFrame | None, settings: TreeSetting
     return contexts.join(needed, "context", "left").where("diverges OR is_needed").drop("is_needed")
 
 
-def _needed_keys(grams: Grams, deep: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
-    """The sequences of a block that the tree may hold, and a mask of their places in ``keys``."""
-    needed = np.ones((len(grams.keys), len(grams.keys[0])), bool)
-    for depth, keys in enumerate(grams.keys[1:], 1):
-        needed[depth] = deep.passes(keys) & np.insert(grams.reach >= depth, 0, False)
-    return np.concatenate([keys[mask] for keys, mask in zip(grams.keys, needed)]), needed
+@dataclass(frozen=True)
+class _Weights:
+    """Some entries in key order, followed by one without weights for the keys that they lack."""
+
+    keys: np.ndarray
+    values: np.ndarray
 
+    @classmethod
+    def of(cls, entries: pa.Table) -> _Weights:
+        keys = entries["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        values = [np.append(entries[name].to_numpy()[order], np.nan) for name in _WEIGHTS]
+        return cls(np.append(keys[order], np.uint64(0)), np.column_stack(values))
 
-def _ask(block: pa.Table, depth: int, deep: KeyFilter, n_shards: int) -> pa.Table:
-    keys = np.sort(_needed_keys(Grams.of(block["text"], depth), deep)[0])
-    keys = keys[run_bounds(keys)[:-1]]
-    shard = bucket_of(keys, n_shards)
-    bounds = run_bounds(shard)
-    asker = pa.repeat(block["block"][0], len(bounds) - 1)
-    return pa.table({"shard": shard[bounds[:-1]], "asker": asker, "keys": pack(keys, bounds)})
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys[:-1], keys)
+        return self.values[np.where(self.keys[at] == keys, at, -1)]
 
 
 def _answer(questions, entries):
-    """The weights of the keys asked for, in the same order. NaN where the tree has none."""
+    """The weights of the keys asked for, in the same order."""
     data, offsets = flat_bytes(questions["keys"])
-    asked = data.view(np.int64)
-    answers = questions.select(["shard", "asker"])
-    for name in _WEIGHTS:
-        known = entries.select(["key", name]).drop_null().sort_by("key")
-        keys, weights = np.append(known["key"], 0), np.append(known[name], np.nan)
-        at = np.searchsorted(keys[:-1], asked)
-        weights = np.where(keys[at] == asked, weights[at], np.nan)
-        answers = answers.append_column(name, pack(weights, offsets // asked.itemsize))
-    return answers
-
-
-def _score_block(
-    block: pa.Table, replies: pa.Table, depth: int, deep: KeyFilter, unknown: float
-) -> pa.Table:
-    grams = Grams.of(block["text"], depth)
-    keys, needed = _needed_keys(grams, deep)
-    places = np.split(distinct(keys)[1], np.cumsum(needed.sum(axis=1)))
-    replies = replies.sort_by("shard")
-    answers = {name: unpack(replies[name], np.float64) for name in _WEIGHTS}
-
-    def weights(name: str, level: int) -> np.ndarray:
-        values = np.full(needed.shape[1], np.nan)
-        values[needed[level]] = answers[name][places[level]]
-        return values
-
-    root = weights("log_p", 0)[1:]
-    is_known = ~np.isnan(root)
-    log_p = base = np.where(is_known, root, unknown)
-    state_depth = np.zeros(len(root), np.int64)
-    for level in range(1, depth + 1):
-        backoff, listed = weights("log_backoff", level - 1)[:-1], weights("log_p", level)[1:]
-        in_state = ~np.isnan(backoff) & (grams.reach >= level)
-        log_p = np.where(in_state, np.where(np.isnan(listed), log_p + backoff, listed), log_p)
-        state_depth += in_state
-    starts, n_tokens = grams.offsets[:-1], np.diff(grams.offsets)
-    return pa.table(
-        {
-            "doc_id": block["doc_id"],
-            "n_tokens": n_tokens,
-            "n_known": np.add.reduceat(is_known, starts, dtype=np.int64),
-            "base_score": np.add.reduceat(base, starts),
-            "score": np.add.reduceat(log_p, starts),
-            "mean_depth": np.add.reduceat(state_depth, starts) / n_tokens,
-        }
-    )
+    asked = data.view(np.uint64)
+    weights = _Weights.of(entries).look_up(asked).ravel()
+    packed = pack(weights, offsets // asked.itemsize * len(_WEIGHTS))
+    return questions.select(["shard", "asker"]).append_column("weights", packed)
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """What a task does with a block of texts, before and after the shards have answered."""
+
+    depth: int
+    log_p_unknown: float
+    deep: KeyFilter
+    frequent: Broadcast
+
+    def ask(self, block: pa.Table, n_shards: int) -> pa.Table:
+        keys = np.sort(self._needed(Grams.of(block["text"], self.depth))[0])
+        keys = keys[run_bounds(keys)[:-1]]
+        keys = keys[np.isnan(self.frequent.value.look_up(keys)).all(axis=1)]
+        shard = bucket_of(keys, n_shards)
+        bounds = run_bounds(shard)
+        asker = pa.repeat(block["block"][0], len(bounds) - 1)
+        return pa.table({"shard": shard[bounds[:-1]], "asker": asker, "keys": pack(keys, bounds)})
+
+    def score(self, block: pa.Table, replies: pa.Table) -> pa.Table:
+        grams = Grams.of(block["text"], self.depth)
+        keys, needed = self._needed(grams)
+        firsts, places = distinct(keys)
+        found = self.frequent.value.look_up(keys[firsts])
+        answers = unpack(replies.sort_by("shard")["weights"], np.float64)
+        found[np.isnan(found).all(axis=1)] = answers.reshape(-1, len(_WEIGHTS))
+        listed, backoff = np.full((len(_WEIGHTS), *needed.shape), np.nan)
+        listed[needed], backoff[needed] = found[places].T
+
+        is_known = ~np.isnan(listed[0, 1:])
+        log_p = base = np.where(is_known, listed[0, 1:], self.log_p_unknown)
+        state_depth = np.zeros(len(base), np.int64)
+        for depth in range(1, self.depth + 1):
+            own, factor = listed[depth, 1:], backoff[depth - 1, :-1]
+            in_state = ~np.isnan(factor) & (grams.reach >= depth)
+            log_p = np.where(in_state, np.where(np.isnan(own), log_p + factor, own), log_p)
+            state_depth += in_state
+        starts, n_tokens = grams.offsets[:-1], np.diff(grams.offsets)
+        return pa.table(
+            {
+                "doc_id": block["doc_id"],
+                "n_tokens": n_tokens,
+                "n_known": np.add.reduceat(is_known, starts, dtype=np.int64),
+                "base_score": np.add.reduceat(base, starts),
+                "score": np.add.reduceat(log_p, starts),
+                "mean_depth": np.add.reduceat(state_depth, starts) / n_tokens,
+            }
+        )
+
+    def _needed(self, grams: Grams) -> tuple[np.ndarray, np.ndarray]:
+        """The sequences that the tree may hold, and a mask of their places among all ``keys``."""
+        needed = np.ones((len(grams.keys), len(grams.keys[0])), bool)
+        for depth, keys in enumerate(grams.keys[1:], 1):
+            needed[depth] = self.deep.passes(keys) & np.insert(grams.reach >= depth, 0, False)
+        return np.concatenate([keys[mask] for keys, mask in zip(grams.keys, needed)]), needed

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from lanetrace.llm import grams, queries
+from lanetrace.llm import grams, queries, suffix_tree
 from lanetrace.llm.suffix_tree import TreeSettings, fit_suffix_tree
 from tests.llm.brute_force import words
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, with_clashes
@@ -34,7 +34,8 @@ class PlainTree:
         }
         self.backoff, self.states = {}, set()
         for context, own in self.listed.items():
-            parent = {it: self.listed[context[1:]][it] if context[1:] else self.root(it) for it in own}
+            in_parent = self.listed[context[1:]].get if context[1:] else self.root
+            parent = {token: in_parent(token) for token in own}
             rest = 1 - sum(own.values())
             self.backoff[context] = rest / (1 - sum(parent.values()))
             divergence = sum(p * math.log(p / parent[token]) for token, p in own.items())
@@ -44,7 +45,8 @@ class PlainTree:
 
     def steps(self, text):
         tokens, depth = [END, *words(text, fold=True), END], self.settings.max_depth
-        return [(tuple(tokens[max(0, at - depth) : at]), tokens[at]) for at in range(1, len(tokens))]
+        places = range(1, len(tokens))
+        return [(tuple(tokens[max(0, at - depth) : at]), tokens[at]) for at in places]
 
     def root(self, token):
         return (self.after[()][token] + 0.5) / (self.total + 0.5 * (len(self.after[()]) + 1))
@@ -79,7 +81,8 @@ def chain_text(seed):
     return " ".join(map(str, digits))
 
 
-def test_the_report_equals_a_plain_tree_and_beats_word_frequencies(spark, data_dir):
+def test_the_report_equals_a_plain_tree_and_beats_word_frequencies(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "MAX_BROADCAST_ENTRIES", 2000)
     docs = records(data_dir, "documents")
     held_out = {doc["doc_id"] for doc in docs if zlib.crc32(b"%d" % doc["doc_id"]) % 5 == 1}
     plain = PlainTree([doc["text"] for doc in docs if doc["doc_id"] not in held_out])
@@ -98,7 +101,7 @@ def test_states_follow_the_memory_of_the_source_even_with_a_full_filter(spark, m
         total = sum(plain.p(state, token) for token in [*plain.after[()], "unknown"])
         assert total == pytest.approx(1)
     tree = fit_suffix_tree(with_clashes(documents(spark, numbered(training))))
-    states = tree.entries.where("log_backoff IS NOT NULL").groupBy("depth").count()
+    states = tree.entries.where("log_backoff IS NOT NULL").groupBy("length").count()
     states = dict(states.collect())
     assert states[2] >= 25 and states.get(3, 0) < 15
 
