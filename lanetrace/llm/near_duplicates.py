@@ -158,10 +158,13 @@ def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _links_to_pivots(members: DataFrame, sets: DataFrame, settings: Similarity) -> DataFrame:
     sizes = members.where("node = pivot").selectExpr("pivot", "n_shingles AS n_pivot").distinct()
     pairs = members.where("node != pivot").select("node", "pivot", "n_shingles").distinct()
-    pairs = lookup(pairs, sizes, "pivot").where(
-        f"100 * least(n_shingles, n_pivot) >= {settings.percent} * greatest(n_shingles, n_pivot)"
-    )
-    compared = pairs.join(sets.toDF("pivot", "of_pivot"), "pivot").join(sets, "node")
+    both = "n_shingles", "n_pivot"
+    may_link = 100 * F.least(*both) >= settings.percent * F.greatest(*both)
+    pairs = checkpoint(lookup(pairs, sizes, "pivot").where(may_link))
+    # Pivots come last and are salted, so that a large group's pairs are spread by their true size.
+    of_pivots = Dimension(sets.toDF("pivot", "of_pivot"), small=False)
+    with_sets = pairs.join(sets, "node")
+    compared = of_pivots.attach_to(with_sets, "pivot", "inner", rows_per_key(pairs, "pivot"))
     return compared.where(
         f"{100 + settings.percent}L * size(array_intersect(shingles, of_pivot))"
         f" >= {settings.percent} * (n_shingles + n_pivot)"
