@@ -74,7 +74,8 @@ def test_a_scan_fills_missing_columns_and_nulls_wrong_kinds(spark, folder):
         ("narrow.db", 1, "a", None, None, None, None),
         ("shuffled.db", 1, "a", 100.0, 200.0, 50.0, 100),
     ]
-    assert tuples(opened.unreadable(), "path") == [("cut.db",), ("foreign.db",), ("other.db",)]
+    unreadable = [path for (path,) in tuples(opened.unreadable(), "path")]
+    assert unreadable == ["cut.db", "empty.db", "foreign.db", "other.db"]
 
 
 def test_large_files_are_read_in_pieces_and_still_all_or_nothing(spark, folder):
