@@ -71,13 +71,12 @@ def fit_toxicity(
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(sample), "doc_id")
         .withColumn("digest", F.md5("text"))
-        .repartition(task_count(spark), "digest")
         .groupBy("digest")
         .agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
         .withColumn("fold", F.pmod(F.xxhash64("digest", F.lit(seed)), N_FOLDS))
     )
     with Workspace(spark) as workspace:
-        examples = workspace.store(examples)
+        examples = workspace.store(examples.repartition(task_count(spark)))
         lexicon = _learn_lexicon(examples, max_terms)
         described = with_computed(
             examples,
