@@ -96,13 +96,25 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One position of each distinct key, in key order, and each position's place in that list."""
-    order = np.argsort(keys)
-    bounds = run_bounds(keys[order])
-    places = np.empty(len(keys), np.int64)
-    places[order] = owners(bounds)
-    return order[bounds[:-1]], places
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first position of each distinct hash, in order, and each position's place in that list.
+
+    Sorting values is many times faster than sorting positions by value. So the positions ride in
+    the low bits, and the few hashes that differ only there are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        moves = np.argsort(ordered, kind="stable")
+        order, ordered = order[moves], ordered[moves]
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty(len(hashes), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return order[is_new], places
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

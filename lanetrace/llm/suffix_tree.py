@@ -243,16 +243,17 @@ class _Weights:
         values = [np.append(entries[name].to_numpy()[order], np.nan) for name in _WEIGHTS]
         return cls(np.append(keys[order], np.uint64(0)), np.column_stack(values))
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
+    def find(self, keys: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self.keys[:-1], keys)
-        return self.values[np.where(self.keys[at] == keys, at, -1)]
+        return np.where(self.keys[at] == keys, at, -1)
 
 
 def _answer(questions, entries):
     """The weights of the keys asked for, in the same order."""
     data, offsets = flat_bytes(questions["keys"])
     asked = data.view(np.uint64)
-    weights = _Weights.of(entries).look_up(asked).ravel()
+    known = _Weights.of(entries)
+    weights = known.values.take(known.find(asked), axis=0).ravel()
     packed = pack(weights, offsets // asked.itemsize * len(_WEIGHTS))
     return questions.select(["shard", "asker"]).append_column("weights", packed)
 
@@ -269,7 +270,7 @@ class _Scorer:
     def ask(self, block: pa.Table, n_shards: int) -> pa.Table:
         keys = np.sort(self._needed(Grams.of(block["text"], self.depth))[0])
         keys = keys[run_bounds(keys)[:-1]]
-        keys = keys[np.isnan(self.frequent.value.look_up(keys)).all(axis=1)]
+        keys = keys[self.frequent.value.find(keys) < 0]
         shard = bucket_of(keys, n_shards)
         bounds = run_bounds(shard)
         asker = pa.repeat(block["block"][0], len(bounds) - 1)
@@ -279,20 +280,25 @@ class _Scorer:
         grams = Grams.of(block["text"], self.depth)
         keys, needed = self._needed(grams)
         firsts, places = distinct(keys)
-        found = self.frequent.value.look_up(keys[firsts])
+        places = np.split(places, np.cumsum([len(at) for at in needed]))
+        entry = self.frequent.value.find(keys[firsts])
+        found = self.frequent.value.values.take(entry, axis=0)
         answers = unpack(replies.sort_by("shard")["weights"], np.float64)
-        found[np.isnan(found).all(axis=1)] = answers.reshape(-1, len(_WEIGHTS))
-        listed, backoff = np.full((len(_WEIGHTS), *needed.shape), np.nan)
-        listed[needed], backoff[needed] = found[places].T
+        found[entry < 0] = answers.reshape(-1, len(_WEIGHTS))
+        listed, backoff = np.ascontiguousarray(found.T)
 
-        is_known = ~np.isnan(listed[0, 1:])
-        log_p = base = np.where(is_known, listed[0, 1:], self.log_p_unknown)
-        state_depth = np.zeros(len(base), np.int64)
+        root = listed[places[0]]
+        is_known = ~np.isnan(root[1:])
+        base = np.where(is_known, root[1:], self.log_p_unknown)
+        log_p, state_depth = np.append(base, 0), np.zeros(len(root), np.int64)
         for depth in range(1, self.depth + 1):
-            own, factor = listed[depth, 1:], backoff[depth - 1, :-1]
-            in_state = ~np.isnan(factor) & (grams.reach >= depth)
-            log_p = np.where(in_state, np.where(np.isnan(own), log_p + factor, own), log_p)
-            state_depth += in_state
+            factor, own = backoff[places[depth - 1]], listed[places[depth]]
+            is_state, is_listed = ~np.isnan(factor), ~np.isnan(own)
+            after_state = needed[depth - 1][is_state]
+            log_p[after_state] += factor[is_state]
+            log_p[needed[depth][is_listed] - 1] = own[is_listed]
+            state_depth[after_state] = depth
+        log_p, state_depth = log_p[:-1], state_depth[:-1]
         starts, n_tokens = grams.offsets[:-1], np.diff(grams.offsets)
         return pa.table(
             {
@@ -305,9 +311,15 @@ class _Scorer:
             }
         )
 
-    def _needed(self, grams: Grams) -> tuple[np.ndarray, np.ndarray]:
-        """The sequences that the tree may hold, and a mask of their places among all ``keys``."""
-        needed = np.ones((len(grams.keys), len(grams.keys[0])), bool)
-        for depth, keys in enumerate(grams.keys[1:], 1):
-            needed[depth] = self.deep.passes(keys) & np.insert(grams.reach >= depth, 0, False)
-        return np.concatenate([keys[mask] for keys, mask in zip(grams.keys, needed)]), needed
+    def _needed(self, grams: Grams) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The sequences that the tree may hold, and for each depth their places in ``keys``.
+
+        The tree holds a sequence only together with all its suffixes.
+        """
+        needed, keys = [np.arange(len(grams.keys[0]))], [grams.keys[0]]
+        reach = np.insert(grams.reach, 0, 0)
+        for depth, longer in enumerate(grams.keys[1:], 1):
+            at = needed[-1]
+            needed.append(at[self.deep.passes(longer[at]) & (reach[at] >= depth)])
+            keys.append(longer[needed[-1]])
+        return np.concatenate(keys), needed

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanetrace.llm.arrays import distinct, run_bounds, slices, with_computed
+from lanetrace.llm.arrays import distinct, run_bounds, scramble, slices, with_computed
 from lanetrace.llm.boosting import N_FOLDS, BoostedClassifier, BoostingSettings
 from lanetrace.llm.documents import whole_text
 from lanetrace.llm.toxicity_features import FEATURES, Lexicon, Vocabulary, dense_features
@@ -125,7 +125,8 @@ def _count_terms(batches):
         forms = words.terms()
         terms = pa.concat_arrays(forms).dictionary_encode()
         codes = terms.indices.to_numpy().reshape(len(forms), -1).astype(np.int64)
-        once, _ = distinct(codes[0, words.spelling] * len(batch) + words.text)
+        uses = codes[0, words.spelling] * len(batch) + words.text
+        once, _ = distinct(scramble(uses.view(np.uint64)))
         pairs = np.sort((codes[:, words.spelling[once]] * len(batch) + words.text[once]).ravel())
         bounds = run_bounds(pairs)
         term, text = np.divmod(pairs[bounds[:-1]], len(batch))
