@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetrace.llm.documents import fold_case
-from lanetrace.operators.joins import lookup
-from lanetrace.session import checkpoint, checkpoint_measured
+from lanetrace.operators.joins import Dimension, lookup
+from lanetrace.session import checkpoint, checkpoint_measured, max_broadcast_bytes
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -20,6 +20,9 @@ BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "via
 
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=[\s"']*+(?:https?:)?//([^/?#"'\s<>]+)"""
 
+_MAX_WAVES = 8
+_WAVE_ROW_BYTES = 32
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -43,8 +46,9 @@ class Rule:
 class Propagation:
     """How far scores spread, and how much distrust blocks a host.
 
-    Each step passes on ``damping`` of a score, until less than ``tolerance`` of the seeds' total
-    is still on its way. A seed starts with 1.
+    A seed starts with 1, and each step passes on ``damping`` of a score. That goes on until no
+    more than ``tolerance`` is on its way in the whole graph, so a host's score is equally precise
+    for any number of seeds.
     """
 
     damping: float = 0.85
@@ -97,23 +101,41 @@ def personalised_rank(
 
     Divided by their sum, the scores are the PageRank of a walk that restarts at a seed, also from
     hosts without links. They are left undivided so that a threshold means the same for any number
-    of seeds. Each step moves only what the last one added, and is checkpointed.
+    of seeds. Each step moves only the wave that the last one added, and is checkpointed. Waves
+    are summed from time to time, so that neither the plan nor the stored data grows with the steps.
     """
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(links, totals, "source").select(
+    totals = links.groupBy("source").agg(F.expr("sum(weight) total"), F.expr("count(*) n_rows"))
+    totals = Dimension.of(totals)
+    shares = totals.attach_to(links, "source", sizes=totals.rows).select(
         F.col("source").alias("host"),
         "target",
         (F.col("weight") / F.col("total") * settings.damping).alias("share"),
     )
-    shares = checkpoint(shares)
-    moving = "coalesce(sum(score), 0)"
-    wave, start = checkpoint_measured(seeds.selectExpr("host", "1D AS score"), moving=moving)
-    waves, measured = [wave], start
-    while measured["moving"] > settings.tolerance * start["moving"]:
-        passed = lookup(shares, wave, "host", "inner").groupBy(F.col("target").alias("host"))
-        passed = passed.agg(F.expr("sum(score * share) AS score"))
-        wave, measured = checkpoint_measured(passed, moving=moving)
-        waves.append(wave)
+    shares, degrees = checkpoint(shares), totals.rows.withColumnRenamed("source", "host")
+    wave, moving = _stored_wave(seeds.selectExpr("host", "1D AS score"))
+    waves = [wave.rows]
+    while moving > settings.tolerance:
+        passed = wave.attach_to(shares, "host", "inner", sizes=degrees)
+        passed = passed.selectExpr("target AS host", "score * share AS score")
+        wave, moving = _stored_wave(_summed([passed]))
+        waves.append(wave.rows)
+        if len(waves) > _MAX_WAVES:
+            waves = [checkpoint(_summed(waves))]
+    return _summed(waves)
+
+
+def _stored_wave(scores: DataFrame) -> tuple[Dimension, float]:
+    """The scores as a measured lookup table, and their sum, from one pass."""
+    rows, measured = checkpoint_measured(
+        scores,
+        moving="coalesce(sum(score), 0)",
+        n_bytes=f"coalesce(sum({_WAVE_ROW_BYTES} + coalesce(octet_length(host), 0)), 0)",
+    )
+    is_small = measured["n_bytes"] <= max_broadcast_bytes(scores.sparkSession)
+    return Dimension(rows, is_small), measured["moving"]
+
+
+def _summed(waves: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, waves).groupBy("host").agg(F.sum("score").alias("score"))
 
 

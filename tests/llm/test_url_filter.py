@@ -11,6 +11,7 @@ from lanetrace.llm.url_filter import (
     Rule,
     filter_urls,
     host_links,
+    judge_hosts,
     personalised_rank,
 )
 from tests.llm.corpora import by_id, folder_of, with_clashes
@@ -100,6 +101,17 @@ def test_distrust_runs_against_links_and_trust_along_them(spark, tight_limits):
     assert tuples(judged, "host", "verdict", "page") == sorted(expected * 10)
 
 
+def test_unrelated_seeds_do_not_cut_the_propagation_short(spark):
+    chain = [(f"hop{no + 1}", f"hop{no}", 1) for no in range(10)]
+    links = frame(spark, chain, "source string, target string, weight long")
+    blocked = ["hop0", *(f"lonely{no}" for no in range(5000))]
+    seeds = frame(spark, [(host, BLOCK) for host in blocked], "host string, verdict string")
+    judged = judge_hosts(links, seeds).where("host LIKE 'hop%'")
+    assert by_id(judged, "distrust", "host_verdict", key="host") == {
+        f"hop{no}": (pytest.approx(0.85**no), BLOCK) for no in range(11)
+    }
+
+
 def test_an_empty_table_and_bad_settings(spark):
     assert filter_urls(frame(spark, [], PAGES), [], []).count() == 0
     with pytest.raises(ValueError, match="damping"):
