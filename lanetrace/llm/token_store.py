@@ -23,6 +23,8 @@ from lanetrace.sources import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+_RANGE_KEY_CHARS = 64
+
 _ROWS = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, start long"
 
@@ -108,8 +110,8 @@ def write_tokens(
     are written.
 
     An empty or null text is the end id alone. Every row is stored, so repeated rows repeat their
-    ids. Null ids come first, rows with one id are ordered by text, and other columns are ignored.
-    Bytes that are not UTF-8 are encoded as the replacement character.
+    ids. Null ids come first, rows with one id are ordered by text and may span several files, and
+    other columns are ignored. Bytes that are not UTF-8 are encoded as the replacement character.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -137,8 +139,10 @@ def write_tokens(
 
     by_size = math.ceil(text_bytes(docs) / layout.shard_text_bytes)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
+    # Ranges are chosen from a sample in one place, so their keys must be short.
+    range_keys = "doc_id", F.substring("text", 1, _RANGE_KEY_CHARS)
     ordered = (
-        texts.repartitionByRange(max(by_size, spark.sparkContext.defaultParallelism), "doc_id")
+        texts.repartitionByRange(max(by_size, spark.sparkContext.defaultParallelism), *range_keys)
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard", F.spark_partition_id())
     )

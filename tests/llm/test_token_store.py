@@ -87,6 +87,15 @@ def test_odd_and_repeated_rows_come_back_in_order(spark, tmp_path, tokenizer):
         start += len(stored[2])
 
 
+def test_rows_without_an_id_are_spread_over_the_files(spark, tmp_path, tokenizer):
+    texts = sorted(prose(no, 20) for no in range(900))
+    docs = documents(spark, [(None, text) for text in reversed(texts)])
+    store = write_tokens(docs, str(tmp_path / "store"), layout=OrcLayout(shard_text_bytes=10_000))
+    assert max(tuples(store.shards(), "n_docs")) < (300,)
+    stored = [ids for _, ids in tuples(store.read(), "start", "ids")]
+    assert stored == [[*plain_ids(tokenizer, text), 2] for text in texts]
+
+
 def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tmp_path):
     path = str(tmp_path / "store")
     assert write_tokens(documents(spark, []), path).checksums().count() == 0
