@@ -19,6 +19,9 @@ from lanetrace.session import checkpoint, checkpoint_measured, max_group_rows, t
 TRAIN_SHARE = 0.8
 TEST_SHARE = 0.2
 
+# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
+_IDS_PER_SPLIT = 1 << 33
+
 
 def _rank(sizes: DataFrame, n_keys: int, key: str = KEY, *kept: str) -> DataFrame:
     """Add ``key_rank`` and ``row_offset`` as running sums within ranges of keys."""
@@ -114,9 +117,12 @@ def row_page(
     narrow = rows.where(row_filter).selectExpr(*dict.fromkeys([KEY, *TRACK_ORDER, *features]))
     if end <= max_group_rows(rows.sparkSession):
         # Each split gives its first rows, and these are merged in two steps of bounded size.
+        # Spark pushes a rank limit below the shuffle by itself only up to 1,000 rows.
+        place_in_split = F.monotonically_increasing_id() % _IDS_PER_SPLIT
+        firsts = narrow.sortWithinPartitions(KEY, *TRACK_ORDER).where(place_in_split < end)
         lane = f"pmod(hash(row_id), {task_count(rows.sparkSession)})"
         place = f"row_number() OVER (PARTITION BY _lane ORDER BY {', '.join([KEY, *TRACK_ORDER])})"
-        firsts = narrow.selectExpr("*", f"{lane} AS _lane").selectExpr("*", f"{place} AS _place")
+        firsts = firsts.selectExpr("*", f"{lane} AS _lane").selectExpr("*", f"{place} AS _place")
         firsts = firsts.where(f"_place <= {end}").drop("_lane", "_place")
         head = firsts.orderBy(KEY, *TRACK_ORDER).limit(end)
         in_order = head.coalesce(1).sortWithinPartitions(KEY, *TRACK_ORDER)

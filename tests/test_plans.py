@@ -7,6 +7,7 @@ import pytest
 from lanetrace.operators import evaluation, icons, roles
 from lanetrace.queries import roles as role_queries
 from lanetrace.queries import samples, scoring, tracks
+from lanetrace.queries.inputs import read_clean
 from lanetrace.queries.runs import best_saved_models
 from lanetrace.sources.tables import read_table
 
@@ -48,6 +49,24 @@ def test_rank_limits_cut_groups_before_they_are_shuffled(spark, small_data_dir,
         assert re.search("WindowGroupLimit.*Partial", plan_of(limited))
 
 
+def test_an_early_page_is_cut_in_every_split_of_the_scan(spark, small_data_dir, plan_of):
+    scanning_stage = plan_of(tracks.row_page(spark, small_data_dir)).rpartition("Exchange")[2]
+    assert re.search(r"Filter .*monotonically_increasing_id.*\n.*Sort", scanning_stage)
+    assert "Coalesce" not in scanning_stage
+
+
+def test_attaching_many_roles_reads_the_rows_only_twice(spark, small_data_dir, tight_limits):
+    rows, reads = read_clean(spark, small_data_dir), spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    with_roles = roles.with_roles(rows.mapInArrow(tally, rows.schema)).toArrow()
+    assert reads.value == 2 * len(with_roles) > 0
+
+
 @pytest.mark.parametrize(
     "query", [tracks.track_row_offsets, tracks.row_page, role_queries.zone_matches]
 )
