@@ -13,6 +13,7 @@ from lanetrace.session import checkpoint_measured, max_broadcast_bytes, max_grou
 
 MAX_HOT_KEYS = 1000
 MAX_LISTED_KEYS = 5000
+MAX_STREAM_SALTS = 32
 
 _BYTES_PER_FIELD = 16
 
@@ -70,19 +71,24 @@ class Dimension:
 
         A small table is broadcast. Otherwise both sides are shuffled, with the rows of hot keys
         salted over all tasks and only those keys' lookup rows copied to each. Hot keys are
-        counted in ``rows``, unless the caller has the ``sizes`` of the keys as ``n_rows``.
+        counted in ``rows``, unless the caller has the ``sizes`` of the keys as ``n_rows``. In a
+        stream any key may turn hot, so all are salted, over ``MAX_STREAM_SALTS`` tasks at most.
         """
         table = self.rows.withColumnRenamed(key, "_key")
         matches = f"{quote(key)} = _key"
         if self.small:
             table = F.broadcast(table)
-        elif not rows.isStreaming:
-            hot = hot_keys(rows_per_key(rows, key) if sizes is None else sizes, key)
+        else:
             salts = task_count(rows.sparkSession)
+            if rows.isStreaming:
+                salts, is_salted, is_copied = min(salts, MAX_STREAM_SALTS), "true", "true"
+            else:
+                hot = hot_keys(rows_per_key(rows, key) if sizes is None else sizes, key)
+                is_salted, is_copied = is_among(quote(key), hot), is_among("_key", hot)
             scalars = [quote(name) for name, kind in rows.dtypes if "<" not in kind]
             identity = "row_id" if "row_id" in rows.columns else ", ".join(scalars)
-            salt = f"IF({is_among(quote(key), hot)}, pmod(hash({identity}), {salts}), 0)"
-            every_salt = f"explode(sequence(0, IF({is_among('_key', hot)}, {salts - 1}, 0)))"
+            salt = f"IF({is_salted}, pmod(hash({identity}), {salts}), 0)"
+            every_salt = f"explode(sequence(0, IF({is_copied}, {salts - 1}, 0)))"
             rows = rows.selectExpr("*", f"{salt} AS _salt")
             table = table.selectExpr("*", f"{every_salt} AS _copy")
             matches += " AND _salt = _copy"
