@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from lanetrace.llm.arrays import slices
 from lanetrace.llm.documents import text_bytes, whole_text
 from lanetrace.llm.token_encoder import TokenEncoder
-from lanetrace.session import ship_package
+from lanetrace.session import max_broadcast_bytes, ship_package
 from lanetrace.sources import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _RANGE_KEY_CHARS = 64
+_START_ROW_BYTES = 32
 
 _ROWS = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, start long"
@@ -67,10 +68,12 @@ class TokenStore:
         """Every document's ``ids``, their number, and the number of all ids before them.
 
         Spark splits files between stripes. Filters on ``doc_id`` reach the stripe statistics, row
-        indexes and Bloom filters.
+        indexes and Bloom filters. The starts of the shards are broadcast if they are few enough.
         """
         starts = self.shards().selectExpr("shard", "start AS tokens_before")
-        rows = self._load("tokens", _ROWS).join(F.broadcast(starts), "shard")
+        if starts.count() * _START_ROW_BYTES <= max_broadcast_bytes(self.spark):
+            starts = F.broadcast(starts)
+        rows = self._load("tokens", _ROWS).join(starts, "shard")
         return rows.selectExpr("doc_id", "tokens_before + shard_start AS start", "n_tokens", "ids")
 
     def fetch(self, doc_ids: Sequence[int]) -> DataFrame:

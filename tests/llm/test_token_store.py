@@ -87,7 +87,7 @@ def test_odd_and_repeated_rows_come_back_in_order(spark, tmp_path, tokenizer):
         start += len(stored[2])
 
 
-def test_rows_without_an_id_are_spread_over_the_files(spark, tmp_path, tokenizer):
+def test_rows_without_an_id_are_spread_over_the_files(spark, tmp_path, tokenizer, any_limits):
     texts = sorted(prose(no, 20) for no in range(900))
     docs = documents(spark, [(None, text) for text in reversed(texts)])
     store = write_tokens(docs, str(tmp_path / "store"), layout=OrcLayout(shard_text_bytes=10_000))
