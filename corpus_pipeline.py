@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import argparse
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanetrace.functions.numbers import fingerprint
 from lanetrace.llm.decontamination import drop_contaminated
 from lanetrace.llm.mixing import cyclic_weights, mix_documents
 from lanetrace.llm.near_duplicates import drop_near_duplicates
@@ -23,6 +25,8 @@ from lanetrace.session import build_session, new_work_folder, spread
 from lanetrace.sources.tables import Table, read_table
 from lanetrace.workspace import Workspace
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 _log = logging.getLogger(__name__)
 
 
@@ -64,10 +68,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def _files_label(rows: DataFrame) -> str:
+    """A name for the paths, sizes and times of change of the files that ``rows`` are read from."""
+    about = "file_path", "file_size", "file_modification_time"
+    file = rows.metadataColumn("_metadata")
+    files = rows.select(*(file[name].alias(name) for name in about)).distinct()
+    return files.selectExpr(fingerprint(*about)).first()[0]
+
+
+def _kept_result(table: Table, stage: Stage, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """A stage's result from ``table``. It is computed unless it was made from the same files."""
+    label = _files_label(docs)
+    if stage is decontaminate:
+        label += "+" + _files_label(read_table(table.spark, sf_dir, "benchmark"))
+    if table.has(label):
+        _log.info("%s is up to date", table.path)
+    else:
+        table.replace(stage(table.spark, docs, sf_dir), label)
+    return table.read()
+
+
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, keep_in: str | None = None
+) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each reads the last one's Parquet files.
 
     The token files go to the new folder ``output``, by default one inside the shared folder.
+
+    With ``keep_in``, the documents after each stage stay in that folder, as a ``Table`` of the
+    stage's name. A later run skips the stages whose input files are unchanged: it goes on after a
+    stop, and a new benchmark costs no second deduplication. Changed code needs a new folder.
     """
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
@@ -75,8 +105,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         last = partial(last, output=output)
     result = Table(spark, new_work_folder(spark, "corpus"))
     with Workspace(spark) as workspace:
-        for _, stage in earlier:
-            docs = workspace.store(stage(spark, docs, sf_dir))
+        for name, stage in earlier:
+            if keep_in:
+                docs = _kept_result(Table(spark, f"{keep_in}/{name}"), stage, docs, sf_dir)
+            else:
+                docs = workspace.store(stage(spark, docs, sf_dir))
         result.replace(last(spark, docs, sf_dir))
     return result.read()
 
@@ -85,5 +118,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token files")
+    parser.add_argument("--keep-in", help="a folder for each stage's result, to restart from")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.output).show()
+    run(build_session(), arguments.data_dir, arguments.output, arguments.keep_in).show()

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from lanetrace.llm import queries
+from lanetrace.sources.tables import Table
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, edited, folder_of, prose, with_clashes
 from tests.support import tuples
 
@@ -47,6 +48,28 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     assert [start for start, _ in places] == [0, *(end for _, end in places[:-1])]
 
 
+def test_a_later_run_repeats_only_the_stages_whose_input_changed(spark, tmp_path, monkeypatch):
+    texts = [prose(no, 60) for no in range(4)]
+    folder = folder_of(
+        tmp_path, documents=(enumerate(texts), DOCUMENTS), benchmark=([(1, texts[0])], BENCHMARK)
+    )
+    stages = corpus_pipeline.STAGES[::2]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    def run():
+        """The ids that are encoded, and how often each stage has been stored so far."""
+        result = corpus_pipeline.run(spark, folder, keep_in=f"{folder}/kept")
+        stored = [len(list(tmp_path.glob(f"kept/{name}/data-*"))) for name, _ in stages[:-1]]
+        return sorted(row.doc_id for row in result.collect()), stored
+
+    assert run() == run() == ([1, 2, 3], [1, 1])
+    folder_of(tmp_path, benchmark=([(1, texts[1]), (2, texts[2])], BENCHMARK))
+    assert run() == ([0, 3], [1, 2])
+    folder_of(tmp_path, documents=(enumerate(texts[:3]), DOCUMENTS))
+    assert run() == ([0], [2, 3])
+    assert Table(spark, f"{folder}/kept/quality_rules").read().count() == 3
+
+
 def test_empty_tables_run_through(spark, tmp_path):
     folder = folder_of(tmp_path, documents=([], DOCUMENTS), benchmark=([], BENCHMARK))
     result = corpus_pipeline.run(spark, folder)
