@@ -6,17 +6,18 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanetrace.llm.boosting import N_FOLDS, BoostedClassifier, BoostingSettings
-from lanetrace.llm.documents import annotate, row_key, whole_text
+from lanetrace.llm.documents import annotate, once, row_key, whole_text
 from lanetrace.llm.span_candidates import FEATURES, KINDS, propose_spans
 from lanetrace.session import checkpoint
 
 DEFAULT_THRESHOLD = 0.5
 
 _MIN_OVERLAP = 0.8
+_PAGE_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -60,21 +61,38 @@ class SpanModel:
         found = chosen.groupBy("row_key").agg(F.expr(f"sort_array(collect_list({span})) AS spans"))
 
         text, spans = whole_text(), F.coalesce("spans", F.array())
-        pieces = F.transform(
-            F.filter(spans, lambda it: it.end > it.covered),
-            lambda it: F.format_string(
-                "%s[%s]", F.substring(text, it.covered + 1, it.start - it.covered), F.upper(it.kind)
-            ),
-        )
-        rest = F.substr(text, F.coalesce(F.array_max(spans["end"]), F.lit(0)) + 1)
-        return annotate(docs, found).withColumns(
-            {
-                "spans": F.transform(spans, lambda it: it.dropFields("covered")),
-                "redacted": F.concat(F.array_join(pieces, ""), rest),
-            }
+        redacted = F.when(F.size(spans) > 0, _replaced(text, spans)).otherwise(text)
+        return (
+            annotate(docs, found)
+            .withColumn("redacted", redacted)
+            .withColumn("spans", F.transform(spans, lambda it: it.dropFields("covered")))
         )
 
 
+def _replaced(text: Column, spans: Column) -> Column:
+    """``text`` with the kinds of ``spans`` in their place. Earlier spans reach to ``covered``.
+
+    Spark finds a character by walking a string from its start. The text is therefore cut into
+    pages first, so that the work does not grow with its length times the number of spans.
+    """
+
+    def stitched(pages: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = ((place / _PAGE_CHARS).cast("int") for place in (start, end))
+            stretch = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+            return F.substring(stretch, start % _PAGE_CHARS + 1, end - start)
+
+        def piece(span: Column) -> Column:
+            gap = between(span.covered, F.greatest(span.covered, span.start))
+            return F.format_string("%s[%s]", gap, F.upper(span.kind))
+
+        pieces = F.transform(F.filter(spans, lambda it: it.end > it.covered), piece)
+        rest = between(F.array_max(spans["end"]), F.length(text))
+        return F.concat(F.array_join(pieces, ""), rest)
+
+    return once(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0), stitched)
+
+
 def fit_span_model(
     examples: DataFrame,
     max_candidates: int = 50_000,

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetrace.functions.literals import text as literal
+from lanetrace.llm.documents import once
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "birth_date", "secret")
 
@@ -178,12 +178,7 @@ def _search(generator: Generator) -> Column:
             following = F.slice(gaps, 2, F.size(gaps))
             return F.arrays_zip(values, gaps, following).cast(_MATCHES)
 
-        return F.when(F.size(values) > 0, _once(F.split("text", generator.pattern), zipped))
+        return F.when(F.size(values) > 0, once(F.split("text", generator.pattern), zipped))
 
     values = F.regexp_extract_all("text", F.lit(generator.pattern), 0)
-    return F.when(F.col(f"has_{generator.sign}"), _once(values, with_gaps))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    return F.when(F.col(f"has_{generator.sign}"), once(values, with_gaps))

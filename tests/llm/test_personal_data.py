@@ -75,6 +75,14 @@ def test_context_decides_what_is_redacted(spark, model):
     }
 
 
+def test_a_long_text_with_many_spans_keeps_all_that_lies_between_them(spark, model):
+    gaps = [" " + "é😀\nx " * (no % 90) for no in range(10_000)]
+    docs = documents(spark, [(1, "a@b.co".join(gaps)), (2, "+49 30 1234 567 1@b.co x")])
+    found = by_id(model.redact(docs), "redacted")
+    assert found[1] == ("[EMAIL]".join(gaps),)
+    assert found[2] == ("[PHONE][EMAIL] x",)
+
+
 def test_new_examples_are_told_apart(spark, model):
     examples = invented_examples(spark, 1500, seed=1).selectExpr("1 doc_id", "text", "spans truth")
     outcomes = [
