@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lanetrace.functions.literals import text as literal
 from lanetrace.llm.documents import once
 
-KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "birth_date", "secret")
+KINDS = tuple("email ip card phone national_id iban birth_date secret name address".split())
 
 CONTEXT_CHARS = 32
 
@@ -52,6 +52,9 @@ _SIGNS = {
 _BRACKETED_AT = r" ?[\[(](?:at|AT)[\])] ?"
 _AT = f"(?:{_BRACKETED_AT}| (?:at|AT) )"
 _DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| (?:dot|DOT) )"
+_PROPER = r"\p{Lu}\p{Ll}++"
+_NAMING = r"(?:\b(?:Mr|Mrs|Ms|Dr|Prof|Mme|Herr|Frau|Dear)[.]?|[Nn]ame(?::| is)) "
+_STREET = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd"
 GENERATORS = (
     Generator(
         "email",
@@ -73,6 +76,11 @@ GENERATORS = (
     Generator("birth_date", "digit", r"(?<![0-9])[0-9]{1,4}+[./-][0-9]{1,2}+[./-][0-9]{2,4}+"),
     Generator("secret", "any", r"(?<![\w-])(?=[\w-]{16})(?=[A-Z]{16}|[A-Za-z_-]*+[0-9])[\w-]++"),
     Generator("secret", "assignment", r"""(?<=[=:]|[=:][ "']|[=:] ["'])[^\s"'=:/,;]{6,}+"""),
+    Generator("name", "any", rf"\p{{Lu}}(?<={_NAMING}.)\p{{Ll}}++(?:[ -]{_PROPER}){{0,2}}+"),
+    Generator("address", "digit", rf"(?<![0-9])[0-9]{{1,5}}+ (?:{_PROPER} ){{1,3}}(?:{_STREET})\b"),
+    Generator("address", "digit", rf"(?<![0-9])[0-9]{{1,4}}+,? (?:rue|avenue) (?:de )?{_PROPER}"),
+    Generator("address", "digit", rf"{_PROPER}(?<=straße|strasse|weg|platz) [0-9]{{1,4}}+"),
+    Generator("address", "digit", rf"(?:Calle|Avenida) (?:de )?{_PROPER},? [0-9]{{1,4}}+"),
 )
 
 # Words that announce each kind, and words that announce a harmless number or code.
@@ -85,8 +93,16 @@ _CUES = {
     "iban": "iban|account|bank|transfer",
     "birth_date": r"born|birth|\bdob\b",
     "secret": "pass(?:word|wd|phrase)|pwd|secret|token|key|bearer",
+    "name": r"\b(?:mrs?|ms|dr|prof|mme|herr|frau|(?:my|his|her|full|first|last) name)\b",
+    "address": "live|address|ship|deliver|home",
 }
-_HARMLESS = "order|invoice|isbn|version|serial|commit|checksum|sha|price|total|tracking|part|ref"
+_HARMLESS = (
+    "order|invoice|isbn|version|serial|commit|checksum|sha|price|total|tracking|part|ref"
+    "|file|product|brand|top"
+)
+
+# Ways to greet a reader that name nobody.
+_NOBODY = r"^(?:Customers?|Readers?|Friends?|Colleagues?|Sirs?|Madam|Team|All)\b"
 
 # The beginnings of widely used access keys.
 _KEY_PREFIX = "^(?:AKIA|ASIA|AIza|gh[pousr]_|sk[-_]|xox[abp]-)"
@@ -118,6 +134,7 @@ FEATURES = {
     "is_phone_shaped": _found("value", r"^\(?\d{3}(?:\) ?|[.-])\d{3}[.-]\d{4}$|^[0+]\d+[ /]"),
     "is_id_shaped": _found("value", r"^\d{3}-\d{2}-\d{4}$"),
     "ends_in_domain": _found("value", r"\b(?:com|org|net|edu|gov|io|uk|de|fr|es)$"),
+    "names_nobody": _found("value", _NOBODY),
     "has_own_cue": f"CASE kind {_OWN_CUE} END",
     "has_harmless_cue": _found("before", rf"(?i)\b(?:{_HARMLESS})\b"),
     "is_assigned": _found("before", r"""[=:] ?["']?$"""),

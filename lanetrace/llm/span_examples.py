@@ -23,6 +23,9 @@ _DATES = ["19##-0#-1#", "1#/0#/19##", "2#.0#.20##", "#/#/##"]
 _TOKENS = ["%" * 18, "%" * 32, "%" * 40, "*" * 24]
 _NUMBERS = ["#######", "#########", "##########", "### ## ####", "9## ### ####"]
 _CARDS = ["4### #### #### ####", "5###-####-####-####", "4###.####.####.####", "4" + "#" * 15]
+_NAMES = ["<~~", "<~~~~~~", "<~ <~~~", "<~~~~ <~~~~~~", "<~~~ <~~~~-<~~~~~"]
+_STREETS = ["## <~~~~ Street", "#### <~~ <~~~~~ Ave", "# <~~~~~~ Road", "### <~~ Lane"]
+_FOREIGN_STREETS = ["##, rue de <~~~~~", "<~~~~~straße ##", "<~~~weg #", "Calle <~~~~~, ##"]
 
 # The kind of a value, or None for a harmless one; what may stand before it; its shapes.
 _TEMPLATES = (
@@ -59,6 +62,11 @@ _TEMPLATES = (
     ),
     ("secret", ["password=", 'api_key = "', "token: ", "secret='", "Bearer "], _TOKENS),
     ("secret", ["password=", "password: ", "pwd="], ["~~~~~~##", "<~~~~#!~~", "*" * 12]),
+    ("name", ["Mr ", "Mrs. ", "Dr. ", "Frau ", "Dear ", "my name is ", "Full name: "], _NAMES),
+    ("address", ["", "", "lives at ", "ship to ", "Address: "], [*_STREETS, *_FOREIGN_STREETS]),
+    (None, ["file name: ", "product name: ", "brand name is "], _NAMES),
+    (None, ["Dear "], ["Customer", "Readers", "Friend", "Colleagues", "Sir", "Madam", "Team"]),
+    (None, ["top ", "version ", "part "], _STREETS),
     (None, _CODE_CUES, [*_NUMBERS, *_CARDS, "###-##-####", "###-###-####", "<<##<<<<########"]),
     (None, _NO_CUE, [*_NUMBERS, "##.##", "19## 20##", "#.##.#", "## ###", "1##-1##", "#.######"]),
     (None, _NO_CUE, [*_CARDS, "9##.3##.##.###", "1##.##.###.##", "##.##.##.##", "#" * 20]),

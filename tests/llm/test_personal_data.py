@@ -1,6 +1,6 @@
 """Well-formed personal data is always found, and the classifier adds what its context gives away.
 
-All addresses, numbers and keys here are made up for the tests.
+All names, addresses, numbers and keys here are made up for the tests.
 """
 
 import random
@@ -25,6 +25,12 @@ REDACTIONS = {
     "Try jo [at] example [dot] org first.": "Try [EMAIL] first.",
     "The SSN 000-12-3456 is void.": "The SSN [NATIONAL_ID] is void.",
     "Set password=0a1b2c3d4e5f60718a now.": "Set password=[SECRET] now.",
+    "Ask Dr. Zoë Quill-Marsh about it.": "Ask Dr. [NAME] about it.",
+    "Hello, my name is Jo Doe and I sing.": "Hello, my name is [NAME] and I sing.",
+    "Jo lives at 12 Mock Orange Street in town.": "Jo lives at [ADDRESS] in town.",
+    "Brief an Beispielstraße 5 oder so.": "Brief an [ADDRESS] oder so.",
+    "Dear Customer, thank you.": None,
+    "The product name is Sunbeam and it sells.": None,
     "Licensed under the Apache License, Version 2.0.": None,
 }
 
