@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Mapping
@@ -18,6 +19,8 @@ from lanetrace.sources import files
 SHARED_FOLDER = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.lanetrace.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.lanetrace.maxBroadcastBytes"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PUSH_FILTERS = "spark.sql.python.filterPushdown.enabled"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -26,9 +29,12 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    RELEASE_SHUFFLES: "true",
+    PUSH_FILTERS: "true",
 }
 
 _shipped_to: set[str] = set()
+_shipping = threading.Lock()
 
 
 def build_session(
@@ -41,6 +47,12 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def adopt_default(spark: SparkSession, name: str) -> None:
+    """Give a session one of ``SESSION_DEFAULTS`` for good, unless its owner has set that itself."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, SESSION_DEFAULTS[name])
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task handles. Larger groups are split."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "10000"))
@@ -102,11 +114,10 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once for each application."""
-    context = spark.sparkContext
-    if context.applicationId in _shipped_to:
-        return
-    package = Path(__file__).parent
-    if package.is_dir():
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
         archive = io.BytesIO()
         with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as packed:
             for module in sorted(package.rglob("*.py")):
@@ -114,4 +125,4 @@ def ship_package(spark: SparkSession) -> None:
         path = f"{new_work_folder(spark, 'package')}.zip"
         files.write_new(spark, path, archive.getvalue())
         context.addPyFile(files.qualified(spark, path))
-    _shipped_to.add(context.applicationId)
+        _shipped_to.add(context.applicationId)

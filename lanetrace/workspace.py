@@ -6,18 +6,16 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanetrace.session import new_work_folder
+from lanetrace.session import RELEASE_SHUFFLES, adopt_default, new_work_folder
 from lanetrace.sources import files
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 class Workspace:
     """A new folder inside the shared one, which is removed again when its ``with`` block ends.
 
     Stored tables outlive any executor and, unlike checkpoints, are compressed and read by column.
-    As every step starts from stored data, Spark is told to release a step's shuffle files as soon
-    as it is done. Whatever is to be used after the block must be checkpointed inside it.
+    As every step starts from stored data, Spark can release a step's shuffle files as soon as it
+    is done. Whatever is to be used after the block must be checkpointed inside it.
     """
 
     def __init__(self, spark: SparkSession):
@@ -26,12 +24,10 @@ class Workspace:
         self._numbers = count()
 
     def __enter__(self) -> Workspace:
-        self._released_before = self._spark.conf.get(_RELEASE_SHUFFLES)
-        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
+        adopt_default(self._spark, RELEASE_SHUFFLES)
         return self
 
     def __exit__(self, *error) -> None:
-        self._spark.conf.set(_RELEASE_SHUFFLES, self._released_before)
         system, location = files.locate(self._spark, self._folder)
         system.delete(location, True)
 

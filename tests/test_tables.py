@@ -6,11 +6,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from lanetrace.session import new_work_folder, shared_folder
+from lanetrace.session import RELEASE_SHUFFLES, new_work_folder, shared_folder
 from lanetrace.sources import files, tables
 from lanetrace.sources.tables import KeyedTable, Table
 from lanetrace.workspace import Workspace
-from tests.support import frame, tuples
+from tests.support import configured, frame, tuples
 
 
 def test_a_failed_write_leaves_the_old_table_in_use(spark, tmp_path):
@@ -76,6 +76,14 @@ def test_a_workspace_removes_its_own_folder_and_nothing_else(spark):
     assert neighbour.read().count() == 5
 
 
+def test_a_workspace_leaves_the_callers_choice_of_shuffle_cleanup_alone(spark):
+    with configured(spark, {RELEASE_SHUFFLES: "false"}), Workspace(spark):
+        assert spark.conf.get(RELEASE_SHUFFLES) == "false"
+    with Workspace(spark):
+        pass
+    assert spark.conf.get(RELEASE_SHUFFLES) == "true"
+
+
 def test_a_second_writer_of_the_same_entry_fails(spark, tmp_path):
     journal = files.Journal(spark, str(tmp_path / "odd [name] {1}"), "json")
     journal.add(1, b"first")
