@@ -21,6 +21,9 @@ REPORTS = (
     queries.toxicity_scores,
     queries.personal_data_spans,
     queries.url_verdicts,
+    queries.spelling_variants,
+    queries.similar_documents,
+    queries.benchmark_search,
 )
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lanetrace.llm.decontamination import find_contamination
 from lanetrace.llm.documents import whole_text
+from lanetrace.llm.jaccard_join import join_similar
+from lanetrace.llm.lexical_search import SearchIndex
 from lanetrace.llm.mixing import cyclic_weights, plan_mix
 from lanetrace.llm.near_duplicates import Similarity, find_near_duplicates
 from lanetrace.llm.personal_data import fit_span_model
@@ -14,6 +16,7 @@ from lanetrace.llm.quality import assess_quality
 from lanetrace.llm.repeated_text import remove_repeated_text
 from lanetrace.llm.span_candidates import GENERATORS, KINDS
 from lanetrace.llm.span_examples import invented_examples
+from lanetrace.llm.spelling import count_words, group_spellings, letter_runs
 from lanetrace.llm.suffix_tree import fit_suffix_tree
 from lanetrace.llm.token_store import write_tokens
 from lanetrace.llm.toxicity import fit_toxicity
@@ -155,3 +158,21 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of six letters and five uses or more, with the common form that it may misspell."""
+    return group_spellings(count_words(letter_runs(spread(read_documents(spark, data_dir)))))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links and group under an exact similarity of 0.8 or more between 5-grams."""
+    docs = spread(read_documents(spark, data_dir).select("doc_id", "text"))
+    return join_similar(docs).drop("text")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    docs = spread(read_documents(spark, data_dir).select("doc_id", "text"))
+    index = SearchIndex.build(docs, new_work_folder(spark, "search"))
+    return index.search(read_table(spark, data_dir, "benchmark"))

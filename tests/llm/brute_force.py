@@ -1,6 +1,7 @@
 """The results of the corpus operators, computed in the plainest way."""
 
 import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -120,3 +121,72 @@ def mix_targets(sizes, max_epochs=3):
         for name in over or list(weights):
             targets[name] = min(level * weights.pop(name), max_epochs * sizes[name])
     return targets
+
+
+def letter_runs(text):
+    return re.findall("[A-Za-z\u00c0-\u00ff]+", (text or "").translate(_LOWER))
+
+
+def spelling_groups(counts, dominance=5):
+    """Each word's form, root, count, number of near words and the count of its form."""
+    near, alike = defaultdict(set), defaultdict(set)
+    for word in counts:
+        for at in range(len(word)):
+            alike[word[:at], word[at + 1 :]].add(word)
+    for (head, tail), group in alike.items():
+        for word in group:
+            near[word] |= group - {word}
+            if head + tail in counts:
+                near[word].add(head + tail)
+                near[head + tail].add(word)
+    best = {one: min(them, key=lambda it: (-counts[it], it)) for one, them in near.items() if them}
+    forms = {word: it for word, it in best.items() if counts[it] >= dominance * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return {
+        word: (forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    }
+
+
+def jaccard_links(docs, width, percent):
+    """Each document's set size, component, number of links and greatest linked similarity."""
+    sets = {doc["doc_id"]: shingles(words(doc["text"], fold=True), width) for doc in docs}
+    groups, links = {no: {no} for no in sets}, {no: [] for no in sets}
+    for (a, left), (b, right) in combinations(sets.items(), 2):
+        common = len(left & right)
+        if common and 100 * common >= percent * (united := len(left) + len(right) - common):
+            links[a].append(common / united)
+            links[b].append(common / united)
+            if b not in groups[a]:
+                merged = groups[a] | groups[b]
+                groups.update(dict.fromkeys(merged, merged))
+    return {
+        no: (len(sets[no]), min(groups[no]), len(found), max(found, default=0))
+        for no, found in links.items()
+    }
+
+
+def best_matches(docs, items, k=10):
+    """Rows of item, rank, document and score, from scoring every document for every item."""
+    counted = [(doc["doc_id"], Counter(terms(doc["text"]))) for doc in docs if terms(doc["text"])]
+    holders = Counter(term for _, counts in counted for term in counts)
+    n_docs, n_terms, found = len(counted), sum(counts.total() for _, counts in counted), []
+    norms = [10 + 90 * counts.total() * n_docs // n_terms for _, counts in counted]
+    for item in items:
+        weights = {
+            term: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holders[term] + 1)))
+            for term in terms(item["text"])
+        }
+        ranking = []
+        for (doc_id, counts), norm in zip(counted, norms):
+            score = sum(
+                weight * (10**9 * counts[term] // (1000 * counts[term] + 8 * norm))
+                for term, weight in weights.items()
+            )
+            ranking += [(-score, doc_id is None, doc_id)] * (score > 0)
+        for rank, (deficit, _, doc_id) in enumerate(sorted(ranking)[:k], 1):
+            found.append((item["item_id"], rank, doc_id, -deficit))
+    return found
