@@ -2,8 +2,7 @@
 
 Follows Hochreiter and Schmidhuber (1997), with the forget gate of Gers et al. (2000). A layer is
 one matrix over its input, its previous output and a one, with rows for the input, forget, cell
-and output gates. Signals are shaped (models, units, samples): several small models go through
-each NumPy call together, which would otherwise cost more than its arithmetic.
+and output gates. Signals are shaped (units, samples).
 """
 
 from __future__ import annotations
@@ -12,123 +11,150 @@ from collections.abc import Sequence
 
 import numpy as np
 
-# Both activations come from one exponential: tanh(a) is 2 * sigmoid(2 * a) - 1.
-_GATE_EXPONENTS = (-1, -1, -2, -1)
+# One tanh serves all four gates, since sigmoid(a) is (tanh(a / 2) + 1) / 2.
+_GATE_FACTORS = (0.5, 0.5, 1, 0.5)
 
-
-def _logistic(exponent: np.ndarray, height: int = 1) -> None:
-    np.exp(exponent, out=exponent)
-    exponent += 1
-    np.divide(height, exponent, out=exponent)
+# Predictions are made for so many units times samples at once, which keeps them in the cache.
+_CELLS_AT_ONCE = 1 << 14
 
 
 class _Step:
     """A layer's values at one step. They are reused, since allocating them costs a third extra."""
 
     def __init__(self, layer: np.ndarray, samples: int):
-        models, gate_rows, width = layer.shape
-        self.units = gate_rows // 4
-        self.operands = np.ones((models, width, samples), layer.dtype)
-        self.inputs, self.last_output, _ = np.split(self.operands, [-self.units - 1, -1], axis=1)
-        self.gates = np.empty((models, gate_rows, samples), layer.dtype)
-        self.admit, self.forget, self.proposal, self.release = np.split(self.gates, 4, axis=1)
-        states = np.zeros((4, models, self.units, samples), layer.dtype)
-        self.kept, self.cell, self.squashed, self.output = states
-
-    def forward(self, exponents: np.ndarray, inputs: np.ndarray, last: _Step | None) -> np.ndarray:
-        """The layer's output, given its ``_exponents`` and the step before, which may be itself."""
+        units = len(layer) // 4
+        self.operands = np.ones((layer.shape[1], samples), layer.dtype)
+        self.inputs, self.last_output = self.operands[: -units - 1], self.operands[-units - 1 : -1]
+        self.gates = np.empty((4 * units, samples), layer.dtype)
+        self.admit, self.forget, self.proposal, self.release = self.gates.reshape(4, units, -1)
+        self._sigmoids = self.gates[: 2 * units], self.release
+        states = np.zeros((5, units, samples), layer.dtype)
+        self.admitted, self.kept, self.cell, self.squashed, self.output = states
+
+    def forward(self, halved: np.ndarray, inputs: np.ndarray, last: _Step | None) -> np.ndarray:
+        """The layer's output, given its ``_halved`` form and the step before, or itself."""
         self.inputs[:] = inputs
         self.last_output[:] = last.output if last else 0
-        _logistic(np.matmul(exponents, self.operands, out=self.gates))
-        self.proposal *= 2
-        self.proposal -= 1
+        np.tanh(np.matmul(halved, self.operands, out=self.gates), out=self.gates)
+        for sigmoid in self._sigmoids:
+            sigmoid += 1
+            sigmoid *= 0.5
         np.multiply(self.forget, last.cell if last else 0, out=self.kept)
-        np.multiply(self.admit, self.proposal, out=self.cell)
-        self.cell += self.kept
-        _logistic(np.multiply(self.cell, -2, out=self.squashed), height=2)
-        self.squashed -= 1
+        np.multiply(self.admit, self.proposal, out=self.admitted)
+        np.tanh(np.add(self.admitted, self.kept, out=self.cell), out=self.squashed)
         return np.multiply(self.release, self.squashed, out=self.output)
 
-    def backward(self, to_output: np.ndarray, to_cell: np.ndarray) -> np.ndarray:
-        """The gradient of the gates. Turns ``to_cell`` from the next step's into this one's."""
-        to_cell += to_output * (self.release - self.output * self.squashed)
-        admitted = self.admit * self.proposal
-        to_gates = (
-            to_cell * (admitted - admitted * self.admit),
-            to_cell * (self.kept - self.kept * self.forget),
-            to_cell * (self.admit - admitted * self.proposal),
-            to_output * (self.output - self.output * self.release),
-        )
+    def backward(self, to_output: np.ndarray, to_cell: np.ndarray, to_gates: np.ndarray) -> None:
+        """Fill in ``to_gates``, and turn ``to_cell`` from the next step's into this one's."""
+
+        def slope(into: np.ndarray, upstream, whole, part, factor) -> np.ndarray:
+            np.subtract(whole, np.multiply(part, factor, out=into), out=into)
+            return np.multiply(into, upstream, out=into)
+
+        to_admit, to_forget, to_proposal, to_release = to_gates.reshape(4, *to_cell.shape)
+        to_cell += slope(to_release, to_output, self.release, self.output, self.squashed)
+        slope(to_admit, to_cell, self.admitted, self.admitted, self.admit)
+        slope(to_forget, to_cell, self.kept, self.kept, self.forget)
+        slope(to_proposal, to_cell, self.admit, self.admitted, self.proposal)
+        slope(to_release, to_output, self.output, self.output, self.release)
         to_cell *= self.forget
-        return np.concatenate(to_gates, axis=1)
 
 
-def _exponents(layer: np.ndarray) -> np.ndarray:
-    factors = np.repeat(_GATE_EXPONENTS, layer.shape[1] // 4).astype(layer.dtype)
-    return layer * factors[:, None]
+def _halved(layer: np.ndarray) -> np.ndarray:
+    return layer * np.repeat(_GATE_FACTORS, len(layer) // 4).astype(layer.dtype)[:, None]
 
 
-@np.errstate(over="ignore")
 def predict(layers: Sequence[np.ndarray], head: np.ndarray, histories: np.ndarray) -> np.ndarray:
     """One model's labels for histories shaped (samples, steps, features), without dropout."""
-    stack = [(_exponents(layer[None]), _Step(layer[None], len(histories))) for layer in layers]
-    for signal in np.ascontiguousarray(histories.transpose(1, 2, 0)):
-        for exponents, step in stack:
-            signal = step.forward(exponents, signal, last=step)
-    return (head[:, :-1] @ signal[0] + head[:, -1:]).T
+    labels = np.empty((len(histories), len(head)), head.dtype)
+    halved, at_once = list(map(_halved, layers)), max(_CELLS_AT_ONCE // (head.shape[1] - 1), 1)
+    for start in range(0, len(histories), at_once):
+        some = histories[start : start + at_once]
+        steps = [_Step(layer, len(some)) for layer in layers]
+        for signal in np.ascontiguousarray(some.transpose(1, 2, 0)):
+            for layer, step in zip(halved, steps):
+                signal = step.forward(layer, signal, last=step)
+        labels[start : start + at_once] = (head[:, :-1] @ signal + head[:, -1:]).T
+    return labels
+
+
+class _Unrolled:
+    """One layer over all steps of a batch, with the gradients that flow back through it."""
+
+    def __init__(self, layer: np.ndarray, samples: int, length: int):
+        self._layer = layer
+        self._steps = [_Step(layer, samples) for _ in range(length)]
+        self._to_gates, self._share = np.empty_like(self._steps[0].gates), np.empty_like(layer)
+
+    def forward(self, signals: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """The outputs of all steps. Also clears the gradients."""
+        halved, first = _halved(self._layer), self._steps[0]
+        self.gradient = np.zeros_like(self._layer)
+        self._to_output, self._to_cell = np.zeros_like(first.cell), np.zeros_like(first.cell)
+        walk = zip(self._steps, signals, [None, *self._steps])
+        return [step.forward(halved, signal, last) for step, signal, last in walk]
+
+    def backward(self, at: int, from_above: np.ndarray | int) -> np.ndarray:
+        """Add a step's share to the gradient, and give the gradient of its input."""
+        step, units = self._steps[at], len(self._to_cell)
+        step.backward(self._to_output + from_above, self._to_cell, self._to_gates)
+        self.gradient += np.matmul(self._to_gates, step.operands.T, out=self._share)
+        to_operands = self._layer[:, :-1].T @ self._to_gates
+        self._to_output = to_operands[-units:]
+        return to_operands[:-units]
+
+    def carried(self) -> float:
+        """The greatest gradient on its way to earlier steps."""
+        return max(np.abs(self._to_output).max(), np.abs(self._to_cell).max())
 
 
 class Backpropagation:
-    """Gradients for some models of one shape. ``matrices`` are their layers and then their head."""
+    """Gradients for one model. ``matrices`` are its layers and then its head."""
 
-    def __init__(self, matrices: Sequence[np.ndarray], dropouts: np.ndarray):
+    def __init__(self, matrices: Sequence[np.ndarray], dropout: float):
         *self._layers, self._head = matrices
-        self._rates = dropouts.astype(self._head.dtype)[:, None, None]
+        self._dropout = dropout
         self._shape = None
-        self._steps: list[list[_Step]] = []
+        self._unrolled: list[_Unrolled] = []
 
-    @np.errstate(over="ignore")
     def __call__(
         self, histories: np.ndarray, labels: np.ndarray, random: np.random.Generator
-    ) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each model's mean squared error on a batch, and its gradient for each matrix."""
+    ) -> tuple[float, list[np.ndarray]]:
+        """The mean squared error on a batch, and its gradient for each matrix."""
         last, masks = self._forward(histories, random)
-        weights, bias = self._head[:, :, :-1], self._head[:, :, -1:]
+        weights, bias = self._head[:, :-1], self._head[:, -1:]
         miss = weights @ last + bias - labels.T
         slope = miss * (2 / labels.size)
-        to_head = np.dstack([slope @ last.mT, slope.sum(axis=2)])
-        to_layers = self._backward(weights.mT @ slope, masks)
-        return np.square(miss).mean(axis=(1, 2)), [*to_layers, to_head]
+        self._backward(weights.T @ slope, masks)
+        to_head = np.column_stack([slope @ last.T, slope.sum(axis=1)])
+        return float(np.square(miss).mean()), [*(it.gradient for it in self._unrolled), to_head]
 
     def _forward(self, histories: np.ndarray, random: np.random.Generator) -> tuple:
         """The head's input, and each layer's dropout masks for the steps whose output is used."""
-        samples, length, _ = histories.shape
         if histories.shape != self._shape:
             self._shape = histories.shape
-            self._steps = [[_Step(layer, samples) for _ in range(length)] for layer in self._layers]
+            self._unrolled = [_Unrolled(layer, *histories.shape[:2]) for layer in self._layers]
         signals, masks = histories.transpose(1, 2, 0), []
-        for layer, steps in zip(self._layers, self._steps):
-            exponents = _exponents(layer)
-            for step, signal, last in zip(steps, signals, [None, *steps]):
-                step.forward(exponents, signal, last)
-            used = steps[-1:] if layer is self._layers[-1] else steps
-            draws = random.random((len(used), 1, steps[0].units, samples), np.float32)
-            masks.append((draws >= self._rates) / (1 - self._rates))
-            signals = map(np.multiply, [step.output for step in used], masks[-1])
+        gain = self._head.dtype.type(1 / (1 - self._dropout))
+        for layer in self._unrolled:
+            used = layer.forward(signals)[-1 if layer is self._unrolled[-1] else 0 :]
+            size = len(used) * used[0].size
+            draws = random.bit_generator.random_raw(size // 4 + 1).view(np.uint16)[:size]
+            masks.append((draws >= round(self._dropout * 65536)).reshape(-1, *used[0].shape) * gain)
+            signals = map(np.multiply, used, masks[-1])
         return next(signals), masks
 
-    def _backward(self, to_last: np.ndarray, masks: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """The layers' gradients. Gradients pass down the layers with the latest step first."""
-        from_above, to_layers = [to_last], []
-        for layer, steps, mask in reversed(list(zip(self._layers, self._steps, masks))):
-            units, transposed = steps[0].units, np.ascontiguousarray(layer[:, :, :-1].mT)
-            upstream, from_above = map(np.multiply, from_above, mask[::-1]), []
-            to_layer, to_output, to_cell = np.zeros_like(layer), 0, np.zeros_like(steps[0].cell)
-            for step in reversed(steps):
-                to_gates = step.backward(to_output + next(upstream, 0), to_cell)
-                to_layer += to_gates @ step.operands.mT
-                to_operands = transposed @ to_gates
-                from_above.append(to_operands[:, :-units])
-                to_output = to_operands[:, -units:]
-            to_layers.insert(0, to_layer)
-        return to_layers
+    def _backward(self, to_last: np.ndarray, masks: Sequence[np.ndarray]) -> None:
+        """Go back through the steps until the gradient has faded below the rounding of its sum.
+
+        Beyond that it would only sink into subnormal numbers, which processors are very slow with.
+        """
+        greatest, rounding = 0.0, np.finfo(to_last.dtype).eps
+        for back in range(1, self._shape[1] + 1):
+            signal = to_last
+            for layer, mask in zip(reversed(self._unrolled), reversed(masks)):
+                signal = layer.backward(-back, signal * mask[-back] if back <= len(mask) else 0)
+            if back % 3 == 1:
+                carried = max(layer.carried() for layer in self._unrolled)
+                if carried <= rounding * (greatest := max(greatest, carried)):
+                    return

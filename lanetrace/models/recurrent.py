@@ -1,13 +1,12 @@
 """Data-parallel training of recurrent forecasters.
 
-The samples are dealt once into stored shards, which an epoch visits in a seeded order. For each
-shard, the models' states are broadcast and every batch is split among some tasks. A task runs Adam
-(Kingma and Ba, 2015) on its part of each batch, and Spark then averages the states (Stich, 2019).
-So a model takes one step for each batch, however many samples and tasks there are. Larger batches
-and more models keep more tasks busy.
-
-Shards, batch order and dropout depend on the schedule and the epoch alone. So a retried task, a
-resumed run and a cluster of another size all give the same model.
+An epoch is a few rounds. In each, the model's state is broadcast, many tasks each run Adam (Kingma
+and Ba, 2015) over a shard of their own, and Spark averages their states in a tree (Stich, 2019).
+``Schedule`` says how many rounds and tasks there are. Samples are shuffled once, when they are
+dealt; after that only states travel.
+
+Shards, batch order and dropout depend on the data, the schedule and the epoch alone. So a retried
+task, a resumed run and a cluster of another size all give the same model.
 """
 
 from __future__ import annotations
@@ -15,10 +14,9 @@ from __future__ import annotations
 import io
 import json
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from itertools import product
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,45 +24,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanetrace.concurrency import side_by_side
 from lanetrace.functions.numbers import fingerprint
 from lanetrace.models import lstm
 from lanetrace.models.batches import SampleBatch, block_columns
+from lanetrace.models.shards import Layout, Schedule, Shards
 from lanetrace.operators.samples import Samples
 from lanetrace.session import checkpoint_measured, ship_package
 from lanetrace.sources.files import Journal
-from lanetrace.workspace import Workspace
 
 # Adam's decay rates and its guard against dividing by zero.
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
 
-# Models train side by side in a task while one step of them all has at most this many cells.
-_STACK_CELLS = 6144
-
-# The most states that one task adds up.
-_FAN_IN = 32
-
-_OUTCOMES = "model int, worker int, vector binary"
-
-
-@dataclass(frozen=True)
-class Schedule:
-    """How training is shared among tasks.
-
-    States are averaged after each shard of about ``shard_samples`` samples, which should be several
-    batches. A task takes at most ``worker_batch`` samples of a batch.
-    """
-
-    seed: int = 42
-    shard_samples: int = 8192
-    worker_batch: int = 80
-
-    def __post_init__(self):
-        if min(self.shard_samples, self.worker_batch) < 1:
-            raise ValueError(f"cannot train with {self}")
+# The most states that one task, or the driver, averages.
+_FAN_IN = 16
 
-    def workers(self, batch_size: int) -> int:
-        """The number of tasks that share a batch."""
-        return math.ceil(batch_size / self.worker_batch)
+_OUTCOMES = "lane bigint, tallies array<double>, state binary"
 
 
 @dataclass(frozen=True)
@@ -124,7 +99,6 @@ class _Problem:
     their offset and scale. ``scales`` has the mean and deviation of each feature and label.
     """
 
-    key: str
     history: int
     horizon: int
     features: tuple[str, ...]
@@ -148,10 +122,31 @@ class _Problem:
         return [*layers, (len(self.labels), units + 1)]
 
     def matrices(self, weights: np.ndarray, units: int) -> list[np.ndarray]:
-        """Views of flat weights, of one model or of several, as the layers and the head."""
+        """Views of flat weights as the layers and the head."""
         shapes = self.shapes(units)
-        parts = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes[:-1]]), axis=-1)
-        return [part.reshape(*weights.shape[:-1], *shape) for part, shape in zip(parts, shapes)]
+        parts = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
+        return [part.reshape(shape) for part, shape in zip(parts, shapes)]
+
+
+class _Outcome(NamedTuple):
+    """A state, and the samples and summed loss of all batches and the last one that led to it."""
+
+    tallies: np.ndarray
+    state: np.ndarray
+
+    @classmethod
+    def averaged(cls, rows: pa.Table) -> _Outcome:
+        """The mean of some lanes' states by their samples, always added up in the same order."""
+        rows = rows.sort_by("lane")
+        tallies = np.array(rows["tallies"].to_pylist())
+        shares = tallies[:, 0] / tallies[:, 0].sum()
+        states = (np.frombuffer(state.as_buffer(), np.float32) for state in rows["state"])
+        mean = sum(share * state for share, state in zip(shares, states))
+        return cls(tallies.sum(axis=0), mean.astype(np.float32).reshape(3, -1))
+
+    def to_arrow(self, lane: int) -> pa.Table:
+        row = {"lane": lane, "tallies": self.tallies, "state": self.state.tobytes()}
+        return pa.Table.from_pylist([row])
 
 
 @dataclass
@@ -200,13 +195,34 @@ class Training:
         below_cutoff = cutoff is not None and any(e.last_batch_loss < cutoff for e in self.losses)
         return below_cutoff or len(self.losses) >= self.settings.epochs
 
-    def advance(self, totals: np.ndarray, epoch: int) -> None:
-        """Take over the sum of the vectors that ``_train_part`` gave for a shard."""
-        n_samples, loss, n_last, last_loss = totals[:4].tolist()
-        if not np.isfinite(totals).all():
+    def descend(
+        self, batches: Iterable[tuple[np.ndarray, np.ndarray]], random: np.random.Generator
+    ) -> _Outcome:
+        """Where one Adam step for each batch of histories and labels leads from this state."""
+        weights, momentum, power = state = self.state.copy()
+        matrices = self.problem.matrices(weights, self.settings.units)
+        backpropagate = lstm.Backpropagation(matrices, self.settings.dropout)
+        input_means, input_deviations = self.problem.input_scales
+        label_means, label_deviation = self.problem.label_scales
+        tallies = np.zeros((2, 2))
+        for step, (histories, labels) in enumerate(batches, self.steps + 1):
+            inputs = (histories - input_means) / input_deviations
+            loss, parts = backpropagate(inputs, (labels - label_means) / label_deviation, random)
+            gradient = np.concatenate(parts, axis=None)
+            momentum += (1 - _BETA_1) * (gradient - momentum)
+            power += (1 - _BETA_2) * (gradient**2 - power)
+            spread = np.sqrt(power / (1 - _BETA_2**step)) + _EPSILON
+            weights -= self.settings.learning_rate / (1 - _BETA_1**step) * momentum / spread
+            tallies[1] = len(labels), len(labels) * loss * float(label_deviation) ** 2
+            tallies[0] += tallies[1]
+        return _Outcome(tallies.ravel(), state)
+
+    def advance(self, outcome: _Outcome, epoch: int, steps: int) -> None:
+        """Take over the outcome of some more ``steps`` of an epoch."""
+        if not all(np.isfinite(part).all() for part in outcome):
             raise ValueError(f"{self.settings.name} diverged, or the samples have missing values")
-        self.state = (totals[4:] / n_samples).astype(np.float32).reshape(self.state.shape)
-        self.steps += math.ceil(n_samples / self.settings.batch_size)
+        n_samples, loss, n_last, last_loss = outcome.tallies.tolist()
+        self.state, self.steps = outcome.state, self.steps + steps
         if len(self.losses) == epoch:
             so_far = self.losses.pop()
             n_samples, loss = n_samples + so_far.n_samples, loss + so_far.loss * so_far.n_samples
@@ -225,100 +241,49 @@ class Training:
         return json.dumps([asdict(self.problem), asdict(settings)])
 
 
-def _train_part(
-    stack: Sequence[Training], blocks: pa.RecordBatch, visit: tuple[int, int], worker: int
-) -> np.ndarray:
-    """Run Adam over one worker's part of a shard. Gives each model's tallies and weighted state."""
-    problem, settings = stack[0].problem, stack[0].settings
-    batch = SampleBatch(blocks, problem.features)
-    seed, workers = problem.schedule.seed, problem.schedule.workers(settings.batch_size)
-    order = np.random.default_rng([seed, *visit]).permutation(len(batch))
-    batches = np.array_split(order, math.ceil(len(order) / settings.batch_size))
-    random = np.random.default_rng([seed, *visit, worker + 1])
-
-    state = np.stack([training.state for training in stack])
-    weights, momentum, power = state.swapaxes(0, 1)
-    rates = np.array([[training.settings.learning_rate] for training in stack], np.float32)
-    dropouts = np.array([training.settings.dropout for training in stack])
-    backpropagate = lstm.Backpropagation(problem.matrices(weights, settings.units), dropouts)
-    input_means, input_deviations = problem.input_scales
-    label_means, label_deviation = problem.label_scales
-    step, size, total_loss = stack[0].steps, 0, np.zeros(len(stack))
-    for whole in batches:
-        chosen, loss = whole[worker::workers], 0
-        if not len(chosen):
-            continue
-        histories = (batch.histories(chosen, problem.history) - input_means) / input_deviations
-        truth = batch.labels(chosen, problem.horizon, problem.labels)
-        labels = (truth - label_means) / label_deviation
-        loss, parts = backpropagate(histories, labels, random)
-        loss *= label_deviation**2
-        gradient = np.hstack([part.reshape(len(stack), -1) for part in parts])
-        step += 1
-        momentum += (1 - _BETA_1) * (gradient - momentum)
-        power += (1 - _BETA_2) * (gradient**2 - power)
-        spread = np.sqrt(power / (1 - _BETA_2**step)) + _EPSILON
-        weights -= rates * momentum / (1 - _BETA_1**step) / spread
-        size, total_loss = size + len(chosen), total_loss + loss * len(chosen)
-
-    tallies = size, total_loss, len(chosen), loss * len(chosen)
-    weighted = state.reshape(len(stack), -1).astype(np.float64) * size
-    return np.column_stack([*np.broadcast_arrays(*tallies), weighted])
-
-
-def _jobs(trainings: Sequence[Training]) -> list[tuple[list[int], int]]:
-    """What each task does: the models that go through its batches side by side, and its part."""
-    alike, jobs = defaultdict(list), []
-    for no, training in enumerate(trainings):
-        alike[training.settings.batch_size, training.settings.units].append(no)
-    for (batch_size, units), models in sorted(alike.items()):
-        workers = trainings[0].problem.schedule.workers(batch_size)
-        count = math.ceil(len(models) / max(_STACK_CELLS * workers // (units * batch_size), 1))
-        jobs += product((models[no::count] for no in range(count)), range(workers))
-    return jobs
-
-
-def _add_outcomes(outcomes: pa.Table) -> pa.Table:
-    in_order = outcomes.sort_by("worker")
-    total = sum(np.frombuffer(vector.as_buffer()) for vector in in_order["vector"])
-    return in_order.slice(0, 1).set_column(2, "vector", pa.array([total.tobytes()]))
-
-
-def _run_shard(shard: DataFrame, trainings: Sequence[Training], visit: tuple[int, int]) -> None:
-    """Advance the models over one shard, a row of ``blocks``. A visit is an epoch and a shard."""
-    jobs, shared = _jobs(trainings), shard.sparkSession.sparkContext.broadcast(trainings)
+def _run_round(
+    shards: DataFrame, training: Training, layout: Layout, visit: tuple[int, int]
+) -> pa.Table:
+    """Train on each partition of ``shards``, and average until few enough outcomes are left."""
+    problem, shared = training.problem, shards.sparkSession.sparkContext.broadcast(training)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for job, blocks in (row for batch in batches for row in zip(*batch.columns)):
-            models, worker = jobs[job.as_py()]
-            stack = [shared.value[no] for no in models]
-            blocks = pa.RecordBatch.from_struct_array(blocks.values)
-            vectors = [vector.tobytes() for vector in _train_part(stack, blocks, visit, worker)]
-            about = np.int32([models, [worker] * len(models)])
-            yield pa.record_batch([*about, vectors], ["model", "worker", "vector"])
-
-    copies = shard.selectExpr(f"explode(sequence(0, {len(jobs) - 1})) AS job", "blocks")
-    outcomes = copies.repartitionById(len(jobs), "job").mapInArrow(train, _OUTCOMES)
-    added = 1
-    while added <= max(worker for _, worker in jobs):
-        added *= _FAN_IN
-        branches = outcomes.groupBy("model", F.expr(f"worker div {added}"))
-        outcomes = branches.applyInArrow(lambda part: _add_outcomes(part), _OUTCOMES)
-    totals = outcomes.toArrow()
-    shared.destroy()
-    for no, vector in zip(totals["model"].to_pylist(), totals["vector"]):
-        trainings[no].advance(np.frombuffer(vector.as_buffer()), epoch=visit[0])
-
-
-def _run_epoch(shards: DataFrame, numbers: Sequence[int], trainings: Sequence[Training]) -> None:
-    epoch, seed = len(trainings[0].losses) + 1, trainings[0].problem.schedule.seed
-    for number in np.random.default_rng([seed, epoch]).permutation(numbers).tolist():
-        _run_shard(shards.where(f"shard = {number}"), trainings, (epoch, number))
+        if not (batches := list(batches)):
+            return
+        pieces = pa.Table.from_batches(batches).sort_by("_number")
+        lane, shard = pieces["_lane"][0].as_py(), SampleBatch(pieces, problem.features)
+        random = np.random.default_rng([problem.schedule.seed, *visit, lane])
+        order = np.array_split(random.permutation(len(shard)), min(layout.steps, len(shard)))
+        histories = (shard.histories(chosen, problem.history) for chosen in order)
+        labels = (shard.labels(chosen, problem.horizon, problem.labels) for chosen in order)
+        yield from shared.value.descend(zip(histories, labels), random).to_arrow(lane).to_batches()
+
+    def average(branch: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return _Outcome.averaged(rows).to_arrow(branch[0].as_py())
+
+    outcomes, count = shards.mapInArrow(train, _OUTCOMES), layout.lanes
+    while count > _FAN_IN:
+        count = math.ceil(count / _FAN_IN)
+        branches = outcomes.withColumn("branch", F.expr(f"int(lane div {_FAN_IN})"))
+        branches = branches.repartitionById(count, "branch").groupBy("branch")
+        outcomes = branches.applyInArrow(average, _OUTCOMES)
+    try:
+        return outcomes.toArrow()
+    finally:
+        shared.destroy()
+
+
+def _run_epoch(shards: Shards, training: Training, layout: Layout) -> None:
+    epoch, seed = len(training.losses) + 1, training.problem.schedule.seed
+    for number in np.random.default_rng([seed, epoch]).permutation(layout.rounds).tolist():
+        if outcomes := _run_round(shards.of(layout)[number], training, layout, (epoch, number)):
+            training.advance(_Outcome.averaged(outcomes), epoch, layout.steps)
 
 
 def _power_sum(column: str, power: int) -> str:
     """The SQL that adds up a power of the values in a block column."""
-    return f"sum(aggregate({column}, 0D, (total, v) -> total + coalesce(pow(v, {power}), 0)))"
+    per_block = f"aggregate({column}, 0D, (total, v) -> total + coalesce(pow(v, {power}), 0))"
+    return f"coalesce(sum({per_block}), 0)"
 
 
 def _scale(count: float, total: float, squares: float) -> tuple[float, float]:
@@ -329,6 +294,54 @@ def _scale(count: float, total: float, squares: float) -> tuple[float, float]:
     return float(f"{mean:.6g}"), 1.0 if is_constant else float(f"{deviation:.2g}")
 
 
+class RecurrentTrainer:
+    """Samples that are measured and dealt once, for any number of models and threads."""
+
+    def __init__(self, samples: Samples, folder: str, schedule: Schedule = Schedule()):
+        self._spark, self._folder = samples.blocks.sparkSession, folder
+        ship_package(self._spark)
+        columns = [samples.key, "own_from", *block_columns(samples)]
+        values = list(dict.fromkeys([*samples.features, *samples.labels]))
+        blocks, measured = checkpoint_measured(
+            samples.blocks.select(*columns).where("size(anchors) > 0"),
+            n_blocks="count(*)",
+            n_samples="coalesce(sum(size(anchors)), 0)",
+            content=fingerprint(*columns),
+            **{f"{name}_{n}": _power_sum(name, n) for name in values for n in range(3)},
+        )
+        self._n_samples = measured["n_samples"]
+        saved = replace(samples, blocks=blocks)
+        self._shards = Shards(saved, measured["n_blocks"], self._n_samples, schedule)
+        self._problem = _Problem(
+            history=samples.history,
+            horizon=samples.horizon,
+            features=samples.features,
+            labels=samples.labels,
+            fingerprint=measured["content"],
+            schedule=schedule,
+            scales={name: _scale(*(measured[f"{name}_{n}"] for n in range(3))) for name in values},
+        )
+
+    def train(
+        self, name: str, settings: RecurrentSettings, pause_after: int | None = None
+    ) -> Training | None:
+        """Train one model on all samples. None without samples.
+
+        Its state and losses are saved in the folder after every epoch, and a later call goes on
+        from there. ``pause_after`` ends this call after that epoch.
+        """
+        if not self._n_samples:
+            return None
+        journal = Journal(self._spark, f"{self._folder}/{name}", "npz")
+        training = Training.start(self._problem, settings, journal.newest()[1])
+        layout = self._problem.schedule.layout(self._n_samples, settings.batch_size)
+        last_epoch = settings.epochs if pause_after is None else pause_after
+        while not training.finished and len(training.losses) < last_epoch:
+            _run_epoch(self._shards, training, layout)
+            journal.add(len(training.losses), training.to_bytes())
+        return training
+
+
 def train_recurrent(
     samples: Samples,
     models: Mapping[str, RecurrentSettings],
@@ -336,55 +349,37 @@ def train_recurrent(
     schedule: Schedule = Schedule(),
     pause_after: int | None = None,
 ) -> dict[str, Training]:
-    """Train the named models on all samples. They share their passes over them.
+    """``RecurrentTrainer.train`` for the named models, side by side. Empty without samples."""
+    trainer = RecurrentTrainer(samples, folder, schedule)
+    jobs = {name: partial(trainer.train, name, it, pause_after) for name, it in models.items()}
+    return {name: it for name, it in side_by_side(samples.blocks.sparkSession, jobs).items() if it}
+
+
+class SmallNetwork:
+    """A recurrent plug-in estimator, for fitting a network of its own to each batch of tracks."""
+
+    def __init__(self, settings: RecurrentSettings = RecurrentSettings(), seed: int = 42):
+        self.settings, self.seed = settings, seed
+
+    def fit(self, histories: np.ndarray, labels: np.ndarray) -> None:
+        """Train on histories shaped (samples, steps, features), and keep the ``losses``."""
+        inputs = {f"input_{no}": it for no, it in enumerate(histories.T)}
+        outputs = {f"label_{no}": it for no, it in enumerate(labels.T)}
+        scales = {
+            name: _scale(*(np.sum(values.astype(float) ** n) for n in range(3)))
+            for name, values in (inputs | outputs).items()
+        }
+        shape = histories.shape[1], 1, tuple(inputs), tuple(outputs)
+        problem = _Problem(*shape, "", Schedule(self.seed), scales)
+        training = Training.start(problem, self.settings, None)
+        random = np.random.default_rng(self.seed)
+        steps = math.ceil(len(labels) / self.settings.batch_size)
+        while not training.finished:
+            order = np.array_split(random.permutation(len(labels)), steps)
+            outcome = training.descend(((histories[it], labels[it]) for it in order), random)
+            training.advance(outcome, len(training.losses) + 1, steps)
+        self.model, self.losses = training.model, training.losses
 
-    Each model's state and losses are saved under ``folder`` after every epoch, and a later call
-    goes on from there. ``pause_after`` ends this call after that epoch. Without samples nothing
-    is trained or returned.
-    """
-    spark = samples.blocks.sparkSession
-    columns = [samples.key, "own_from", *block_columns(samples)]
-    values = list(dict.fromkeys([*samples.features, *samples.labels]))
-    blocks, measured = checkpoint_measured(
-        samples.blocks.select(*columns).where("size(anchors) > 0"),
-        n_samples="coalesce(sum(size(anchors)), 0)",
-        content=fingerprint(*columns),
-        **{f"{name}_{power}": _power_sum(name, power) for name in values for power in range(3)},
-    )
-    if not measured["n_samples"]:
-        return {}
-    ship_package(spark)
-    problem = _Problem(
-        key=samples.key,
-        history=samples.history,
-        horizon=samples.horizon,
-        features=samples.features,
-        labels=samples.labels,
-        fingerprint=measured["content"],
-        schedule=schedule,
-        scales={name: _scale(*(measured[f"{name}_{n}"] for n in range(3))) for name in values},
-    )
-    journals = {name: Journal(spark, f"{folder}/{name}", "npz") for name in models}
-    trainings = {
-        name: Training.start(problem, settings, journals[name].newest()[1])
-        for name, settings in models.items()
-    }
-
-    def is_due(training: Training) -> bool:
-        paused = pause_after is not None and len(training.losses) >= pause_after
-        return not (training.finished or paused)
-
-    n_shards = math.ceil(measured["n_samples"] / schedule.shard_samples)
-    shard = f"pmod(xxhash64({schedule.seed}L, {samples.key}, own_from), {n_shards}) AS shard"
-    packed = f"sort_array(collect_list(struct({', '.join(columns)}))) AS blocks"
-    with Workspace(spark) as workspace:
-        dealt = blocks.selectExpr("*", shard).repartitionByRange("shard").groupBy("shard")
-        shards = workspace.store(dealt.agg(F.expr(packed)).sortWithinPartitions("shard"))
-        numbers = np.sort(shards.select("shard").toArrow()["shard"])
-        while due := {name: it for name, it in trainings.items() if is_due(it)}:
-            done = min(len(training.losses) for training in due.values())
-            due = {name: it for name, it in due.items() if len(it.losses) == done}
-            _run_epoch(shards, numbers, list(due.values()))
-            for name, training in due.items():
-                journals[name].add(done + 1, training.to_bytes())
-    return trainings
+    def predict(self, histories: np.ndarray) -> np.ndarray:
+        """The labels of some histories, without dropout."""
+        return self.model.predict(histories)

@@ -23,7 +23,7 @@ TEST_SHARE = 0.2
 _IDS_PER_SPLIT = 1 << 33
 
 
-def _rank(sizes: DataFrame, n_keys: int, key: str = KEY, *kept: str) -> DataFrame:
+def ranked_by_key(sizes: DataFrame, n_keys: int, key: str = KEY, *kept: str) -> DataFrame:
     """Add ``key_rank`` and ``row_offset`` as running sums within ranges of keys."""
     spark = sizes.sparkSession
     numbered = ("*", "spark_partition_id() AS _range")
@@ -59,7 +59,7 @@ def key_offsets(rows: DataFrame, row_filter: str = ALL_ROWS) -> DataFrame:
     """Each key's ``key_rank``, ``n_rows`` and ``row_offset`` in key order. Null comes first."""
     sizes = rows_per_key(rows.where(row_filter), KEY)
     sizes, measured = checkpoint_measured(sizes, n_keys="count(*)")
-    return _rank(sizes, measured["n_keys"])
+    return ranked_by_key(sizes, measured["n_keys"])
 
 
 def with_row_ids(combined: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def with_row_ids(combined: DataFrame) -> DataFrame:
         F.expr("min(file_row) AS _lowest"), F.expr("max(file_row) - min(file_row) + 1 AS n_rows")
     )
     spans, measured = checkpoint_measured(spans, n_files="count(*)")
-    shifts = _rank(spans, measured["n_files"], "path", "_lowest").selectExpr(
+    shifts = ranked_by_key(spans, measured["n_files"], "path", "_lowest").selectExpr(
         "path", "row_offset - _lowest + 1 AS _shift"
     )
     shifted = lookup(combined, shifts, "path")
@@ -158,7 +158,7 @@ def split_sizes(n_tracks: int, amount: float | None = None) -> tuple[int, int]:
 def holdout(tracks: Tracks, amount: float | None = None) -> DataFrame:
     """Each track's ``split``: the first keys are 'train', the next 'test', the rest 'unused'."""
     n_train, n_test = split_sizes(tracks.n_tracks, amount)
-    return _rank(tracks.sizes, tracks.n_tracks, tracks.key).selectExpr(
+    return ranked_by_key(tracks.sizes, tracks.n_tracks, tracks.key).selectExpr(
         tracks.key,
         "key_rank",
         f"""CASE WHEN key_rank < {n_train} THEN 'train'
