@@ -31,6 +31,6 @@ def numbers_in(variant: str) -> str:
     return f"CAST(filter({items}, item -> {is_number}) AS ARRAY<DOUBLE>)"
 
 
-def mean_of(numbers: str) -> str:
-    """The mean of an array of doubles; null if it is empty."""
-    return f"try_divide(aggregate({numbers}, 0D, (total, n) -> total + n), size({numbers}))"
+def total_of(numbers: str) -> str:
+    """The sum of an array of doubles."""
+    return f"aggregate({numbers}, 0D, (total, n) -> total + n)"

@@ -1,4 +1,8 @@
-"""Runs from earlier work: a table of weights files and a table of JSON reports about them."""
+"""Runs from earlier work: a table of weights files and a table of JSON reports about them.
+
+A long report comes in several rows with one ``report_id``. Each is a JSON object, and their lists
+together are the report's.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,12 @@ import logging
 from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from lanetrace.functions.fields import run_fields, run_name
-from lanetrace.functions.json_fields import json_object, mean_of, numbers_in
+from lanetrace.functions.json_fields import json_object, numbers_in, total_of
 from lanetrace.models.weights import SavedModel, from_weights
-from lanetrace.operators.joins import is_among
+from lanetrace.operators.joins import is_among, lookup
 from lanetrace.operators.samples import HISTORY, HORIZON
 
 log = logging.getLogger(__name__)
@@ -35,7 +40,7 @@ def runs(saved_models: DataFrame) -> DataFrame:
 
 
 def report_errors(reports: DataFrame) -> DataFrame:
-    """Each report's ``training_size`` and its three lists of errors, empty if unreadable."""
+    """Each row's ``training_size`` and its three lists of errors, empty if unreadable."""
     fields = reports.selectExpr("report_id", "file_name", f"inline(array({_REPORT}))")
     lists = ("training_error", "validation_error", "test_error")
     return fields.selectExpr(
@@ -60,14 +65,20 @@ def runs_with_metrics(
             raise FileNotFoundError(f"no saved model for {', '.join(sorted(missing))}")
     age = "row_number() OVER (PARTITION BY file_name ORDER BY saved_at DESC, report_id DESC)"
     readable = reports.where(f"endswith(file_name, '.json') AND {_IS_READABLE}")
-    metrics = report_errors(readable.selectExpr("*", f"{age} AS age").where("age = 1")).selectExpr(
-        r"regexp_replace(file_name, r'json\z', 'pt') AS file_name",
-        "report_id",
-        "training_size",
-        f"{mean_of('training_error')} AS training_mse",
-        f"{mean_of('validation_error')} AS validation_mse",
-        "bigint(size(test_error)) AS n_test",
-        f"{mean_of('test_error')} AS mean_test_error",
+    aged = readable.selectExpr("report_id", f"{age} AS age")
+    newest = lookup(reports, aged.where("age = 1").drop("age"), "report_id", "left_semi")
+
+    def mean(errors: str) -> str:
+        return f"try_divide(sum({total_of(errors)}), sum(size({errors})))"
+
+    of_weights = F.expr(r"regexp_replace(file_name, r'json\z', 'pt') AS file_name")
+    metrics = report_errors(newest).groupBy(of_weights, "report_id")
+    metrics = metrics.agg(
+        F.expr("max(training_size) AS training_size"),
+        F.expr(f"{mean('training_error')} AS training_mse"),
+        F.expr(f"{mean('validation_error')} AS validation_mse"),
+        F.expr("sum(size(test_error)) AS n_test"),
+        F.expr(f"{mean('test_error')} AS mean_test_error"),
     )
     return saved.join(metrics, "file_name", "left")
 
