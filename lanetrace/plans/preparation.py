@@ -70,9 +70,9 @@ def scan_captures(
     row_filter: str = ALL_ROWS,
 ) -> DataFrame:
     """``CaptureFolder.scan``, with the sources that give no rows listed at ``unreadable``."""
-    captures = CaptureFolder.open(spark, folder)
-    Table(spark, unreadable).replace(captures.unreadable(table))
-    return captures.scan(table, columns, row_filter)
+    rows, problems = CaptureFolder.open(spark, folder).scan_once(table, columns, row_filter)
+    Table(spark, unreadable).replace(problems)
+    return rows
 
 
 def stored_telemetry(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from lanetrace.queries.inputs import read_models
 from lanetrace.queries.preparation import FIXED_COLUMNS
 from lanetrace.schema import MOVEMENT_SCHEMA, TELEMETRY_SCHEMA
 from lanetrace.session import new_work_folder
-from lanetrace.sources.captures import PACKED_SCHEMA
+from lanetrace.sources.captures import PACKED_SCHEMA, decode_sources
 from lanetrace.sources.saved_runs import LINEAR_MODEL
 from lanetrace.sources.tables import read_table, small_table, table_path
 from lanetrace.streaming import forecasts, ingest, summaries
@@ -39,7 +39,8 @@ def _with_linear_model(
 
 
 def _arriving_captures(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, "capture_files"), PACKED_SCHEMA, f"{folder}/arrivals")
+    packed = table_path(data_dir, "capture_files")
+    return decode_sources(replay(spark, packed, PACKED_SCHEMA, f"{folder}/arrivals"))
 
 
 def stream_capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,37 +8,33 @@ files, and a damaged one is reported instead of stopping the job.
 from __future__ import annotations
 
 import logging
-import re
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lanetrace.functions.literals import quote
 from lanetrace.functions.numbers import fingerprint
+from lanetrace.operators.joins import lookup
 from lanetrace.schema import ALL_ROWS, MERGE_COLUMNS, TELEMETRY_TYPES
 from lanetrace.session import checkpoint, ship_package, spread, task_count
-from lanetrace.sources import files
+from lanetrace.sources import files, recordings, stores
+from lanetrace.sources.recordings import EARLIER_MERGE, PIECE_BYTES, TELEMETRY_TABLE, is_packed
 from lanetrace.sources.sqlite import USABLE, TableReader
-from lanetrace.sources.tables import small_table
+from lanetrace.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-TELEMETRY_TABLE = "champs"
-EARLIER_MERGE = "combined2.db"
-
 IS_DATABASE = "NOT contains(path, '/') AND endswith(path, '.db')"
 IS_SOURCE = f"{IS_DATABASE} AND path <> '{EARLIER_MERGE}'"
 IS_USABLE = f"state = '{USABLE}'"
 
-PIECE_BYTES = 128 << 20
-
 PACKED_SCHEMA = "path string, modified_at timestamp, size_bytes bigint, content binary"
-_HIDDEN = r"(?:^|/)[_.]|\._COPYING_(?:/|$)"
+_PROBLEMS = "path string, state string, reason string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _DECLARED = pa.list_(pa.struct([("column_name", pa.string()), ("declared_type", pa.string())]))
 _FINDINGS = pa.schema(
@@ -58,96 +54,65 @@ def telemetry_reader(
     return TableReader(table, dict(columns), tuple(required))
 
 
-def is_packed(folder: str) -> bool:
-    """Whether ``folder`` names a Parquet table of files and not a real folder."""
-    return folder.rstrip("/").endswith(".parquet")
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files of the folder, with paths relative to it."""
-    listed = _seen_by_spark(spark, folder, spark.read)
-    return listed if is_packed(folder) else listed.union(_overlooked(spark, folder))
-
-
-def arriving_files(spark: SparkSession, folder: str, job_path: str) -> DataFrame:
-    """The folder's files as a stream, for the job that keeps its progress at ``job_path``.
-
-    Sources that Spark overlooks are packed into the job's folder, once each, when this is called.
-    So a running job takes them in at its next start.
-    """
-    arriving = _seen_by_spark(spark, folder, spark.readStream)
-    if is_packed(folder):
-        return arriving
-    packed, new = f"{job_path}/overlooked", _overlooked(spark, folder).where(IS_SOURCE)
-    if files.exists(spark, packed):
-        new = new.join(spark.read.schema(PACKED_SCHEMA).parquet(packed), "path", "left_anti")
-    new.write.parquet(packed, mode="append")
-    return arriving.union(spark.readStream.schema(PACKED_SCHEMA).parquet(packed))
-
-
-def _seen_by_spark(spark: SparkSession, folder: str, reader) -> DataFrame:
+def _location(spark: SparkSession, folder: str) -> str | None:
+    """Where tasks find a folder, or None if only Spark's own readers can open it."""
     if not folder:
         raise ValueError("the folder of recordings is not set")
     if not files.exists(spark, folder):
         raise FileNotFoundError(folder)
+    location = files.qualified(spark, folder).rstrip("/")
+    return location if stores.is_reachable(location) else None
+
+
+def _read_by_spark(spark: SparkSession, folder: str, reader) -> DataFrame:
+    """The files of a folder with their ``content``, as Spark's own sources give them."""
     if is_packed(folder):
         return reader.schema(PACKED_SCHEMA).parquet(folder)
+    log.warning("only Spark can read %s, which skips empty files and names with _ or .", folder)
     listed = reader.schema(_BINARY_FILE_SCHEMA).load(folder, "binaryFile", recursiveFileLookup=True)
-    relative = listed.selectExpr(
+    return listed.selectExpr(
         f"substring(path, {len(files.qualified(spark, folder).rstrip('/')) + 2}) AS path",
         "modificationTime AS modified_at",
         "length AS size_bytes",
         "content",
     )
-    return relative.where((F.col("size_bytes") > 0) & ~F.col("path").rlike(_HIDDEN))
-
-
-def _overlooked(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark's file sources skip. Hadoop lists them, and tasks open them."""
-    root = files.qualified(spark, folder).rstrip("/")
-    skipped = [
-        (path, modified, size)
-        for path, modified, size in files.walk(spark, root)
-        if not size or re.search(_HIDDEN, path)
-    ]
-
-    @F.arrow_udf("binary")
-    def fetch(paths: pa.Array) -> pa.Array:
-        scheme, _, location = root.partition(":")
-        if scheme == "file":
-            system = fs.LocalFileSystem()
-        elif paths.null_count < len(paths):
-            system, location = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root))
-        contents = (
-            system.open_input_file(f"{location}/{path}").read() if path else b""
-            for path in paths.to_pylist()
-        )
-        return pa.array(contents, pa.binary())
 
-    listed = small_table(spark, skipped, "path string, modified_at timestamp, size_bytes bigint")
-    return listed.withColumn("content", fetch(F.when(F.col("size_bytes") > 0, F.col("path"))))
+
+def _schema(reader: TableReader, about_file: str = _PROBLEMS) -> str:
+    values = "".join(f", {quote(name)} {kind}" for name, kind in reader.columns.items())
+    return f"{about_file}, file_row bigint{values}"
+
+
+def arriving_recordings(spark: SparkSession, folder: str, job_path: str) -> DataFrame:
+    """A stream like ``decode_files``, for the job that keeps its progress at ``job_path``."""
+    location, reader = _location(spark, folder), telemetry_reader()
+    if is_packed(folder) or not location:
+        return decode_sources(_read_by_spark(spark, folder, spark.readStream))
+    recordings.register(spark)
+    return spark.readStream.schema(_schema(reader)).load(
+        location,
+        recordings.FORMAT,
+        required=",".join(reader.required),
+        minPartitions=spark.sparkContext.defaultParallelism,
+        progressPath=files.qualified(spark, f"{job_path}/listings"),
+    )
+
+
+def decode_sources(listing: DataFrame) -> DataFrame:
+    """``decode_files`` for the merged columns of the sources among files with their content."""
+    return decode_files(listing.where(IS_SOURCE).select("path", "content"), telemetry_reader())
 
 
 def decode_files(sources: DataFrame, reader: TableReader) -> DataFrame:
     """The rows of each usable file, and one row with the ``state`` and ``reason`` of any other."""
-    names = ["path", "state", "reason", "file_row", *reader.columns]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                reading = reader.read(file)
-                if reading.reason:
-                    log.warning("%s is skipped: %s", file["path"], reading.reason)
-                about = pa.array([file["path"], reading.state, reading.reason], pa.string())
-                no_values = [[pa.nulls(1, kind) for kind in reader.arrow_types]]
-                for arrays in reading.batches if reading.state == USABLE else no_values:
-                    repeated = [pa.repeat(value, len(arrays[0])) for value in about]
-                    yield pa.record_batch(repeated + arrays, names=names)
+                yield from reader.rows(file)
 
     ship_package(sources.sparkSession)
-    values = "".join(f", {quote(name)} {kind}" for name, kind in reader.columns.items())
-    schema = f"path string, state string, reason string, file_row bigint{values}"
-    return sources.mapInArrow(decode, schema)
+    return sources.mapInArrow(decode, _schema(reader))
 
 
 def usable_rows(decoded: DataFrame) -> DataFrame:
@@ -178,14 +143,15 @@ def _inspect_files(sources: DataFrame, reader: TableReader) -> DataFrame:
 class CaptureFolder:
     """The recordings in a folder. Its sources are the top-level ``.db`` files but an old merge.
 
-    ``fingerprint`` changes when a source is added, removed or rewritten. On a mounted file
-    system, a source above ``piece_bytes`` is read in place by many tasks, one range of rowids
-    each. Any other is read by one task, and Spark limits it to 2 GB.
+    ``fingerprint`` changes when a source is added, removed or rewritten. Tasks list a real folder
+    and open its files. A source above ``piece_bytes`` is read ``in_pieces`` by many tasks, each of
+    which fetches the pages of one range of rowids. A packed file is read whole by one task.
     """
 
     listing: DataFrame
     fingerprint: str
-    mount: str | None
+    location: str | None
+    in_pieces: bool
     piece_bytes: int
 
     @classmethod
@@ -193,25 +159,28 @@ class CaptureFolder:
         cls, spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES
     ) -> CaptureFolder:
         """List a folder without reading its files. Fails if it is unset or has no ``.db`` file."""
-        listing = list_files(spark, folder)
+        location = _location(spark, folder)
+        if is_opened := bool(location) and not is_packed(folder):
+            listing = stores.list_tree(spark, location)
+            listing = listing.withColumn("location", F.concat(F.lit(f"{location}/"), "path"))
+        else:
+            listing = _read_by_spark(spark, folder, spark.read)
         stamp = fingerprint("path", "size_bytes", "modified_at")
         stamp, largest = listing.where(IS_SOURCE).selectExpr(stamp, "max(size_bytes)").first()
         if largest is None and listing.where(IS_DATABASE).isEmpty():
             raise FileNotFoundError(f"no .db files in {folder}")
-        scheme, _, location = files.qualified(spark, folder).partition(":")
-        is_mounted = scheme == "file" and not is_packed(folder)
-        in_pieces = is_mounted and (largest or 0) > piece_bytes
-        return cls(listing, stamp, location if in_pieces else None, piece_bytes)
+        in_pieces = is_opened and (largest or 0) > piece_bytes
+        return cls(listing, stamp, location, in_pieces, piece_bytes)
 
     def inspect(self, reader: TableReader) -> DataFrame:
         """Each source's ``state``, ``reason``, ``n_rows`` and ``declared`` columns."""
         whole = _inspect_files(self._whole_sources(), reader)
-        return whole.unionByName(self._inspect_large(reader)) if self.mount else whole
+        return whole.unionByName(self._inspect_large(reader)) if self.in_pieces else whole
 
     def decode(self, reader: TableReader) -> DataFrame:
         """``decode_files`` over all sources."""
         decoded = decode_files(self._whole_sources(), reader)
-        if not self.mount:
+        if not self.in_pieces:
             return decoded
         findings = checkpoint(self._inspect_large(reader))
         sound = self._large_sources().join(findings.where(IS_USABLE), "path", "left_semi")
@@ -242,25 +211,66 @@ class CaptureFolder:
         columns: Iterable[str] | Mapping[str, str] = TELEMETRY_TYPES,
         row_filter: str = ALL_ROWS,
     ) -> DataFrame:
-        """Query the sources in place, whichever of the columns each of them has."""
-        return usable_rows(self.decode(telemetry_reader(columns, (), table))).where(row_filter)
+        """Query the sources in place, whichever of the columns each of them has.
+
+        SQLite applies the comparisons in ``row_filter`` before any row is decoded.
+        """
+        rows = self._scan(telemetry_reader(columns, (), table), row_filter)
+        if self.in_pieces:
+            damaged = unusable_files(self._inspect_large(telemetry_reader((), (), table)))
+            rows = lookup(rows, damaged.select("path"), "path", "left_anti")
+        # No filter passes a metric. One that reached the source would also hold for other queries.
+        return rows.observe(f"recordings-{uuid.uuid4().hex}", F.expr("count(*) AS n_rows"))
+
+    def scan_once(
+        self,
+        table: str = TELEMETRY_TABLE,
+        columns: Iterable[str] | Mapping[str, str] = TELEMETRY_TYPES,
+        row_filter: str = ALL_ROWS,
+    ) -> tuple[DataFrame, DataFrame]:
+        """The results of ``scan`` and ``unreadable``, checkpointed from one pass over the files."""
+        if not self.location:
+            return self.scan(table, columns, row_filter), self.unreadable(table)
+        spark, reader = self.listing.sparkSession, telemetry_reader(columns, (), table)
+        with Workspace(spark) as workspace:
+            listed = files.qualified(spark, workspace.new_path())
+            rows = checkpoint(self._scan(reader, row_filter, problemsPath=listed))
+            paths = [files.literal(listed)] if files.exists(spark, listed) else []
+            worst = F.expr("max(struct(state, reason)) AS problem")
+            problems = spark.read.schema(_PROBLEMS).json(paths).groupBy("path").agg(worst)
+            problems = checkpoint(problems.select("path", "problem.*"))
+        if self.in_pieces:
+            rows = lookup(rows, problems.select("path"), "path", "left_anti")
+        return rows, problems
 
     def unreadable(self, table: str = TELEMETRY_TABLE) -> DataFrame:
         """The sources that ``scan`` gets no rows from, and why."""
         return unusable_files(self.inspect(telemetry_reader((), (), table)))
 
+    def _scan(self, reader: TableReader, row_filter: str, **options: str) -> DataFrame:
+        if not self.location:
+            return usable_rows(self.decode(reader)).where(row_filter)
+        spark = self.listing.sparkSession
+        recordings.register(spark)
+        source = spark.read.schema(_schema(reader, "path string")).options(
+            table=reader.table,
+            verify="piece",
+            pieceBytes=self.piece_bytes,
+            minPartitions=spark.sparkContext.defaultParallelism,
+        )
+        return source.load(self.location, recordings.FORMAT, **options).where(row_filter)
+
     def _whole_sources(self) -> DataFrame:
-        fits = f"size_bytes <= {self.piece_bytes}" if self.mount else "true"
-        return spread(self.listing.where(f"{IS_SOURCE} AND {fits}").select("path", "content"))
+        fits = f"size_bytes <= {self.piece_bytes}" if self.in_pieces else "true"
+        return spread(self.listing.where(f"{IS_SOURCE} AND {fits}").drop("modified_at"))
 
     def _large_sources(self) -> DataFrame:
         large = self.listing.where(f"{IS_SOURCE} AND size_bytes > {self.piece_bytes}")
-        return large.select("path", "size_bytes")
+        return large.select("path", "location", "size_bytes")
 
     def _pieces(self, sources: DataFrame) -> DataFrame:
         return (
-            sources.selectExpr("path", f"ceil(size_bytes / {self.piece_bytes}) AS pieces")
-            .withColumn("location", F.concat(F.lit(f"{self.mount}/"), "path"))
+            sources.selectExpr("*", f"ceil(size_bytes / {self.piece_bytes}) AS pieces")
             .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
             .repartition(task_count(sources.sparkSession))
         )

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -33,17 +31,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, datetime, int]]:
-    """The relative path, time of change and size of every file below a folder."""
-    system, location = locate(spark, folder)
-    prefix = len(qualified(spark, folder).rstrip("/")) + 1
-    entries = system.listFiles(location, True)
-    while entries.hasNext():
-        entry = entries.next()
-        changed = datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
-        yield entry.getPath().toString()[prefix:], changed, entry.getLen()
-
-
 def read(spark: SparkSession, path: str) -> bytes:
     """The whole content of a small file."""
     system, location = locate(spark, path)

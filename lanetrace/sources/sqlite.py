@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-import os
+import logging
 import sqlite3
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing
-from dataclasses import dataclass, field
-from pathlib import Path
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
+from pyspark.sql import datasource
+
+from lanetrace.sources import ranged_files, stores
+
+log = logging.getLogger(__name__)
 
 USABLE = "usable"
+FILE_COLUMNS = ("path", "state", "reason", "file_row")
 
+_MAX_LISTED_VALUES = 500
 _BATCH_ROWS = 20_000
 _HEADER_BYTES = 100
 
@@ -23,6 +29,18 @@ _KINDS = {
     "string": ("'text'", pa.string()),
 }
 
+_COMPARISONS = {
+    datasource.EqualTo: "=",
+    datasource.EqualNullSafe: "IS",
+    datasource.GreaterThan: ">",
+    datasource.GreaterThanOrEqual: ">=",
+    datasource.LessThan: "<",
+    datasource.LessThanOrEqual: "<=",
+    datasource.In: "IN",
+    datasource.IsNull: "IS NULL",
+    datasource.IsNotNull: "IS NOT NULL",
+}
+
 
 @dataclass
 class Reading:
@@ -31,7 +49,7 @@ class Reading:
     state: str
     reason: str | None = None
     declared: list[dict[str, str]] = field(default_factory=list)
-    batches: list[list[pa.Array]] = field(default_factory=list)
+    batches: Iterable[list[pa.Array]] = ()
 
     @property
     def n_rows(self) -> int:
@@ -44,27 +62,74 @@ class TableReader:
     """Reads the rowid and ``columns`` (names and Spark types) of ``table``.
 
     A column that the table lacks, and a value of the wrong kind, become null. Lacking one of
-    the ``required`` columns makes the file unusable.
+    the ``required`` columns makes the file unusable. SQLite applies the ``conditions``, so other
+    rows are never decoded. A piece is first checked alone, or with all others if ``verifies_file``.
     """
 
     table: str
     columns: Mapping[str, str]
     required: Sequence[str] = ()
+    conditions: Sequence[tuple[str, Sequence]] = ()
+    verifies_file: bool = False
 
     @property
     def arrow_types(self) -> list[pa.DataType]:
         """The types of a batch's arrays: the rowid, then the columns."""
         return [pa.int64(), *(_KINDS[kind][1] for kind in self.columns.values())]
 
+    def filtered(self, test: datasource.Filter) -> tuple[TableReader, bool]:
+        """This reader with one of Spark's filters if it can apply it, and whether that is exact.
+
+        Texts are only tested for equality, and Spark must test them again: a file may order them
+        by another encoding, and text that is not UTF-8 becomes null only when it is decoded.
+        """
+        inner = test.child if isinstance(test, datasource.Not) else test
+        if type(inner) not in _COMPARISONS:
+            return self, False
+        name, values = inner.attribute[0], getattr(inner, "value", ())
+        values = values if isinstance(values, list | tuple) else [values]
+        kind = "bigint" if name == "file_row" else self.columns.get(name)
+        is_equality = isinstance(test, datasource.EqualTo | datasource.In | datasource.IsNotNull)
+        is_plain = all(isinstance(it, int | float | str | None) and it == it for it in values)
+        if not (kind and is_plain and len(values) <= _MAX_LISTED_VALUES):
+            return self, False
+        if kind == "string" and not is_equality:
+            return self, False
+        slots = f"({', '.join('?' * len(values))})" if hasattr(inner, "value") else ""
+        condition = f"{_quoted(name)} COLLATE BINARY {_COMPARISONS[type(inner)]} {slots}"
+        condition = condition if test is inner else f"NOT ({condition})"
+        return replace(self, conditions=[*self.conditions, (condition, values)]), kind != "string"
+
     def read(self, file: Mapping) -> Reading:
         """Read a file's ``content``, or else ``piece`` out of ``pieces`` at its ``location``."""
-        if file.get("content") == b"":
-            return Reading("no_table", "the file is empty")
-        try:
-            with closing(_connect(file)) as database:
-                return self._read(database, file.get("piece", 0), file.get("pieces", 1))
-        except (sqlite3.Error, UnicodeDecodeError) as error:
-            return Reading("unreadable", str(error))
+        with self._opened(file) as reading:
+            return replace(reading, batches=list(reading.batches))
+
+    def rows(self, file: Mapping) -> Iterator[pa.RecordBatch]:
+        """The ``FILE_COLUMNS`` and values of a usable file, or one row that says what is wrong."""
+        with self._opened(file) as reading:
+            if reading.reason:
+                log.warning("%s is skipped: %s", file["path"], reading.reason)
+            about = pa.array([file["path"], reading.state, reading.reason], pa.string())
+            no_values = [[pa.nulls(1, kind) for kind in self.arrow_types]]
+            for arrays in reading.batches if reading.state == USABLE else no_values:
+                repeated = [pa.repeat(value, len(arrays[0])) for value in about]
+                yield pa.record_batch(repeated + arrays, names=[*FILE_COLUMNS, *self.columns])
+
+    @contextmanager
+    def _opened(self, file: Mapping) -> Iterator[Reading]:
+        with ExitStack() as resources:
+            try:
+                database = _connect(file, resources)
+                reading = self._read(database, file.get("piece", 0), file.get("pieces", 1))
+                if "content" in file:
+                    reading.batches = list(reading.batches)
+            except (sqlite3.Error, UnicodeDecodeError) as error:
+                resources.close()
+                reading = Reading("unreadable", str(error))
+            except EOFError:
+                reading = Reading("no_table", "the file is empty")
+            yield reading
 
     def _read(self, database: sqlite3.Connection, piece: int, pieces: int) -> Reading:
         declared = database.execute(
@@ -76,25 +141,31 @@ class TableReader:
             return Reading("no_table", f"there is no table {self.table}")
         source = _rowid_range(database, _quoted(self.table), piece, pieces)
         every_value = ", ".join(f"max({_quoted(name)}) IS NULL" for name, _ in declared)
-        database.execute(f"SELECT {every_value} FROM {source}").fetchall()
+        verified = f"{_quoted(self.table)} NOT INDEXED" if self.verifies_file else source
+        database.execute(f"SELECT {every_value} FROM {verified}").fetchall()
 
         layout = [{"column_name": name, "declared_type": kind} for name, kind in declared]
         present = {name.lower() for name, _ in declared}
         missing = [name for name in self.required if name.lower() not in present]
         if missing:
             return Reading("missing_columns", f"the table lacks {', '.join(missing)}", layout)
-        return Reading(USABLE, None, layout, list(self._batches(database, source, present)))
+        return Reading(USABLE, None, layout, self._batches(database, source, present))
 
     def _batches(
         self, database: sqlite3.Connection, source: str, present: set[str]
     ) -> Iterator[list[pa.Array]]:
-        values = ["_rowid_"]
+        values = ["_rowid_ AS file_row"]
         for name, kind in self.columns.items():
             column = _quoted(name) if name.lower() in present else "NULL"
             value = f"CAST({column} AS REAL)" if kind == "double" else column
-            values.append(f"CASE WHEN typeof({column}) IN ({_KINDS[kind][0]}) THEN {value} END")
+            typed = f"CASE WHEN typeof({column}) IN ({_KINDS[kind][0]}) THEN {value} END"
+            values.append(f"{typed} AS {_quoted(name)}")
         database.text_factory = bytes
-        cursor = database.execute(f"SELECT {', '.join(values)} FROM {source}")
+        passes = " AND ".join(["1", *(condition for condition, _ in self.conditions)])
+        cursor = database.execute(
+            f"SELECT * FROM (SELECT {', '.join(values)} FROM {source}) WHERE {passes}",
+            [value for _, compared in self.conditions for value in compared],
+        )
         while rows := cursor.fetchmany(_BATCH_ROWS):
             yield [_to_arrow(column, kind) for column, kind in zip(zip(*rows), self.arrow_types)]
 
@@ -119,24 +190,27 @@ def _rowid_range(database: sqlite3.Connection, table: str, piece: int, pieces: i
     return f"{table} NOT INDEXED WHERE _rowid_ BETWEEN {start} AND {stop - 1}"
 
 
-def _connect(file: Mapping) -> sqlite3.Connection:
+def _connect(file: Mapping, resources: ExitStack) -> sqlite3.Connection:
     content = file.get("content")
     if content is None:
-        location = file["location"]
-        with open(location, "rb") as stored:
-            _check_length(stored.read(_HEADER_BYTES), os.path.getsize(location))
-        return sqlite3.connect(f"{Path(location).as_uri()}?mode=ro&immutable=1", uri=True)
+        stored = resources.enter_context(stores.open_file(file["location"]))
+        if stored.size() > ranged_files.BLOCK_BYTES or file.get("pieces", 1) > 1:
+            _check_length(stored.read_at(_HEADER_BYTES, 0), stored.size())
+            return resources.enter_context(ranged_files.connect(stored))
+        content = stored.read()
     _check_length(content[:_HEADER_BYTES], len(content))
     if content[18:20] == b"\x02\x02":
         # These header bytes ask for a write-ahead log, which a database in memory cannot have.
         content = content[:18] + b"\x01\x01" + content[20:]
-    database = sqlite3.connect(":memory:")
+    database = resources.enter_context(closing(sqlite3.connect(":memory:")))
     database.deserialize(content)
     return database
 
 
 def _check_length(header: bytes, size: int) -> None:
     """Refuse a file that ends inside a page, which SQLite would silently fill with zeros."""
+    if not size:
+        raise EOFError
     if not header.startswith(b"SQLite format 3\x00"):
         raise sqlite3.DatabaseError("file is not a database")
     page_size = int.from_bytes(header[16:18], "big")

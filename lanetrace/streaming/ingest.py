@@ -11,7 +11,7 @@ from lanetrace.operators.cleaning import clean
 from lanetrace.operators.joins import Dimension
 from lanetrace.operators.normalization import scale_fixed
 from lanetrace.schema import MERGE_COLUMNS, telemetry_ddl
-from lanetrace.sources import captures
+from lanetrace.sources import captures, files
 from lanetrace.streaming.jobs import StreamJob, append_to, await_all
 
 COMBINED_SCHEMA = f"path string, file_row bigint, {telemetry_ddl(MERGE_COLUMNS)}"
@@ -31,17 +31,19 @@ class IngestJob:
         return self.rows.read()
 
 
-def ingest_captures(files: DataFrame, path: str, interval: str | None = None) -> IngestJob:
-    """Append the rows of each arriving recording once. ``files`` is from ``arriving_files``.
+def ingest_captures(decoded: DataFrame, path: str, interval: str | None = None) -> IngestJob:
+    """Append the rows of each arriving recording once, as ``arriving_recordings`` gives them.
 
     The combined table is ``rows`` inside ``path``, and holds nothing but telemetry.
     """
-    sources = files.where(captures.IS_SOURCE).select("path", "content")
-    decoded = captures.decode_files(sources, captures.telemetry_reader())
-    decoding = append_to(decoded, f"{path}/decoded", interval)
+    spark, stage = decoded.sparkSession, f"{path}/decoded"
+    if not interval and files.exists(spark, stage):
+        # Spark ends a Python source's run after one batch, which may be an interrupted old one.
+        await_all(append_to(decoded, stage, interval))
+    decoding = append_to(decoded, stage, interval)
     if not interval:
         await_all(decoding)
-    staged = files.sparkSession.readStream.schema(decoded.schema).parquet(f"{path}/decoded/rows")
+    staged = spark.readStream.schema(decoded.schema).parquet(f"{stage}/rows")
     return IngestJob(
         decoding,
         append_to(captures.usable_rows(staged), path, interval),

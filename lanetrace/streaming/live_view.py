@@ -46,18 +46,22 @@ class LiveView:
 
 
 def follow_captures(
-    files: DataFrame, model: Model | None, path: str, interval: str | None = None, batches: int = 3
+    decoded: DataFrame,
+    model: Model | None,
+    path: str,
+    interval: str | None = None,
+    batches: int = 3,
 ) -> LiveView:
-    """Ingest a stream of ``arriving_files``, and follow the combined table as it is stored.
+    """Ingest a stream of ``arriving_recordings``, and follow the combined table as it is stored.
 
     Tracks are ordered by time, then path, then row in the file. Each job saves its own progress
     under ``path``. Without a model, only the positions are followed. Without an ``interval`` the
     stages take turns, and a whole combined table is worked off in about ``batches`` batches.
     """
-    ingest, files_per_batch = ingest_captures(files, path, interval), None
+    ingest, files_per_batch = ingest_captures(decoded, path, interval), None
     if not interval:
         files_per_batch = math.ceil(len(ingest.result().inputFiles()) / batches)
-    rows = ingested_rows(files.sparkSession, path, files_per_batch)
+    rows = ingested_rows(decoded.sparkSession, path, files_per_batch)
     return LiveView(
         ingest,
         follow_track_state(rows, f"{path}/state", interval),

@@ -83,10 +83,14 @@ def test_large_files_are_read_in_pieces_and_still_all_or_nothing(spark, folder):
     (folder / "large.db").write_bytes(large)
     (folder / "holed.db").write_bytes(large[:40960] + bytes(4096) + large[45056:])
     whole, split = (CaptureFolder.open(spark, str(folder), size) for size in (1 << 20, 20_000))
-    assert split.mount and not whole.mount
+    assert split.in_pieces and not whole.in_pieces
     assert_same(split.decode(telemetry_reader()), whole.decode(telemetry_reader()))
     found = tuples(split.inventory().where("path IN ('large.db', 'holed.db')"), "state", "n_rows")
     assert found == [("unreadable", None), ("usable", 3000)]
+    rows, problems = split.scan_once(row_filter="time > 5")
+    assert_same(rows, whole.scan(row_filter="time > 5"))
+    assert_same(rows, split.scan(row_filter="time > 5"))
+    assert_same(problems, whole.unreadable())
 
 
 def test_unusual_but_sound_files_are_read():
