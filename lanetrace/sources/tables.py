@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ def batch_label(number: int) -> str:
     return f"stream-batch-{number}"
 
 
-def _batch_number(label: str) -> int | None:
+def batch_number(label: str) -> int | None:
     found = re.fullmatch("stream-batch-([0-9]+)", label)
     return int(found[1]) if found else None
 
@@ -103,10 +104,10 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a part with this label was added, even if it has been merged since."""
-        labels, number = self.labels, _batch_number(label)
+        labels, number = self.labels, batch_number(label)
         if number is None:
             return label in labels
-        return any(known is not None and known >= number for known in map(_batch_number, labels))
+        return any(known is not None and known >= number for known in map(batch_number, labels))
 
     def read(self, *labels: str) -> DataFrame:
         """The rows of the given parts, by default of all."""
@@ -114,9 +115,8 @@ class Table:
         folders = [manifest.parts[label] for label in labels] or manifest.folders
         if not folders:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         paths = [literal(f"{self.path}/{folder}") for folder in folders]
-        return reader.load(paths, self._format, **self._options)
+        return self._load(paths, StructType.fromJson(manifest.schema))
 
     def replace(self, rows: DataFrame, label: str = "all") -> None:
         """Make ``rows`` the table's only part."""
@@ -148,7 +148,7 @@ class Table:
             manifest.parts = {
                 label: None if label in merged else folder
                 for label, folder in manifest.parts.items()
-                if label not in merged or _batch_number(label) is None
+                if label not in merged or batch_number(label) is None
             }
             self._publish(rows, merged[-1], manifest)
             self.compact()
@@ -156,18 +156,46 @@ class Table:
     def _merged(self, *labels: str) -> DataFrame:
         return self.read(*labels)
 
+    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).load(paths, self._format, **self._options)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.options(**self._options).save(path, self._format)
+
     def _manifest(self) -> _Manifest:
         version, content = self._journal.newest()
         return _Manifest(version, **json.loads(content or "{}"))
 
     def _publish(self, rows: DataFrame, label: str, kept: _Manifest) -> None:
         folder = f"data-{kept.version + 1}-{uuid.uuid4().hex}"
-        rows.write.options(**self._options).save(f"{self.path}/{folder}", self._format)
+        self._save(rows, f"{self.path}/{folder}")
         parts = {**kept.parts, label: folder}
         manifest = {"schema": rows.schema.jsonValue(), "parts": parts, "spans": kept.spans}
         self._journal.add(kept.version + 1, json.dumps(manifest).encode())
 
 
+class PartitionedTable(Table):
+    """A stored table whose parts are divided by ``partitions``, and sorted by ``order`` inside.
+
+    A filter on the partition columns keeps the other partitions' files from being opened.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partitions: Sequence[str], order: Sequence[str]
+    ):
+        super().__init__(spark, path)
+        self._partitions, self._order = partitions, order
+
+    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+        parts = (self.spark.read.schema(schema).parquet(it).select(schema.names) for it in paths)
+        return reduce(DataFrame.union, parts)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        together = rows.hint("rebalance", *self._partitions)
+        in_order = together.sortWithinPartitions(*self._partitions, *self._order)
+        in_order.write.partitionBy(*self._partitions).parquet(path)
+
+
 class KeyedTable(Table):
     """A stored table with one row for each key. An upsert writes only the changed rows."""
 

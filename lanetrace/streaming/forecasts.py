@@ -7,11 +7,11 @@ for each key would have to take all rows of a busy track through one task.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanetrace.functions.literals import text
 from lanetrace.functions.numbers import GAME_MINUTE
 from lanetrace.models.scoring import Model, for_models, forecast, with_predictions
 from lanetrace.operators.cleaning import clean
@@ -21,7 +21,7 @@ from lanetrace.operators.samples import POSITION_FEATURES, Samples, at_anchor, c
 from lanetrace.operators.tracks import Tracks
 from lanetrace.schema import KEY, TRACK_ORDER
 from lanetrace.session import checkpoint
-from lanetrace.sources.tables import KeyedTable, Table
+from lanetrace.sources.tables import KeyedTable, PartitionedTable, batch_number
 from lanetrace.streaming.jobs import StreamJob, for_each_batch
 
 LIVE_FORECAST_SCHEMA = (
@@ -36,6 +36,7 @@ TRACK_ERROR_SCHEMA = (
 _MINUTE_SUMS = {
     "n_rows": "sum",
     "last": "max",
+    "batch": "min",
     "n_samples": "sum",
     "squares": "sum",
     "error": "sum",
@@ -109,12 +110,46 @@ def follow_forecasts(
     return StreamJob(for_each_batch(_points(telemetry, features), path, interval, apply), read)
 
 
+@dataclass(frozen=True)
+class PointLayout:
+    """Stored points are partitioned into ``buckets`` of tracks, and periods of so many ``minutes``.
+
+    A job must keep its layout for as long as it keeps its path.
+    """
+
+    buckets: int = 4
+    minutes: int = 2
+
+    @property
+    def bucket(self) -> str:
+        return f"pmod(hash({KEY}), {self.buckets}) AS bucket"
+
+    def table(self, spark: SparkSession, path: str) -> PartitionedTable:
+        """The stored points of a job."""
+        return PartitionedTable(spark, path, ["bucket", "period"], [KEY, "time"])
+
+    def placed(self, points: DataFrame) -> DataFrame:
+        """Points with their partition."""
+        return points.selectExpr("*", self.bucket, f"{GAME_MINUTE} div {self.minutes} AS period")
+
+    def needed(self, plan: DataFrame) -> str:
+        """A condition that prunes the partitions and batches in which a plan needs no point."""
+        firsts = f"min(context_minute) div {self.minutes}", "min(context_batch)"
+        buckets = plan.where("context_batch IS NOT NULL").groupBy(F.expr(self.bucket))
+        tests = (
+            f"bucket = {bucket} AND period >= {period} AND batch >= {batch}"
+            for bucket, period, batch in buckets.agg(*map(F.expr, firsts)).collect()
+        )
+        return " OR ".join(tests) or "false"
+
+
 def _rescoring_plan(new: DataFrame, minutes: DataFrame, context_rows: int) -> DataFrame:
     """For each track with ``new`` points, where its stored errors stop being valid.
 
     If the points all follow the stored ones, the track is ``in_order`` and only they are scored.
     Otherwise everything from their ``first_minute`` on is. Either needs the stored points from
     ``context_minute`` on, which is early enough to hold ``context_rows`` rows before that.
+    None of those came before ``context_batch``, which is null if none are needed.
     """
     first = "min(struct(time, row_id)) AS first", f"min({GAME_MINUTE}) AS first_minute"
     tracks = new.groupBy(KEY).agg(*map(F.expr, first)).join(minutes, KEY, "left")
@@ -126,6 +161,7 @@ def _rescoring_plan(new: DataFrame, minutes: DataFrame, context_rows: int) -> Da
         .agg(
             F.expr("bool_and(last < first) IS NOT FALSE AS in_order"),
             F.expr("least(min(needed), first_minute) AS context_minute"),
+            F.expr("min(IF(needed IS NULL, NULL, batch)) AS context_batch"),
         )
     )
 
@@ -141,10 +177,16 @@ def _score_due(points: DataFrame, model: Model, features: Mapping[str, str]) ->
 
 
 def _revised_minutes(
-    new: DataFrame, seen: DataFrame, minutes: DataFrame, model: Model, features: Mapping[str, str]
+    new: DataFrame,
+    seen: DataFrame,
+    minutes: DataFrame,
+    model: Model,
+    features: Mapping[str, str],
+    layout: PointLayout,
 ) -> DataFrame:
     """The ``_MINUTE_SUMS`` that ``new`` points change, given the earlier points and sums."""
     plan = Dimension.of(_rescoring_plan(new, minutes, model.history + model.horizon - 1))
+    seen = seen.where(layout.needed(plan.rows))
     earlier = plan.attach_to(seen, KEY, "inner").where(f"{GAME_MINUTE} >= context_minute")
     is_due = f"NOT in_order AND {GAME_MINUTE} >= first_minute AS is_due"
     points = checkpoint(earlier.selectExpr(*new.columns, is_due).union(new.selectExpr("*", "true")))
@@ -154,7 +196,7 @@ def _revised_minutes(
 
 def _minute_sums(points: DataFrame, errors: DataFrame, *carried: DataFrame) -> DataFrame:
     minute = f"{GAME_MINUTE} AS minute"
-    parts = points.selectExpr(KEY, minute, "1L AS n_rows", "struct(time, row_id) AS last")
+    parts = points.selectExpr(KEY, minute, "1L AS n_rows", "struct(time, row_id) AS last", "batch")
     measures = "1L AS n_samples", f"{SQUARED_ERROR} AS squares", "error", "error AS max_error"
     for more in errors.selectExpr(KEY, minute, *measures), *carried:
         parts = parts.unionByName(more, allowMissingColumns=True)
@@ -168,31 +210,34 @@ def follow_forecast_errors(
     path: str,
     features: Mapping[str, str] = POSITION_FEATURES,
     interval: str | None = None,
+    layout: PointLayout = PointLayout(),
 ) -> StreamJob:
     """The model's errors on each track so far.
 
     Errors are summed for each track and game minute. Points that arrive in order add their own
     samples and nothing else is scored. A late row shifts every sample after it, so all points are
-    kept, and its track is scored again from that row's minute on.
+    kept, and its track is scored again from that row's minute on. Either reads only the partitions
+    and batches with the points that it needs, however long the history is.
     """
     spark = telemetry.sparkSession
-    seen, errors = Table(spark, f"{path}/points"), KeyedTable(spark, f"{path}/rows", [KEY])
+    seen, errors = layout.table(spark, f"{path}/points"), KeyedTable(spark, f"{path}/rows", [KEY])
     minutes = KeyedTable(spark, f"{path}/minutes", [KEY, "minute"])
 
     def apply(points: DataFrame, label: str) -> None:
         if errors.has(label):
             return
-        batch = f"{text(label)} AS batch"
-        seen.put(points.selectExpr("*", batch).sortWithinPartitions(KEY, "time"), label)
-        new = seen.read(label).drop("batch")
+        number = batch_number(label)
+        new = checkpoint(points.selectExpr("*", f"{number}L AS batch"))
         if not minutes.has(label):
             if minutes.labels:
-                earlier = touched_by(seen.read().where(f"batch != {text(label)}"), new, KEY)
+                earlier = seen.read().where(f"batch < {number}")
                 sums = checkpoint(touched_by(minutes.current(), new, KEY))
             else:
                 earlier = new.where("false")
                 sums = _minute_sums(earlier, earlier.selectExpr("*", "0D AS error"))
-            minutes.upsert(_revised_minutes(new, earlier, sums, model, features), label)
+            minutes.upsert(_revised_minutes(new, earlier, sums, model, features, layout), label)
+        if not seen.has(label):
+            seen.put(layout.placed(new), label)
         totals = touched_by(minutes.current(), new, KEY).where("n_samples > 0").groupBy(KEY)
         totals = totals.agg(
             F.expr("sum(n_samples) AS n_samples"),
