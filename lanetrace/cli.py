@@ -8,12 +8,16 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanetrace import queries
+from lanetrace.models.recurrent import RecurrentSettings
+from lanetrace.models.shards import Schedule
 from lanetrace.models.weights import load_model
-from lanetrace.plans import feature_selection, preparation
+from lanetrace.operators.samples import HISTORY, HORIZON
+from lanetrace.plans import bundles, feature_selection, preparation
 from lanetrace.plans.catalog import ChampionCatalog
 from lanetrace.plans.cleaned_table import CleanedTable
 from lanetrace.plans.experiments import (
@@ -27,7 +31,7 @@ from lanetrace.plans.preparation import stored_telemetry
 from lanetrace.plans.roles import store_roles
 from lanetrace.schema import ALL_ROWS, MERGE_COLUMNS, TELEMETRY_SCHEMA, TELEMETRY_TYPES
 from lanetrace.session import build_session
-from lanetrace.sources.captures import arriving_files
+from lanetrace.sources.captures import arriving_recordings
 from lanetrace.sources.rule_files import read_rules
 from lanetrace.sources.tables import Table
 from lanetrace.streaming import forecasts, ingest, summaries
@@ -101,6 +105,12 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         args.horizons,
         row_filter=args.row_filter,
         amount=args.amount,
+        schedule=replace(
+            Experiment.schedule,
+            rounds=args.rounds,
+            shard_samples=args.shard_samples,
+            lanes=args.lanes,
+        ),
     )
     rows = CleanedTable(spark, args.cleaned).read()
     errors = compare_forecasters(rows, args.runs, experiment, train=not args.load_only)
@@ -117,6 +127,21 @@ def _review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Table(spark, f"{args.runs}/review/metrics").read().orderBy("mean_test_error")
 
 
+def _fit_bundle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit rules and a forecaster to raw telemetry, and save them as one model. Lists the rules."""
+    network = args.units and RecurrentSettings(args.units, args.epochs)
+    telemetry = stored_telemetry(spark, args.telemetry)
+    bundle = bundles.fit_bundle(telemetry, args.bundle, args.history, args.horizon, network)
+    return bundle.stages[0].rules.entries()
+
+
+def _apply_bundle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Forecast raw telemetry in map units with a saved bundle, and store the forecasts."""
+    output = Table(spark, args.output)
+    output.replace(bundles.apply_bundle(stored_telemetry(spark, args.telemetry), args.bundle))
+    return output.read()
+
+
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the champion catalogue of every fetched roster page."""
     inputs = map(spark.read.parquet, (args.pages, args.champions))
@@ -131,7 +156,7 @@ def _icons(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append arriving recordings to the combined table. Lists the unusable files."""
-    arriving = arriving_files(spark, args.folder, args.output)
+    arriving = arriving_recordings(spark, args.folder, args.output)
     job = ingest.ingest_captures(arriving, args.output, args.interval)
     job.result()
     return job.unusable.read()
@@ -139,7 +164,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Follow arriving recordings through to every player's latest position and forecast."""
-    arriving = arriving_files(spark, args.folder, args.output)
+    arriving = arriving_recordings(spark, args.folder, args.output)
     model, _ = load_model(spark, args.model)
     return follow_captures(arriving, model, args.output, args.interval).result()
 
@@ -214,6 +239,15 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--models", nargs="+", default=[], help="by default the whole grid")
     train.add_argument("--units", type=int, default=128)
     train.add_argument("--epochs", type=int, default=10)
+    train.add_argument("--rounds", type=int, default=Schedule.rounds, help="Spark jobs per epoch")
+    train.add_argument("--shard-samples", type=int, default=Schedule.shard_samples)
+    train.add_argument("--lanes", type=int, help="tasks per job; by default as the samples need")
+    bundle = job(_fit_bundle, "telemetry", "bundle")
+    bundle.add_argument("--history", type=int, default=HISTORY)
+    bundle.add_argument("--horizon", type=int, default=HORIZON)
+    bundle.add_argument("--units", type=int, help="of a network; the model is linear without")
+    bundle.add_argument("--epochs", type=int, default=RecurrentSettings.epochs)
+    job(_apply_bundle, "telemetry", "bundle", "output")
     for command in (train, job(_review, "cleaned", "runs")):
         command.add_argument("--histories", nargs="+", type=int, default=Experiment.histories)
         command.add_argument("--horizons", nargs="+", type=int, default=Experiment.horizons)

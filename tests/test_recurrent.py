@@ -1,22 +1,29 @@
 """The recurrent network, its distributed training, and saved experiments."""
 
+import threading
+import time
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lanetrace.models import lstm, recurrent
 from lanetrace.models.baselines import LeastSquares
+from lanetrace.models.key_batches import fit_in_batches
 from lanetrace.models.linear import fit_linear
 from lanetrace.models.plug_ins import Candidate
-from lanetrace.models.recurrent import RecurrentSettings, Schedule, train_recurrent
+from lanetrace.models.recurrent import RecurrentSettings, SmallNetwork, train_recurrent
 from lanetrace.models.scoring import forecast
+from lanetrace.models.shards import Schedule, Shards
 from lanetrace.models.weights import load_model, save_model
 from lanetrace.operators.cleaning import clean
 from lanetrace.operators.samples import cut_samples
 from lanetrace.operators.tracks import Tracks
 from lanetrace.plans.experiments import Experiment, compare_forecasters, forecaster_grid
-from lanetrace.queries import training
+from lanetrace.queries import runs, training
+from lanetrace.queries.inputs import read_tracks
+from lanetrace.sources import run_folder
 from lanetrace.sources.run_folder import RunFolder
 from lanetrace.sources.saved_runs import load_models
 from lanetrace.sources.tables import Table
@@ -25,7 +32,7 @@ from tests.brute_force import arrays, mse, stored_samples
 from tests.support import assert_same, telemetry, tuples, walks
 
 TINY = RecurrentSettings(units=3, epochs=4, batch_size=16, learning_rate=0.02)
-SHARDED = Schedule(shard_samples=150, worker_batch=8)
+SHARDED = Schedule(rounds=2, shard_samples=60, worker_batch=8)
 
 
 @pytest.fixture
@@ -38,25 +45,82 @@ def samples(rows):
     return cut_samples(Tracks.of(rows), 4, 2)
 
 
-def test_gradients_match_finite_differences():
+@pytest.mark.parametrize("dropout", [0, 0.4])
+def test_gradients_match_finite_differences(dropout):
     random = np.random.default_rng(0)
-    matrices = [random.normal(0, 0.5, (2, *shape)) for shape in ((12, 6), (12, 7), (2, 4))]
+    matrices = [random.normal(0, 0.5, shape) for shape in ((12, 6), (12, 7), (2, 4))]
     histories, labels = random.random((5, 4, 2)), random.random((5, 2))
-    backpropagate = lstm.Backpropagation(matrices, dropouts=np.array([0, 0.4]))
+    backpropagate = lstm.Backpropagation(matrices, dropout)
 
     def evaluate():
         return backpropagate(histories, labels, np.random.default_rng(1))
 
     loss, gradients = evaluate()
-    *layers, head = (matrix[0] for matrix in matrices)
-    assert loss[0] == pytest.approx(mse(lstm.predict(layers, head, histories), labels))
+    without_dropout = mse(lstm.predict(matrices[:-1], matrices[-1], histories), labels)
+    assert (loss == pytest.approx(without_dropout)) == (dropout == 0)
     for matrix, gradient in zip(matrices, gradients):
         for place in np.ndindex(matrix.shape):
             matrix[place] += 1e-7
-            assert (evaluate()[0] - loss).sum() / 1e-7 == pytest.approx(gradient[place], abs=1e-6)
+            assert (evaluate()[0] - loss) / 1e-7 == pytest.approx(gradient[place], abs=1e-6)
             matrix[place] -= 1e-7
 
 
+def test_stopping_where_the_gradient_has_faded_loses_only_rounding(monkeypatch):
+    random = np.random.default_rng(0)
+    matrices = [random.uniform(-0.3, 0.3, it).astype("f") for it in ((32, 11), (32, 17), (2, 9))]
+    batch = random.random((16, 80, 2), "f"), random.random((16, 2), "f")
+
+    def gradient():
+        _, parts = lstm.Backpropagation(matrices, 0.2)(*batch, np.random.default_rng(1))
+        return np.concatenate(parts, axis=None)
+
+    stopped = gradient()
+    monkeypatch.setattr(lstm._Unrolled, "carried", lambda self: 1.0)
+    np.testing.assert_allclose(stopped, gradient(), atol=1e-7 * np.abs(stopped).max())
+
+
+def test_shards_are_even_and_hold_every_sample_once(samples, any_limits):
+    samples = samples.where_anchor("anchor % 7 != 0").saved()
+    schedule = Schedule(rounds=2, lanes=2)
+    shards = Shards(samples, samples.blocks.count(), 300, schedule).of(schedule.layout(300, 16))
+    for dealt in shards:
+        lanes = dealt.selectExpr("spark_partition_id() AS task", "explode(anchors)").groupBy("task")
+        assert {size for _, size in tuples(lanes.count())} <= {72, 76}
+    pieces = shards[0].union(shards[1]).selectExpr("*", "'' compound_key", "4 h", "2 t")
+    dealt, given = (it.rows() for it in (replace(samples, blocks=pieces), samples))
+    assert tuples(dealt, "history", "label") == tuples(given, "history", "label")
+
+
+def test_more_samples_make_more_tasks_and_no_more_jobs(spark, samples, tmp_path):
+    context, schedule = spark.sparkContext, Schedule(rounds=3, shard_samples=12)
+
+    def tasks_per_job(name, chosen):
+        trainer = recurrent.RecurrentTrainer(chosen, str(tmp_path), schedule)
+        trainer.train(name, TINY, pause_after=1)
+        context.setJobGroup(name, "the second epoch")
+        trainer.train(name, TINY, pause_after=2)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        status = context.statusTracker()
+        stages = (status.getJobInfo(job).stageIds for job in status.getJobIdsForGroup(name))
+        return [sum(status.getStageInfo(stage).numTasks for stage in own) for own in stages]
+
+    assert tasks_per_job("fifth", samples.where("compound_key < '1_100_p2'")) == [2, 2, 2]
+    assert tasks_per_job("whole", samples) == [10, 10, 10]
+    assert replace(schedule, lanes=5).layout(350, 16)[:2] == (6, 5)
+
+
+def test_shards_side_by_side_learn_the_stored_tracks_like_one_task(spark, data_dir, tmp_path):
+    samples = cut_samples(read_tracks(spark, data_dir), 6, 20).saved()
+    settings, models = {"m": RecurrentSettings(8, 2, 32, 0.01)}, {}
+    for name, schedule in ("one", Schedule()), ("many", Schedule(shard_samples=600)):
+        models[name] = train_recurrent(samples, settings, f"{tmp_path}/{name}", schedule)["m"].model
+    assert schedule.layout(samples.count(), 32).lanes > 12
+    squares = forecast(samples, models).selectExpr("model", "error * error AS square")
+    errors = dict(squares.groupBy("model").avg("square").collect())
+    assert errors["many"] == pytest.approx(errors["one"], rel=0.1)
+
+
 def test_a_resumed_run_repeats_no_epoch_and_equals_an_unbroken_one(samples, tmp_path, monkeypatch):
     unbroken = train_recurrent(samples, {"m": TINY}, f"{tmp_path}/unbroken", SHARDED)["m"]
     epochs, run_epoch = [], recurrent._run_epoch
@@ -85,9 +149,9 @@ def test_steps_follow_the_samples_and_many_tasks_learn_like_one(samples, tmp_pat
         return train_recurrent(chosen, settings, f"{tmp_path}/{name}", schedule)["m"]
 
     monkeypatch.setattr(recurrent, "_FAN_IN", 2)
-    one = train("one", samples, Schedule())
-    many = train("many", samples, Schedule(shard_samples=70, worker_batch=4))
-    fewer = train("fewer", samples.where("compound_key < '1_100_p5'"), Schedule())
+    one = train("one", samples, Schedule(rounds=1))
+    many = train("many", samples, Schedule(rounds=5, worker_batch=4))
+    fewer = train("fewer", samples.where("compound_key < '1_100_p5'"), Schedule(rounds=1))
     assert (fewer.steps, one.steps) == (22, 44) and 44 <= many.steps <= 52
     errors = forecast(samples, {"one": one.model, "many": many.model}).groupBy("model").avg("error")
     errors = dict(errors.collect())
@@ -138,6 +202,58 @@ def test_finished_runs_are_loaded_and_not_trained_again(spark, rows, samples, tm
     assert saved.report("4_2_net")["input_shape"] == [-1, 4, 2]
 
 
+def test_runs_neither_wait_for_each_other_nor_fail_together(spark, rows, tmp_path):
+    saved, both_running = RunFolder(spark, str(tmp_path)), threading.Barrier(2, timeout=120)
+
+    def slow(samples):
+        both_running.wait()
+        deadline = time.monotonic() + 120
+        while "2_2_net" not in saved.finished_runs():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+        return fit_linear(samples)
+
+    def failing(samples):
+        both_running.wait()
+        raise ZeroDivisionError
+
+    forecasters = {"slow": slow, "failing": failing, "net": replace(TINY, epochs=1)}
+    with pytest.raises(ZeroDivisionError):
+        compare_forecasters(rows, str(tmp_path), Experiment(forecasters, [2], [2]))
+    assert sorted(saved.finished_runs()) == ["2_2_net", "2_2_slow"]
+
+
+def test_fresh_runs_are_read_by_the_reports_on_saved_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(run_folder, "PART_SAMPLES", 8)
+    forecasters = {"linear_regression": fit_linear, "lstm": replace(TINY, epochs=1)}
+    long_tracks = clean(telemetry(spark, *walks({f"p{no}": 130 for no in range(10)})))
+    compare_forecasters(long_tracks, f"{tmp_path}/runs", Experiment(forecasters))
+    saved, tables = RunFolder(spark, f"{tmp_path}/runs"), str(tmp_path)
+    saved.saved_models().write.parquet(f"{tables}/saved_models.parquet")
+    saved.run_reports().write.parquet(f"{tables}/run_reports.parquet")
+    assert saved.run_reports().count() == 2 * (1 + 2 * 5)
+
+    errors = {name: saved.test_errors(f"80_20_{name}").toPandas().error for name in forecasters}
+    metrics = runs.load_saved_runs(spark, tables).select("model", "n_test", "mean_test_error")
+    assert_same(metrics, [(name, 62, it.mean()) for name, it in errors.items()])
+    ranks = tuples(runs.best_saved_models(spark, tables), "family", "place", "model")
+    assert ranks == [("linear", 1, "linear_regression"), ("recurrent", 1, "lstm")]
+    assert tuples(runs.run_error_histograms(spark, tables), "file_name", "bin", "n") == [
+        (f"80_20_{name}.json", no, n)
+        for name, it in errors.items()
+        for no, n in enumerate(np.histogram(it, 50)[0], 1)
+    ]
+
+
+def test_every_batch_of_tracks_can_get_a_network_of_its_own(rows, samples):
+    network = Candidate(lambda h, t: SmallNetwork(RecurrentSettings(8, 15, 16, 0.02, 0.0)))
+    fits = fit_in_batches(Tracks.of(rows), samples, {"net": network}, [3], [2], keys_per_batch=4)
+    errors = tuples(fits.errors(), "batch_no", "validation_mse")
+    assert [no for no, _ in errors] == [0, 1] and all(error < 0.002 for _, error in errors)
+    losses = fits.model(1, "net", 3, 2).estimator.losses
+    assert len(losses) == 15 and losses[-1].loss < losses[0].loss / 5
+
+
 def test_a_saved_run_is_never_returned_for_other_data_or_settings(spark, rows, tmp_path):
     def ridge(penalty):
         return {"ridge": Candidate(lambda h, t: LeastSquares(penalty), flat=True)}
@@ -149,7 +265,7 @@ def test_a_saved_run_is_never_returned_for_other_data_or_settings(spark, rows, t
         (rows.withColumn("pos_x", rows.pos_x + 1), {}, "data"),
         (rows, {"row_filter": "time > 9"}, "data, row_filter"),
         (rows, {"forecasters": ridge(2.0)}, "forecaster"),
-        (rows, {"schedule": Schedule(seed=1)}, "seed"),
+        (rows, {"schedule": replace(experiment.schedule, seed=1)}, "seed"),
         (rows, {"model_features": {"ridge": ["z"]}}, "features"),
     ):
         with pytest.raises(ValueError, match=f"has other {difference};"):
@@ -214,10 +330,10 @@ def test_trained_runs_are_loaded_ranked_and_mapped(spark, small_data_dir, work_f
 
     linear, *others = reports
     others.sort(key=lambda name: reports[name]["mean_test_error"])
-    runs = review.groupby(["family", "place"])
-    assert list(runs.model.first()) == [linear, *others[:3]] and set(runs.size()) == {n_test}
-    np.testing.assert_allclose(runs.error.mean(), runs.mean_test_error.first(), rtol=1e-5)
-    greatest = runs.error.transform("max")
+    chosen = review.groupby(["family", "place"])
+    assert list(chosen.model.first()) == [linear, *others[:3]] and set(chosen.size()) == {n_test}
+    np.testing.assert_allclose(chosen.error.mean(), chosen.mean_test_error.first(), rtol=1e-5)
+    greatest = chosen.error.transform("max")
     np.testing.assert_allclose(review.weight, abs(2 * review.error / greatest - 1))
     histograms = Table(spark, f"{saved.path}/review/histograms").read()
     assert tuples(histograms, "count(*)", "sum(n)") == [(4 * 50, 4 * n_test)]
