@@ -24,16 +24,17 @@ _BASE = 0x9E3779B97F4A7C15
 _WINDOWS_AT_ONCE = 1 << 16
 
 _STRETCHES = "row_key string, anchor long, first long, last long, recurs boolean"
-_PASSAGES = "row_key string, start long, owner long, digest binary, content binary"
+_PASSAGES = "row_key string, start long, owner long, digest binary, content binary, n_windows long"
 
 
 def shared_passages(
-    texts: DataFrame, window: int, max_windows: int, workspace: Workspace
+    texts: DataFrame, window: int, longest: int, max_windows: int, workspace: Workspace
 ) -> DataFrame:
     """The passages of ``texts`` that hold, once each, all windows that occur more than once.
 
-    A passage has the ``row_key`` and ``start`` of its place, its ``owner``, its ``content`` of at
-    most ``max_windows`` windows, and a 128-bit ``digest`` of that.
+    A passage has the ``row_key`` and ``start`` of its place, its ``owner``, and ``n_windows``
+    of at most ``max_windows``. Its ``content`` goes on for ``longest`` bytes from the last window's
+    start, so longer matches can be followed too. Its ``digest`` has 128 bits.
     """
     anchored = texts.mapInArrow(lambda batches: _anchor(batches, window), _STRETCHES)
     stretches = workspace.store(anchored)
@@ -47,7 +48,7 @@ def shared_passages(
         .agg(F.expr("sort_array(collect_set(struct(first, last, owner))) AS stretches"))
     )
     routed = texts.join(workspace.store(routes), "row_key")
-    return routed.mapInArrow(lambda batches: _cut(batches, window, max_windows), _PASSAGES)
+    return routed.mapInArrow(lambda batches: _cut(batches, longest, max_windows), _PASSAGES)
 
 
 def _anchor(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -100,7 +101,7 @@ def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], window: int, max_windows: int
+    batches: Iterator[pa.RecordBatch], longest: int, max_windows: int
 ) -> Iterator[pa.RecordBatch]:
     """Join the touching stretches of each owner into passages."""
     for batch in slices(batches):
@@ -109,18 +110,21 @@ def _cut(
         first, last, owner = (part.to_numpy() for part in batch["stretches"].flatten().flatten())
         first, reach = first + edges[text], np.maximum.accumulate(last + edges[text]) + 1
         bounds = run_bounds(text, owner, np.cumsum(first > np.roll(reach, 1)))
-        heads, starts, contents = [], [], []
+        heads, starts, counts, contents = [], [], [], []
         for head, end in zip(bounds[:-1].tolist(), reach[bounds[1:] - 1].tolist()):
             for start in range(first[head], end, max_windows):
                 heads.append(head)
                 starts.append(start)
-                contents.append(data[start : min(start + max_windows, end) + window - 1].tobytes())
+                counts.append(min(max_windows, end - start))
+                stop = min(start + counts[-1] + longest - 1, edges[text[head] + 1])
+                contents.append(data[start:stop].tobytes())
         yield pa.record_batch(
             {
                 "row_key": batch["row_key"].take(text[heads]),
                 "start": starts - edges[text[heads]],
                 "owner": owner[heads],
-                "digest": list(map(xxhash.xxh3_128_digest, contents)),
+                "digest": list(map(xxhash.xxh3_128_digest, contents, counts)),
                 "content": contents,
+                "n_windows": counts,
             }
         )

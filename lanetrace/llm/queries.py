@@ -148,15 +148,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are cut from the corpus."""
+    """What each document loses to repeated strings of 400 bytes, and its repeats from 200 on."""
     docs = spread(read_documents(spark, data_dir).select("doc_id", "text"))
     n_bytes = F.octet_length(whole_text()).cast("long")
+    repeats = F.transform("repeated", lambda span: span.end - span.start)
     return remove_repeated_text(docs).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.expr("n_removed / greatest(n_bytes, 1) AS removed_share"),
+        F.aggregate(repeats, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_repeated"),
+        F.coalesce(F.array_max(repeats), F.lit(0)).alias("longest_repeat"),
     )
 
 

@@ -4,11 +4,15 @@ One index of a whole corpus would fit no task. So passages are dealt into shards
 windows meet (see ``passages``), and each shard is indexed on its own. Identical passages are
 indexed once. An owner with too many passages for one shard is spread over several; each of them
 then names its distinct windows once, by a 128-bit fingerprint, to settle the matches between them.
+
+The matching statistics serve two lengths at once: the one from which text is removed, and a
+shorter one from which it is only reported.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +36,18 @@ from lanetrace.operators.joins import lookup
 from lanetrace.session import checkpoint, checkpoint_measured, ship_package
 from lanetrace.workspace import Workspace
 
-_MARKS = "digest binary, marks array<struct<first: long, last: long>>"
-_WINDOW = np.dtype([("fingerprint", "<u8", 2), ("digest", "<u8", 2), ("unmatched_at", "<i4")])
+_MARKS = "digest binary, width long, first long, last long"
+_SPANS = "array<struct<start: long, end: long>>"
+_WINDOW = np.dtype(
+    [("fingerprint", "<u8", 2), ("digest", "<u8", 2), ("width", "<i4"), ("unmatched_at", "<i4")]
+)
 
 
 def remove_repeated_text(
-    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 256 << 10
+    docs: DataFrame,
+    min_bytes: int = 400,
+    shard_bytes: int = 256 << 10,
+    reported_bytes: int | None = None,
 ) -> DataFrame:
     """Cut every byte that lies in a string of ``min_bytes`` which also starts somewhere else.
 
@@ -46,32 +56,39 @@ def remove_repeated_text(
     character. All occurrences go, also overlapping ones and those in one document; no match
     crosses documents. ``shard_bytes`` is the usual size of an index, and has no effect on results.
 
+    Also adds ``repeated``: the spans that the same rule gives for ``reported_bytes``, by default
+    half of ``min_bytes``. They show the shared passages that are too short to be cut.
+
     Null, empty and short texts stay as they are. Repeated rows are copies of each other like any
     others, whatever their ids.
     """
-    if min(min_bytes, shard_bytes) < 1:
-        raise ValueError("min_bytes and shard_bytes must be at least 1")
+    window = (min_bytes + 1) // 2 if reported_bytes is None else reported_bytes
+    if shard_bytes < 1 or not 1 <= window <= min_bytes:
+        raise ValueError("sizes must be at least 1, and reported_bytes at most min_bytes")
     ship_package(docs.sparkSession)
-    texts = docs.where(F.octet_length("text") >= min_bytes)
+    texts = docs.where(F.octet_length("text") >= window)
     texts = texts.select(row_key().alias("row_key"), "text")
     found = unused_name()
     with Workspace(docs.sparkSession) as workspace:
         max_windows = math.ceil(shard_bytes / 8)
-        passages = workspace.store(shared_passages(texts, min_bytes, max_windows, workspace))
-        marks = _mark_passages(passages, min_bytes, shard_bytes, workspace)
-        spans = f"transform(marks, it -> array(start + it.first, start + it.last + {min_bytes}))"
-        per_text = passages.join(marks, "digest").groupBy("row_key")
-        per_text = per_text.agg(F.expr(f"flatten(collect_set(flatten({spans})))").alias(found))
+        passages = shared_passages(texts, window, min_bytes, max_windows, workspace)
+        passages = workspace.store(passages)
+        marks = _mark_passages(passages, {window, min_bytes}, shard_bytes, workspace)
+        places = passages.select("row_key", "start", "digest")
+        places, marks = (it.withColumn("digest", F.hex("digest")) for it in (places, marks))
+        span = "array(start + first, start + last + width, width)"
+        per_text = lookup(places, marks, "digest", "inner").groupBy("row_key")
+        per_text = per_text.agg(F.expr(f"flatten(collect_set({span}))").alias(found))
         per_text = checkpoint(per_text)
     return with_computed(
         annotate(docs, per_text),
-        lambda batch: _cut_spans(batch["text"], batch[found]),
-        "removed array<struct<start: long, end: long>>, kept_bytes binary",
+        lambda batch: _cut_spans(batch["text"], batch[found], window, min_bytes),
+        f"repeated {_SPANS}, removed {_SPANS}, kept_bytes binary",
     ).drop(found)
 
 
 def _mark_passages(
-    passages: DataFrame, window: int, shard_bytes: int, workspace: Workspace
+    passages: DataFrame, widths: set[int], shard_bytes: int, workspace: Workspace
 ) -> DataFrame:
     """The ranges of window starts, in each distinct passage, that also occur elsewhere."""
     sizes = passages.selectExpr("owner", "digest", "octet_length(content) AS n_bytes").distinct()
@@ -81,7 +98,7 @@ def _mark_passages(
         n_buckets="coalesce(ceil(sum(IF(load > 1, load, NULL))), 1)",
     )
     crowded = loads.where("load > 1").selectExpr("owner", "ceil(load) AS n_parts")
-    distinct = passages.groupBy("digest", "owner").agg(
+    distinct = passages.groupBy("digest", "owner", "n_windows").agg(
         F.expr("count(*) > 1 AS is_copied"), F.first("content").alias("content")
     )
     part = "pmod(xxhash64(digest), coalesce(n_parts, 1))"
@@ -89,48 +106,55 @@ def _mark_passages(
         f"pmod(xxhash64(owner, {part}), {total['n_shards']}) AS shard",
         "digest",
         "content",
+        "n_windows",
         "is_copied",
         "n_parts IS NOT NULL AS is_spread",
     )
     indexed = sharded.groupBy("shard").applyInArrow(
-        lambda shard: _search_shard(shard, window, total["n_buckets"]),
+        lambda shard: _search_shard(shard, widths, total["n_buckets"]),
         f"{_MARKS}, bucket long, windows binary",
     )
     indexed = workspace.store(indexed)
     buckets = indexed.where("bucket IS NOT NULL").select("bucket", "windows").groupBy("bucket")
     between_shards = buckets.applyInArrow(lambda bucket: _match_fingerprints(bucket), _MARKS)
-    return indexed.where("bucket IS NULL").select("digest", "marks").union(between_shards)
+    return indexed.where("bucket IS NULL").drop("bucket", "windows").union(between_shards)
 
 
-def _search_shard(shard: pa.Table, window: int, n_buckets: int) -> pa.Table:
+def _search_shard(shard: pa.Table, widths: set[int], n_buckets: int) -> pa.Table:
     """A shard's marks, followed by the distinct windows of the passages of spread owners."""
     data, offsets = flat_bytes(shard["content"])
-    index = RunLengthIndex.of(data, offsets)
-    before, after = index.matching_statistics()
     edges = offsets + np.arange(len(offsets))
     passage = owners(edges)
     at = np.arange(len(passage)) - edges[passage]
-    fits = at + window <= np.diff(offsets)[passage]
-    in_copy = fits & shard["is_copied"].to_numpy()[passage]
-    matched = (np.maximum(before, after) >= window) | in_copy
+    # The rest of a passage may overlap the next one from its text, and must not match itself there.
+    is_start = at < shard["n_windows"].to_numpy()[passage]
+    before, after = RunLengthIndex.of(data, offsets).matching_statistics(is_start)[:, is_start]
+    passage, at = passage[is_start], at[is_start]
+    room = np.diff(offsets)[passage] - at
+    longest = np.where(shard["is_copied"].to_numpy()[passage], room, np.maximum(before, after))
     digests = unpack(shard["digest"], np.uint64).reshape(-1, 2)
 
-    named = np.flatnonzero(fits & (before < window) & shard["is_spread"].to_numpy()[passage])
-    content = data.tobytes()
-    fingerprints = b"".join(
-        xxhash.xxh3_128_digest(content[start : start + window])
-        for start in (named - passage[named]).tolist()
-    )
-    windows = np.zeros(len(named), _WINDOW)
-    windows["fingerprint"] = np.frombuffer(fingerprints, np.uint64).reshape(-1, 2)
-    windows["digest"] = digests[passage[named]]
-    windows["unmatched_at"] = np.where(matched[named], -1, at[named])
+    marks, names, content = [], [], data.tobytes()
+    is_spread = shard["is_spread"].to_numpy()[passage]
+    for width in widths:
+        matched = longest >= width
+        marks.append(_as_marks(digests, width, passage[matched], at[matched]))
+        named = np.flatnonzero(is_spread & (room >= width) & (before < width))
+        fingerprints = b"".join(
+            xxhash.xxh3_128_digest(content[start : start + width])
+            for start in (offsets[passage[named]] + at[named]).tolist()
+        )
+        names.append(windows := np.zeros(len(named), _WINDOW))
+        windows["fingerprint"] = np.frombuffer(fingerprints, np.uint64).reshape(-1, 2)
+        windows["digest"], windows["width"] = digests[passage[named]], width
+        windows["unmatched_at"] = np.where(matched[named], -1, at[named])
+
+    windows = np.concatenate(names)
     bucket = bucket_of(windows["fingerprint"][:, 0], n_buckets)
     order = np.argsort(bucket, kind="stable")
     bounds = run_bounds(bucket[order])
     parcels = {"bucket": bucket[order][bounds[:-1]], "windows": pack(windows[order], bounds)}
-    marks = _as_marks(digests, passage[matched], at[matched])
-    return pa.concat_tables([marks, pa.table(parcels)], promote_options="default")
+    return pa.concat_tables([*marks, pa.table(parcels)], promote_options="default")
 
 
 def _match_fingerprints(bucket: pa.Table) -> pa.Table:
@@ -139,30 +163,44 @@ def _match_fingerprints(bucket: pa.Table) -> pa.Table:
     windows = windows[np.lexsort(windows["fingerprint"].T)]
     counts = np.diff(run_bounds(*windows["fingerprint"].T))
     windows = windows[np.repeat(counts > 1, counts) & (windows["unmatched_at"] >= 0)]
-    windows = windows[np.lexsort([windows["unmatched_at"], *windows["digest"].T])]
-    bounds = run_bounds(*windows["digest"].T)
-    at = windows["unmatched_at"].astype(np.int64)
-    return _as_marks(windows["digest"][bounds[:-1]], owners(bounds), at)
+    windows = windows[np.lexsort([windows["unmatched_at"], windows["width"], *windows["digest"].T])]
+    bounds = run_bounds(windows["width"], *windows["digest"].T)
+    firsts, at = windows[bounds[:-1]], windows["unmatched_at"].astype(np.int64)
+    return _as_marks(firsts["digest"], firsts["width"], owners(bounds), at)
 
 
-def _as_marks(digests: np.ndarray, passage: np.ndarray, at: np.ndarray) -> pa.Table:
-    """One row for each passage, from marked positions in order."""
+def _as_marks(
+    digests: np.ndarray, widths: np.ndarray | int, passage: np.ndarray, at: np.ndarray
+) -> pa.Table:
+    """One row for each run of marked positions, which are given in order."""
     bounds = run_bounds(passage, at - np.arange(len(at)))
-    ranges = pa.StructArray.from_arrays([at[bounds[:-1]], at[bounds[1:] - 1]], ["first", "last"])
     passage = passage[bounds[:-1]]
-    bounds = run_bounds(passage)
-    digest = pack(digests[passage[bounds[:-1]]].ravel(), 2 * np.arange(len(bounds)))
-    return pa.table({"digest": digest, "marks": pa.ListArray.from_arrays(bounds, ranges)})
+    return pa.table(
+        {
+            "digest": pack(digests[passage].ravel(), 2 * np.arange(len(bounds))),
+            "width": np.broadcast_to(widths, len(digests))[passage].astype(np.int64),
+            "first": at[bounds[:-1]],
+            "last": at[bounds[1:] - 1],
+        }
+    )
 
 
-def _cut_spans(texts: pa.Array, found: pa.Array) -> tuple[list, list]:
-    """Merge each text's spans, given as starts and ends in turn, and take them out."""
+def _cut_spans(texts: pa.Array, found: pa.Array, reported: int, cut: int) -> tuple[list, ...]:
+    """Merge each text's spans, given as start, end and width in turn, and take the long out."""
     kept = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-    removed = [[] for _ in kept]
+    repeated, removed = [[] for _ in kept], [[] for _ in kept]
     for row in np.flatnonzero(found.is_valid()):
-        starts, ends = np.sort(found[row].values.to_numpy().reshape(-1, 2).T)
-        gaps = np.flatnonzero(starts[1:] > ends[:-1])
-        starts, ends = starts[[0, *gaps + 1]].tolist(), ends[[*gaps, -1]].tolist()
-        removed[row] = list(zip(starts, ends))
-        kept[row] = b"".join(kept[row][a:b] for a, b in zip([0, *ends], [*starts, None]))
-    return removed, kept
+        spans = sorted(found[row].values.to_numpy().reshape(-1, 3).tolist())
+        repeated[row], removed[row] = _merged(spans, reported), _merged(spans, cut)
+        edges = [0, *chain.from_iterable(removed[row]), None]
+        kept[row] = b"".join(kept[row][start:end] for start, end in batched(edges, 2))
+    return repeated, removed, kept
+
+
+def _merged(spans: list[list[int]], width: int) -> list[tuple[int, int]]:
+    merged = []
+    for start, end, _ in (span for span in spans if span[2] == width):
+        if merged and start <= merged[-1][1]:
+            start, end = merged[-1][0], max(end, merged.pop()[1])
+        merged.append((start, end))
+    return merged

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from lanetrace.llm.arrays import run_bounds
+from lanetrace.llm.arrays import offsets_of, owners, run_bounds
 
 _WIDEST_STEP = 1024
 
@@ -37,23 +37,46 @@ class RunLengthIndex:
         firsts, lasts = bounds[:-1], bounds[1:] - 1
         return cls(text, transform[firsts], np.diff(bounds), suffixes[firsts], suffixes[lasts])
 
-    def matching_statistics(self) -> tuple[np.ndarray, np.ndarray]:
+    def stream(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each row, its text position and how far its suffix matches that of the row before.
+
+        The text is read backwards by LF steps, in one stream from the start of every run. Inside a
+        run, neighbouring rows are preceded by the same symbol, so a step keeps them neighbours and
+        their match grows by one. Only at the start of a run does the neighbour change. There a
+        stream ends, and the samples tell the next one which two positions to compare.
+        """
+        bounds = offsets_of(self.run_lengths)
+        heads, run_of = bounds[:-1], owners(bounds)
+        by_symbol = np.argsort(self.run_symbols, kind="stable")
+        row = offsets_of(self.run_lengths[by_symbol])[:-1]
+        jumps = np.empty_like(row)
+        jumps[by_symbol] = row - heads[by_symbol]
+        samples = self.first_samples, self.last_samples
+        at, last = ((it[by_symbol] - 1) % len(self.text) for it in samples)
+        length = np.insert(_common_prefixes(self.text, last[:-1], at[1:]), 0, 0)
+
+        positions, lengths = np.zeros((2, len(self.text)), np.int64)
+        for steps in range(len(self.text)):
+            positions[row], lengths[row] = at - steps, length + steps
+            run = run_of[row]
+            going_on = np.flatnonzero(row != heads[run])
+            if not len(going_on):
+                break
+            row, at, length = (row + jumps[run])[going_on], at[going_on], length[going_on]
+        return positions, lengths
+
+    def matching_statistics(self, counted: np.ndarray | None = None) -> np.ndarray:
         """For each position, how far it matches the suffix before it, and after it, in order.
 
-        The larger of the two is its longest match anywhere else. Inside a run, neighbouring
-        suffixes follow the same symbol, so they were neighbours one position earlier too and the
-        match just loses a symbol. Only at the end of a run does the neighbour change. There the
-        samples say which two positions to compare, and one sweep over the text fills in the rest.
+        The larger of the two is its longest match anywhere else. Only the positions that are
+        ``counted``, by default all, are matched with each other.
         """
-        across = _common_prefixes(self.text, self.last_samples[:-1], self.first_samples[1:])
-        before = self._sweep(self.first_samples, np.insert(across, 0, 0))
-        after = self._sweep(self.last_samples, np.append(across, 0))
-        return before, after
-
-    def _sweep(self, samples: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        match_ends = np.zeros(len(self.text), np.int64)
-        match_ends[samples] = samples + lengths
-        return np.maximum.accumulate(match_ends) - np.arange(len(self.text))
+        positions, lengths = self.stream()
+        rows = np.arange(len(positions)) if counted is None else np.flatnonzero(counted[positions])
+        before, after = found = np.zeros((2, len(positions)), np.int64)
+        between = np.minimum.reduceat(np.append(lengths, 0), rows + 1)[:-1]
+        before[positions[rows[1:]]] = after[positions[rows[:-1]]] = between
+        return found
 
 
 def _sorted_suffixes(text: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,17 @@ from lanetrace.llm.arrays import flat_bytes
 from lanetrace.llm.repeated_text import remove_repeated_text
 from lanetrace.llm.run_length_index import RunLengthIndex
 from tests.llm.brute_force import sha256, without_repeats
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, numbered, prose, with_clashes
+from tests.llm.corpora import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    folder_of,
+    numbered,
+    prose,
+    with_clashes,
+)
 from tests.support import records, tuples
 
 
@@ -27,6 +38,8 @@ def assert_cut_exactly(spark, texts, width, **options):
     found = by_id(cut, "removed", "kept_bytes")
     for no, expected in enumerate(without_repeats(texts, width)):
         assert found[no] == expected, no
+    shorter = [(spans,) for spans, _ in without_repeats(texts, (width + 1) // 2)]
+    assert by_id(cut, "repeated") == dict(enumerate(shorter))
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)
@@ -44,6 +57,22 @@ def test_runs_spell_the_transform_and_samples_give_the_longest_matches(passages)
     assert np.maximum(*index.matching_statistics()).tolist() == longest
 
 
+def test_matches_are_streamed_through_the_runs():
+    index = index_of([prose(1, 50), edited(prose(1, 50), 2, 1)])
+    for part in "run_symbols", "run_lengths":
+        corrupted = replace(index, **{part: getattr(index, part)[::-1]})
+        assert (corrupted.matching_statistics() != index.matching_statistics()).any()
+
+
+def test_a_shared_passage_that_is_too_short_to_cut_is_reported(spark, tmp_path):
+    shared = prose(1, 55)
+    texts = [f"{prose(2, 300)}<{shared}>{prose(3, 40)}", f"({shared})", prose(4, 300), None]
+    folder = folder_of(tmp_path, documents=(numbered(texts), DOCUMENTS))
+    report = queries.repeated_bytes(spark, folder)
+    found = tuples(report, "doc_id", "n_removed", "removed_share", "n_repeated", "longest_repeat")
+    assert found == [(no, 0, 0.0, *[len(shared) * (no < 2)] * 2) for no in range(4)]
+
+
 def test_copies_add_few_runs():
     text = prose(1, 2000)
     assert len(index_of([text] * 20).run_lengths) < len(index_of([text]).run_lengths) + 50
