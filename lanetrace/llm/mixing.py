@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,19 +21,18 @@ class MixSettings:
     """How much is mixed, and in which units.
 
     The mix holds ``share`` times the words of the corpus, and no source is read more than
-    ``max_epochs`` times. A block has ``block_words`` words, or fewer if the average source would
-    otherwise get less than ``blocks_per_source`` blocks and its quota would be coarse.
+    ``max_epochs`` times. A block has ``block_words`` words, and a source comes within about one
+    block of its target. Wider blocks are fewer to plan, and precise enough for a large corpus.
     """
 
     share: float = 1.0
     max_epochs: int = 3
-    block_words: int = 2048
-    blocks_per_source: int = 1000
+    block_words: int = 32
     blocks_per_shard: int = 1024
     seed: int = 0
 
     def __post_init__(self):
-        counts = self.max_epochs, self.block_words, self.blocks_per_source, self.blocks_per_shard
+        counts = self.max_epochs, self.block_words, self.blocks_per_shard
         if self.share < 0 or min(counts) < 1:
             raise ValueError("share must not be negative, and all counts must be at least 1")
 
@@ -54,6 +54,14 @@ class Mix:
         """``n_blocks`` of each source in each shard."""
         return self.blocks.groupBy("shard", "source").agg(F.count("*").alias("n_blocks"))
 
+    def with_first_shard(self) -> DataFrame:
+        """``documents``, with the ``shard`` in which each is first read, or null."""
+        # Unused documents get blocks that no source has, and many of them, to meet in no one task.
+        block = f"IF(taken > 0, offset div {self.block_words}, -1 - abs(bigint(hash(row_key))))"
+        shards = self.blocks.select("source_key", "block", "shard")
+        placed = self.documents.withColumn("block", F.expr(block))
+        return placed.join(shards, ["source_key", "block"], "left").drop("block")
+
     def pieces(self) -> DataFrame:
         """The stretches of documents that fill the blocks, each at ``place`` in its block."""
         width = self.block_words
@@ -120,10 +128,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     budget = settings.share * totals["n_words"]
     level, mixed = _water_level(sources, budget)
     sources = sources.withColumn("target", F.least("capacity", F.col("weight") * level))
-    fine_enough = int(mixed / totals["n_sources"] / settings.blocks_per_source)
-    width = max(1, min(settings.block_words, fine_enough))
+    width = settings.block_words
 
-    blocks = _apportion(sources, round(mixed / width), width).selectExpr(
+    blocks = _apportion(sources, totals["n_sources"], math.ceil(mixed / width), width).selectExpr(
         "seat",
         f"seat div {settings.blocks_per_shard} AS shard",
         "source_key",
@@ -178,11 +185,15 @@ def _water_level(sources: DataFrame, budget: float) -> tuple[float, float]:
         level = raised
 
 
-def _apportion(sources: DataFrame, n_seats: int, width: int) -> DataFrame:
-    """The ``n_seats`` highest quotients, out of one for every block that a source can begin."""
+def _apportion(sources: DataFrame, n_sources: int, n_seats: int, width: int) -> DataFrame:
+    """The ``n_seats`` highest quotients, out of one for every block that a source can win.
+
+    Rounding the targets leaves at most one seat for each source, which bounds what any can win.
+    """
     # Numbers are made in two steps, so that no task makes all those of a large source.
     page = 4096
-    pages = sources.where("target > 0").selectExpr("*", f"(capacity - 1) div {width} AS last")
+    last = f"least((capacity - 1) div {width}, ceil(target / {width}) + {n_sources})"
+    pages = sources.where("target > 0").selectExpr("*", f"{last} AS last")
     pages = pages.selectExpr("*", f"explode(sequence(0, last, {page})) AS first")
     blocks = f"explode(sequence(first, least(last, first + {page - 1}))) AS block"
     quotients = pages.repartition("source_key", "first").selectExpr("source_key", "target", blocks)

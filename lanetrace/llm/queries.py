@@ -83,7 +83,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix with the source weights 1, 2, 3, 1, ... takes from each document."""
     docs = read_documents(spark, data_dir)
     mix = plan_mix(docs, cyclic_weights(docs))
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken")
+    columns = "doc_id", "size", "source_size", "target", "taken", "shard"
+    return mix.with_first_shard().select(*columns, F.lit(mix.block_words).alias("block_words"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

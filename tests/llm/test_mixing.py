@@ -32,7 +32,8 @@ def assert_near_targets(report, docs):
         size, source = len(words(doc["text"])), doc["source"]
         assert found[doc["doc_id"]][:3] == (size, sizes[source], pytest.approx(targets[source]))
         assert 0 <= found[doc["doc_id"]][3] <= 3 * size
-    assert dict(taken) == pytest.approx(targets, abs=1 + sizes.total() / len(sizes) / 1000)
+    assert dict(taken) == pytest.approx(targets, abs=MixSettings.block_words)
+    assert set(tuples(report, "block_words", "(taken > 0) = (shard IS NOT NULL)")) == {(32, True)}
 
 
 def test_the_report_comes_within_a_block_of_every_target(spark, data_dir):
@@ -49,7 +50,7 @@ def test_small_empty_and_null_sources_pass_their_excess_on(spark, tmp_path, tigh
 def test_seats_are_those_of_one_by_one_allocation_and_pieces_fill_them(spark):
     rows = sourced({"a": [35] * 20, "b": [8] * 90, "c": [190, 10], "unweighted": [380]})
     shares = {"a": 1.0, "b": 2.0, "c": 1.0}
-    settings = MixSettings(block_words=10, blocks_per_source=1, blocks_per_shard=7)
+    settings = MixSettings(block_words=10, blocks_per_shard=7)
     weights = frame(spark, [*shares.items(), ("absent", 5.0)], WEIGHTS)
     mix = plan_mix(documents(spark, rows), weights, settings)
 
@@ -71,6 +72,9 @@ def test_seats_are_those_of_one_by_one_allocation_and_pieces_fill_them(spark):
     taken = tuples(mix.documents.where("taken > 0"), "doc_id", "taken")
     assert taken == sorted(read.items())
 
+    first_shards = tuples(mix.pieces().groupBy("doc_id").min("shard"))
+    assert tuples(mix.with_first_shard().where("taken > 0"), "doc_id", "shard") == first_shards
+
     again = plan_mix(documents(spark, rows[::-1]).repartition(3), weights, settings)
     assert tuples(again.documents.where("taken > 0"), "doc_id", "taken") == taken
 
