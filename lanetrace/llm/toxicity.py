@@ -47,14 +47,16 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 30_000,
-    max_terms: int = 20_000,
+    max_terms: int = 500_000,
     settings: BoostingSettings = BoostingSettings(),
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks, by ``doc_id``, with ``toxic`` 0 or 1.
 
     The model is fitted on a seeded sample of at most ``max_rows`` labelled documents, and only
-    their features leave the cluster. Its lexicon holds the ``max_terms`` strongest words and stems.
+    their features leave the cluster. Its lexicon holds every word and stem that qualifies; more
+    than ``max_terms`` raise ``ValueError``. Ties in the sample go to the smaller id.
+
     A training document is described by a lexicon that was learned without its fold, so the trees
     see features that are as reliable as those of new texts.
 
@@ -113,7 +115,9 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         views.append(strength.alias(f"view_{view}"))
     rated = counts.select("term", *views)
     best = F.greatest(*rated.columns[1:])
-    table = rated.where(best > 0).orderBy(best.desc(), "term").limit(max_terms).toArrow()
+    table = rated.where(best > 0).orderBy(best.desc(), "term").limit(max_terms + 1).toArrow()
+    if len(table) > max_terms:
+        raise ValueError(f"over {max_terms} terms qualify; raise max_terms or lower max_rows")
     strengths = np.stack([column.to_numpy() for column in table.columns[1:]], axis=1)
     return Lexicon(table["term"].combine_chunks(), strengths)
 

@@ -78,6 +78,8 @@ def test_stems_carry_over_to_new_words_and_odd_rows_are_scored(spark):
     labels = [(no, int(no % 4 == 0 and no < 200)) for no in range(300)] + [(None, 1), (1, None)]
     docs = with_clashes(documents(spark, numbered(texts + ODD_TEXTS) * 2))
     model = fit_toxicity(docs, frame(spark, labels * 2, LABELS), max_rows=180)
+    with pytest.raises(ValueError, match="raise max_terms"):
+        fit_toxicity(docs, frame(spark, labels, LABELS), max_terms=2)
 
     abusive = (None, f"{prose(900, 40)} Grobnikest!")
     rows = [abusive, abusive, *enumerate([*ODD_TEXTS, prose(901, 100_000)])]
