@@ -147,9 +147,8 @@ def judge_hosts(
     ``seeds`` gives each ``host`` one ``verdict``. Trust follows links from the allowed seeds, and
     distrust runs against them from the blocked ones: a host answers for what it links to, but not
     for who links to it. A seed keeps its verdict. Another host is blocked if its distrust reaches
-    the threshold and exceeds its trust.
+    the threshold and exceeds its trust. ``links`` are read twice, so they should be stored.
     """
-    links = checkpoint(links)
     backward = links.selectExpr("target AS source", "source AS target", "weight")
     facts = seeds.select("host", "verdict")
     for name, edges, verdict in ("trust", links, ALLOW), ("distrust", backward, BLOCK):
@@ -168,13 +167,16 @@ def filter_urls(
     rules: Sequence[Rule],
     blocked_words: Sequence[str] = BLOCKED_WORDS,
     settings: Propagation = Propagation(),
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
     """Add a ``verdict`` to every page, from its ``url`` and the links in all pages' ``html``.
 
     Also adds ``host``, ``path``, the ``rule`` that decided, and the host's ``trust`` and
     ``distrust``. A page that no rule fits gets its host's verdict from ``judge_hosts``. Blocked
     seeds are the hosts with a blocked word in their name or with most pages blocked by rules.
-    Trusted seeds are the others of which rules allow more pages than they block.
+    Trusted seeds are the others of which rules allow more pages than they block. A crawl usually
+    skips blocked hosts, so a host that is only linked to counts as its front page. ``seeds`` may
+    give any ``host`` a ``verdict`` that overrides this; of two, block wins.
 
     A null URL, or one without ``://``, has an empty host and path. It is allowed, like any page
     that no rule or seed reaches. Null HTML has no links. Repeated rows stay, and count each time.
@@ -188,8 +190,18 @@ def filter_urls(
     is_spam = F.arrays_overlap(F.split("host", "[.:-]"), words)
     mostly_blocked = 2 * n_blocked > F.count("*")
     seed = F.when(is_spam | mostly_blocked, BLOCK).when(n_allowed > n_blocked, ALLOW)
-    seeds = ruled.where("host != ''").groupBy("host").agg(seed.alias("verdict"))
-    hosts = judge_hosts(host_links(pages), checkpoint(seeds.dropna()), settings)
+    found = ruled.where("host != ''").groupBy("host").agg(seed.alias("verdict"))
+    links = checkpoint(host_links(pages))
+    front_page = longest_rule(F.col("host"), F.lit("/"), rules)["verdict"]
+    linked = links.selectExpr("target AS host").distinct()
+    claims = [linked.withColumn("verdict", F.when(is_spam, BLOCK).otherwise(front_page)), found]
+    if seeds is not None:
+        given = seeds.where(F.col("verdict").isin(ALLOW, BLOCK))
+        claims.append(given.select(fold_case(F.col("host")), "verdict"))
+    claims = (it.withColumn("authority", F.lit(no)) for no, it in enumerate(claims))
+    decided = F.max(F.struct("authority", "verdict"))["verdict"].alias("verdict")
+    seeds = reduce(DataFrame.union, claims).groupBy("host").agg(decided)
+    hosts = judge_hosts(links, checkpoint(seeds.dropna()), settings)
 
     added = {
         "host": F.col("host"),

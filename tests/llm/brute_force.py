@@ -190,3 +190,49 @@ def best_matches(docs, items, k=10):
         for rank, (deficit, _, doc_id) in enumerate(sorted(ranking)[:k], 1):
             found.append((item["item_id"], rank, doc_id, -deficit))
     return found
+
+
+def url_verdicts(pages, rules, spam_words, damping=0.85):
+    """Each page's host, path, rule and verdict."""
+
+    def split(url):
+        host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+        return host.translate(_LOWER), path
+
+    def rule_for(host, path):
+        of_host = (it for it in rules if f".{host}".endswith(f".{it.host}"))
+        fits = (it for it in of_host if path.startswith(it.path))
+        return max(fits, key=lambda it: len(it.name), default=None)
+
+    paths, links, seeds = defaultdict(list), Counter(), {}
+    for page in pages:
+        host, path = split(page["url"])
+        paths[host].append(path)
+        linked = {split(url)[0] for url in re.findall('href="(http[^"]*)', page["html"] or "")}
+        links.update((host, target) for target in linked - {host} if host)
+    for host in {*paths, *(target for _, target in links)} - {""}:
+        own = paths.get(host, ["/"])
+        votes = Counter(rule.verdict for path in own if (rule := rule_for(host, path)))
+        if set(re.split("[.:-]", host)) & set(spam_words) or 2 * votes["block"] > len(own):
+            seeds[host] = "block"
+        elif votes["allow"] > votes["block"]:
+            seeds[host] = "allow"
+
+    def spread(verdict, edges):
+        scores = start = Counter(host for host in seeds if seeds[host] == verdict)
+        degrees = Counter(source for source, _ in edges)
+        for _ in range(200):
+            scores, earlier = start.copy(), scores
+            for source, target in edges:
+                scores[target] += damping * earlier[source] / degrees[source]
+        return scores
+
+    edges = list(links.elements())
+    trust, distrust = spread("allow", edges), spread("block", [edge[::-1] for edge in edges])
+    found = {}
+    for page in pages:
+        host, path = split(page["url"])
+        is_suspect = distrust[host] >= 0.05 and distrust[host] > trust[host]
+        verdict, rule = seeds.get(host, "block" if is_suspect else "allow"), rule_for(host, path)
+        found[page["page_id"]] = host, path, rule and rule.name, rule.verdict if rule else verdict
+    return found

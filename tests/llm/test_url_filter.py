@@ -7,6 +7,7 @@ from lanetrace.llm import queries
 from lanetrace.llm.url_filter import (
     ALLOW,
     BLOCK,
+    BLOCKED_WORDS,
     Propagation,
     Rule,
     filter_urls,
@@ -14,10 +15,12 @@ from lanetrace.llm.url_filter import (
     judge_hosts,
     personalised_rank,
 )
+from tests.llm import brute_force
 from tests.llm.corpora import by_id, folder_of, with_clashes
 from tests.support import frame, records, tuples
 
 PAGES = "page_id long, url string, html string"
+JUDGED = "host", "path", "rule", "verdict"
 
 URLS = {
     "https://A.Example.NET/en/x?q=/de/": ("a.example.net", "/en/x", "example.net/en/", ALLOW),
@@ -32,6 +35,7 @@ URLS = {
     "http://free-casino.org/en/": ("free-casino.org", "/en/", None, BLOCK),
     "http://free-casino.org/fr/": ("free-casino.org", "/fr/", "org/fr/", ALLOW),
     "http://roads.org/": ("roads.org", "/", None, ALLOW),
+    "http://long.net/" + "p" * 500_000: ("long.net", "/" + "p" * 500_000, "net/", BLOCK),
     "example.net/en/": ("", "", None, ALLOW),
     "": ("", "", None, ALLOW),
     None: ("", "", None, ALLOW),
@@ -49,10 +53,29 @@ def test_the_longest_rule_wins_on_odd_urls(spark, tmp_path):
     assert found == dict(enumerate(URLS.values()))
 
 
-def test_the_report_judges_every_page(spark, data_dir):
-    found = by_id(queries.url_verdicts(spark, data_dir), "rule", "verdict", key="page_id")
-    assert found.keys() == {page["page_id"] for page in records(data_dir, "pages")}
-    assert {(None, ALLOW), (None, BLOCK), ("net/", BLOCK)} <= set(found.values())
+def test_the_report_judges_every_page_like_plain_python(spark, data_dir):
+    found = by_id(queries.url_verdicts(spark, data_dir), *JUDGED, key="page_id")
+    pages = records(data_dir, "pages")
+    assert found == brute_force.url_verdicts(pages, queries.URL_RULES, BLOCKED_WORDS)
+    assert {(None, ALLOW), (None, BLOCK), ("net/", BLOCK)} <= {it[2:] for it in found.values()}
+
+
+def test_hosts_that_were_never_crawled_are_seeds_too(spark):
+    random, rules, settings = np.random.default_rng(0), queries.URL_RULES, Propagation(0.3)
+    hosts = [*(f"h{no}.org" for no in range(30)), "x.casino.com", "bad.net", "unknown.com"]
+    paths = random.choice(["/fr/", "/en/", "/de/"], 30)
+    sites = [(host + path, random.choice(hosts, 2)) for host, path in zip(hosts, paths)]
+    sites += ("farm.org/", ["x.casino.com", "bad.net"]), ("fan.org/", ["unknown.com"])
+    rows = [
+        {"page_id": no, "url": f"http://{url}", "html": linking(*targets)}
+        for no, (url, targets) in enumerate(sites)
+    ]
+    pages = frame(spark, rows, PAGES)
+    found = by_id(filter_urls(pages, rules, settings=settings), *JUDGED, key="page_id")
+    assert found == brute_force.url_verdicts(rows, rules, BLOCKED_WORDS, settings.damping)
+    assert (found[30][3], found[31][3]) == (BLOCK, ALLOW)
+    listed = frame(spark, [("Unknown.com", BLOCK), (None, None)], "host string, verdict string")
+    assert filter_urls(pages.where("page_id = 31"), rules, seeds=listed).first().verdict == BLOCK
 
 
 def test_links_between_hosts_are_counted_once_a_page(spark):
