@@ -102,8 +102,10 @@ def fit_span_model(
     """Learn from texts whose ``spans`` list the ``kind``, ``start`` and ``end`` of personal data.
 
     A candidate is right if it has the kind of such a span and shares four fifths of their joint
-    extent. The trees are fitted on a seeded sample of at most ``max_candidates`` candidates. Null
-    spans mean none. Without examples, only the certain spans are ever chosen.
+    extent. The trees are fitted on a seeded sample of at most ``max_candidates`` candidates. A
+    fifth of the texts is held out of that, to choose each kind's threshold with the best F1.
+
+    Null spans mean none. Without examples, only the certain spans are ever chosen.
     """
     keyed = examples.select(whole_text().alias("text"), "spans")
     keyed = checkpoint(keyed.selectExpr("*", "md5(to_json(struct(*))) AS row_key").distinct())
@@ -114,7 +116,25 @@ def fit_span_model(
     sample = (
         candidates.orderBy(F.xxhash64("row_key", "kind", "start", "end", F.lit(seed)))
         .limit(max_candidates)
-        .selectExpr(f"double({fits} IS TRUE)", f"pmod(hash(row_key), {N_FOLDS})", *FEATURES)
+        .selectExpr(f"double({fits} IS TRUE)", f"pmod(hash(row_key), {N_FOLDS + 1})", *FEATURES)
     )
     table = np.array(sample.collect(), np.float64).reshape(-1, 2 + len(FEATURES))
-    return SpanModel(BoostedClassifier.fit(table[:, 2:], table[:, 0], table[:, 1], settings))
+    known, held = table[table[:, 1] < N_FOLDS], table[table[:, 1] == N_FOLDS]
+    classifier = BoostedClassifier.fit(known[:, 2:], known[:, 0], known[:, 1], settings)
+    margins = sum((tree.predict(held[:, 2:]) for tree in classifier.trees), np.zeros(len(held)))
+    probabilities, thresholds = np.interp(margins, *zip(*classifier.knots)), {}
+    for kind in KINDS:
+        own = held[:, 2 + list(FEATURES).index(f"is_{kind}")] == 1
+        thresholds[kind] = _best_threshold(probabilities[own], held[own, 0])
+    return SpanModel(classifier, thresholds)
+
+
+def _best_threshold(probabilities: np.ndarray, labels: np.ndarray) -> float:
+    """The tenth with the best F1 score. Of equally good ones, the nearest to the default."""
+
+    def merit(threshold: float) -> tuple[float, float]:
+        chosen = probabilities >= threshold
+        score = 2 * labels[chosen].sum() / max(chosen.sum() + labels.sum(), 1)
+        return score, -abs(threshold - DEFAULT_THRESHOLD)
+
+    return max((tenth / 10 for tenth in range(1, 10)), key=merit)

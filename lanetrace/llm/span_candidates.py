@@ -85,16 +85,16 @@ GENERATORS = (
 
 # Words that announce each kind, and words that announce a harmless number or code.
 _CUES = {
-    "email": "mail|contact|write|reach",
-    "ip": r"\bip|host|server|client|address",
-    "card": "card|visa|amex|pay",
-    "phone": r"phone|\btel\b|call|mobile|fax|contact",
-    "national_id": r"\bssn\b|social security|tax id|passport",
+    "email": "e?mail|contact|write|reach",
+    "ip": "ip|host|server|client|address",
+    "card": "card|visa|mastercard|amex|pay",
+    "phone": "(?:tele)?phone|tel|call|dial|ring|mobile|cell|fax|contact|(?:my|his|her|our) number",
+    "national_id": "ssn|social security|tax id|passport",
     "iban": "iban|account|bank|transfer",
-    "birth_date": r"born|birth|\bdob\b",
-    "secret": "pass(?:word|wd|phrase)|pwd|secret|token|key|bearer",
-    "name": r"\b(?:mrs?|ms|dr|prof|mme|herr|frau|(?:my|his|her|full|first|last) name)\b",
-    "address": "live|address|ship|deliver|home",
+    "birth_date": "born|birth(?:day|date)?|dob",
+    "secret": "pass(?:word|wd|phrase)|pwd|secret|token|(?:api)?key|bearer",
+    "name": "mrs?|ms|dr|prof|mme|herr|frau|(?:my|his|her|full|first|last) name",
+    "address": "live[sd]?|address|ship|deliver|home",
 }
 _HARMLESS = (
     "order|invoice|isbn|version|serial|commit|checksum|sha|price|total|tracking|part|ref"
@@ -116,9 +116,15 @@ def _share(pattern: str) -> str:
     return f"regexp_count(value, {literal(pattern)}) / length(value)"
 
 
-_OWN_CUE = " ".join(
-    f"WHEN '{kind}' THEN {_found('before', f'(?i){cue}')}" for kind, cue in _CUES.items()
-)
+def _words_since(cue: str) -> str:
+    """The words between the last whole-word ``cue`` and the value; ``CONTEXT_CHARS`` without."""
+    pattern = rf"(?is)^.*(?<!\p{{L}})(?:{cue})(?!\p{{L}})"
+    between = f"regexp_replace(before, {literal(pattern)}, '')"
+    words = f"regexp_count({between}, {literal(r'\p{L}+')})"
+    return f"IF({_found('before', pattern)}, {words}, {CONTEXT_CHARS})"
+
+
+_OWN_CUE = " ".join(f"WHEN '{kind}' THEN {_words_since(cue)}" for kind, cue in _CUES.items())
 
 FEATURES = {
     **{f"is_{kind}": f"kind = '{kind}'" for kind in KINDS},
@@ -135,8 +141,9 @@ FEATURES = {
     "is_id_shaped": _found("value", r"^\d{3}-\d{2}-\d{4}$"),
     "ends_in_domain": _found("value", r"\b(?:com|org|net|edu|gov|io|uk|de|fr|es)$"),
     "names_nobody": _found("value", _NOBODY),
-    "has_own_cue": f"CASE kind {_OWN_CUE} END",
-    "has_harmless_cue": _found("before", rf"(?i)\b(?:{_HARMLESS})\b"),
+    "is_plain_word": _found("value", r"^\p{L}\p{Ll}+[.!?]?$"),
+    "words_since_cue": f"CASE kind {_OWN_CUE} END",
+    "words_since_harmless_cue": _words_since(_HARMLESS),
     "is_assigned": _found("before", r"""[=:] ?["']?$"""),
     "is_embedded": _found("before", r"\w[.-]?$") + " OR " + _found("after", r"^[.@-]?\w"),
 }
@@ -162,7 +169,7 @@ def propose_spans(texts: DataFrame) -> DataFrame:
             "ordinal",
             "match.value",
             "length(match.gap) + length(match.value) AS advance",
-            f"right(match.gap, {CONTEXT_CHARS}) AS before",
+            f"right(match.gap, {CONTEXT_CHARS}) AS gap",
             f"left(match.next_gap, {CONTEXT_CHARS}) AS after",
         )
         .distinct()
@@ -171,10 +178,13 @@ def propose_spans(texts: DataFrame) -> DataFrame:
     kinds = ", ".join(f"'{generator.kind}'" for generator in GENERATORS)
     checks = {no: generator.check for no, generator in enumerate(GENERATORS) if generator.check}
     passes = " ".join(f"WHEN {no} THEN {check}" for no, check in checks.items())
+    in_order = "OVER (PARTITION BY row_key, generator ORDER BY ordinal)"
+    earlier = ", ".join(f"lag(concat(gap, value), {back}) {in_order}" for back in (3, 2, 1))
     placed = matches.selectExpr(
         "*",
+        f"right(concat_ws('', {earlier}, gap), {CONTEXT_CHARS}) AS before",
         f"array({kinds})[generator] AS kind",
-        "sum(advance) OVER (PARTITION BY row_key, generator ORDER BY ordinal) AS end",
+        f"sum(advance) {in_order} AS end",
         "regexp_replace(value, '[^0-9]+', '') AS digits",
     )
     return placed.where(f"CASE generator {passes} ELSE true END").selectExpr(

@@ -23,6 +23,7 @@ _DATES = ["19##-0#-1#", "1#/0#/19##", "2#.0#.20##", "#/#/##"]
 _TOKENS = ["%" * 18, "%" * 32, "%" * 40, "*" * 24]
 _NUMBERS = ["#######", "#########", "##########", "### ## ####", "9## ### ####"]
 _CARDS = ["4### #### #### ####", "5###-####-####-####", "4###.####.####.####", "4" + "#" * 15]
+_WORDS = ["~~~~~~", "~~~~~~~~", "<~~~~~~", "~~~~~~~~~~~~"]
 _NAMES = ["<~~", "<~~~~~~", "<~ <~~~", "<~~~~ <~~~~~~", "<~~~ <~~~~-<~~~~~"]
 _STREETS = ["## <~~~~ Street", "#### <~~ <~~~~~ Ave", "# <~~~~~~ Road", "### <~~ Lane"]
 _FOREIGN_STREETS = ["##, rue de <~~~~~", "<~~~~~straße ##", "<~~~weg #", "Calle <~~~~~, ##"]
@@ -47,6 +48,11 @@ _TEMPLATES = (
         ["(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##"],
     ),
     ("phone", ["call ", "Tel: ", "mobile ", "fax "], ["##########", "###-####", "9## ### ####"]),
+    (
+        "phone",
+        ["ring us on ", "her number was ", "dial ", "phone ####### and ", "Fax ##########, or "],
+        ["##########", "### ### ####", "########"],
+    ),
     ("national_id", ["", "SSN ", "social security no. "], ["###-##-####"]),
     ("national_id", ["SSN: ", "tax id ", "passport "], ["#########", "### ## ####"]),
     (
@@ -54,7 +60,7 @@ _TEMPLATES = (
         ["", "IBAN ", "bank account: "],
         ["DE## #### #### #### #### ##", "GB##<<<<" + "#" * 14, "ES## #### #### #### #### ####"],
     ),
-    ("birth_date", ["born ", "born on ", "date of birth: ", "DOB "], _DATES),
+    ("birth_date", ["born ", "born on ", "date of birth: ", "DOB ", "birthday falls on "], _DATES),
     (
         "secret",
         ["", "", "key "],
@@ -64,6 +70,11 @@ _TEMPLATES = (
     ("secret", ["password=", "password: ", "pwd="], ["~~~~~~##", "<~~~~#!~~", "*" * 12]),
     ("name", ["Mr ", "Mrs. ", "Dr. ", "Frau ", "Dear ", "my name is ", "Full name: "], _NAMES),
     ("address", ["", "", "lives at ", "ship to ", "Address: "], [*_STREETS, *_FOREIGN_STREETS]),
+    # Lookalikes: a cue inside another word, or one that is about something else.
+    (None, ["locally ", "hotel ", "during ", "stubborn ", "airborne by ", "postcard "], _NUMBERS),
+    (None, ["typically ", "unborn until ", "rebirth of "], [*_DATES, "########"]),
+    (None, ["a key point: ", "secret of it: ", "monkey says: ", "token gesture: "], _WORDS),
+    (None, ["call about order ", "phone model, serial ", "card game, part "], _NUMBERS),
     (None, ["file name: ", "product name: ", "brand name is "], _NAMES),
     (None, ["Dear "], ["Customer", "Readers", "Friend", "Colleagues", "Sir", "Madam", "Team"]),
     (None, ["top ", "version ", "part "], _STREETS),

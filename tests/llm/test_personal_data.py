@@ -4,6 +4,7 @@ All names, addresses, numbers and keys here are made up for the tests.
 """
 
 import random
+import re
 from dataclasses import replace
 
 import pytest
@@ -29,11 +30,37 @@ REDACTIONS = {
     "Hello, my name is Jo Doe and I sing.": "Hello, my name is [NAME] and I sing.",
     "Jo lives at 12 Mock Orange Street in town.": "Jo lives at [ADDRESS] in town.",
     "Brief an Beispielstraße 5 oder so.": "Brief an [ADDRESS] oder so.",
+    "My number is 202 555 0143.": "My number is [PHONE].",
+    "call 2025550143 or 2025550144": "call [PHONE] or [PHONE]",
+    "The key result: excellent progress.": None,
+    "The turkey weighs: several pounds.": None,
+    "We recall 20240101 as a cold day.": None,
+    "Reborn edition, 2021-05-03.": None,
     "Dear Customer, thank you.": None,
     "The product name is Sunbeam and it sells.": None,
     "Licensed under the Apache License, Version 2.0.": None,
 }
 
+# For some kinds, wordings that no training example has: with such a value, and with a lookalike.
+UNSEEN_WORDINGS = {
+    "phone": (
+        ["You can call me at ##########.", "Our number is ### ### ####.", "Cell: ##########"],
+        ["The miscellany sold ######### copies.", "Excellent: ########## views so far."],
+    ),
+    "birth_date": (
+        ["Birthdate 19##-0#-1#", "She was born in Ulm, 1#/0#/19##."],
+        ["The Osborne paper of 19##-0#-1#.", "It expires 2#.0#.20##."],
+    ),
+    "secret": (
+        ["export DB_PASSWORD=x#k##q##z###w#p###", "apikey: ##a##f###c##e####b#"],
+        ["The hockey season: postponed again.", "Their key insight: simplicity wins."],
+    ),
+    "national_id": (
+        ["His SSN is ###-##-####.", "Passport no. #########"],
+        ["About ######### stars.", "See invoice ###-##-####."],
+    ),
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -100,6 +127,25 @@ def test_new_examples_are_told_apart(spark, model):
     assert sum(outcomes) > 0.97 * len(outcomes)
 
 
+def test_precision_recall_and_calibration_on_wordings_held_out_of_training(spark, model):
+    chooser = random.Random(0)
+    rows = [
+        (label, re.sub("#", lambda _: chooser.choice("123456789"), wording), kind)
+        for kind, sides in UNSEEN_WORDINGS.items()
+        for label, wordings in zip((1, 0), sides)
+        for wording in wordings * 20
+    ]
+    found = model.redact(documents(spark, rows)).selectExpr(
+        "lang AS kind",
+        "doc_id AS label",
+        "coalesce(array_max(filter(spans, it -> it.kind = lang).probability), 0) AS p",
+    )
+    for kind, own in found.toPandas().groupby("kind"):
+        right = own.label[own.p > 0].sum()
+        assert right >= 0.9 * (own.p > 0).sum() and right >= 0.9 * own.label.sum(), kind
+        assert ((own.p - own.label) ** 2).mean() < 0.1, kind
+
+
 def test_empty_tables(spark):
     untrained = fit_span_model(invented_examples(spark, 0))
     assert untrained.redact(documents(spark, [])).count() == 0
