@@ -112,8 +112,8 @@ def test_more_samples_make_more_tasks_and_no_more_jobs(spark, samples, tmp_path)
 
 def test_shards_side_by_side_learn_the_stored_tracks_like_one_task(spark, data_dir, tmp_path):
     samples = cut_samples(read_tracks(spark, data_dir), 6, 20).saved()
-    settings, models = {"m": RecurrentSettings(8, 2, 32, 0.01)}, {}
-    for name, schedule in ("one", Schedule()), ("many", Schedule(shard_samples=600)):
+    settings, models = {"m": RecurrentSettings(units=8, batch_size=32, learning_rate=0.01)}, {}
+    for name, schedule in ("one", Schedule()), ("many", Schedule(rounds=2, shard_samples=1200)):
         models[name] = train_recurrent(samples, settings, f"{tmp_path}/{name}", schedule)["m"].model
     assert schedule.layout(samples.count(), 32).lanes > 12
     squares = forecast(samples, models).selectExpr("model", "error * error AS square")
