@@ -151,13 +151,17 @@ class _Outcome(NamedTuple):
 
 @dataclass
 class Training:
-    """A model in training. The rows of ``state`` are its weights and Adam's two moments."""
+    """A model in training. The rows of ``state`` are its weights and Adam's two moments.
+
+    ``move`` is the change of the weights in the last round.
+    """
 
     problem: _Problem
     settings: RecurrentSettings
     state: np.ndarray
     steps: int = 0
     losses: list[EpochLoss] = field(default_factory=list)
+    move: np.ndarray | float = 0.0
 
     @classmethod
     def start(cls, problem: _Problem, settings: RecurrentSettings, saved: bytes | None) -> Training:
@@ -173,7 +177,8 @@ class Training:
         if archive["identity"] != fresh._identity():
             raise ValueError(f"the saved state of {settings.name} has other samples or settings")
         losses = [EpochLoss(*loss) for loss in json.loads(archive["losses"].item())]
-        return cls(problem, settings, archive["state"], int(archive["steps"]), losses)
+        progress = archive["state"], int(archive["steps"]), losses, archive["move"]
+        return cls(problem, settings, *progress)
 
     @property
     def model(self) -> RecurrentModel:
@@ -195,6 +200,12 @@ class Training:
         below_cutoff = cutoff is not None and any(e.last_batch_loss < cutoff for e in self.losses)
         return below_cutoff or len(self.losses) >= self.settings.epochs
 
+    def ahead(self, share: float) -> Training:
+        """This state, carried on by a ``share`` of its last move."""
+        state = self.state.copy()
+        state[0] += share * self.move
+        return replace(self, state=state, move=0.0)
+
     def descend(
         self, batches: Iterable[tuple[np.ndarray, np.ndarray]], random: np.random.Generator
     ) -> _Outcome:
@@ -222,6 +233,7 @@ class Training:
         if not all(np.isfinite(part).all() for part in outcome):
             raise ValueError(f"{self.settings.name} diverged, or the samples have missing values")
         n_samples, loss, n_last, last_loss = outcome.tallies.tolist()
+        self.move = outcome.state[0] - self.state[0]
         self.state, self.steps = outcome.state, self.steps + steps
         if len(self.losses) == epoch:
             so_far = self.losses.pop()
@@ -232,7 +244,7 @@ class Training:
         """The state and losses, in the form that ``start`` goes on from."""
         saved = io.BytesIO()
         progress = {"state": self.state, "steps": self.steps, "losses": json.dumps(self.losses)}
-        np.savez(saved, identity=self._identity(), **progress)
+        np.savez(saved, identity=self._identity(), move=self.move, **progress)
         return saved.getvalue()
 
     def _identity(self) -> str:
@@ -245,7 +257,8 @@ def _run_round(
     shards: DataFrame, training: Training, layout: Layout, visit: tuple[int, int]
 ) -> pa.Table:
     """Train on each partition of ``shards``, and average until few enough outcomes are left."""
-    problem, shared = training.problem, shards.sparkSession.sparkContext.broadcast(training)
+    problem = training.problem
+    shared = shards.sparkSession.sparkContext.broadcast(training.ahead(layout.momentum))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
