@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from lanetrace.llm.arrays import flat_bytes, run_bounds, slices
 from lanetrace.operators.joins import Dimension
+from lanetrace.session import max_broadcast_bytes
 from lanetrace.workspace import Workspace
 
 _BASE = 0x9E3779B97F4A7C15
 _WINDOWS_AT_ONCE = 1 << 16
+_WORD_ROW_BYTES = 64
 
 _STRETCHES = "row_key string, anchor long, first long, last long, recurs boolean"
 _PASSAGES = "row_key string, start long, owner long, digest binary, content binary, n_windows long"
@@ -42,6 +44,8 @@ def shared_passages(
         F.expr("min(xxhash64(row_key)) AS owner"), F.expr("sum(1 + int(recurs)) AS n_rows")
     )
     repeated = Dimension.of(anchors.where("n_rows > 1"))
+    if not repeated.small:
+        stretches = _possibly_among(stretches, repeated.rows)
     routes = (
         repeated.attach_to(stretches, "anchor", "inner", sizes=repeated.rows)
         .groupBy("row_key")
@@ -51,6 +55,19 @@ def shared_passages(
     return routed.mapInArrow(lambda batches: _cut(batches, longest, max_windows), _PASSAGES)
 
 
+def _possibly_among(stretches: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The stretches whose anchor has its bit set in a bitmap of ``anchors``.
+
+    The bitmap has a fixed size, so it can be broadcast. It keeps most unique anchors out of the
+    shuffle, and a crowded one merely lets more of them through.
+    """
+    n_words = max(max_broadcast_bytes(stretches.sparkSession) // _WORD_ROW_BYTES, 1)
+    word, bit = f"pmod(xxhash64(anchor), {n_words}) AS word", "shiftleft(1L, hash(anchor) & 63)"
+    bitmap = anchors.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS bits"))
+    tested = stretches.selectExpr("*", word).join(F.broadcast(bitmap), "word")
+    return tested.where(f"bits & {bit} != 0").drop("word", "bits")
+
+
 def _anchor(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The stretches of windows with one anchor, and whether it recurs inside the stretch."""
     span = max(1, window // 2)

@@ -33,9 +33,12 @@ from lanetrace.llm.documents import annotate, row_key, unused_name
 from lanetrace.llm.passages import shared_passages
 from lanetrace.llm.run_length_index import RunLengthIndex
 from lanetrace.operators.joins import lookup
-from lanetrace.session import checkpoint, checkpoint_measured, ship_package
+from lanetrace.session import checkpoint, checkpoint_measured, ship_package, task_count
 from lanetrace.workspace import Workspace
 
+# A spread owner is cut into parts much smaller than a shard, which fill the shards more evenly.
+_PARTS_PER_SHARD = 3
+
 _MARKS = "digest binary, width long, first long, last long"
 _SPANS = "array<struct<start: long, end: long>>"
 _WINDOW = np.dtype(
@@ -97,7 +100,8 @@ def _mark_passages(
         n_shards="coalesce(ceil(sum(load)), 1)",
         n_buckets="coalesce(ceil(sum(IF(load > 1, load, NULL))), 1)",
     )
-    crowded = loads.where("load > 1").selectExpr("owner", "ceil(load) AS n_parts")
+    n_parts = f"ceil({_PARTS_PER_SHARD} * load) AS n_parts"
+    crowded = loads.where("load > 1").selectExpr("owner", n_parts)
     distinct = passages.groupBy("digest", "owner", "n_windows").agg(
         F.expr("count(*) > 1 AS is_copied"), F.first("content").alias("content")
     )
@@ -110,7 +114,10 @@ def _mark_passages(
         "is_copied",
         "n_parts IS NOT NULL AS is_spread",
     )
-    indexed = sharded.groupBy("shard").applyInArrow(
+    # Shards are dealt to the tasks in turn. Hashing would give some tasks several and others none.
+    tasks = task_count(passages.sparkSession)
+    dealt = sharded.selectExpr("*", f"int(shard % {tasks}) AS task").repartitionById(tasks, "task")
+    indexed = dealt.groupBy("shard", "task").applyInArrow(
         lambda shard: _search_shard(shard, widths, total["n_buckets"]),
         f"{_MARKS}, bucket long, windows binary",
     )
