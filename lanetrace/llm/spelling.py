@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
@@ -32,7 +32,7 @@ _PAIRS = "word string, n long, other string, other_n long"
 class TrieLayout:
     """How the trie is built and shared among tasks. None of this changes a result.
 
-    A task holds about ``shard_words`` words, in subtrees of at most a quarter of that.
+    A task holds up to about ``shard_words`` words, and no subtree has over a quarter of its words.
     """
 
     n_groups: int = 16
@@ -96,7 +96,8 @@ def near_words(words: DataFrame, n_words: int, layout: TrieLayout = TrieLayout()
     placed = checkpoint(words.withColumn("path", _path(_letter_groups(words, layout.n_groups))))
     n_shards = max(math.ceil(n_words / layout.shard_words), spark.sparkContext.defaultParallelism)
     shard = F.pmod(F.xxhash64("subtree", "part"), F.lit(n_shards)).cast("int")
-    shards = _routed(placed, layout).repartitionById(n_shards, shard).drop("subtree", "part")
+    filled = replace(layout, shard_words=max(n_words // n_shards, 4))
+    shards = _routed(placed, filled).repartitionById(n_shards, shard).drop("subtree", "part")
     return shards.mapInArrow(lambda batches: _search_shard(batches, layout.n_groups), _PAIRS)
 
 
