@@ -6,7 +6,6 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from lanetrace.models import lstm, recurrent
 from lanetrace.models.baselines import LeastSquares
