@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanetrace.functions.literals import quote, text
-from lanetrace.session import checkpoint_measured, max_broadcast_bytes, max_group_rows, task_count
+from lanetrace.session import (
+    checkpoint,
+    checkpoint_measured,
+    max_broadcast_bytes,
+    max_group_rows,
+    task_count,
+)
 
 MAX_HOT_KEYS = 1000
 MAX_LISTED_KEYS = 5000
 MAX_STREAM_SALTS = 32
+SALT_CELLS = 1 << 20
 
 _BYTES_PER_FIELD = 16
 
@@ -73,28 +80,62 @@ class Dimension:
         salted over all tasks and only those keys' lookup rows copied to each. Hot keys are
         counted in ``rows``, unless the caller has the ``sizes`` of the keys as ``n_rows``. In a
         stream any key may turn hot, so all are salted, over ``MAX_STREAM_SALTS`` tasks at most.
+        Hot keys that are too many to list are salted by ``salts_per_cell``.
         """
         table = self.rows.withColumnRenamed(key, "_key")
         matches = f"{quote(key)} = _key"
         if self.small:
             table = F.broadcast(table)
         else:
-            salts = task_count(rows.sparkSession)
-            if rows.isStreaming:
-                salts, is_salted, is_copied = min(salts, MAX_STREAM_SALTS), "true", "true"
-            else:
-                hot = hot_keys(rows_per_key(rows, key) if sizes is None else sizes, key)
-                is_salted, is_copied = is_among(quote(key), hot), is_among("_key", hot)
+            with_salts = _salting(rows, key, sizes)
             scalars = [quote(name) for name, kind in rows.dtypes if "<" not in kind]
             identity = "row_id" if "row_id" in rows.columns else ", ".join(scalars)
-            salt = f"IF({is_salted}, pmod(hash({identity}), {salts}), 0)"
-            every_salt = f"explode(sequence(0, IF({is_copied}, {salts - 1}, 0)))"
-            rows = rows.selectExpr("*", f"{salt} AS _salt")
-            table = table.selectExpr("*", f"{every_salt} AS _copy")
+            salt = f"IF(_salts > 1, pmod(hash({identity}), _salts), 0) AS _salt"
+            every_salt = "explode(sequence(0, _salts - 1)) AS _copy"
+            rows = with_salts(rows, quote(key)).selectExpr("*", salt).drop("_salts")
+            table = with_salts(table, "_key").selectExpr("*", every_salt).drop("_salts")
             matches += " AND _salt = _copy"
         return rows.join(table, F.expr(matches), how).drop("_key", "_salt", "_copy")
 
 
+def _cell(key: str) -> str:
+    return f"pmod(xxhash64(string({key})), {SALT_CELLS})"
+
+
+def salts_per_cell(sizes: DataFrame, key: str) -> DataFrame:
+    """Into how many parts to split keys, for any number of hot ones.
+
+    Keys are hashed into ``SALT_CELLS`` cells, which bounds the result. A ``_cell`` that holds a hot
+    key gets the ``_parts`` that its largest one needs.
+    """
+    spark = sizes.sparkSession
+    limit = max_group_rows(spark)
+    parts = f"int(least(ceil(max(n_rows) / {limit}), {task_count(spark)})) AS _parts"
+    cells = sizes.where(f"n_rows > {limit}").groupBy(F.expr(f"{_cell(quote(key))} AS _cell"))
+    return cells.agg(F.expr(parts))
+
+
+def _salting(
+    rows: DataFrame, key: str, sizes: DataFrame | None
+) -> Callable[[DataFrame, str], DataFrame]:
+    """What adds to either side of a join the number of ``_salts`` for the key in a column."""
+    tasks = task_count(rows.sparkSession)
+    if rows.isStreaming:
+        return lambda side, _: side.withColumn("_salts", F.lit(min(tasks, MAX_STREAM_SALTS)))
+    sizes = rows_per_key(rows, key) if sizes is None else sizes
+    hot = hot_keys(sizes, key)
+    if len(hot) < MAX_HOT_KEYS:
+        return lambda side, name: side.selectExpr(
+            "*", f"IF({is_among(name, hot)}, {tasks}, 1) AS _salts"
+        )
+    cells = F.broadcast(checkpoint(salts_per_cell(sizes, key)))
+    return lambda side, name: (
+        side.join(cells, F.expr(f"{_cell(name)} = _cell"), "left")
+        .selectExpr("*", "coalesce(_parts, 1) AS _salts")
+        .drop("_cell", "_parts")
+    )
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows`` with a lookup table of any size. See ``Dimension.attach_to``."""
     return Dimension.of(table).attach_to(rows, key, how)
