@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanetrace.llm.documents import unused_name, whole_text
+from lanetrace.llm.documents import row_key, unused_name, whole_text
 from lanetrace.llm.positional_index import PositionalIndex, terms_of
 from lanetrace.session import checkpoint
 from lanetrace.workspace import Workspace
@@ -20,7 +20,7 @@ class Contamination:
     """Where the windows of benchmark items occur in a corpus.
 
     ``matches`` is the result of ``PositionalIndex.search``, ``items`` has the ``item_id`` of each
-    ``phrase_id``, and ``lengths`` has every document's ``n_words``.
+    ``phrase_id``, and ``lengths`` has ``n_words`` for every row's ``doc_id`` and ``row_key``.
     """
 
     matches: DataFrame
@@ -28,31 +28,33 @@ class Contamination:
     lengths: DataFrame
 
     def per_document(self) -> DataFrame:
-        """One row for each ``doc_id``.
+        """One row for each ``doc_id``, or for each of its texts if it has several.
 
         ``n_hit`` counts the words inside exact matches, ``item_ids`` are their items, sorted as
         strings, and ``n_near`` counts the matches that are not exact.
         """
         exact = self.matches.where("distance = 0")
         earlier = (
-            "PARTITION BY doc_id ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            "PARTITION BY row_key ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         )
         first_new = f"greatest(start, max(start + length) OVER ({earlier}))"
+        names = "doc_id", "row_key"
         parts = [
-            exact.selectExpr("doc_id", f"greatest(0, start + length - {first_new}) AS n_hit"),
-            exact.select("doc_id", "phrase_id").distinct().join(self.items, "phrase_id"),
-            self.matches.where("distance > 0").select("doc_id", "distance"),
+            exact.selectExpr(*names, f"greatest(0, start + length - {first_new}) AS n_hit"),
+            exact.select(*names, "phrase_id").distinct().join(self.items, "phrase_id"),
+            self.matches.where("distance > 0").select(*names, "distance"),
         ]
         facts = self.lengths
         for part in parts:
             facts = facts.unionByName(part, allowMissingColumns=True)
-        return facts.groupBy("doc_id").agg(
+        documents = facts.groupBy(*names).agg(
             F.expr("max(n_words) AS n_words"),
             F.expr("coalesce(sum(n_hit), 0) AS n_hit"),
             F.expr("sort_array(collect_set(item_id)) AS item_ids"),
             F.expr("count(n_hit) > 0 AS contaminated"),
             F.expr("count(distance) AS n_near"),
         )
+        return documents.drop("row_key")
 
 
 def search_benchmark(
@@ -77,7 +79,7 @@ def search_benchmark(
     phrases = checkpoint(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
     items = windows.join(phrases, "terms").select("phrase_id", "item_id").distinct()
     return Contamination(
-        checkpoint(index.search(phrases, slop)), items, checkpoint(index.lengths())
+        checkpoint(index.search(phrases, slop)), items, checkpoint(index.entries().drop("entry"))
     )
 
 
@@ -86,9 +88,9 @@ def find_contamination(
 ) -> Contamination:
     """``search_benchmark`` on an index that is built for this search only.
 
-    A document is known by its ``doc_id``, with null as an id like any other. Rows that share an id
-    share its positions and give one result, so a repeated row changes nothing. A null text has no
-    words, and other columns are ignored.
+    A document is known by its ``doc_id`` and its text, with null as an id like any other. Different
+    texts under one id are searched and reported apart, and a repeated row changes nothing. A null
+    text has no words, and other columns are ignored.
     """
     with Workspace(docs.sparkSession) as workspace:
         index = PositionalIndex.build(docs, workspace.new_path())
@@ -98,8 +100,8 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose id has no match. See ``find_contamination``."""
+    """The rows of ``docs``, unchanged, whose text has no match. See ``find_contamination``."""
     hit = unused_name()
     matches = find_contamination(docs, benchmark, window, slop).matches
-    contaminated = matches.select(F.col("doc_id").alias(hit)).distinct()
-    return docs.join(contaminated, F.col("doc_id").eqNullSafe(F.col(hit)), "left_anti")
+    contaminated = matches.select(F.col("row_key").alias(hit)).distinct()
+    return docs.join(contaminated, row_key() == F.col(hit), "left_anti")

@@ -7,16 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanetrace.llm.documents import fold_case, whole_text
+from lanetrace.llm.documents import fold_case, row_key, whole_text
 from lanetrace.operators.joins import Dimension, lookup
 from lanetrace.session import checkpoint
 from lanetrace.sources import files
+from lanetrace.workspace import Workspace
 
 # A term is a run of digits, ASCII letters and characters beyond ASCII.
 TERM = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
-_POSTINGS = "term_key int, term string, doc_id long, position int"
-_END = ""
+_POSTINGS = "term_key int, term string, entry long, position int"
+_NAMES = "doc_id long, row_key string"
 _STRETCH = 64
 
 
@@ -32,6 +33,9 @@ class PositionalIndex:
     The index is partitioned by document: a file holds, term by term, the lists of the documents
     that one task read. So it is built without a shuffle, and the list of a frequent word is
     spread over all files.
+
+    Every row is an ``entry`` with a number of its own, so texts that share an id stay apart. Its
+    end mark has no ``term_key``, and holds the row's names as JSON, which no term can equal.
     """
 
     postings: DataFrame
@@ -40,11 +44,15 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
         """Index every word of ``docs`` at ``path``, which must be new."""
         words = F.regexp_extract_all(whole_text(), F.lit(TERM), 0)
-        ended = F.concat(words, F.array(F.lit(_END)))
+        names = F.struct(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"))
+        ended = F.concat(words, F.array(F.to_json(names)))
+        word = F.col("word")
+        is_word = ~word.startswith("{")
         postings = (
-            docs.select(F.col("doc_id").cast("long"), F.posexplode(ended).alias("position", "word"))
-            .withColumn("term", fold_case(F.col("word")))
-            .selectExpr("hash(term) AS term_key", "term", "doc_id", "position")
+            docs.select(F.monotonically_increasing_id().alias("entry"), "doc_id", "text")
+            .select("entry", F.posexplode(ended).alias("position", "word"))
+            .withColumn("term", F.when(is_word, fold_case(word)).otherwise(word))
+            .select(F.when(is_word, F.hash("term")).alias("term_key"), "term", "entry", "position")
         )
         writer = postings.sortWithinPartitions("term_key").write
         # Version 2 pages store the differences between neighbouring terms, ids and positions.
@@ -58,41 +66,41 @@ class PositionalIndex:
         return cls(spark.read.schema(_POSTINGS).parquet(files.literal(path)))
 
     def postings_of(self, term: str) -> DataFrame:
-        """The ``doc_id`` and ``position`` of one term, read from the pages that can hold it."""
+        """The ``entry`` and ``position`` of one term, read from the pages that can hold it."""
         wanted = (F.col("term_key") == F.hash(F.lit(term))) & (F.col("term") == term)
-        return self.postings.where(wanted).select("doc_id", "position")
+        return self.postings.where(wanted).select("entry", "position")
 
-    def lengths(self) -> DataFrame:
-        """``n_words`` of every indexed ``doc_id``."""
-        return self.postings_of(_END).groupBy("doc_id").agg(
-            F.max("position").cast("long").alias("n_words")
-        )
+    def entries(self) -> DataFrame:
+        """The ``doc_id``, ``row_key`` and ``n_words`` of every ``entry``."""
+        ends = self.postings.where("term_key IS NULL")
+        ends = ends.withColumn("names", F.from_json("term", _NAMES))
+        return ends.selectExpr("entry", "names.*", "bigint(position) AS n_words")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Find ``phrases``, each a unique integer ``phrase_id`` with its ``terms``.
 
         Every occurrence of a phrase's rarest term, the first one if several are as rare, implies
         a ``start``. The phrase matches there if each of its terms stands within ``slop`` words of
-        its place. ``distance`` is the largest such shift, so 0 means the exact phrase.
+        its place. ``distance`` is the largest such shift, so 0 means the exact phrase. A match
+        names its text by ``doc_id`` and ``row_key``, and repeated rows give it once.
 
-        The lists of the two rarest terms are intersected first. The long lists of the other
-        terms are then joined only for the documents that are left.
+        The lists of the two rarest terms are fetched in one pass and intersected first. The long
+        lists of the other terms are then joined only for the documents that are left.
         """
         if slop < 0:
             raise ValueError("slop must not be negative")
         slots = Dimension.of(self._by_rarity(phrases))
         rarest = slots.part("rarity = 1", "term", "phrase_id", "offset")
-        starts = rarest.attach_to(self.postings, "term", "inner").selectExpr(
-            "phrase_id", "doc_id", "position - offset AS start"
-        )
         second = slots.part("rarity = least(2, length)", "*")
-        likely = _placed_terms(starts, second, self.postings, slop)
-        likely = checkpoint(likely.select(*starts.columns).distinct())
-
-        in_document = F.xxhash64("doc_id").alias("document")
-        documents = likely.select(in_document).distinct()
-        postings = self.postings.select("*", in_document)
-        postings = lookup(postings, documents, "document", "left_semi")
+        with Workspace(phrases.sparkSession) as workspace:
+            short = workspace.store(_with_terms(self.postings, slots.rows.where("rarity <= 2")))
+            starts = rarest.attach_to(short, "term", "inner").selectExpr(
+                "phrase_id", "entry", "position - offset AS start"
+            )
+            likely = _placed_terms(starts, second, short, slop)
+            likely = checkpoint(likely.select(*starts.columns).distinct())
+
+        postings = lookup(self.postings, likely.select("entry").distinct(), "entry", "left_semi")
         return (
             _placed_terms(likely, slots, postings, slop)
             .groupBy(*starts.columns, "length", "offset")
@@ -100,7 +108,9 @@ class PositionalIndex:
             .groupBy(*starts.columns, "length")
             .agg(F.count("*").alias("n_placed"), F.max("shift").alias("distance"))
             .where("n_placed = length")
-            .drop("n_placed")
+            .join(self.entries(), "entry")
+            .select("phrase_id", "doc_id", "row_key", "start", "length", "distance")
+            .distinct()
         )
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
@@ -130,10 +140,10 @@ def _placed_terms(starts: DataFrame, slots: Dimension, postings: DataFrame, slop
         "*", f"explode(sequence({lowest}, {highest})) AS stretch"
     )
     found = _with_terms(postings, slots.rows).selectExpr(
-        "doc_id AS found_in", "term AS found_term", "position"
+        "entry AS found_in", "term AS found_term", "position"
     )
     same_place = (
-        f"doc_id <=> found_in AND term = found_term AND stretch = position div {_STRETCH}"
+        f"entry = found_in AND term = found_term AND stretch = position div {_STRETCH}"
         f" AND abs(position - start - offset) <= {slop}"
     )
     return wanted.join(found, F.expr(same_place)).selectExpr(

@@ -74,6 +74,17 @@ def test_dropping_keeps_clean_rows_as_they_are(spark):
     assert tuples(kept, "doc_id", "text") == rows[2:]
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    quote, head, tail = "a b c d", "a b x y", "x y c d"
+    rows = [(None, head), (None, quote), (1, head), (1, tail), (2, quote), (2, quote), (2, "z")]
+    docs, benchmark = documents(spark, rows), frame(spark, [(7, quote)], BENCHMARK)
+    report = find_contamination(docs, benchmark).per_document()
+    found = tuples(report, "doc_id", "n_words", "n_hit")
+    assert found == [(None, 4, 0), (None, 4, 4), (1, 4, 0), (1, 4, 0), (2, 1, 0), (2, 4, 4)]
+    kept = tuples(drop_contaminated(docs, benchmark), "doc_id", "text")
+    assert kept == [row for row in rows if row[1] != quote]
+
+
 def test_empty_tables(spark):
     none = find_contamination(documents(spark, []), frame(spark, [(1, "a b")], BENCHMARK))
     assert none.per_document().count() == 0
