@@ -13,7 +13,7 @@ from lanetrace.llm.ordering import with_total_before
 from lanetrace.operators.joins import lookup
 from lanetrace.session import checkpoint, checkpoint_measured
 
-_SOURCE_KEY = "coalesce(concat('=', source), '') AS source_key"
+SOURCE_KEY = "coalesce(concat('=', source), '') AS source_key"
 
 
 @dataclass(frozen=True)
@@ -113,9 +113,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     ignored.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    sized = docs.select("doc_id", row_key().alias("row_key"), F.expr(_SOURCE_KEY), size)
+    sized = docs.select("doc_id", row_key().alias("row_key"), F.expr(SOURCE_KEY), size)
     sized = checkpoint(sized)
-    weights = weights.where("weight > 0 AND NOT isnan(weight)").groupBy(F.expr(_SOURCE_KEY))
+    weights = weights.where("weight > 0 AND NOT isnan(weight)").groupBy(F.expr(SOURCE_KEY))
     sources, totals = checkpoint_measured(
         sized.groupBy("source_key")
         .agg(F.sum("size").alias("source_size"))
@@ -130,7 +130,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     sources = sources.withColumn("target", F.least("capacity", F.col("weight") * level))
     width = settings.block_words
 
-    blocks = _apportion(sources, totals["n_sources"], math.ceil(mixed / width), width).selectExpr(
+    blocks = apportion(sources, totals["n_sources"], math.ceil(mixed / width), width).selectExpr(
         "seat",
         f"seat div {settings.blocks_per_shard} AS shard",
         "source_key",
@@ -185,7 +185,7 @@ def _water_level(sources: DataFrame, budget: float) -> tuple[float, float]:
         level = raised
 
 
-def _apportion(sources: DataFrame, n_sources: int, n_seats: int, width: int) -> DataFrame:
+def apportion(sources: DataFrame, n_sources: int, n_seats: int, width: int) -> DataFrame:
     """The ``n_seats`` highest quotients, out of one for every block that a source can win.
 
     Rounding the targets leaves at most one seat for each source, which bounds what any can win.

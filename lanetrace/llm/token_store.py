@@ -64,8 +64,8 @@ class TokenStore:
         """One row for each file: its range of ids, its sizes, and the tokens before it."""
         return self._load("shards", _SHARDS)
 
-    def read(self) -> DataFrame:
-        """Every document's ``ids``, their number, and the number of all ids before them.
+    def read(self, *tags: str) -> DataFrame:
+        """Every document's ``ids``, their number, the number of all ids before them, and ``tags``.
 
         Spark splits files between stripes. Filters on ``doc_id`` reach the stripe statistics, row
         indexes and Bloom filters. The starts of the shards are broadcast if they are few enough.
@@ -73,8 +73,9 @@ class TokenStore:
         starts = self.shards().selectExpr("shard", "start AS tokens_before")
         if starts.count() * _START_ROW_BYTES <= max_broadcast_bytes(self.spark):
             starts = F.broadcast(starts)
-        rows = self._load("tokens", _ROWS).join(starts, "shard")
-        return rows.selectExpr("doc_id", "tokens_before + shard_start AS start", "n_tokens", "ids")
+        rows = self._load("tokens", _tagged_rows(tags)).join(starts, "shard")
+        start = "tokens_before + shard_start AS start"
+        return rows.selectExpr("doc_id", start, "n_tokens", "ids", *tags)
 
     def fetch(self, doc_ids: Sequence[int]) -> DataFrame:
         """The rows of some documents, without decoding the row groups that cannot hold them."""
@@ -90,6 +91,10 @@ class TokenStore:
         return self.spark.read.schema(schema).orc(files.literal(f"{self.path}/{part}"))
 
 
+def _tagged_rows(tags: Sequence[str]) -> str:
+    return ", ".join([_ROWS, *(f"{name} string" for name in tags)])
+
+
 def _with_checksums(batches):
     for batch in batches:
         ids = batch["ids"].values.to_numpy().astype("<i4", copy=False)
@@ -105,12 +110,13 @@ def write_tokens(
     end_id: int = 2,
     layout: OrcLayout = OrcLayout(),
     special_tokens_as_text: bool = False,
+    tags: Sequence[str] = (),
 ) -> TokenStore:
     """Encode every text, append ``end_id``, and store the ids at ``path``, which must be new.
 
     The tokenizer is by default ``DEFAULT_TOKENIZER`` in the folder ``TOKENIZER_DIR``. Only this
     process reads the file. Texts are shuffled once, into ranges of ids, and encoded where they
-    are written.
+    are written. The columns named in ``tags`` are stored beside the ids, as text.
 
     An empty or null text is the end id alone. Every row is stored, so repeated rows repeat their
     ids. Null ids come first, rows with one id are ordered by text and may span several files, and
@@ -136,20 +142,26 @@ def write_tokens(
                     "shard_start": written + offsets[:-1],
                     "n_tokens": np.diff(offsets),
                     "ids": pa.ListArray.from_arrays(offsets, ids),
+                    **{name: batch[name] for name in tags},
                 }
             )
             written += len(ids)
 
     by_size = math.ceil(text_bytes(docs) / layout.shard_text_bytes)
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        F.make_valid_utf8(whole_text()).alias("text"),
+        *(F.col(name).cast("string") for name in tags),
+    )
     # Ranges are chosen from a sample in one place, so their keys must be short.
     range_keys = "doc_id", F.substring("text", 1, _RANGE_KEY_CHARS)
     ordered = (
         texts.repartitionByRange(max(by_size, spark.sparkContext.defaultParallelism), *range_keys)
-        .sortWithinPartitions("doc_id", "text")
+        .sortWithinPartitions("doc_id", "text", *tags)
         .withColumn("shard", F.spark_partition_id())
     )
-    ordered.mapInArrow(encode, _ROWS).write.options(**layout.options()).orc(f"{path}/tokens")
+    encoded = ordered.mapInArrow(encode, _tagged_rows(tags))
+    encoded.write.options(**layout.options()).orc(f"{path}/tokens")
 
     store = TokenStore(spark, path)
     shards = store._load("tokens", _ROWS).groupBy("shard").agg(

@@ -6,6 +6,8 @@ import pytest
 
 import corpus_pipeline
 from lanetrace.llm import queries
+from lanetrace.llm.reading_order import ReadingOrder
+from lanetrace.llm.token_store import TokenStore
 from lanetrace.sources.tables import Table
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, edited, folder_of, prose, with_clashes
 from tests.support import tuples
@@ -13,7 +15,7 @@ from tests.support import tuples
 BENCHMARK = "item_id long, text string"
 
 
-def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
+def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path, work_folder):
     quote, twin = prose(1, 15), prose(2, 400)
     clean = [(no, prose(no, 100), "en", "b" if no < 20 else "a") for no in range(10, 40)]
     planted = [
@@ -46,6 +48,10 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     assert tuples(cleaned, "text", "n_chars", "kept") == [(twin, len(twin), "mine")]
     places = tuples(docs, "start", "start + n_tokens")
     assert [start for start, _ in places] == [0, *(end for _, end in places[:-1])]
+    quotas = ReadingOrder(TokenStore(spark, work_folder("tokens"))).quotas()
+    read = dict(tuples(quotas, "source", "n_tokens"))
+    assert sum(read.values()) == places[-1][1]
+    assert read["b"] / read["a"] == pytest.approx(2, rel=0.1)
 
 
 def test_a_later_run_repeats_only_the_stages_whose_input_changed(spark, tmp_path, monkeypatch):
