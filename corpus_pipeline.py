@@ -2,7 +2,7 @@
 
 A stage is a function of the session, the documents that the stage before it kept, and the data
 folder. All but the last return the columns that they were given, extra ones included. Any stage
-takes an empty table, and nulls in any column.
+takes an empty table, nulls in any column, and texts of any length, which it reads whole.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from lanetrace.llm.decontamination import drop_contaminated
 from lanetrace.llm.mixing import cyclic_weights, mix_documents
 from lanetrace.llm.near_duplicates import drop_near_duplicates
 from lanetrace.llm.quality import keep_quality
+from lanetrace.llm.reading_order import write_reading_order
 from lanetrace.llm.token_store import write_tokens
 from lanetrace.session import build_session, new_work_folder, spread
 from lanetrace.sources.tables import Table, read_table
@@ -31,7 +32,10 @@ _log = logging.getLogger(__name__)
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove faulty lines and update ``n_chars``. Rejected documents go, empty ones among them."""
+    """Remove faulty lines and update ``n_chars``. Rejected documents go, empty ones among them.
+
+    Each row is judged on its own, so repeated rows all stay or all go.
+    """
     return keep_quality(spread(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -41,20 +45,27 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop all rows of the ids whose text has ten consecutive words of a benchmark item."""
+    """Drop the rows whose own text has ten consecutive words of a benchmark item, repeats too."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 1, 2, 3, 1, ..., null last. A row comes from zero to three times."""
+    """Weigh the sources 1, 2, 3, 1, ..., null last. A row comes from zero to three times.
+
+    Equal quotients go to the source that sorts first, and repeated rows share their copies evenly.
+    """
     return mix_documents(docs, cyclic_weights(docs))
 
 
 def encode_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the ids of every row, repeats too, and give their place and checksum as stored."""
-    store = write_tokens(docs, output or new_work_folder(spark, "tokens"))
+    """Store the ids of every row, repeats too, and give their place and checksum as stored.
+
+    A ``ReadingOrder`` is stored with them, in which every shard has the mix of the whole.
+    """
+    store = write_tokens(docs, output or new_work_folder(spark, "tokens"), tags=["source"])
+    write_reading_order(store)
     _log.info("token files are in %s", store.path)
     return store.checksums()
 
