@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,21 @@ from lanetrace.sources import files
 # A term is a run of digits, ASCII letters and characters beyond ASCII.
 TERM = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
-_POSTINGS = "term_key int, term string, entry long, position int"
-_NAMES = "doc_id long, row_key string"
+_TABLES = {
+    "texts": "entry long, doc_id long, row_key string, text string",
+    "postings": "term_key int, term string, entry long, position int",
+    "counts": "term string, n_postings long",
+}
+
+# Version 2 pages store the differences between neighbouring terms, ids and positions.
+_PAGE_OPTIONS = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.row.count.limit": "8192",
+}
+
+_KEYS_PER_CELL = 1 << 18
+_MAX_GAPS = 32
 _STRETCH = 64
 
 
@@ -33,47 +48,67 @@ class PositionalIndex:
     that one task read. So it is built without a shuffle, and the list of a frequent word is
     spread over all files.
 
-    Every row is an ``entry`` with a number of its own, so texts that share an id stay apart. Its
-    end mark has no ``term_key``, and holds the row's names as JSON, which no term can equal.
+    Every row of ``texts`` is an ``entry`` with a number of its own, so texts that share an id stay
+    apart. Its end mark has no term. ``counts`` has the length of each term's list.
     """
 
+    texts: DataFrame
     postings: DataFrame
+    counts: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
         """Index every word of ``docs`` at ``path``, which must be new."""
-        words = F.regexp_extract_all(whole_text(), F.lit(TERM), 0)
-        names = F.struct(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"))
-        ended = F.concat(words, F.array(F.to_json(names)))
-        word = F.col("word")
-        is_word = ~word.startswith("{")
-        postings = (
-            docs.select(F.monotonically_increasing_id().alias("entry"), "doc_id", "text")
-            .select("entry", F.posexplode(ended).alias("position", "word"))
-            .withColumn("term", F.when(is_word, fold_case(word)).otherwise(word))
-            .select(F.when(is_word, F.hash("term")).alias("term_key"), "term", "entry", "position")
+        spark = docs.sparkSession
+        texts = docs.select(
+            F.monotonically_increasing_id().alias("entry"),
+            F.col("doc_id").cast("long"),
+            row_key().alias("row_key"),
+            whole_text().alias("text"),
         )
-        writer = postings.sortWithinPartitions("term_key").write
-        # Version 2 pages store the differences between neighbouring terms, ids and positions.
-        options = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
-        writer.options(**options).parquet(path, compression="zstd")
-        return cls.open(docs.sparkSession, path)
+        texts.write.parquet(f"{path}/texts", compression="zstd")
+        writer = _postings(_table(spark, path, "texts")).sortWithinPartitions("term_key").write
+        writer.options(**_PAGE_OPTIONS).parquet(f"{path}/postings", compression="zstd")
+        terms = _table(spark, path, "postings").where("term IS NOT NULL").groupBy("term")
+        counts = terms.agg(F.expr("count(*) AS n_postings"))
+        counts.write.parquet(f"{path}/counts", compression="zstd")
+        return cls.open(spark, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PositionalIndex:
         """The index that was built at ``path``."""
-        return cls(spark.read.schema(_POSTINGS).parquet(files.literal(path)))
+        return cls(**{name: _table(spark, path, name) for name in _TABLES})
 
     def postings_of(self, term: str) -> DataFrame:
         """The ``entry`` and ``position`` of one term, read from the pages that can hold it."""
         wanted = (F.col("term_key") == F.hash(F.lit(term))) & (F.col("term") == term)
         return self.postings.where(wanted).select("entry", "position")
 
+    def pages_with(self, terms: DataFrame) -> DataFrame:
+        """All postings of each ``term``, among those of some others.
+
+        The keys are cut into 16,384 cells, and the runs of cells that have the most postings but
+        none of the terms become a filter. Parquet skips their pages, which are mostly the long
+        lists of frequent words, and for a few terms nearly the whole index.
+        """
+        cell = f"floor(hash(term) / {_KEYS_PER_CELL}) AS cell"
+        cells = self.counts.selectExpr(cell, "n_postings", "false AS is_wanted")
+        cells = cells.union(terms.selectExpr(cell, "0L", "true")).groupBy("cell")
+        cells = cells.agg(F.expr("sum(n_postings) AS size"), F.expr("max(is_wanted) AS is_wanted"))
+        runs = groupby(sorted(cells.collect()), lambda row: row.is_wanted)
+        gaps = [list(run) for is_wanted, run in runs if not is_wanted]
+        outside = (
+            f"(term_key < {gap[0].cell * _KEYS_PER_CELL}"
+            f" OR term_key > {(gap[-1].cell + 1) * _KEYS_PER_CELL - 1})"
+            for gap in nlargest(_MAX_GAPS, gaps, lambda gap: sum(row.size for row in gap))
+        )
+        return self.postings.where(" AND ".join(["term_key IS NOT NULL", *outside]))
+
     def entries(self) -> DataFrame:
         """The ``doc_id``, ``row_key`` and ``n_words`` of every ``entry``."""
         ends = self.postings.where("term_key IS NULL")
-        ends = ends.withColumn("names", F.from_json("term", _NAMES))
-        return ends.selectExpr("entry", "names.*", "bigint(position) AS n_words")
+        lengths = ends.selectExpr("entry", "bigint(position) AS n_words")
+        return self.texts.drop("text").join(lengths, "entry")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Find ``phrases``, each a unique integer ``phrase_id`` with its ``terms``.
@@ -83,29 +118,31 @@ class PositionalIndex:
         its place. ``distance`` is the largest such shift, so 0 means the exact phrase. A match
         names its text by ``doc_id`` and ``row_key``, and repeated rows give it once.
 
-        The lists of the two rarest terms are intersected first. The long lists of the other
-        terms are then joined only for the documents that are left.
+        The lists of each phrase's two rarest terms are fetched in one pruned pass, and intersected.
+        The other terms are then placed in the texts that are left, so their lists are not read.
         """
         if slop < 0:
             raise ValueError("slop must not be negative")
         slots = Dimension.of(self._by_rarity(phrases))
+        rare = slots.rows.where("rarity <= 2")
+        lists = checkpoint(_with_terms(self.pages_with(rare).drop("term_key"), rare))
         rarest = slots.part("rarity = 1", "term", "phrase_id", "offset")
-        starts = rarest.attach_to(self.postings, "term", "inner").selectExpr(
+        starts = rarest.attach_to(lists, "term", "inner").selectExpr(
             "phrase_id", "entry", "position - offset AS start"
         )
         second = slots.part("rarity = least(2, length)", "*")
-        likely = _placed_terms(starts, second, self.postings, slop)
+        likely = _placed_terms(starts, second, lists, slop)
         likely = checkpoint(likely.select(*starts.columns).distinct())
 
-        postings = lookup(self.postings, likely.select("entry").distinct(), "entry", "left_semi")
+        texts = lookup(self.texts, likely.select("entry").distinct(), "entry", "left_semi")
         return (
-            _placed_terms(likely, slots, postings, slop)
+            _placed_terms(likely, slots, _postings(texts), slop)
             .groupBy(*starts.columns, "length", "offset")
             .agg(F.min("shift").alias("shift"))
             .groupBy(*starts.columns, "length")
             .agg(F.count("*").alias("n_placed"), F.max("shift").alias("distance"))
             .where("n_placed = length")
-            .join(self.entries(), "entry")
+            .join(texts.drop("text"), "entry")
             .select("phrase_id", "doc_id", "row_key", "start", "length", "distance")
             .distinct()
         )
@@ -115,15 +152,29 @@ class PositionalIndex:
         slots = phrases.selectExpr(
             "phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)"
         )
-        counts = _with_terms(self.postings, slots).groupBy("term").count()
-        order = "PARTITION BY phrase_id ORDER BY count NULLS FIRST, offset"
-        return lookup(slots, counts, "term").selectExpr(
+        order = "PARTITION BY phrase_id ORDER BY n_postings NULLS FIRST, offset"
+        return lookup(slots, _with_terms(self.counts, slots), "term").selectExpr(
             *slots.columns, f"row_number() OVER ({order}) AS rarity"
         )
 
 
-def _with_terms(postings: DataFrame, slots: DataFrame) -> DataFrame:
-    return lookup(postings, slots.select("term").distinct(), "term", "left_semi")
+def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(_TABLES[name]).parquet(files.literal(f"{path}/{name}"))
+
+
+def _postings(texts: DataFrame) -> DataFrame:
+    """The postings of the entries in ``texts``, with their end marks."""
+    words = F.regexp_extract_all("text", F.lit(TERM), 0)
+    ended = F.concat(words, F.array(F.lit(None).cast("string")))
+    return (
+        texts.select("entry", F.posexplode(ended).alias("position", "word"))
+        .withColumn("term", fold_case(F.col("word")))
+        .selectExpr("IF(term IS NULL, NULL, hash(term)) AS term_key", "term", "entry", "position")
+    )
+
+
+def _with_terms(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    return lookup(rows, slots.select("term").distinct(), "term", "left_semi")
 
 
 def _placed_terms(starts: DataFrame, slots: Dimension, postings: DataFrame, slop: int) -> DataFrame:

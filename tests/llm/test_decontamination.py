@@ -65,6 +65,26 @@ def test_proximity_matches_are_those_around_the_rarest_term(spark, tmp_path):
     assert index.postings_of("a").count() == counts["a"]
 
 
+def rows_scanned(rows):
+    """Run a query of one scan, and give the number of rows that left the Parquet reader."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_fetching_rare_lists_skips_the_long_ones_and_loses_no_posting(spark, tmp_path):
+    texts = [" ".join(f"the w{no}x{at} of the" for at in range(2000)) for no in range(50)]
+    docs = documents(spark, numbered(texts)).coalesce(1)
+    index = PositionalIndex.build(docs, str(tmp_path / "index"))
+    counts = Counter(term for text in texts for term in text.split())
+    assert dict(index.counts.collect()) == counts
+    many = [f"w{no}x{at}" for no in range(50) for at in range(10)]
+    for terms, share in (many, 0.35), (["w7x7", "absent"], 0.05), (["of"], 0.3):
+        pages = index.pages_with(frame(spark, zip(terms), "term string"))
+        assert rows_scanned(pages) < share * counts.total()
+        assert pages.where(pages.term.isin(terms)).count() == sum(counts[it] for it in terms)
+
+
 def test_dropping_keeps_clean_rows_as_they_are(spark):
     quote = prose(1, 12)
     rows = [(1, quote), (None, quote), (2, "clean"), (2, "clean"), (3, None)]
