@@ -4,11 +4,11 @@ Documents with the same shingle set become one node, and nodes that agree in a b
 sketches share a bucket. No bucket is expanded into its pairs, and none is cut short:
 
 1. Each node is compared with the first node of its buckets, which settles groups of near copies.
-2. Where a bucket still spans several components, a node can link to another component only if
-   enough of its shingles occur outside its own. That rules out documents which merely share a
-   common passage, however many they are.
-3. What is left is compared in tiles of bounded size, which return only the links that merge
-   components.
+2. Where a bucket still spans several components, its nodes are verified by ``linked_sets``, each
+   once however many buckets it is in. Sizes and rarest shingles rule out the documents that merely
+   share a passage or a template, and nodes of one component are not compared again.
+3. What is left is compared in tiles of bounded size, which are dealt to tasks by weight. A pair
+   lies in one tile at most, and a tile returns one row for each linked node.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lanetrace.llm.arrays import slices
 from lanetrace.llm.components import connected_components
 from lanetrace.llm.documents import annotate, row_key, unused_name
+from lanetrace.llm.overlap_product import linked_sets
 from lanetrace.llm.sketches import ShingleSets
 from lanetrace.operators.joins import Dimension, lookup, rows_per_key
 from lanetrace.session import checkpoint, ship_package
@@ -35,7 +36,7 @@ class Similarity:
 
     A pair of similarity ``s`` shares no band with a probability of about
     ``(1 - s ** band_rows) ** n_bands``: by default 3 in a million at 0.8, and 7 in a billion at
-    0.85. A tile is two chunks of about ``chunk_sets`` sets or ``chunk_shingles`` shingles at most.
+    0.85. A tile is two blocks of about ``block_entries`` shingles, which changes no result.
     """
 
     shingle_words: int = 5
@@ -43,11 +44,11 @@ class Similarity:
     n_bands: int = 32
     band_rows: int = 5
     seed: int = 0
-    chunk_sets: int = 400
-    chunk_shingles: int = 400_000
+    block_entries: int = 600_000
 
     def __post_init__(self):
-        if not 0 < self.percent <= 100 or min(self.shingle_words, self.n_bands, self.band_rows) < 1:
+        counts = self.shingle_words, self.n_bands, self.band_rows, self.block_entries
+        if not 0 < self.percent <= 100 or min(counts) < 1:
             raise ValueError("percent must be from 1 to 100, and all counts must be at least 1")
 
 
@@ -91,8 +92,7 @@ def _groups(docs: DataFrame, settings: Similarity) -> DataFrame:
         sets = workspace.store(_shingle_sets(wanted.dropDuplicates(["node"]), settings))
 
         roots = connected_components(_links_to_pivots(members, sets, settings))
-        undecided = checkpoint(_undecided(members, roots))
-        merges = _links_in_tiles(_able_to_link(undecided, sets, settings), sets, settings)
+        merges = _merging_links(_undecided(members, roots), sets, settings, workspace)
         nodes = nodes.selectExpr("digest", "first_row", "node AS component")
         nodes = _relabelled(_relabelled(nodes, roots), connected_components(merges))
 
@@ -172,81 +172,22 @@ def _links_to_pivots(members: DataFrame, sets: DataFrame, settings: Similarity)
 
 
 def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with one of another component that they were not compared to.
-
-    Buckets are pooled under their largest component, the ``lead``, since the many buckets of one
-    group of near copies hold much the same nodes.
-    """
-    sizes = roots.groupBy(F.col("root").alias("component")).agg(F.count("*").alias("n_joined"))
-    others = members.where("node != pivot").withColumn("component", F.col("node"))
-    others = lookup(_relabelled(others, roots), sizes, "component")
-    mixed = others.groupBy("bucket").agg(
-        F.expr("max(struct(n_joined, component)).component AS lead"),
-        F.expr("min(component) != max(component) AS is_mixed"),
-    )
-    undecided = lookup(others, mixed.where("is_mixed").drop("is_mixed"), "bucket", "inner")
-    return undecided.select("lead", "node", "component", "n_shingles").distinct()
-
-
-def _able_to_link(undecided: DataFrame, sets: DataFrame, settings: Similarity) -> DataFrame:
-    """The rows of the nodes that have ``percent`` of their shingles in other components too."""
-    nodes = undecided.select("node", "component").distinct()
-    held = lookup(sets, nodes, "node", "inner").selectExpr(
-        "node", "component", "explode(shingles) AS shingle"
-    )
-    spread = held.groupBy("shingle").agg(
-        F.expr("min(component) != max(component) AS is_shared"), F.expr("count(*) AS n_rows")
+    """The nodes that share a bucket with one of another component, which they have not met."""
+    others = members.where("node != pivot").selectExpr("bucket", "node", "node AS component")
+    others = _relabelled(others, roots)
+    mixed = others.groupBy("bucket").agg(F.expr("min(component) != max(component) AS is_mixed"))
+    undecided = lookup(others, mixed.where("is_mixed").select("bucket"), "bucket", "left_semi")
+    return undecided.select("node", "component").distinct()
+
+
+def _merging_links(
+    undecided: DataFrame, sets: DataFrame, settings: Similarity, workspace: Workspace
+) -> DataFrame:
+    """Pairs of components that links between the ``undecided`` nodes join."""
+    labels = Dimension.of(undecided.selectExpr("node", "component AS label"))
+    labelled = labels.attach_to(sets, "node", "inner").selectExpr("*", "1L AS n_copies")
+    links = linked_sets(
+        workspace.store(labelled), settings.percent, settings.block_entries, workspace
     )
-    shared = Dimension.of(spread.where("is_shared").drop("is_shared"))
-    counts = rows_per_key(shared.attach_to(held, "shingle", "left_semi", sizes=shared.rows), "node")
-    able = undecided.join(counts, "node").where(f"100 * n_rows >= {settings.percent} * n_shingles")
-    return checkpoint(able.drop("n_rows"))
-
-
-def _links_in_tiles(candidates: DataFrame, sets: DataFrame, settings: Similarity) -> DataFrame:
-    """Links between components, from comparing each pool's outsiders with all its nodes."""
-
-    def n_chunks(condition: str) -> str:
-        by_sets = f"count_if({condition}) / {settings.chunk_sets}"
-        by_shingles = f"sum(IF({condition}, n_shingles, 0)) / {settings.chunk_shingles}"
-        return f"least(ceil(greatest({by_sets}, {by_shingles})), count_if({condition}))"
-
-    pools = candidates.groupBy("lead").agg(
-        F.expr(f"{n_chunks('component != lead')} AS n_outer"),
-        F.expr(f"greatest({n_chunks('component = lead')}, 1) AS n_inner"),
-        F.expr("min(component) != max(component) AS is_mixed"),
-    )
-    chunked = lookup(candidates, pools.where("is_mixed"), "lead", "inner").selectExpr(
-        "lead",
-        "node",
-        "component",
-        "IF(component = lead, n_outer + pmod(xxhash64(node), n_inner),"
-        " pmod(xxhash64(node), n_outer)) AS chunk",
-        "IF(component = lead, n_outer, n_outer + n_inner) AS n_partners",
-    )
-    tiled = (
-        lookup(sets, chunked, "node", "inner")
-        .selectExpr("*", "explode(sequence(0, n_partners - 1)) AS partner")
-        .where("partner != chunk")
-        .selectExpr(
-            "lead",
-            "least(chunk, partner) AS low",
-            "greatest(chunk, partner) AS high",
-            "component",
-            "shingles",
-        )
-    )
-
-    def merge_components(tile: pa.Table) -> pa.Table:
-        shingles = ShingleSets.from_arrow(tile["shingles"])
-        common = shingles.intersections()
-        united = shingles.sizes[:, None] + shingles.sizes - common
-        linked = 100 * common >= settings.percent * united
-        components = labels = tile["component"].to_numpy()
-        while ((lowest := np.where(linked, labels, labels.max()).min(axis=1)) < labels).any():
-            labels = lowest
-        moved = labels != components
-        return pa.table({"component": components[moved], "joins": labels[moved]})
-
-    tiles = tiled.groupBy("lead", "low", "high")
-    return tiles.applyInArrow(merge_components, "component long, joins long")
+    links = labels.attach_to(links, "node", "inner").selectExpr("label AS joins", "root AS node")
+    return labels.attach_to(links, "node", "inner").select("label", "joins")

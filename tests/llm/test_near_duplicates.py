@@ -1,11 +1,13 @@
 """Groups of near duplicates equal those from comparing all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from lanetrace.llm import queries
+from lanetrace.llm import overlap_product, queries
 from lanetrace.llm.components import connected_components
 from lanetrace.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from lanetrace.llm.sketches import ShingleSets
@@ -58,11 +60,39 @@ def test_no_link_is_lost_in_crowded_buckets(spark, tight_limits):
         *ODD_TEXTS * 2,
     ]
     random.Random(1).shuffle(texts)
-    docs, small_tiles = numbered(texts), Similarity(3, 85, chunk_sets=7)
+    docs, small_tiles = numbered(texts), Similarity(3, 85, block_entries=7 * 200)
     found = find_near_duplicates(with_clashes(documents(spark, docs)), small_tiles)
     assert by_id(found, *REPORTED) == near_duplicate_groups(docs, 3, 85)
 
 
+@pytest.fixture
+def tiled(monkeypatch):
+    """How often each node was sent to each tile during the test."""
+    plan_tiles, sent = overlap_product.plan_tiles, Counter()
+
+    def recorded(*arguments):
+        tiles = plan_tiles(*arguments)
+        sent.update(tuples(tiles, "low", "high", "node"))
+        return tiles
+
+    monkeypatch.setattr(overlap_product, "plan_tiles", recorded)
+    return sent
+
+
+def test_variants_of_a_template_are_ruled_out_before_any_tile(spark, tiled):
+    def variant(no, places):
+        return " ".join(f"v{no}x{at}" if at in places else f"w{at}" for at in range(200))
+
+    chooser, places = random.Random(0), range(2, 198, 3)
+    apart = [variant(no, chooser.sample(places, 7)) for no in range(400)]
+    near = [variant(no, [chooser.choice(places)]) for no in range(400, 420)]
+    docs = numbered(apart + near)
+    found = find_near_duplicates(documents(spark, docs), Similarity(3, 85, block_entries=2000))
+    assert by_id(found, *REPORTED) == near_duplicate_groups(docs, 3, 85)
+    assert set(tiled.values()) == {1}
+    assert len({node for _, _, node in tiled}) < len(apart) / 2
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 300) for seed in range(3))
     rows = [(5, first), (5, first), (None, first), (9, edited(first, 2, 1)), (None, second)]
