@@ -66,7 +66,8 @@ class PositionalIndex:
             row_key().alias("row_key"),
             whole_text().alias("text"),
         )
-        texts.write.parquet(f"{path}/texts", compression="zstd")
+        # Tasks are cut by stored bytes, so a stronger codec would give each more postings to sort.
+        texts.write.parquet(f"{path}/texts", compression="snappy")
         writer = _postings(_table(spark, path, "texts")).sortWithinPartitions("term_key").write
         writer.options(**_PAGE_OPTIONS).parquet(f"{path}/postings", compression="zstd")
         terms = _table(spark, path, "postings").where("term IS NOT NULL").groupBy("term")
