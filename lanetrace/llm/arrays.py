@@ -30,6 +30,8 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
         for start, end in pairwise(run_bounds((np.cumsum(sizes) - sizes) // SLICE_BYTES)):
             yield batch.slice(start, end - start)
+    # A worker outlives its task, and would hold Arrow's free pages while later stages need them.
+    pa.default_memory_pool().release_unused()
 
 
 def with_computed(
