@@ -12,7 +12,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from lanetrace.llm.arrays import flat_bytes, offsets_of, pack
 
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 64 << 20
 
 _ENTRY_BYTES = 150
 _PIECES_PER_CALL = 256
