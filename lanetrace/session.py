@@ -20,6 +20,7 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.lanetrace.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.lanetrace.maxBroadcastBytes"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 PUSH_FILTERS = "spark.sql.python.filterPushdown.enabled"
 
 SESSION_DEFAULTS = {
@@ -30,6 +31,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     RELEASE_SHUFFLES: "true",
+    BATCH_BYTES: "16m",
     PUSH_FILTERS: "true",
 }
 

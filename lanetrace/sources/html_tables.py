@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lanetrace.session import ship_package
+from lanetrace.session import BATCH_BYTES, adopt_default, ship_package
 
 ROSTER_TABLE_CLASS = "article-table"
 LISTING_TABLE_ID = "list"
@@ -26,6 +27,8 @@ ROSTER_HEADINGS = {
     "rp": "RP",
 }
 
+_PAGES_PER_PART = 64
+
 Attributes = dict[str, str | None]
 
 
@@ -102,9 +105,13 @@ def _with_table(
 
     @F.arrow_udf(from_arrow_type(kind))
     def read_pages(html: pa.Array) -> pa.Array:
-        return pa.array(map(read_page, html.to_pylist()), kind)
+        # As Python objects, a page and its cells are many times larger, so one is held at a time.
+        tables = (pa.array([read_page(page.as_py())], kind) for page in html)
+        parts = map(pa.concat_arrays, batched(tables, _PAGES_PER_PART))
+        return pa.concat_arrays([pa.array([], kind), *parts])
 
     ship_package(pages.sparkSession)
+    adopt_default(pages.sparkSession, BATCH_BYTES)
     # Unless marked like this, Catalyst copies the call into later filters and parses pages twice.
     return pages.withColumn("content", read_pages.asNondeterministic()("html")).drop("html")
 

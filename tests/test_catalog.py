@@ -2,9 +2,11 @@
 
 import html
 import re
+import weakref
 from datetime import date, datetime
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
@@ -14,6 +16,7 @@ from lanetrace.plans.catalog import ChampionCatalog
 from lanetrace.plans.icons import sync_icons
 from lanetrace.queries import catalog as queries
 from lanetrace.queries.catalog_sql import CHAMPION_RECORDS
+from lanetrace.sources import html_tables
 from lanetrace.sources.html_tables import listing_links, roster_rows, roster_tables
 from lanetrace.sources.tables import Table
 from tests import brute_force
@@ -319,3 +322,19 @@ def test_the_pages_without_a_roster_are_listed(spark, data_dir, work_folder):
     listed = set(tuples(Table(spark, work_folder("pages_without_roster")).read(), "page_id"))
     pages = {(page["page_id"],) for page in records(data_dir, "roster_pages")}
     assert listed and listed == pages - parsed
+
+
+def test_a_task_holds_one_parsed_page_at_a_time(spark):
+    class Content(list):
+        pass
+
+    made = []
+
+    def count_held(table):
+        content = Content([sum(earlier() is not None for earlier in made)])
+        made.append(weakref.ref(content))
+        return content
+
+    pages = fetched(spark, "page_id", *["<table></table>"] * 150).coalesce(1)
+    found = html_tables._with_table(pages, lambda _: True, count_held, pa.list_(pa.int64()))
+    assert tuples(found, "content[0]") == [(0,)] * 150
