@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from lanetrace.operators.samples import Samples
 
+# A ``SampleBatch`` is several times the size of its blocks, so tasks unpack only so many at once.
+BLOCKS_AT_ONCE = 128
+
 
 def block_columns(samples: Samples) -> list[str]:
     """The columns that a ``SampleBatch`` needs."""
@@ -65,6 +68,15 @@ class SampleBatch:
         return np.column_stack([self.per_sample(column) for column in columns])
 
 
+def sample_chunks(
+    blocks: pa.RecordBatch | pa.Table, features: Sequence[str], size: int
+) -> Iterator[tuple[SampleBatch, slice]]:
+    """All samples of some blocks in order, as slices of up to ``size`` into small batches."""
+    for start in range(0, len(blocks), BLOCKS_AT_ONCE):
+        batch = SampleBatch(blocks.slice(start, BLOCKS_AT_ONCE), features)
+        yield from ((batch, chunk) for chunk in batch.chunks(size))
+
+
 def vector_rows(groups: pa.Array, vectors: Sequence[np.ndarray]) -> pa.RecordBatch:
     """Rows of ``group`` and ``vector``, as tasks hand them to ``sum_vectors``."""
     return pa.record_batch({"group": groups, "vector": pa.array(vectors, pa.list_(pa.float64()))})

@@ -15,9 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lanetrace.models.batches import SampleBatch, block_columns, sum_vectors, vector_rows
+from lanetrace.models.batches import block_columns, sample_chunks, sum_vectors, vector_rows
 from lanetrace.operators.samples import Samples
-from lanetrace.session import ship_package
+from lanetrace.session import BATCH_BYTES, adopt_default, ship_package
 
 _CHUNK_SAMPLES = 1024
 _OPEN_GROUPS = 32
@@ -98,9 +98,8 @@ class Design:
 
     def products(self, blocks: pa.RecordBatch) -> np.ndarray:
         """The upper triangle of the summed products, over the samples with no missing value."""
-        batch = SampleBatch(blocks, self.features)
         total = np.zeros((self.width, self.width))
-        for chunk in batch.chunks(_CHUNK_SAMPLES):
+        for batch, chunk in sample_chunks(blocks, self.features, _CHUNK_SAMPLES):
             histories = batch.histories(chunk, self.history)
             labels = [batch.labels(chunk, horizon, self.labels) for horizon in self.horizons]
             count = len(histories)
@@ -166,6 +165,7 @@ def partial_moments(samples: Samples, design: Design, group: str) -> DataFrame:
 
     blocks = samples.blocks.selectExpr(f"{group} AS group", *block_columns(samples))
     ship_package(blocks.sparkSession)
+    adopt_default(blocks.sparkSession, BATCH_BYTES)
     return blocks.mapInArrow(accumulate, f"group {blocks.dtypes[0][1]}, vector array<double>")
 
 

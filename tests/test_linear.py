@@ -1,14 +1,16 @@
 """Linear forecasters and per-batch comparisons, against least squares on all samples at once."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import LinearRegression
 
 from lanetrace.models.baselines import KeepGoing, LeastSquares, StayPut
 from lanetrace.models.key_batches import fit_in_batches, linear_fits_per_batch
-from lanetrace.models.linear import fit_linear, least_squares
+from lanetrace.models.linear import Design, fit_linear, least_squares
 from lanetrace.models.mllib import compare_regressors
 from lanetrace.models.plug_ins import Candidate
 from lanetrace.operators.cleaning import clean
@@ -261,3 +263,16 @@ def test_both_open_comparisons_use_all_stored_samples(spark, small_data_dir):
     whole = training.compare_mllib_forecasters(spark, small_data_dir)
     sizes = {("train", len(train), 80), ("test", len(test), 80)}
     assert set(tuples(whole, "split", "n_samples", "h")) == sizes
+
+
+def test_summing_more_blocks_takes_no_more_memory():
+    design, peaks = Design(2, (1,), ("x",), ("x",)), []
+    block = {"first_idx": 0, "anchors": list(range(1, 401)), "x": [0.5] * 402}
+    for count in (300, 3000):
+        blocks = pa.RecordBatch.from_pylist([block] * count)
+        tracemalloc.start()
+        products = design.products(blocks)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert (products[0], products[-1]) == (400 * count, 100 * count)
+    assert peaks[1] < 1.5 * peaks[0]
