@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lanetrace.functions.literals import text
 from lanetrace.functions.numbers import forecast_distance
-from lanetrace.models.batches import SampleBatch
+from lanetrace.models.batches import BLOCKS_AT_ONCE, SampleBatch
 from lanetrace.models.linear import LinearModel
 from lanetrace.operators.samples import Samples, at_anchor
-from lanetrace.session import ship_package, task_count
+from lanetrace.session import BATCH_BYTES, adopt_default, ship_package, task_count
 
 _CHUNK_SAMPLES = 1024
 
@@ -59,17 +59,20 @@ def with_predictions(samples: Samples, models: Mapping[str, Model]) -> Samples:
         blocks = pa.RecordBatch.from_struct_array(inputs)
         model_nos = np.asarray(blocks["model_no"])
         counts = np.asarray(blocks["anchors"].value_lengths())
-        predicted = np.empty((counts.sum(), n_labels))
+        predicted, ends = np.empty((counts.sum(), n_labels)), np.cumsum(counts)
         for no in np.unique(model_nos):
-            model = listed[no]
-            batch = SampleBatch(blocks.filter(model_nos == no), model.features)
-            places = np.flatnonzero(np.repeat(model_nos == no, counts))
-            for chunk in batch.chunks(_CHUNK_SAMPLES):
-                predicted[places[chunk]] = model.predict(batch.histories(chunk, model.history))
-        offsets = np.concatenate([[0], np.cumsum(counts) * n_labels]).astype(np.int32)
+            model, own = listed[no], np.flatnonzero(model_nos == no)
+            for some in np.split(own, range(BLOCKS_AT_ONCE, len(own), BLOCKS_AT_ONCE)):
+                batch = SampleBatch(blocks.take(some), model.features)
+                shifts = np.repeat(ends[some] - np.cumsum(counts[some]), counts[some])
+                places = shifts + np.arange(len(batch))
+                for chunk in batch.chunks(_CHUNK_SAMPLES):
+                    predicted[places[chunk]] = model.predict(batch.histories(chunk, model.history))
+        offsets = np.concatenate([[0], ends * n_labels]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, predicted.ravel())
 
     ship_package(samples.blocks.sparkSession)
+    adopt_default(samples.blocks.sparkSession, BATCH_BYTES)
     inputs = F.expr(f"struct(model_no, first_idx, anchors, {', '.join(samples.features)})")
     # Unless marked like this, Catalyst runs the models a second time for a filter on their output.
     predicted = predict.asNondeterministic()(inputs)

@@ -10,13 +10,15 @@ from pyspark.ml.regression import LinearRegression
 
 from lanetrace.models.baselines import KeepGoing, LeastSquares, StayPut
 from lanetrace.models.key_batches import fit_in_batches, linear_fits_per_batch
-from lanetrace.models.linear import Design, fit_linear, least_squares
+from lanetrace.models.linear import Design, LinearModel, fit_linear, least_squares
 from lanetrace.models.mllib import compare_regressors
 from lanetrace.models.plug_ins import Candidate
+from lanetrace.models.scoring import forecast
 from lanetrace.operators.cleaning import clean
 from lanetrace.operators.samples import cut_samples
 from lanetrace.operators.tracks import Tracks
 from lanetrace.queries import training
+from lanetrace.session import BATCH_BYTES
 from lanetrace.sources.run_folder import RunFolder
 from tests import brute_force
 from tests.brute_force import arrays, mse, stored_samples
@@ -276,3 +278,13 @@ def test_summing_more_blocks_takes_no_more_memory():
         tracemalloc.stop()
         assert (products[0], products[-1]) == (400 * count, 100 * count)
     assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_forecasts_come_in_bounded_batches_and_stay_with_their_samples(spark):
+    lengths = {f"p{no}": 3 + no % 4 for no in range(300)}
+    samples = cut_samples(Tracks.of(clean(telemetry(spark, *walks(lengths)))), 1, 1)
+    models = {str(n): LinearModel(1, 1, ("x", "z"), n * np.eye(2), np.zeros(2)) for n in (1, 2)}
+    spark.conf.unset(BATCH_BYTES)
+    found = forecast(samples, models, "x[int(anchor - first_idx)] AS last_x")
+    assert spark.conf.get(BATCH_BYTES) == "16m"
+    assert tuples(found, "pred_x = int(model) * last_x") == [(True,)] * 2 * samples.count()
