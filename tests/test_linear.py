@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from lanetrace.models.baselines import KeepGoing, LeastSquares, StayPut
 from lanetrace.models.key_batches import fit_in_batches, linear_fits_per_batch
 from lanetrace.models.linear import Design, LinearModel, fit_linear, least_squares
-from lanetrace.models.mllib import compare_regressors
+from lanetrace.models.mllib import compare_regressors, vector_samples
 from lanetrace.models.plug_ins import Candidate
 from lanetrace.models.scoring import forecast
 from lanetrace.operators.cleaning import clean
@@ -288,3 +288,19 @@ def test_forecasts_come_in_bounded_batches_and_stay_with_their_samples(spark):
     found = forecast(samples, models, "x[int(anchor - first_idx)] AS last_x")
     assert spark.conf.get(BATCH_BYTES) == "16m"
     assert tuples(found, "pred_x = int(model) * last_x") == [(True,)] * 2 * samples.count()
+
+
+def test_mllib_rows_leave_out_gaps_and_are_not_converted_one_by_one(spark, capsys):
+    changes = walks(LENGTHS)
+    for change in changes[::17]:
+        change["hp"] = None
+    tracks = Tracks.of(clean(telemetry(spark, *changes)))
+    samples = cut_samples(tracks, 3, 2, {"x": "pos_x", "health": "hp"}, {"health": "hp"})
+    flat = samples.flat_rows("n_rows").dropna().collect()
+    rows = vector_samples(samples, "n_rows")
+    assert rows.columns == ["compound_key", "anchor", "label_health", "n_rows", "features"]
+    assert sorted((*row[:-1], list(row.features)) for row in rows.collect()) == sorted(
+        (*row[:2], *row[3:], row.inputs) for row in flat if None not in row.inputs
+    )
+    rows.explain()
+    assert "UDF(" not in capsys.readouterr().out
