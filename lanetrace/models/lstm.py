@@ -7,6 +7,7 @@ and output gates. Signals are shaped (units, samples).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,8 +15,9 @@ import numpy as np
 # One tanh serves all four gates, since sigmoid(a) is (tanh(a / 2) + 1) / 2.
 _GATE_FACTORS = (0.5, 0.5, 1, 0.5)
 
-# Predictions are made for so many units times samples at once, which keeps them in the cache.
-_CELLS_AT_ONCE = 1 << 14
+# Predictions are made for so many bytes of units times samples at once, to stay in the cache.
+_BYTES_AT_ONCE = 1 << 16
+_LINE_BYTES = 64
 
 
 class _Step:
@@ -64,17 +66,70 @@ def _halved(layer: np.ndarray) -> np.ndarray:
     return layer * np.repeat(_GATE_FACTORS, len(layer) // 4).astype(layer.dtype)[:, None]
 
 
+def _aligned(rows: int, samples: int, kind: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line. Vector instructions are slow across two lines."""
+    size = rows * samples * kind.itemsize
+    memory = np.zeros(size + _LINE_BYTES, np.uint8)
+    return memory[-memory.ctypes.data % _LINE_BYTES :][:size].view(kind).reshape(rows, samples)
+
+
+class _Running:
+    """A layer that only predicts, and so works in place, with fewer operations than a ``_Step``.
+
+    Its sigmoids and its output are twice the true ones, which the weights that read them undo.
+    """
+
+    def __init__(self, layer: np.ndarray, operands: np.ndarray, input_factor: float):
+        units = len(layer) // 4
+        admit, forget, proposal, release = np.split(_halved(layer), 4)
+        reordered = np.vstack([release, admit, forget, proposal])
+        inputs, own, bias = np.hsplit(reordered, [-units - 1, -1])
+        self._weights, self._operands = np.hstack([inputs * input_factor, bias, own / 2]), operands
+        values = _aligned(5 * units, operands.shape[1], layer.dtype)
+        self._gates, self._sigmoids = values[: 4 * units], values[: 3 * units]
+        self._release, self._shares, self._parts = np.split(values, [units, 3 * units])
+        self._proposal, self._cell = np.split(self._parts, 2)
+        self.output = operands[-units:]
+
+    def clear(self) -> None:
+        """Forget all steps so far."""
+        self._cell[:] = self.output[:] = 0
+
+    def forward(self) -> None:
+        """Take one step from the inputs, the one and the last ``output`` in the operands."""
+        np.tanh(np.matmul(self._weights, self._operands, out=self._gates), out=self._gates)
+        self._sigmoids += 1
+        self._parts *= self._shares
+        self._cell += self._proposal
+        self._cell *= 0.5
+        np.tanh(self._cell, out=self.output)
+        self.output *= self._release
+
+
 def predict(layers: Sequence[np.ndarray], head: np.ndarray, histories: np.ndarray) -> np.ndarray:
     """One model's labels for histories shaped (samples, steps, features), without dropout."""
-    labels = np.empty((len(histories), len(head)), head.dtype)
-    halved, at_once = list(map(_halved, layers)), max(_CELLS_AT_ONCE // (head.shape[1] - 1), 1)
-    for start in range(0, len(histories), at_once):
+    count, _, width = histories.shape
+    labels, in_line = np.empty((count, len(head)), head.dtype), _LINE_BYTES // head.itemsize
+    if not count:
+        return labels
+    turns = math.ceil(count * (head.shape[1] - 1) * head.itemsize / _BYTES_AT_ONCE)
+    at_once = math.ceil(count / turns / in_line) * in_line
+    # Each layer's output lies where the next one reads its input, after a one for its bias.
+    signals = _aligned(width + sum(len(it) // 4 + 1 for it in layers), at_once, head.dtype)
+    signals[:], stack, first = 1, [], 0
+    for layer in layers:
+        stack.append(_Running(layer, signals[first:][: layer.shape[1]], 0.5 if stack else 1))
+        first += layer.shape[1] - len(layer) // 4
+    for start in range(0, count, at_once):
         some = histories[start : start + at_once]
-        steps = [_Step(layer, len(some)) for layer in layers]
-        for signal in np.ascontiguousarray(some.transpose(1, 2, 0)):
-            for layer, step in zip(halved, steps):
-                signal = step.forward(layer, signal, last=step)
-        labels[start : start + at_once] = (head[:, :-1] @ signal + head[:, -1:]).T
+        for layer in stack:
+            layer.clear()
+        for inputs in np.ascontiguousarray(some.transpose(1, 2, 0)):
+            signals[:width, : len(some)] = inputs
+            for layer in stack:
+                layer.forward()
+        last = stack[-1].output[:, : len(some)] / 2
+        labels[start : start + at_once] = (head[:, :-1] @ last + head[:, -1:]).T
     return labels
 
 

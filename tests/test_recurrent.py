@@ -78,6 +78,18 @@ def test_stopping_where_the_gradient_has_faded_loses_only_rounding(monkeypatch):
     np.testing.assert_allclose(stopped, gradient(), atol=1e-7 * np.abs(stopped).max())
 
 
+@pytest.mark.parametrize("count", [1, 8, 37])
+def test_predictions_need_no_training_buffers_and_equal_the_training_pass(monkeypatch, count):
+    random = np.random.default_rng(0)
+    matrices = [random.normal(0, 0.5, it) for it in ((12, 6), (20, 9), (8, 8), (2, 3))]
+    histories = random.random((count, 6, 2))
+    with monkeypatch.context() as patch:
+        patch.delattr(lstm, "_Step")
+        patch.setattr(lstm, "_BYTES_AT_ONCE", 256)
+        predicted = lstm.predict(matrices[:-1], matrices[-1], histories)
+    assert lstm.Backpropagation(matrices, 0)(histories, predicted, random)[0] < 1e-28
+
+
 def test_shards_are_even_and_hold_every_sample_once(samples, any_limits):
     samples = samples.where_anchor("anchor % 7 != 0").saved()
     schedule = Schedule(rounds=2, lanes=2)
