@@ -20,7 +20,7 @@ from lanetrace.functions.zones import UNIT_X, UNIT_Z
 from lanetrace.operators.keys import split_of_key
 from lanetrace.operators.tracks import Tracks
 from lanetrace.schema import HP_SCALE
-from lanetrace.session import checkpoint
+from lanetrace.session import checkpoint, task_count
 
 POSITION_FEATURES = {"x": UNIT_X, "z": UNIT_Z}
 POSITION_AND_HEALTH = {**POSITION_FEATURES, "health": scaled("hp", HP_SCALE)}
@@ -70,6 +70,10 @@ class Samples:
         """The same samples, checkpointed for more than one pass."""
         return replace(self, blocks=checkpoint(self.blocks))
 
+    def evenly(self) -> Samples:
+        """The same samples in equal partitions, for work that far outweighs the blocks' size."""
+        return replace(self, blocks=self.blocks.repartition(task_count(self.blocks.sparkSession)))
+
     def where(self, condition: str) -> Samples:
         """Keep the samples of the tracks that meet a condition on the block columns."""
         return replace(self, blocks=self.blocks.where(condition))
@@ -152,16 +156,22 @@ class Samples:
         anchored = self.blocks.selectExpr("*", "explode(anchors) AS anchor")
         return anchored.selectExpr(self.key, "anchor", *columns)
 
-    def with_steps(self) -> Samples:
-        """Add the block column ``steps``, which lists the features of each row."""
+    def with_steps(self, required: bool = False) -> Samples:
+        """Add the block column ``steps``, which lists the features of each row. See ``rows``."""
         zipped = f"arrays_zip({', '.join(dict.fromkeys(self.features))})"
-        values = ", ".join(f"step.{name}" for name in self.features)
+        # The zero is never reached. It tells Spark that the value cannot be null.
+        value = "coalesce(step.{0}, raise_error('{0} is null'), 0F)" if required else "step.{0}"
+        values = ", ".join(map(value.format, self.features))
         return self.with_column("steps", f"transform({zipped}, step -> array({values}))")
 
-    def rows(self, *columns: str) -> DataFrame:
-        """The samples written out as ``history`` (steps of features) and ``label``."""
+    def rows(self, *columns: str, required: bool = False) -> DataFrame:
+        """The samples written out as ``history`` (steps of features) and ``label``.
+
+        With ``required``, a null feature is an error and the type of ``history`` rules nulls out,
+        which makes it quicker to store.
+        """
         label = ", ".join(at_anchor(name, "t") for name in self.labels)
-        return self.with_steps().each(
+        return self.with_steps(required).each(
             f"{over_history('steps')} AS history", f"array({label}) AS label", *columns
         )
 
