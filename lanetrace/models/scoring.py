@@ -16,7 +16,7 @@ from lanetrace.functions.numbers import forecast_distance
 from lanetrace.models.batches import BLOCKS_AT_ONCE, SampleBatch
 from lanetrace.models.linear import LinearModel
 from lanetrace.operators.samples import Samples, at_anchor
-from lanetrace.session import BATCH_BYTES, adopt_default, ship_package, task_count
+from lanetrace.session import BATCH_BYTES, adopt_default, ship_package
 
 _CHUNK_SAMPLES = 1024
 
@@ -38,8 +38,7 @@ def for_models(samples: Samples, models: Mapping[str, Model]) -> Samples:
         samples.require(model.history, model.horizon, model.features)
     if not all(isinstance(model, LinearModel) for model in models.values()):
         # These blocks cost far more than their size suggests, so partitions must not follow size.
-        tasks = task_count(samples.blocks.sparkSession)
-        samples = replace(samples, blocks=samples.blocks.repartition(tasks))
+        samples = samples.evenly()
     settings = [
         {"model_no": no, "h": model.history, "t": model.horizon}
         for no, model in enumerate(models.values())

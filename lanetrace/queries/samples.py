@@ -15,7 +15,7 @@ HORIZONS = (5, 10, 20)
 
 def history_horizon_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample of 80 positions, labelled with the position 20 rows later."""
-    return cut_samples(read_tracks(spark, data_dir)).evenly().rows(required=True)
+    return cut_samples(read_tracks(spark, data_dir)).rows(required=True)
 
 
 def aligned_samples(spark: SparkSession, data_dir: str) -> DataFrame:
