@@ -2,6 +2,7 @@
 
 import threading
 import time
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -90,6 +91,29 @@ def test_predictions_need_no_training_buffers_and_equal_the_training_pass(monkey
     assert lstm.Backpropagation(matrices, 0)(histories, predicted, random)[0] < 1e-28
 
 
+def test_training_holds_one_compact_set_of_step_values_as_the_batch_size_changes():
+    random, units, steps = np.random.default_rng(0), 32, 80
+    shapes = (4 * units, units + 3), (4 * units, 2 * units + 1), (2, units + 1)
+    matrices = [random.uniform(-0.2, 0.2, it).astype("f") for it in shapes]
+    histories, labels = random.random((64, steps, 2), "f"), random.random((64, 2), "f")
+
+    def gradient(backpropagate, chosen):
+        _, parts = backpropagate(histories[chosen], labels[chosen], np.random.default_rng(1))
+        return np.concatenate(parts, axis=None)
+
+    reused, batches = lstm.Backpropagation(matrices, 0.2), (slice(64), slice(63), slice(1, 64))
+    tracemalloc.start()
+    try:
+        gradients = [gradient(reused, chosen) for chosen in batches]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    one_signal_of_both_layers = 2 * steps * units * len(labels) * labels.itemsize
+    assert peak < 10 * one_signal_of_both_layers
+    for chosen, found in zip(batches, gradients):
+        np.testing.assert_array_equal(found, gradient(lstm.Backpropagation(matrices, 0.2), chosen))
+
+
 def test_shards_are_even_and_hold_every_sample_once(samples, any_limits):
     samples = samples.where_anchor("anchor % 7 != 0").saved()
     schedule = Schedule(rounds=2, lanes=2)
