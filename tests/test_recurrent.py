@@ -237,6 +237,25 @@ def test_finished_runs_are_loaded_and_not_trained_again(spark, rows, samples, tm
     assert saved.report("4_2_net")["input_shape"] == [-1, 4, 2]
 
 
+def test_more_networks_shuffle_the_scored_samples_no_more_often(rows, tmp_path, monkeypatch):
+    shuffled, repartition = [], type(rows).repartition
+
+    def noted(frame, *arguments):
+        shuffled.append("anchors" in frame.columns)
+        return repartition(frame, *arguments)
+
+    def compare(names):
+        shuffled.clear()
+        experiment = Experiment(dict.fromkeys(names, replace(TINY, epochs=1)), [2], [2])
+        summary = compare_forecasters(rows, f"{tmp_path}/{len(names)}", experiment)
+        return sum(shuffled), tuples(summary, "train_mse", "validation_mse", "test_error")
+
+    monkeypatch.setattr(type(rows), "repartition", noted)
+    (for_one, alone), (for_three, together) = compare(["a"]), compare(["a", "b", "c"])
+    assert for_three == for_one > 0
+    np.testing.assert_allclose(together, 3 * alone, rtol=1e-12)
+
+
 def test_runs_neither_wait_for_each_other_nor_fail_together(spark, rows, tmp_path):
     saved, both_running = RunFolder(spark, str(tmp_path)), threading.Barrier(2, timeout=120)
 
