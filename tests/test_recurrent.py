@@ -45,6 +45,19 @@ def samples(rows):
     return cut_samples(Tracks.of(rows), 4, 2)
 
 
+@pytest.fixture
+def multiplied(monkeypatch):
+    """The two factors of each matrix product that the layers make, in order."""
+    factors, matmul = [], np.matmul
+
+    def noted(left, right, out):
+        factors.append((left, right))
+        return matmul(left, right, out)
+
+    monkeypatch.setattr(np, "matmul", noted)
+    return factors
+
+
 @pytest.mark.parametrize("dropout", [0, 0.4])
 def test_gradients_match_finite_differences(dropout):
     random = np.random.default_rng(0)
@@ -114,6 +127,19 @@ def test_training_holds_one_compact_set_of_step_values_as_the_batch_size_changes
         np.testing.assert_array_equal(found, gradient(lstm.Backpropagation(matrices, 0.2), chosen))
 
 
+@pytest.mark.parametrize("steps, fades", [(5, False), (200, True)])
+def test_weight_gradients_are_summed_a_layer_at_a_time_after_going_back(multiplied, steps, fades):
+    random, layers = np.random.default_rng(0), [(32, 11), (32, 17)]
+    matrices = [random.uniform(-0.3, 0.3, it).astype("f") for it in (*layers, (2, 9))]
+    batch = random.random((6, steps, 2), "f"), random.random((6, 2), "f")
+    lstm.Backpropagation(matrices, 0.2)(*batch, random)
+
+    shapes = [(len(left), right.shape[1]) for left, right in multiplied[2 * steps :]]
+    reached = shapes.count((8, 6))
+    assert reached > 0 and (reached < steps) == fades
+    assert shapes == reached * [(16, 6), (8, 6)] + reached * layers[:1] + reached * layers[1:]
+
+
 def test_shards_are_even_and_hold_every_sample_once(samples, any_limits):
     samples = samples.where_anchor("anchor % 7 != 0").saved()
     schedule = Schedule(rounds=2, lanes=2)
