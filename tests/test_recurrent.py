@@ -140,6 +140,25 @@ def test_weight_gradients_are_summed_a_layer_at_a_time_after_going_back(multipli
     assert shapes == reached * [(16, 6), (8, 6)] + reached * layers[:1] + reached * layers[1:]
 
 
+def test_wide_layers_go_back_through_contiguous_weights_that_are_current(multiplied, monkeypatch):
+    random, shapes = np.random.default_rng(0), ((512, 131), (512, 257), (2, 129))
+    matrices = [random.uniform(-0.1, 0.1, it).astype("f") for it in shapes]
+    batch = random.random((80, 4, 2), "f"), random.random((80, 2), "f")
+
+    def gradient(backpropagate):
+        return np.concatenate(backpropagate(*batch, np.random.default_rng(1))[1], axis=None)
+
+    reused = lstm.Backpropagation(matrices, 0.2)
+    gradient(reused)
+    for matrix in matrices:
+        matrix *= -2
+    found = gradient(reused)
+    assert multiplied and all(left.flags.c_contiguous for left, _ in multiplied)
+    monkeypatch.setattr(lstm, "_LARGE_PRODUCT", np.inf)
+    from_views = gradient(lstm.Backpropagation(matrices, 0.2))
+    np.testing.assert_allclose(found, from_views, atol=1e-7 * np.abs(found).max())
+
+
 def test_shards_are_even_and_hold_every_sample_once(samples, any_limits):
     samples = samples.where_anchor("anchor % 7 != 0").saved()
     schedule = Schedule(rounds=2, lanes=2)
